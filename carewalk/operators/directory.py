@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from carewalk.functions import text
 from carewalk.operators.skew import broadcast_if_small
-from carewalk.sources.schemas import DETAIL_FIELDS, DIRECTORY_COLUMNS
+from carewalk.sources.lines import parse_directory
+from carewalk.sources.schemas import DETAIL_FIELDS, DIRECTORY_COLUMNS, DIRECTORY_WIDTH
 
 
 def detail_field(name: str) -> Column:
@@ -20,6 +21,17 @@ def provider_details(providers: DataFrame, *keep: str | Column) -> DataFrame:
     )
 
 
+def whole_records(lines: DataFrame) -> DataFrame:
+    """The details of the directory lines that have all fields and a proper id.
+
+    A record `is_closed` if it leaves the provider's kind, the second field, empty.
+    """
+    is_closed = (F.coalesce(text.unquoted("f2"), F.lit("")) == "").alias("is_closed")
+    whole = parse_directory(lines).where(F.col("n_fields") >= DIRECTORY_WIDTH)
+    records = provider_details(whole, "line_id", "issued_at", is_closed)
+    return records.where(text.is_provider_id("npi_code"))
+
+
 def display_names(providers: DataFrame) -> DataFrame:
     """One row per directory row with id, taxonomy code, display name, organisation and place."""
     username = text.display_name("first_name", "middle_name", "last_name").alias("username")

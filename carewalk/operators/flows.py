@@ -26,12 +26,11 @@ def between_states(referrals: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def within_states(referrals: DataFrame, states: DataFrame) -> DataFrame:
-    """The pairs whose two ends lie in the same `doc_state`, with their `n_rows`."""
-    located = edges.with_both_ends(
-        edges.pair_totals(referrals).drop("qty_total"), states, edges.hubs(referrals)
-    )
+    """The rows whose two ends lie in the same `doc_state`."""
+    rows = edges.as_edges(edges.complete(referrals)).select("src", "dst")
+    located = edges.with_both_ends(rows, states, edges.hubs(referrals))
     return located.where("src_doc_state = dst_doc_state").selectExpr(
-        "src_doc_state AS doc_state", "dst AS user_id", "src AS follower_id", "n_rows"
+        "src_doc_state AS doc_state", "dst AS user_id", "src AS follower_id"
     )
 
 

@@ -24,7 +24,8 @@ def pagerank_by_group(
     Returns `group`, `user_id`, `pagerank` and `steps_run`. A graph that cannot be ranked gets
     null ranks and does not hold up the others.
     """
-    with RankGraph(referrals.where(F.col(group).isNotNull()), weight, [group]) as graph:
+    rows = materialize(referrals.where(F.col(group).isNotNull()))
+    with RankGraph(rows.rows, weight, [group], rows.count) as graph:
         nodes = materialize(graph.followers()).rows
         sizes = materialize(nodes.groupBy(group).agg(F.count("user_id").alias("node_count")))
         sized = nodes.join(broadcast_if_small(sizes.rows, sizes.count), group)
@@ -39,8 +40,10 @@ def pagerank_by_damping(
     Returns `damping`, `user_id`, `pagerank` and `steps_run`.
     """
     distinct = sorted({float(damping) for damping in dampings})
-    if not distinct or distinct[0] < 0 or distinct[-1] > 1:
-        raise ValueError(f"Give one or more damping factors between 0 and 1, not {dampings}.")
+    if not distinct:
+        raise ValueError("Give at least one damping factor.")
+    for damping in distinct:
+        rank_rules.require_damping(damping)
     with RankGraph(referrals) as graph:
         nodes = materialize(graph.followers(), node_count=F.count("user_id"))
         runs = nodes.rows.select(

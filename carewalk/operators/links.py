@@ -1,8 +1,10 @@
 """An edge table laid out once for algorithms that pass values along it many times."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carewalk.operators.skew import SALT, HotKeys
 
@@ -16,23 +18,43 @@ class Links:
     materialize results before leaving the block.
     """
 
-    def __init__(self, edges: DataFrame, by: Sequence[str] = (), n_rows: int | None = None):
-        """`by` names further columns that a sender must match, for several graphs in one table."""
+    def __init__(
+        self,
+        edges: DataFrame,
+        by: Sequence[str] = (),
+        n_rows: int | None = None,
+        add_up: str | None = None,
+    ):
+        """Lay out the edges with one shuffle.
+
+        Args:
+            edges: the rows to lay out.
+            by: further columns that a sender must match, for several graphs in one table.
+            n_rows: the number of edges, if known.
+            add_up: a column to sum over the parallel edges that land in the same partition.
+        """
         self._hot = HotKeys.find(edges, "src", n_rows=n_rows)
         self._keys = [*by, "src"]
         if self._hot.values:
             edges = self._hot.salted(edges, "src")
             self._keys.append(SALT)
-        by_sender = edges.repartition(self._hot.partitions, *self._keys)
-        self._edges = by_sender.sortWithinPartitions(*self._keys).persist()
+        edges = edges.repartition(self._hot.partitions, *self._keys)
+        if add_up:
+            edges = edges.groupBy(*self._keys, "dst").agg(F.sum(add_up).alias(add_up))
+        self._edges = edges.sortWithinPartitions(*self._keys).persist()
+
+    @property
+    def edges(self) -> DataFrame:
+        """The cached edges."""
+        return self._edges.drop(SALT)
 
     def send(self, senders: DataFrame) -> DataFrame:
         """Each edge beside the row of `senders` that has its `src`."""
-        if self._hot.values:
-            senders = self._hot.copied(senders, "src")
-        return self._edges.join(senders, self._keys).drop(SALT)
+        if not self._hot.values:
+            return self._edges.join(senders, self._keys)
+        return self._edges.join(self._hot.copied(senders, "src"), self._keys).drop(SALT)
 
-    def __enter__(self) -> "Links":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:

@@ -1,7 +1,6 @@
 """Rank one graph, step by step, under the rules of `rank_rules`."""
 
 import logging
-from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from carewalk.operators import rank_rules
 from carewalk.operators.rank_graph import RankGraph
 from carewalk.operators.rank_rules import DEFAULT_SETTINGS, RankSettings
-from carewalk.operators.step_log import Step, StepLog
+from carewalk.operators.rank_run import RankRun, Step, StoredRankRun
 from carewalk.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -18,58 +17,69 @@ logger = logging.getLogger(__name__)
 def pagerank(
     referrals: DataFrame,
     settings: RankSettings = DEFAULT_SETTINGS,
-    *,
-    steps_dir: str | None = None,
-    resume: bool = False,
     weight: Column | None = None,
-    start_ranks: DataFrame | None = None,
-) -> StepLog:
+    n_rows: int | None = None,
+) -> RankRun:
     """Rank the followers of `referrals` until the run converges or hits its step limit.
 
     Args:
-        referrals: rows with `user_id` and `follower_id`; repeated rows count each time.
+        referrals: rows with `user_id` and `follower_id`; repeated rows count each time. They
+            are read twice, so materialize them first if they are costly to compute.
         settings: damping and stop rule.
-        steps_dir: where to keep every step. Without it only the last state is kept.
-        resume: go on from the last complete step in `steps_dir` instead of starting afresh.
         weight: what a row counts for; null or positive, and 1 by default.
-        start_ranks: one `start_rank` per `user_id`, for the nodes that shall not start at 1/N.
+        n_rows: the number of rows, if known; it shortens the search for hot referrers.
 
     Returns:
-        The run's log; `ranks()` is the result and `trace()` shows how it was reached.
+        The run; `ranks()` is the result and `trace()` shows how it was reached.
     """
-    log = StepLog(referrals.sparkSession, steps_dir)
-    if resume:
-        log.resume(settings)
-    for step in run_steps(referrals, settings, log, weight, start_ranks):
-        logger.info("Rank step %d: largest change %s, %s", step.step, step.max_diff, step.status)
-    return log
+    run = RankRun()
+    with RankGraph(referrals, weight, n_rows=n_rows) as graph:
+        _start(run, graph, settings)
+        while not run.finished:
+            _step(run, graph, settings)
+    return run
 
 
-def run_steps(
+def stored_pagerank(
     referrals: DataFrame,
-    settings: RankSettings,
-    log: StepLog,
-    weight: Column | None = None,
+    steps_dir: str,
+    settings: RankSettings = DEFAULT_SETTINGS,
+    *,
     start_ranks: DataFrame | None = None,
-) -> Iterator[Step]:
-    """Run the steps that `log` still lacks, yielding each one once it is safely stored."""
-    if log.finished:
-        return
-    with RankGraph(referrals, weight) as graph:
-        if not log.started:
-            _start(graph, settings, log, start_ranks)
-        while not log.finished:
-            max_diff = log.write_state(_advance(graph, log.state(), settings, log.node_count))
-            if settings.strict:
-                rank_rules.require_comparable(max_diff)
-            number = len(log.steps) + 1
-            step = Step(number, max_diff, settings.status(number, max_diff, log.node_count))
-            log.complete(step)
-            yield step
+    resume: bool = False,
+    pause_after: int | None = None,
+) -> StoredRankRun:
+    """Like `pagerank`, but keep every step, so that the run can be audited or resumed.
+
+    Args:
+        referrals: the rows to rank; a resumed run must be given the same ones again.
+        steps_dir: where the steps are kept.
+        settings: damping and stop rule.
+        start_ranks: one `start_rank` per `user_id`, for the nodes that shall not start at 1/N.
+        resume: go on from the last complete step in `steps_dir` instead of starting afresh.
+        pause_after: leave the run unfinished once this step is stored.
+    """
+    run = StoredRankRun(referrals.sparkSession, steps_dir, settings)
+    if resume:
+        run.resume()
+    if run.finished:
+        return run
+    with RankGraph(referrals) as graph:
+        if run.state is None:
+            _start(run, graph, settings, start_ranks)
+        while not run.finished and (pause_after is None or len(run.steps) < pause_after):
+            _step(run, graph, settings)
+    return run
+
+
+def as_start_ranks(saved_ranks: DataFrame) -> DataFrame:
+    """The ranks of an earlier run, scaled to sum to 1, as `start_ranks` for a new one."""
+    total = saved_ranks.agg(F.sum("pagerank")).first()[0] or 1.0
+    return saved_ranks.select("user_id", (F.col("pagerank") / total).alias("start_rank"))
 
 
 def _start(
-    graph: RankGraph, settings: RankSettings, log: StepLog, start_ranks: DataFrame | None
+    run: RankRun, graph: RankGraph, settings: RankSettings, start_ranks: DataFrame | None = None
 ) -> None:
     followers = materialize(graph.followers(), node_count=F.count("user_id"))
     node_count = followers.metrics["node_count"]
@@ -78,18 +88,22 @@ def _start(
     nodes, rank = followers.rows, rank_rules.start_rank(node_count)
     if start_ranks is not None:
         nodes, rank = nodes.join(start_ranks, "user_id", "left"), F.coalesce("start_rank", rank)
-    no_previous = F.lit(None).cast("double").alias("previous_pagerank")
+    no_previous = F.expr("double(NULL) AS previous_pagerank")
     state = nodes.select("user_id", rank.alias("pagerank"), no_previous, "out_weight")
-    log.start(state, node_count, settings)
-    followers.drop()
-
-
-def _advance(
-    graph: RankGraph, state: DataFrame, settings: RankSettings, node_count: int
-) -> DataFrame:
-    return graph.gather(state.drop("previous_pagerank"), ["pagerank"]).select(
-        "user_id",
-        rank_rules.new_rank("pagerank_inflow", settings.damping, node_count).alias("pagerank"),
-        F.col("pagerank").alias("previous_pagerank"),
-        "out_weight",
+    run.start(state, node_count)
+
+
+def _step(run: RankRun, graph: RankGraph, settings: RankSettings) -> None:
+    rank = rank_rules.new_rank("pagerank_inflow", settings.damping, run.node_count)
+    gathered = graph.gather(run.state.drop("previous_pagerank"), ["pagerank"])
+    max_diff = run.write_state(
+        gathered.select(
+            "user_id", rank.alias("pagerank"), F.expr("pagerank AS previous_pagerank"), "out_weight"
+        )
     )
+    if settings.strict:
+        rank_rules.require_comparable(max_diff)
+    number = len(run.steps) + 1
+    status = settings.status(number, max_diff, run.node_count)
+    run.complete(Step(number, max_diff, status))
+    logger.info("Rank step %d: largest change %s, %s", number, max_diff, status)

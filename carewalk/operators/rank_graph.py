@@ -6,51 +6,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.operators.links import Links
-from carewalk.scratch import materialize
 
+# Rows without a follower act as one node that sends. Its key is the empty string and every real
+# id gets a prefix, so it takes part in an ordinary join without being mistaken for any of them.
+_SENDER_KEY = "coalesce('#' || {}, '') AS src"
+_SENDER_ID = "if(src = '', NULL, substr(src, 2)) AS user_id"
+_OUT_WEIGHT = "zeroifnull(sum(weight)) AS out_weight"
 
-def _sender_key(provider_id: str) -> Column:
-    # Rows without a follower act as one node that sends. This key lets it take part in an
-    # ordinary join without being mistaken for any real id, not even the empty one.
-    return F.coalesce(F.concat(F.lit("#"), provider_id), F.lit(""))
 
-
-class RankGraph:
-    """Referral rows summed into one weighted link per pair, cached for repeated steps.
+class RankGraph(Links):
+    """Referral rows summed into weighted links, cached for repeated steps.
 
     Links and scores are kept apart, so a step shuffles scores and partial sums but never the
     graph, and no provider's partners have to fit into one row or one task.
     """
 
-    def __init__(self, referrals: DataFrame, weight: Column | None = None, by: Sequence[str] = ()):
+    def __init__(
+        self,
+        referrals: DataFrame,
+        weight: Column | None = None,
+        by: Sequence[str] = (),
+        n_rows: int | None = None,
+    ):
         """`weight` is what a row counts for (1 by default); rows with null weight send nothing.
 
         `by` names columns that divide the rows into separate graphs.
         """
         self._by = list(by)
-        weight = F.lit(1) if weight is None else weight
-        row_weight = F.when(F.col("user_id").isNotNull(), weight.cast("double"))
-        self._pairs = materialize(
-            referrals.groupBy(*by, "follower_id", "user_id").agg(F.sum(row_weight).alias("weight"))
-        )
-        edges = self._pairs.rows.where("weight IS NOT NULL").select(
-            *by, _sender_key("follower_id").alias("src"), F.col("user_id").alias("dst"), "weight"
+        weighted = referrals.withColumn("weight", F.lit(1) if weight is None else weight)
+        edges = weighted.selectExpr(
+            *by,
+            _SENDER_KEY.format("follower_id"),
+            "user_id AS dst",
+            "if(user_id IS NULL, NULL, double(weight)) AS weight",
         )
-        self._links = Links(edges, by, self._pairs.count)
+        super().__init__(edges, by, n_rows, add_up="weight")
 
     def followers(self) -> DataFrame:
         """The distinct followers, null included, as `user_id` with their `out_weight`."""
-        by_follower = self._pairs.rows.groupBy(*self._by, F.col("follower_id").alias("user_id"))
-        return by_follower.agg(F.zeroifnull(F.sum("weight")).alias("out_weight"))
+        senders = self.edges.groupBy(*self._by, "src").agg(F.expr(_OUT_WEIGHT))
+        return senders.selectExpr(*self._by, _SENDER_ID, "out_weight")
 
     def all_ends(self) -> DataFrame:
         """Like `followers`, plus the ids that are only referred to."""
-        pairs = self._pairs.rows
-        senders = pairs.select(*self._by, F.col("follower_id").alias("user_id"), "weight")
-        ends = senders.unionByName(pairs.select(*self._by, "user_id"), allowMissingColumns=True)
-        return ends.groupBy(*self._by, "user_id").agg(
-            F.zeroifnull(F.sum("weight")).alias("out_weight")
-        )
+        senders = self.edges.selectExpr(*self._by, _SENDER_ID, "weight")
+        targets = self.edges.selectExpr(*self._by, "dst AS user_id", "NULL AS weight")
+        return senders.union(targets).groupBy(*self._by, "user_id").agg(F.expr(_OUT_WEIGHT))
 
     def gather(self, state: DataFrame, scores: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """Split each node's `scores` over its links and add what it receives as `<score>_inflow`.
@@ -61,14 +62,13 @@ class RankGraph:
         """
         keys = [*by, "user_id"]
         kept = [name for name in state.columns if name not in keys]
-        inflows = [f"{score}_inflow" for score in scores]
 
-        senders = state.select(
+        senders = state.selectExpr(
             *by,
-            _sender_key("user_id").alias("src"),
-            *(F.try_divide(score, "out_weight").alias(score) for score in scores),
+            _SENDER_KEY.format("user_id"),
+            *(f"try_divide({score}, out_weight) AS {score}" for score in scores),
         )
-        shares = self._links.send(senders).selectExpr(
+        shares = self.send(senders).selectExpr(
             *by, "dst AS user_id", *(f"{score} * weight AS {score}_inflow" for score in scores)
         )
         # Grouping a node's own row together with its shares takes one shuffle; a join takes two.
@@ -77,14 +77,7 @@ class RankGraph:
             .groupBy(*keys)
             .agg(
                 *(F.expr(f"max({name}) AS {name}") for name in kept),
-                *(F.expr(f"sum({name}) AS {name}") for name in inflows),
+                *(F.expr(f"sum({score}_inflow) AS {score}_inflow") for score in scores),
             )
             .where("out_weight IS NOT NULL")
         )
-
-    def __enter__(self) -> "RankGraph":
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self._links.__exit__(*exception)
-        self._pairs.drop()

@@ -20,6 +20,12 @@ class UnrankableGraphError(ValueError):
     """The graph has no followers, or a step left no rank to compare with the one before."""
 
 
+def require_damping(damping: float) -> None:
+    """Fail unless `damping` is a probability."""
+    if not 0 <= damping <= 1:
+        raise ValueError(f"damping must lie between 0 and 1, not {damping}.")
+
+
 @dataclass(frozen=True)
 class RankSettings:
     """How to rank and when to stop.
@@ -39,8 +45,7 @@ class RankSettings:
     strict: bool = True
 
     def __post_init__(self) -> None:
-        if not 0 <= self.damping <= 1:
-            raise ValueError(f"damping must lie between 0 and 1, not {self.damping}.")
+        require_damping(self.damping)
         if self.threshold < 0:
             raise ValueError(f"threshold must not be negative, not {self.threshold}.")
         if self.max_steps < 1:
@@ -72,7 +77,7 @@ def new_rank(inflow: str, damping: Column | float, node_count: Column | int) ->
 
 def rank_change() -> Column:
     """How far `pagerank` moved from `previous_pagerank`; null unless the node has both."""
-    return F.abs(F.col("pagerank") - F.col("previous_pagerank"))
+    return F.expr("abs(pagerank - previous_pagerank)")
 
 
 def require_followers(node_count: int) -> None:

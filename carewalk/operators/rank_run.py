@@ -1,4 +1,4 @@
-"""The stored progress of a rank run, from which an interrupted run can go on."""
+"""The progress of a rank run: held for the moment, or stored so that the run can be resumed."""
 
 import uuid
 from dataclasses import asdict, dataclass
@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewalk import scratch
 from carewalk.operators.rank_rules import CONTINUE, RankSettings, rank_change
+from carewalk.scratch import ScratchTable, materialize
 from carewalk.sources import files
 from carewalk.sources.tables import write_table
 
@@ -24,8 +24,51 @@ class Step:
     status: str
 
 
-class StepLog:
-    """One run's node count, states and largest changes, each in a folder of its own.
+class RankRun:
+    """A run's node count, finished steps and latest state, which lies in scratch space."""
+
+    def __init__(self) -> None:
+        self.node_count = 0
+        self.steps: list[Step] = []
+        self.state: DataFrame | None = None
+        self._table: ScratchTable | None = None
+
+    @property
+    def finished(self) -> bool:
+        """Whether the run has converged or hit its limit."""
+        return bool(self.steps) and self.steps[-1].status != CONTINUE
+
+    def start(self, state: DataFrame, node_count: int) -> None:
+        """Begin from `state`."""
+        self.state, self.node_count, self.steps = state, node_count, []
+
+    def write_state(self, state: DataFrame) -> float | None:
+        """Store the next step's state and return its largest change."""
+        write = self._table.replace if self._table else materialize
+        self._table = write(state, max_diff=F.max(rank_change()))
+        self.state = self._table.rows
+        return self._table.metrics["max_diff"]
+
+    def complete(self, step: Step) -> None:
+        """Mark the step whose state was just written as complete."""
+        self.steps.append(step)
+
+    def ranks(self) -> DataFrame:
+        """The latest `pagerank` of each `user_id`."""
+        return self.state.select("user_id", "pagerank")
+
+    def trace(self) -> DataFrame:
+        """One row per step with `step`, `max_diff` and `status`."""
+        rows = [
+            F.struct(F.lit(step.step), F.lit(step.max_diff).cast("double"), F.lit(step.status))
+            for step in self.steps
+        ]
+        listed = self.state.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+        return listed.toDF("step", "max_diff", "status")
+
+
+class StoredRankRun(RankRun):
+    """A run that keeps its node count, states and largest changes in folders of their own.
 
         <folder>/node_count/run.json
         <folder>/state/step=<n>/             Parquet; step 0 is the starting state
@@ -36,92 +79,58 @@ class StepLog:
     taken for progress.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        """Without a `folder` the log lives in scratch space and keeps only the latest state."""
-        self._spark = spark
-        self._keeps_states = folder is not None
-        self._folder = folder or scratch.new_folder(spark, "rank-steps")
-        self._run_id: str | None = None
-        self.node_count: int | None = None
-        self.steps: list[Step] = []
-
-    @property
-    def started(self) -> bool:
-        """Whether the starting state is stored."""
-        return self._run_id is not None
+    def __init__(self, spark: SparkSession, folder: str, settings: RankSettings):
+        super().__init__()
+        self._spark, self._folder, self._settings = spark, folder, asdict(settings)
+        self._run_file = f"{folder}/node_count/run.json"
+        self._run_id = uuid.uuid4().hex
 
-    @property
-    def finished(self) -> bool:
-        """Whether the run has converged or hit its limit."""
-        return bool(self.steps) and self.steps[-1].status != CONTINUE
-
-    def resume(self, settings: RankSettings) -> None:
+    def resume(self) -> None:
         """Take over the complete steps of the run stored in the folder, if there is one."""
         run = files.read_record(self._spark, self._run_file)
         if not run:
             return
-        if run["settings"] != asdict(settings):
+        if run["settings"] != self._settings:
             raise ValueError(f"The run in {self._folder} used other settings: {run['settings']}.")
         self._run_id, self.node_count, self.steps = run["run_id"], run["node_count"], []
         while record := files.read_record(self._spark, self._step_file(len(self.steps) + 1)):
             if record.pop("run_id") != self._run_id:
                 break
             self.steps.append(Step(len(self.steps) + 1, **record))
+        self.state = self._read_state(len(self.steps))
 
-    def start(self, state: DataFrame, node_count: int, settings: RankSettings) -> None:
-        """Begin a new run from `state`, in place of any run that the folder holds."""
+    def start(self, state: DataFrame, node_count: int) -> None:
+        """Begin from `state`, in place of any run that the folder holds."""
+        # The old run is disowned first, so that a crash cannot pair it with the new states.
         files.write_record(self._spark, self._run_file, {})
-        write_table(state, self._state_folder(0))
-        self._run_id, self.node_count, self.steps = uuid.uuid4().hex, node_count, []
-        run = {"node_count": node_count, "run_id": self._run_id, "settings": asdict(settings)}
+        super().start(write_table(state, self._state_folder(0)).rows, node_count)
+        run = {"node_count": node_count, "run_id": self._run_id, "settings": self._settings}
         files.write_record(self._spark, self._run_file, run)
 
     def write_state(self, state: DataFrame) -> float | None:
-        """Store the next step's state and return its largest change."""
+        """Store the next step's state, over any half-written one, and return its largest change."""
         folder = self._state_folder(len(self.steps) + 1)
-        return write_table(state, folder, max_diff=F.max(rank_change())).metrics["max_diff"]
+        written = write_table(state, folder, max_diff=F.max(rank_change()))
+        self.state = written.rows
+        return written.metrics["max_diff"]
 
     def complete(self, step: Step) -> None:
         """Mark the step whose state was just written as complete."""
         record = {"max_diff": step.max_diff, "status": step.status, "run_id": self._run_id}
         files.write_record(self._spark, self._step_file(step.step), record)
-        self.steps.append(step)
-        if not self._keeps_states:
-            scratch.discard(self._spark, self._state_folder(step.step - 1))
-
-    def state(self, step: int | None = None) -> DataFrame:
-        """The state after a step, by default the last complete one."""
-        folder = self._state_folder(len(self.steps) if step is None else step)
-        return self._spark.read.schema(STATE_SCHEMA).parquet(folder)
-
-    def ranks(self) -> DataFrame:
-        """The latest `pagerank` of each `user_id`."""
-        return self.state().select("user_id", "pagerank")
+        super().complete(step)
 
     def history(self) -> DataFrame:
         """All states with their `step`, from step 0."""
-        if not self._keeps_states:
-            raise ValueError("Only a log with a folder of its own keeps earlier states.")
         steps = range(len(self.steps) + 1)
-        states = [self.state(step).select(F.lit(step).alias("step"), "*") for step in steps]
+        states = [self._read_state(step).selectExpr(f"{step} AS step", "*") for step in steps]
         return reduce(DataFrame.unionByName, states)
 
-    def trace(self) -> DataFrame:
-        """One row per step with `step`, `max_diff` and `status`."""
-        rows = F.array(
-            *(
-                F.struct(F.lit(step.step), F.lit(step.max_diff).cast("double"), F.lit(step.status))
-                for step in self.steps
-            )
-        )
-        return self._spark.range(1).select(F.inline(rows)).toDF("step", "max_diff", "status")
+    def _read_state(self, step: int) -> DataFrame:
+        return self._spark.read.schema(STATE_SCHEMA).parquet(self._state_folder(step))
 
-    @property
-    def _run_file(self) -> str:
-        return f"{self._folder}/node_count/run.json"
+    def _state_folder(self, step: int) -> str:
+        return f"{self._folder}/state/step={step}"
 
     def _step_file(self, step: int) -> str:
         return f"{self._folder}/max_diff/step={step}/step.json"
-
-    def _state_folder(self, step: int) -> str:
-        return f"{self._folder}/state/step={step}"

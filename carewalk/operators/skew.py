@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
-# Fewer rows than this are not worth a task of their own, nor a split.
-MIN_TASK_ROWS = 20_000
-SAMPLE_FRACTION = 0.02
+# Fewer rows than this are not worth a task of their own.
+MIN_TASK_ROWS = 10_000
+# A key with fewer rows than this does not hold up a task, so it is never split.
+MIN_HOT_ROWS = 100_000
+# A sample is made large enough for the smallest hot key to show up about this often.
+SAMPLED_PER_HOT_KEY = 200
 
 SALT = "_salt"
 
@@ -44,21 +47,29 @@ class HotKeys:
         They are counted in a sample. There can be at most two per partition and column, which
         bounds what is collected. A known, small `n_rows` saves the pass.
         """
-        if n_rows is not None and n_rows < MIN_TASK_ROWS:
-            return cls((), 1)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sample = rows.sample(SAMPLE_FRACTION, seed=1)
-        keys = sample.select(F.explode(F.array(*columns)).alias("key"))
-        counts = keys.rollup("key").agg(
-            (F.count("*") / SAMPLE_FRACTION).alias("rows"), F.grouping("key").alias("is_total")
-        )
-        ordered = counts.orderBy(F.desc("is_total"), F.desc("rows"))
-        largest = ordered.take(1 + 2 * partitions * len(columns))
+        configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+        def partitions(total: float) -> int:
+            return max(1, min(configured, math.ceil(total / MIN_TASK_ROWS)))
+
+        def hot_above(total: float) -> float:
+            return max(MIN_HOT_ROWS, total / partitions(total) / 2)
 
-        total = largest[0].rows / len(columns) if largest else 0
-        partitions = max(1, min(partitions, math.ceil(total / MIN_TASK_ROWS)))
-        limit = max(MIN_TASK_ROWS, total / partitions / 2)
-        return cls(tuple(row.key for row in largest[1:] if row.rows > limit), partitions)
+        if n_rows is not None and n_rows <= MIN_HOT_ROWS:
+            return cls((), partitions(n_rows))
+
+        fraction = min(1.0, SAMPLED_PER_HOT_KEY / hot_above(n_rows or 0))
+        largest = (
+            rows.sample(fraction, seed=1)
+            .select(F.explode(F.array(*columns)).alias("key"))
+            .rollup("key")
+            .agg(F.expr("count(*) AS sampled"), F.expr("grouping(key) AS is_total"))
+            .orderBy("is_total", "sampled", ascending=False)
+            .take(1 + 2 * configured * len(columns))
+        )
+        total = largest[0].sampled / fraction / len(columns) if largest else 0
+        hot = (row.key for row in largest[1:] if row.sampled / fraction > hot_above(total))
+        return cls(tuple(hot), partitions(total))
 
     def salted(self, rows: DataFrame, key: str) -> DataFrame:
         """Add a salt that spreads the rows of hot keys.

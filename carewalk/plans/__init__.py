@@ -1 +1 @@
-"""Jobs that write outputs, and named queries over a folder of tables."""
+"""Batch jobs: operators put together, with their outputs written to the given paths."""

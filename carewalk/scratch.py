@@ -4,10 +4,12 @@ Loops cut their lineage by writing Parquet here. A lost executor then costs at m
 progress, and the optimizer plans each step from the true size of the one before.
 """
 
+import functools
 import re
 import tempfile
 import uuid
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -17,14 +19,19 @@ from carewalk.sources.tables import WrittenTable, write_table
 _OWN_FOLDER = f"carewalk-{uuid.uuid4().hex}"
 
 
+@functools.cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, and goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="carewalk-")
+
+
 def _own_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="carewalk-"))
-        shared = context.getCheckpointDir()
+        shared = Path(_local_folder().name).as_uri()
     return f"{shared.rstrip('/')}/{_OWN_FOLDER}"
 
 

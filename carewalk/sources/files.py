@@ -19,10 +19,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def write_record(spark: SparkSession, file: str, record: dict) -> None:
-    """Write one line of JSON, without starting a Spark job."""
+def write_record(spark: SparkSession, file: str, record: dict, replace: bool = True) -> None:
+    """Write one line of JSON. Without `replace`, an existing file is an error."""
     file_system, path = _resolve(spark, file)
-    stream = file_system.create(path, True)
+    stream = file_system.create(path, replace)
     try:
         stream.write(f"{json.dumps(record)}\n".encode())
     finally:

@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Spark's reader takes the empty string for its null marker, which would also null a quoted "".
+# Two noncharacters take its place, so that only a field left blank is read as null.
+_UNUSED_NULL_MARKER = chr(0xFFFF) + chr(0xFFFE)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -12,11 +17,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def write_delimited(rows: DataFrame, path: str, delimiter: str = "\t") -> None:
-    """Replace `path` with delimited text; sorted rows stay sorted across the files in name order.
+def write_delimited(rows: DataFrame, path: str, delimiter: str = "\t") -> DataFrame:
+    """Replace `path` with delimited text, and return the rows as read back from it.
 
-    Null is written as nothing. Empty values, and those holding the delimiter, a quote or a line
-    break, are quoted, so that `read_delimited` returns exactly what was written.
+    Sorted rows stay sorted across the files in name order. Null is written as nothing. Empty
+    values, and those holding the delimiter, a quote or a line break, are quoted.
     """
     rows.write.mode("overwrite").csv(
         path,
@@ -25,16 +30,24 @@ def write_delimited(rows: DataFrame, path: str, delimiter: str = "\t") -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+    return read_delimited(rows.sparkSession, path, rows.schema, delimiter)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str, delimiter: str = "\t") -> DataFrame:
-    """Read back what `write_delimited` wrote."""
-    # Spark's default marker for null is the empty string, which would also null a quoted "".
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType | str, delimiter: str = "\t"
+) -> DataFrame:
+    """Read exactly what `write_delimited` wrote."""
     return spark.read.csv(
-        path, schema=schema, sep=delimiter, escape='"', multiLine=True, nullValue="\0"
+        path,
+        schema=schema,
+        sep=delimiter,
+        escape='"',
+        lineSep="\n",
+        multiLine=True,
+        nullValue=_UNUSED_NULL_MARKER,
     )
 
 
 def write_number(spark: SparkSession, number: int | float, path: str) -> None:
     """Replace `path` with a text file that holds one number."""
-    write_delimited(spark.range(1, numPartitions=1).select(F.lit(number)), path)
+    write_delimited(spark.range(1, numPartitions=1).select(F.lit(number).alias("value")), path)
