@@ -6,6 +6,8 @@ fold. A label thus reaches its own prediction in no way, not even as a partner's
 the accuracy over all labelled providers is a held-out one.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +16,8 @@ from carewalk.operators.skew import broadcast_if_small
 from carewalk.scratch import materialize
 
 DEFAULT_FOLDS = 5
-
-# The class with the highest log posterior, with add-one smoothing over two signals per class.
-_LIKELIEST_CLASS = """
-    array_max(transform(classes, class -> struct(
-        aggregate(coalesce(signals, array()), ln(class.n_providers), (score, seen) ->
-            score + seen.n * ln(
-                (zeroifnull(try_element_at(class.counts, seen.signal)) + 1)
-                / (zeroifnull(class.total) + 2 * size(classes)))) AS score,
-        class.known_type AS name))).name
-"""
+# Bounds the model, which has one weight per fold, direction and pair of types.
+MAX_TYPES = 200
 
 
 def predict_types(referrals: DataFrame, types: DataFrame, folds: int = DEFAULT_FOLDS) -> DataFrame:
@@ -33,26 +27,29 @@ def predict_types(referrals: DataFrame, types: DataFrame, folds: int = DEFAULT_F
     nodes = materialize(
         edges.provider_ids(referrals)
         .join(types.toDF("provider_id", "known_type"), "provider_id", "left")
-        .withColumn("fold", F.pmod(F.xxhash64("provider_id"), F.lit(folds)).cast("int")),
-        some_type=F.min("known_type"),
-    )
-    evidence = materialize(_evidence(referrals, nodes.rows)).rows
-
-    # Both lists hold at most two entries per type.
-    signals = (
-        evidence.groupBy("provider_id", "signal")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("provider_id")
-        .agg(F.sort_array(F.collect_list(F.struct("signal", "n"))).alias("signals"))
-    )
-    models = broadcast_if_small(_models(nodes.rows, evidence, folds), folds)
-    # A fold has no model only if it holds all labels there are.
-    predicted = F.coalesce(F.expr(_LIKELIEST_CLASS), F.lit(nodes.metrics["some_type"]))
-    return (
-        nodes.rows.join(signals, "provider_id", "left")
-        .join(models, "fold", "left")
-        .select("provider_id", "known_type", predicted.alias("predicted_type"))
+        .withColumn("fold", F.pmod(F.xxhash64("provider_id"), F.lit(folds)))
+    ).rows
+    distinct = nodes.select("known_type").dropna().distinct()
+    names = sorted(row.known_type for row in distinct.take(MAX_TYPES + 1))
+    if len(names) > MAX_TYPES:
+        raise ValueError(f"The model tells at most {MAX_TYPES} types apart.")
+    if not names:
+        return nodes.selectExpr("provider_id", "known_type", "known_type AS predicted_type")
+
+    label = (F.array_position(F.lit(names), F.col("known_type")) - 1).alias("label")
+    labelled = nodes.select("provider_id", "fold", label)
+    pairs = edges.with_both_ends(edges.directed_pairs(referrals), labelled, edges.hubs(referrals))
+    links = materialize(pairs).rows
+
+    model = _fit(labelled, links, folds, len(names))
+    weighted = _signals(labelled, links, len(names)).join(model, ["fold", "signal"])
+    # Rounding lets equal scores tie, whatever the order in which they were summed.
+    scores = F.array(*(F.expr(f"round(sum(weights[{n}]), 9)") for n in range(len(names))))
+    best = F.array_position(scores, F.array_max(scores)).cast("int")
+    predicted = weighted.groupBy("provider_id").agg(
+        F.element_at(F.lit(names), best).alias("predicted_type")
     )
+    return nodes.drop("fold").join(predicted, "provider_id")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -69,46 +66,39 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(referrals: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per provider, signal and fold of the partner, the number `n` of such partners."""
-    pairs = edges.with_both_ends(edges.directed_pairs(referrals), nodes, edges.hubs(referrals))
-    sides = pairs.selectExpr(
-        """stack(2,
-            src, src_known_type, src_fold, 'to ' || dst_known_type, dst_fold,
-            dst, dst_known_type, dst_fold, 'from ' || src_known_type, src_fold
-        ) AS (provider_id, known_type, fold, signal, partner_fold)"""
-    )
-    return sides.where("signal IS NOT NULL").groupBy(*sides.columns).agg(F.count("*").alias("n"))
-
-
-def _models(nodes: DataFrame, evidence: DataFrame, folds: int) -> DataFrame:
-    """One row per `fold`, with the size and signal counts of all `classes` outside it."""
-    held_out = F.explode(F.lit(list(range(folds))))
-    sizes = (
-        nodes.where("known_type IS NOT NULL")
-        .groupBy("known_type", "fold")
-        .count()
-        .withColumn("held_out", held_out)
-        .where("held_out != fold")
-        .groupBy("held_out", "known_type")
-        .agg(F.sum("count").alias("n_providers"))
-    )
-    counts = (
-        evidence.groupBy("known_type", "signal", "fold", "partner_fold")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("held_out", held_out)
-        .where("held_out NOT IN (fold, partner_fold)")
-        .groupBy("held_out", "known_type", "signal")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("held_out", "known_type")
-        .agg(
-            F.sum("n").alias("total"),
-            F.map_from_entries(F.collect_list(F.struct("signal", "n"))).alias("counts"),
-        )
-    )
-    one_class = F.struct("known_type", "n_providers", "total", "counts")
-    return (
-        sizes.join(counts, ["held_out", "known_type"], "left")
-        .groupBy(F.col("held_out").alias("fold"))
-        .agg(F.collect_list(one_class).alias("classes"))
-    )
+def _signals(nodes: DataFrame, links: DataFrame, n_types: int) -> DataFrame:
+    """One row per `provider_id` and sighting of a `signal`, with the provider's `fold`.
+
+    Signal 0, which everybody has once, carries the prior. The next `n_types` are the types
+    referred to, and the last `n_types` those referred by.
+    """
+    sides = f"src, src_fold, 1 + dst_label, dst, dst_fold, {1 + n_types} + src_label"
+    priors = nodes.selectExpr("provider_id", "fold", "0L AS signal")
+    return priors.union(links.selectExpr(f"stack(2, {sides})"))
+
+
+def _fit(nodes: DataFrame, links: DataFrame, folds: int, n_types: int) -> DataFrame:
+    """Per `fold` and `signal`, its log probability under each type, with add-one smoothing."""
+    sizes = _tally(nodes, fold=folds, label=n_types)
+    flows = _tally(links, src_fold=folds, dst_fold=folds, src_label=n_types, dst_label=n_types)
+    rows = []
+    for fold in range(folds):
+        others = np.arange(folds) != fold
+        sent = flows[others][:, others].sum(axis=(0, 1))
+        size = sizes[others].sum(axis=0)
+        # A type seen only in this fold is unknown to its model, and can win only if all are.
+        prior = np.log(size, out=np.full(n_types, -np.inf), where=size > 0)
+        counts = np.vstack([sent.T, sent])
+        likelihood = np.log((counts + 1) / (counts.sum(axis=0) + 2 * max((size > 0).sum(), 1)))
+        for signal, weights in enumerate([prior, *likelihood]):
+            rows.append({"fold": fold, "signal": signal, "weights": weights})
+    model = nodes.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+    return broadcast_if_small(model, len(rows))
+
+
+def _tally(rows: DataFrame, **ranges: int) -> np.ndarray:
+    """Row counts as an array with one axis per named column; rows with a null are left out."""
+    counts = np.zeros(list(ranges.values()))
+    for *index, count in rows.select(*ranges).dropna().groupBy(*ranges).count().collect():
+        counts[tuple(index)] = count
+    return counts

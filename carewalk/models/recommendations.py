@@ -80,7 +80,9 @@ def _candidates(referrals: DataFrame, k: int) -> DataFrame:
         .selectExpr("src", "position", "list = '' AS is_nationwide", _SLOT)
     )
     n_wanted = 2 * (pairs.count + (1 + k) * followers.count)
-    found = salted_join(wanted, lists.selectExpr(_SLOT, "dst"), "slot", n_rows=n_wanted)
+    # Spark underestimates exploded rows, and might broadcast them without the hint.
+    entries = lists.selectExpr(_SLOT, "dst").hint("shuffle_hash")
+    found = salted_join(wanted, entries, "slot", n_rows=n_wanted)
     return (
         found.where("src != dst")
         .groupBy("src", "dst")

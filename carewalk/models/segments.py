@@ -30,10 +30,11 @@ def segment_providers(referrals: DataFrame, k: int, seed: int = 1) -> DataFrame:
         **{f"mean_{name}": F.avg(name) for name in MEASURES},
         **{f"spread_{name}": F.stddev_pop(name) for name in MEASURES},
     )
-    if not measured.count:
+    moments = measured.metrics
+    if not any(moments[f"spread_{name}"] for name in MEASURES):
+        # k-means needs two different points.
         return measured.rows.select("provider_id", F.lit(0).alias("segment"))
 
-    moments = measured.metrics
     standardised = [
         (F.col(name) - moments[f"mean_{name}"]) / (moments[f"spread_{name}"] or 1.0)
         for name in MEASURES

@@ -26,11 +26,14 @@ def core_members(referrals: DataFrame, k: int) -> DataFrame:
     with Links(edges.both_ways(pairs.rows), n_rows=2 * pairs.count) as links:
         while members.metrics["leaving"]:
             notices = links.send(members.rows.where(too_few).select("src"))
-            lost = notices.groupBy(F.col("dst").alias("src")).agg(F.count("*").alias("lost"))
             staying = (
                 members.rows.where(~too_few)
-                .join(lost, "src", "left")
-                .selectExpr("src", "n_neighbours - zeroifnull(lost) AS n_neighbours")
+                .selectExpr("src", "n_neighbours", "true AS is_member")
+                .union(notices.selectExpr("dst", "-1", "false"))
+                .groupBy("src")
+                .agg(F.expr("sum(n_neighbours) AS n_neighbours"), F.expr("max(is_member) AS stays"))
+                .where("stays")
+                .drop("stays")
             )
             members = members.replace(staying, leaving=F.count_if(too_few))
     pairs.drop()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewalk.operators import edges
+from carewalk.operators import edges, small_graphs
 from carewalk.operators.skew import HotKeys, salted_join
 from carewalk.scratch import ScratchTable, materialize
 
@@ -17,7 +17,7 @@ def component_labels(pairs: DataFrame) -> DataFrame:
     """
     graph = materialize(pairs)
     levels: list[ScratchTable] = []
-    while graph.count:
+    while not levels or 2 * graph.count > small_graphs.MAX_PIECE_EDGES:
         leaders = materialize(_leaders(graph.rows, seed=len(levels)))
         levels.append(leaders)
         hot = HotKeys.find(graph.rows, "src", "dst", n_rows=graph.count)
@@ -28,8 +28,9 @@ def component_labels(pairs: DataFrame) -> DataFrame:
             ).distinct()
         )
 
+    remainder = edges.both_ways(graph.rows).withColumn("piece", F.lit(0))
+    labels = small_graphs.strong_labels(remainder, 2 * graph.count)
     # The levels are chained from the smallest up, so that the largest is joined only once.
-    labels = graph.rows.toDF("node", "label")
     for leaders in reversed(levels):
         later = labels.toDF("label", "final_label")
         resolved = salted_join(leaders.rows, later, "label", "left", leaders.count)
@@ -39,7 +40,8 @@ def component_labels(pairs: DataFrame) -> DataFrame:
 
 def _leaders(pairs: DataFrame, seed: int) -> DataFrame:
     own_draw, other_draw = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
-    leader = F.when(F.min(other_draw) < own_draw, F.min_by("dst", other_draw)).otherwise(F.col("src"))
+    is_outdrawn = F.min(other_draw) < own_draw
+    leader = F.when(is_outdrawn, F.min_by("dst", other_draw)).otherwise(F.col("src"))
     return edges.both_ways(pairs).groupBy("src").agg(leader).toDF("node", "label")
 
 

@@ -51,6 +51,11 @@ def with_known_code(entries: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return with_taxonomy(entries, codes, "left").fillna(False, ["known_code"])
 
 
+def listed_ids(providers: DataFrame) -> DataFrame:
+    """The distinct ids in the directory, as `npi_code`."""
+    return provider_details(providers).select("npi_code").dropna().distinct()
+
+
 def provider_states(providers: DataFrame) -> DataFrame:
     """One (`provider_id`, `doc_state`) per id: the smallest valid state among its rows."""
     valid = provider_details(providers).where(text.is_state_code("doc_state"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.operators.skew import HotKeys, salted_join
-from carewalk.scratch import ScratchTable, materialize
+from carewalk.scratch import ScratchTable
 
 ENDS = ["user_id", "follower_id"]
 
@@ -82,23 +82,6 @@ def with_both_ends(
     return edges
 
 
-def number_nodes(ids: DataFrame) -> ScratchTable:
-    """Give each of the distinct `provider_id`s a 64-bit `node` number, in no meaningful order.
-
-    Long loops shuffle and compare these numbers instead of text. The table is written, so the
-    numbers stay the same when a later task is retried.
-    """
-    # Hashing a single long is one-to-one: it shuffles the order without any collision.
-    return materialize(ids.withColumn("node", F.xxhash64(F.monotonically_increasing_id())))
-
-
-def renumber(edges: ScratchTable, numbers: DataFrame) -> DataFrame:
-    """Replace both ends of each edge by their number in `numbers` (id, then `node`)."""
-    hot = HotKeys.find(edges.rows, "src", "dst", n_rows=edges.count)
-    numbered = with_both_ends(edges.rows, numbers, hot).drop("src", "dst")
-    return numbered.withColumnsRenamed({"src_node": "src", "dst_node": "dst"})
-
-
 def name_groups(members: ScratchTable, label: str, details: DataFrame | None = None) -> DataFrame:
     """Name each group of `provider_id`s with the same `label` after its smallest id.
 

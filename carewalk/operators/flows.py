@@ -55,6 +55,47 @@ def between_classifications(referrals: DataFrame, classifications: DataFrame) ->
     return totals.withColumn("lift", n_rows * overall / (sent * received))
 
 
+def leakage(referrals: DataFrame, networks: DataFrame) -> DataFrame:
+    """Per network, the share of its referral rows that leave it, and who outside gets the most.
+
+    `networks` has one row per provider, with its id and the id of its network.
+    """
+    placed = edges.with_both_ends(
+        edges.pair_totals(referrals).drop("qty_total"),
+        networks.toDF("provider_id", "network"),
+        edges.hubs(referrals),
+    )
+    destinations = placed.groupBy(
+        F.col("src_network").alias("network_id"),
+        F.expr("if(src_network = dst_network, NULL, dst) AS outsider"),
+    ).agg(F.sum("n_rows").alias("n"))
+    totals = destinations.groupBy("network_id").agg(
+        F.expr("sum(n) AS n_rows"),
+        F.expr("sum(if(outsider IS NULL, 0, n)) AS n_leaving"),
+        F.expr("min(if(outsider IS NULL, NULL, struct(-n, outsider))).outsider AS top_outsider"),
+    )
+    return totals.withColumn("leakage", F.col("n_leaving") / F.col("n_rows"))
+
+
+def sole_destinations(referrals: DataFrame, classifications: DataFrame) -> DataFrame:
+    """Per classified provider, its referrers and those who use no other of its classification.
+
+    The latter would have nowhere familiar to send such patients if the provider closed.
+    """
+    classified = edges.hubs(referrals).join(
+        edges.directed_pairs(referrals), classifications.toDF("dst", "classification"), "dst"
+    )
+    choices = classified.groupBy("src", "classification").agg(
+        F.count("*").alias("n_choices"), F.min("dst").alias("dst")
+    )
+    dependent = choices.where("n_choices = 1").selectExpr("dst", "classification", "true AS sole")
+    return (
+        dependent.union(classified.selectExpr("dst", "classification", "false"))
+        .groupBy(F.col("dst").alias("user_id"), "classification")
+        .agg(F.expr("count_if(NOT sole) AS n_referrers"), F.expr("count_if(sole) AS n_dependent"))
+    )
+
+
 def concentration(referrals: DataFrame) -> DataFrame:
     """Per referrer, its main destination and the Herfindahl index of its patients' destinations.
 

@@ -1,4 +1,4 @@
-"""Many rank runs at once. They share every Spark job, yet each has its own N and its own stop."""
+"""Many rank runs at once. They share every Spark job, yet each stops on its own."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carewalk.operators import rank_rules
 from carewalk.operators.rank_graph import RankGraph
-from carewalk.operators.rank_rules import DEFAULT_SETTINGS, RankSettings
+from carewalk.operators.rank_rules import CONTINUE, DEFAULT_SETTINGS, RankSettings
 from carewalk.operators.skew import broadcast_if_small
 from carewalk.scratch import materialize
 
@@ -19,67 +19,78 @@ def pagerank_by_group(
     settings: RankSettings = DEFAULT_SETTINGS,
     weight: Column | None = None,
 ) -> DataFrame:
-    """Rank the rows of each non-null value of `group` as a graph of their own.
+    """Rank the rows of each non-null value of `group` as a graph of their own, with its own N.
 
-    Returns `group`, `user_id`, `pagerank` and `steps_run`. A graph that cannot be ranked gets
-    null ranks and does not hold up the others.
+    Returns `group`, `user_id`, `pagerank` and `steps_run`. Rows are spread by provider, not by
+    group, so one group may be as large as all others. A graph that cannot be ranked gets null
+    ranks and does not hold up the rest.
     """
-    rows = materialize(referrals.where(F.col(group).isNotNull()))
+    rank = rank_rules.new_rank("pagerank_inflow", settings.damping, F.col("node_count"))
+    threshold = F.lit(settings.threshold)
+    if settings.scale_threshold:
+        threshold = F.try_divide(threshold, "node_count")
+    stepped = {"pagerank": rank, "settled": F.abs(rank - F.col("pagerank")) < threshold}
+
+    rows, finished = materialize(referrals.where(F.isnotnull(group))), []
     with RankGraph(rows.rows, weight, [group], rows.count) as graph:
-        nodes = materialize(graph.followers()).rows
-        sizes = materialize(nodes.groupBy(group).agg(F.count("user_id").alias("node_count")))
-        sized = nodes.join(broadcast_if_small(sizes.rows, sizes.count), group)
-        return _run(graph, sized.withColumn("damping", F.lit(settings.damping)), group, settings)
+        active = _start_by_group(graph, group)
+        for step in range(1, settings.max_steps + 1):
+            gathered = graph.gather(active, ["pagerank"])
+            state = materialize(gathered.withColumns(stepped).drop("pagerank_inflow")).rows
+            result = state.select(group, "user_id", "pagerank", F.lit(step).alias("steps_run"))
+            if step == settings.max_steps:
+                finished.append(result)
+                break
+
+            verdicts = state.groupBy(group).agg(F.bool_and("settled").alias("converged"))
+            judged = materialize(verdicts, converged=F.count_if("converged"))
+            active, n_converged = state.drop("settled"), judged.metrics["converged"]
+            if n_converged:
+                done = broadcast_if_small(judged.rows.where("converged"), n_converged)
+                finished.append(result.join(done, group, "left_semi"))
+                active = active.join(done, group, "left_anti")
+                if n_converged == judged.count:
+                    break
+    rows.drop()
+    return reduce(DataFrame.unionByName, finished)
+
+
+def _start_by_group(graph: RankGraph, group: str) -> DataFrame:
+    nodes = materialize(graph.followers()).rows
+    sizes = materialize(nodes.groupBy(group).agg(F.count("user_id").alias("node_count")))
+    sized = nodes.join(broadcast_if_small(sizes.rows, sizes.count), group)
+    return sized.withColumn("pagerank", rank_rules.start_rank(F.col("node_count")))
 
 
 def pagerank_by_damping(
     referrals: DataFrame, dampings: Sequence[float], settings: RankSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Rank one graph under each of `dampings`, reading its links once per step for all of them.
+    """Rank one graph under each of `dampings`. A run is one column, so it adds no shuffled row.
 
     Returns `damping`, `user_id`, `pagerank` and `steps_run`.
     """
-    distinct = sorted({float(damping) for damping in dampings})
-    if not distinct:
+    if not dampings:
         raise ValueError("Give at least one damping factor.")
-    for damping in distinct:
+    for damping in dampings:
         rank_rules.require_damping(damping)
-    with RankGraph(referrals) as graph:
-        nodes = materialize(graph.followers(), node_count=F.count("user_id"))
-        runs = nodes.rows.select(
-            "*",
-            F.lit(nodes.metrics["node_count"]).alias("node_count"),
-            F.explode(F.lit(distinct)).alias("damping"),
-        )
-        return _run(graph, runs, "damping", settings)
-
+    runs = {f"rank_{index}": float(damping) for index, damping in enumerate(sorted(set(dampings)))}
 
-def _run(graph: RankGraph, nodes: DataFrame, group: str, settings: RankSettings) -> DataFrame:
-    """Step all runs that have not converged. `nodes` carry their `node_count` and `damping`."""
-    node_count = F.col("node_count")
-    rank = rank_rules.new_rank("pagerank_inflow", F.col("damping"), node_count)
-    threshold = F.lit(settings.threshold)
-    if settings.scale_threshold:
-        threshold = F.try_divide(threshold, node_count)
-
-    active = nodes.withColumn("pagerank", rank_rules.start_rank(node_count))
-    finished = []
-    for step in range(1, settings.max_steps + 1):
-        stepped = graph.gather(active, ["pagerank"], [group]).withColumns(
-            {"previous_pagerank": F.col("pagerank"), "pagerank": rank}
-        )
-        settled = (rank_rules.rank_change() < threshold).alias("settled")
-        state = materialize(stepped.select(*active.columns, settled)).rows
-        result = state.select(group, "user_id", "pagerank", F.lit(step).alias("steps_run"))
-        if step == settings.max_steps:
-            finished.append(result)
-            break
+    with RankGraph(referrals) as graph:
+        table = materialize(graph.followers(), node_count=F.count("user_id"))
+        node_count = table.metrics["node_count"]
+        state = table.rows.withColumns(dict.fromkeys(runs, rank_rules.start_rank(node_count)))
+        step, last_steps = 0, {}
+        while running := [run for run in runs if run not in last_steps]:
+            ranks = {r: rank_rules.new_rank(f"{r}_inflow", runs[r], node_count) for r in running}
+            changes = {f"{run}_change": F.abs(ranks[run] - F.col(run)) for run in running}
+            stepped = graph.gather(state, running).withColumns(ranks | changes)
+            largest = {run: F.max(f"{run}_change") for run in running}
+            table = table.replace(stepped.select(*state.columns, *changes), **largest)
+            state, step = table.rows.drop(*changes), step + 1
+            for run in running:
+                if settings.status(step, table.metrics[run], node_count) != CONTINUE:
+                    last_steps[run] = step
 
-        verdicts = state.groupBy(group).agg(F.bool_and("settled").alias("converged"))
-        running = materialize(verdicts.where("converged IS NOT TRUE").select(group))
-        running_groups = broadcast_if_small(running.rows, running.count)
-        finished.append(result.join(running_groups, group, "left_anti"))
-        if running.count == 0:
-            break
-        active = state.drop("settled").join(running_groups, group, "left_semi")
-    return reduce(DataFrame.unionByName, finished)
+    outcomes = ", ".join(f"{damping}D, {run}, {last_steps[run]}" for run, damping in runs.items())
+    stacked = f"stack({len(runs)}, {outcomes}) AS (damping, pagerank, steps_run)"
+    return state.selectExpr("user_id", stacked).select("damping", "user_id", "pagerank", "steps_run")

@@ -35,7 +35,7 @@ class Links:
         """
         self._hot = HotKeys.find(edges, "src", n_rows=n_rows)
         self._keys = [*by, "src"]
-        if self._hot.values:
+        if self._hot.salts:
             edges = self._hot.salted(edges, "src")
             self._keys.append(SALT)
         edges = edges.repartition(self._hot.partitions, *self._keys)
@@ -50,9 +50,10 @@ class Links:
 
     def send(self, senders: DataFrame) -> DataFrame:
         """Each edge beside the row of `senders` that has its `src`."""
-        if not self._hot.values:
-            return self._edges.join(senders, self._keys)
-        return self._edges.join(self._hot.copied(senders, "src"), self._keys).drop(SALT)
+        if self._hot.salts:
+            senders = self._hot.copied(senders, "src")
+        # A merge join finds the edges already sorted, and holds neither side in memory.
+        return self._edges.join(senders.hint("merge"), self._keys).drop(SALT)
 
     def __enter__(self) -> Self:
         return self

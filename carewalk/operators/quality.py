@@ -1,13 +1,13 @@
 """Checks on the inputs, to find what would silently distort or thin out the report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewalk.functions import text
 from carewalk.functions.numbers import parse_int
 from carewalk.operators import directory
 from carewalk.operators.edges import ENDS
-from carewalk.operators.skew import HotKeys, broadcast_if_small
+from carewalk.operators.skew import HotKeys, broadcast_if_small, salted_join
 from carewalk.operators.standings import ranked
 from carewalk.scratch import materialize
 from carewalk.sources.lines import split_lines
@@ -58,7 +58,8 @@ def unreportable(
         .join(listed, "user_id", "left")
         .where("known_code IS NOT TRUE")
         .join(top, "user_id", "left")
-        .select("user_id", "pagerank", reason.alias("reason"), F.isnotnull("in_top").alias("in_top"))
+        .select("user_id", "pagerank", reason.alias("reason"), "in_top")
+        .fillna(False, ["in_top"])
     )
 
 
@@ -70,7 +71,7 @@ def judge_referral_lines(lines: DataFrame, providers: DataFrame) -> DataFrame:
     distinct = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
     fields = materialize(split_lines(distinct, ",", [*ENDS, "qty_text"]))
 
-    known = providers.select(text.unquoted("npi_code").alias("npi_code")).distinct()
+    known = directory.listed_ids(providers)
     hot = HotKeys.find(fields.rows, *ENDS, n_rows=fields.count)
     judged = fields.rows.withColumn("qty_referred", parse_int(F.col("qty_text")))
     for end in ENDS:
@@ -89,6 +90,32 @@ def judge_referral_lines(lines: DataFrame, providers: DataFrame) -> DataFrame:
     return judged.select(*lines.columns, *ENDS, "qty_referred", verdict.alias("verdict"), "copies")
 
 
+def referred_while_closed(referrals: DataFrame, records: DataFrame) -> DataFrame:
+    """Per provider and closing, the dated `referrals` it got before its next directory record.
+
+    `records` are as `directory.whole_records` returns them; of those issued together, the one
+    with the highest `line_id` counts.
+    """
+    versions = records.groupBy(F.col("npi_code").alias("user_id"), "issued_at").agg(
+        F.max_by("is_closed", "line_id").alias("is_closed")
+    )
+    # A provider has at most one version per weekly file, which bounds the window and the join.
+    until = F.lead("issued_at").over(Window.partitionBy("user_id").orderBy("issued_at"))
+    closings = versions.withColumn("until", until).where("is_closed")
+
+    dated = materialize(referrals.select(*ENDS, "referred_at").where("referred_at IS NOT NULL"))
+    return (
+        salted_join(dated.rows, closings, "user_id", n_rows=dated.count)
+        .where("referred_at >= issued_at AND (until IS NULL OR referred_at < until)")
+        .groupBy("user_id", F.col("issued_at").alias("closed_at"))
+        .agg(
+            F.count("*").alias("n_referrals"),
+            F.count_distinct("follower_id").alias("n_followers"),
+            F.max("referred_at").alias("last_referred_at"),
+        )
+    )
+
+
 def release_impact(release: DataFrame, taxonomy: DataFrame, providers: DataFrame) -> DataFrame:
     """The codes that a release adds, removes or rewords, with the providers who carry each."""
     new = release.select(*TAXONOMY_COLUMNS, F.lit(True).alias("is_new"))

@@ -53,17 +53,18 @@ class RankGraph(Links):
         targets = self.edges.selectExpr(*self._by, "dst AS user_id", "NULL AS weight")
         return senders.union(targets).groupBy(*self._by, "user_id").agg(F.expr(_OUT_WEIGHT))
 
-    def gather(self, state: DataFrame, scores: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    def gather(self, state: DataFrame, scores: Sequence[str]) -> DataFrame:
         """Split each node's `scores` over its links and add what it receives as `<score>_inflow`.
 
-        `state` has one row per `by` and `user_id`, with `out_weight` and otherwise only numeric
-        columns. An inflow is null if nothing but nulls arrived. Shares sent to ids without a
-        row are lost. `by` must include the graph's own grouping columns.
+        `state` has one row per graph and `user_id`, with `out_weight` and otherwise only numeric
+        columns. A null score sends nothing, and an inflow is null if nothing arrived. Shares
+        sent to ids without a row are lost.
         """
+        by = self._by
         keys = [*by, "user_id"]
         kept = [name for name in state.columns if name not in keys]
 
-        senders = state.selectExpr(
+        senders = state.where(f"coalesce({', '.join(scores)}) IS NOT NULL").selectExpr(
             *by,
             _SENDER_KEY.format("user_id"),
             *(f"try_divide({score}, out_weight) AS {score}" for score in scores),

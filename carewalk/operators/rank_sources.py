@@ -1,12 +1,17 @@
 """Where rank comes from and where it goes."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewalk.operators import edges, rank_state
+from carewalk.operators import edges, rank_rules, rank_state
 from carewalk.operators.ordering import best_first, top_places_by
+from carewalk.operators.rank_graph import RankGraph
+from carewalk.operators.rank_rules import CONTINUE, DEFAULT_SETTINGS, RankSettings
 from carewalk.operators.skew import broadcast_if_small
 from carewalk.operators.standings import ranked
+from carewalk.scratch import materialize
 
 
 def rank_beside_inflow(state: DataFrame) -> DataFrame:
@@ -69,3 +74,41 @@ def mass_balance(history: DataFrame, referrals: DataFrame) -> DataFrame:
         )
         .fillna(0)
     )
+
+
+def untrusted_shares(
+    referrals: DataFrame, trusted: DataFrame, settings: RankSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each node's rank, and the share of it that started at ids outside the distinct `trusted`.
+
+    Every node is granted some rank for merely existing, so invented or mistyped referrers lift
+    whoever they point at. A step is linear, which lets the rank granted to them be followed as
+    a second score (the spam mass of Gyongyi et al., VLDB 2006).
+    """
+    with RankGraph(referrals) as graph:
+        known = trusted.toDF("user_id").withColumn("is_trusted", F.lit(True))
+        nodes = graph.followers().join(known, "user_id", "left")
+        table = materialize(nodes, node_count=F.count("user_id"))
+        node_count, damping = table.metrics["node_count"], settings.damping
+
+        is_trusted, start = F.col("is_trusted"), rank_rules.start_rank(node_count)
+        state = table.rows.withColumns(
+            {"pagerank": start, "untrusted": F.when(is_trusted, 0.0).otherwise(start)}
+        )
+        granted = rank_rules.new_rank("untrusted_inflow", damping, node_count)
+        stepped = {
+            "pagerank": rank_rules.new_rank("pagerank_inflow", damping, node_count),
+            "previous_pagerank": F.col("pagerank"),
+            "untrusted": F.when(is_trusted, damping * F.col("untrusted_inflow")).otherwise(granted),
+        }
+        for step in itertools.count(1):
+            gathered = graph.gather(state, ["pagerank", "untrusted"]).withColumns(stepped)
+            table = table.replace(
+                gathered.select(*state.columns, "previous_pagerank"),
+                max_diff=F.max(rank_rules.rank_change()),
+            )
+            state = table.rows.drop("previous_pagerank")
+            if settings.status(step, table.metrics["max_diff"], node_count) != CONTINUE:
+                break
+    share = F.try_divide("untrusted", "pagerank").alias("untrusted_share")
+    return state.select("user_id", "pagerank", share)

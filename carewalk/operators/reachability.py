@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carewalk.operators import edges
+from carewalk.operators import edges, small_graphs
+from carewalk.operators.degrees import degrees
 from carewalk.operators.links import Links
 from carewalk.operators.popularity import PopularSet
 from carewalk.operators.propagation import shorten_chains, spread_minimum
@@ -88,9 +89,10 @@ def _peel(links: Links, state: DataFrame) -> DataFrame:
 
 def strong_groups(referrals: DataFrame) -> DataFrame:
     """Each provider's group of mutually reachable ids, and whether no referral leaves it."""
-    numbers = edges.number_nodes(edges.provider_ids(edges.complete(referrals))).rows
-    named_pairs = materialize(edges.directed_pairs(referrals))
-    pairs = named_pairs.replace(edges.renumber(named_pairs, numbers))
+    numbers = _number_busiest_first(edges.complete(referrals))
+    named_pairs = edges.directed_pairs(referrals)
+    numbered = edges.with_both_ends(named_pairs, numbers, edges.hubs(referrals))
+    pairs = materialize(numbered.selectExpr("src_node AS src", "dst_node AS dst"))
 
     members = materialize(
         numbers.join(_strong_labels(pairs), "node", "left").withColumn(
@@ -109,21 +111,35 @@ def strong_groups(referrals: DataFrame) -> DataFrame:
     )
 
 
+def _number_busiest_first(referrals: DataFrame) -> DataFrame:
+    """Give each `provider_id` a `node` number: lower for busier ones, and otherwise at random.
+
+    The table is written, so the numbers stay the same when a later task is retried.
+    """
+    # Ordering by a hash breaks up chains whose ids happen to be sorted.
+    traffic = F.expr("floor(log2(1 + double(in_degree) * out_degree)) AS traffic")
+    nodes = materialize(degrees(referrals).select("provider_id", traffic))
+    ordered = nodes.rows.orderBy(F.desc("traffic"), F.xxhash64("provider_id"))
+    numbered = ordered.select("provider_id", F.monotonically_increasing_id().alias("node"))
+    return nodes.replace(numbered).rows
+
+
 def _strong_labels(pairs: ScratchTable) -> DataFrame:
     """(`node`, `group`) for numbered edges; nodes that are left out form groups of their own.
 
     Every node learns the least node that reaches it and the least one that it reaches. If the
     two agree, it shares that node's group. Members of one group agree on both, so edges between
-    nodes that disagree are cut, and the rest is split again; numbers in random order make this
-    shrink the way quicksort does.
+    nodes that disagree are cut, and the pieces are split again until they are small. The first
+    pass takes out the giant group around the busiest provider; later ones shrink the pieces the
+    way quicksort does.
     """
-    found = [pairs.rows.where(F.lit(False)).toDF("node", "group")]
-    remaining = pairs
-    while remaining.count:
-        directed = remaining.rows.withColumn("forward", F.lit(True)).unionByName(
-            edges.reverse(remaining.rows).withColumn("forward", F.lit(False))
+    found, remaining = [], pairs
+    while not found or _has_large_piece(remaining):
+        arcs = remaining.rows.select("src", "dst")
+        directed = arcs.withColumn("forward", F.lit(True)).unionByName(
+            edges.reverse(arcs).withColumn("forward", F.lit(False))
         )
-        nodes = remaining.rows.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        nodes = arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
         own = nodes.selectExpr("explode(array(true, false)) AS forward", "node", "node AS label")
         with Links(directed, ["forward"], 2 * remaining.count) as links:
             labels = spread_minimum(links, own, F.col("label"), ["forward"], labels_are_nodes=True)
@@ -137,7 +153,13 @@ def _strong_labels(pairs: ScratchTable) -> DataFrame:
         found.append(least.where("above = below").selectExpr("node", "above AS group"))
         hot = HotKeys.find(remaining.rows, "src", "dst", n_rows=remaining.count)
         undecided = edges.with_both_ends(remaining.rows, least.where("above != below"), hot)
-        remaining = materialize(
-            undecided.where("src_above = dst_above AND src_below = dst_below").select("src", "dst")
-        )
-    return reduce(DataFrame.unionByName, found)
+        within = undecided.where("src_above = dst_above AND src_below = dst_below")
+        remaining = materialize(within.selectExpr("src", "dst", "(src_above, src_below) AS piece"))
+    found.append(small_graphs.strong_labels(remaining.rows, remaining.count))
+    return reduce(DataFrame.union, found)
+
+
+def _has_large_piece(pieces: ScratchTable) -> bool:
+    limit = small_graphs.MAX_PIECE_EDGES
+    large = pieces.rows.groupBy("piece").count().where(F.col("count") > limit)
+    return pieces.count > limit and not large.isEmpty()

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.operators import edges
+from carewalk.operators.skew import broadcast_if_small
+from carewalk.scratch import materialize
 
 # HyperLogLog sizes as powers of two; the standard errors are about 1.1% and 2.3%. Small sets
 # take only the room they need and are counted almost exactly.
 REFERRER_SKETCH_BITS = 13
 REACH_SKETCH_BITS = 11
 
+# The sketches of this many providers, 2 KB each at most, are broadcast instead of shuffled.
+REACH_HUBS = 10_000
+
 QUANTILE_ACCURACY = 10_000
 OVERALL = "ALL"
 
@@ -48,7 +53,10 @@ def frequent_targets(referrals: DataFrame, min_share: float) -> DataFrame:
         referrals.where("user_id IS NOT NULL")
         .select("user_id", merge_group)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"),
+            F.count("*").alias("n"),
+        )
         .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
     )
@@ -82,20 +90,38 @@ def two_hop_reach(referrals: DataFrame) -> DataFrame:
     """Per follower, the estimated number of other providers within two referrals of it.
 
     Each referrer's targets become one sketch, and a follower merges the sketches of its own
-    targets. The paths through a hub are thus all counted but never listed.
+    targets. The paths through a hub are thus all counted but never listed. A hub's sketch is
+    large and wanted by many, so only the hub's id is shuffled and the sketch is added afterwards.
     """
-    pairs = edges.as_edges(edges.complete(referrals)).select("src", "dst").distinct()
+    pairs = materialize(edges.as_edges(edges.complete(referrals)).select("src", "dst").distinct())
     # Every sketch also holds its owner, who is taken off the estimate at the end.
-    near = (
-        pairs.select("src", F.explode(F.array("src", "dst")).alias("id"))
+    near = materialize(
+        pairs.rows.select("src", F.explode(F.array("src", "dst")).alias("id"))
         .groupBy("src")
         .agg(_id_sketch("id", REACH_SKETCH_BITS).alias("sketch"))
+    ).rows
+    onward = near.withColumnRenamed("src", "dst")
+
+    most_wanted = pairs.rows.groupBy("dst").count().orderBy(F.desc("count")).limit(REACH_HUBS)
+    hub_table = materialize(most_wanted.select("dst"))
+    hubs = broadcast_if_small(hub_table.rows, hub_table.count)
+    hub_sketches = broadcast_if_small(onward.join(hubs, "dst"), hub_table.count)
+
+    gathered = (
+        pairs.rows.join(hubs, "dst", "left_anti")
+        .join(onward, "dst")
+        .select("src", "sketch")
+        .unionByName(near)
+        .unionByName(pairs.rows.join(hubs, "dst"), allowMissingColumns=True)
+        .groupBy("src")
+        .agg(F.hll_union_agg("sketch").alias("so_far"), F.collect_list("dst").alias("hubs"))
     )
-    onward = edges.hubs(referrals).join(pairs, near.withColumnRenamed("src", "dst"), "dst")
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    # These rows are already partitioned by follower. The null entry stands for `so_far`.
+    estimate = F.hll_sketch_estimate(F.expr("hll_union_agg(if(dst IS NULL, so_far, sketch))"))
     return (
-        onward.select("src", "sketch")
-        .unionByName(near)
-        .groupBy(F.col("src").alias("follower_id"))
-        .agg(F.greatest(estimate - 1, F.lit(0)).alias("reach"))
+        gathered.selectExpr("src", "so_far", "explode(array_append(hubs, NULL)) AS dst")
+        .join(hub_sketches, "dst", "left")
+        .groupBy("src")
+        .agg(F.greatest(estimate - 1, F.lit(0)))
+        .toDF("follower_id", "reach")
     )

@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of all rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ MIN_TASK_ROWS = 10_000
 MIN_HOT_ROWS = 100_000
 # A sample is made large enough for the smallest hot key to show up about this often.
 SAMPLED_PER_HOT_KEY = 200
+# Salts land in partitions by hash. Many small ones even out where a few large ones would collide.
+SALTS_PER_PARTITION = 64
 
 SALT = "_salt"
 
@@ -30,14 +33,14 @@ def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The key values that would overload a partition, and how many ways to split them.
+    """The key values that would overload one of `partitions`, each with its number of `salts`.
 
-    Rows of a hot key get a salt from 0 to `partitions - 1`, and the other side of the join gets
-    one copy per salt. All other keys keep salt 0 and are not copied. Which keys count as hot
-    only affects the balance of a join, never its result.
+    Rows of a hot key are spread over its salts, and the other side of the join gets one copy
+    per salt. All other keys keep salt 0 and are not copied. Which keys count as hot only
+    affects the balance of a join, never its result.
     """
 
-    values: tuple
+    salts: Mapping[Any, int]
     partitions: int
 
     @classmethod
@@ -56,7 +59,7 @@ class HotKeys:
             return max(MIN_HOT_ROWS, total / partitions(total) / 2)
 
         if n_rows is not None and n_rows <= MIN_HOT_ROWS:
-            return cls((), partitions(n_rows))
+            return cls({}, partitions(n_rows))
 
         fraction = min(1.0, SAMPLED_PER_HOT_KEY / hot_above(n_rows or 0))
         largest = (
@@ -68,8 +71,10 @@ class HotKeys:
             .take(1 + 2 * configured * len(columns))
         )
         total = largest[0].sampled / fraction / len(columns) if largest else 0
-        hot = (row.key for row in largest[1:] if row.sampled / fraction > hot_above(total))
-        return cls(tuple(hot), partitions(total))
+        sizes = {row.key: row.sampled / fraction for row in largest[1:]}
+        per_salt = total / partitions(total) / SALTS_PER_PARTITION
+        salts = {key: math.ceil(n / per_salt) for key, n in sizes.items() if n > hot_above(total)}
+        return cls(salts, partitions(total))
 
     def salted(self, rows: DataFrame, key: str) -> DataFrame:
         """Add a salt that spreads the rows of hot keys.
@@ -78,27 +83,29 @@ class HotKeys:
         and, unlike a random salt, comes out the same when a task is retried.
         """
         mixed = F.xxhash64(*rows.columns, F.spark_partition_id())
-        spread = F.pmod(mixed, F.lit(self.partitions)).cast("int")
-        return rows.withColumn(SALT, F.when(self._is_hot(key), spread).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(mixed, self._n_salts(key)).cast("int"))
 
     def copied(self, rows: DataFrame, key: str) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
-        last_salt = F.when(self._is_hot(key), self.partitions - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._n_salts(key) - 1)))
 
     def join(
         self, many: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """An inner, left, left semi or left anti join; the hot values are those of the last key."""
         keys = [on] if isinstance(on, str) else list(on)
-        if not self.values:
+        if not self.salts:
             return many.join(lookup, keys, how)
         salted, copied = self.salted(many, keys[-1]), self.copied(lookup, keys[-1])
         return salted.join(copied, [*keys, SALT], how).drop(SALT)
 
-    def _is_hot(self, key: str) -> Column:
-        listed = F.col(key).isin([value for value in self.values if value is not None])
-        return listed | F.col(key).isNull() if None in self.values else listed
+    def _n_salts(self, key: str) -> Column:
+        n_salts = F.when(F.isnull(key), self.salts.get(None, 1))
+        if values := [value for value in self.salts if value is not None]:
+            index = F.array_position(F.lit(values), F.col(key)).cast("int")
+            counts = F.lit([self.salts[value] for value in values])
+            n_salts = n_salts.when(F.col(key).isin(values), F.element_at(counts, index))
+        return n_salts.otherwise(1)
 
 
 def salted_join(

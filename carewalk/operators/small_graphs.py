@@ -1,0 +1,56 @@
+"""The last stage of the component algorithms, once only small, separate pieces are left.
+
+A few thousand edges in a long chain would take a distributed loop as many passes as the whole
+graph did. Pieces of a checked size are therefore spread over tasks and searched there.
+"""
+
+import math
+import sys
+from collections import defaultdict
+from collections.abc import Iterable
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+MAX_PIECE_EDGES = 100_000
+
+# The search travels with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def strong_labels(edges: DataFrame, n_edges: int) -> DataFrame:
+    """Each `node` with a member of its strongly connected component as its `label`.
+
+    `edges` has `src`, `dst` and `piece`. Pieces share no node, and none may have more than
+    `MAX_PIECE_EDGES` edges.
+    """
+    n_batches = max(1, math.ceil(n_edges / MAX_PIECE_EDGES))
+    batched = edges.selectExpr(f"pmod(xxhash64(piece), {n_batches}) AS batch", "src", "dst")
+    node_type = edges.schema["src"].dataType.simpleString()
+    return batched.groupBy("batch").applyInPandas(_search, f"node {node_type}, label {node_type}")
+
+
+def _search(batch: pd.DataFrame) -> pd.DataFrame:
+    """Kosaraju's method: searched backwards, last finished first, each tree is one component."""
+    targets, senders = defaultdict(list), defaultdict(list)
+    for src, dst in zip(batch["src"].tolist(), batch["dst"].tolist()):
+        targets[src].append(dst)
+        senders[dst].append(src)
+    last_first = [node for node, _ in reversed(_depth_first(list(targets), targets))]
+    return pd.DataFrame(_depth_first(last_first, senders), columns=["node", "label"])
+
+
+def _depth_first(roots: Iterable, links: defaultdict) -> list[tuple]:
+    """Each node with the root that it was reached from, in the order in which they finish."""
+    seen, finished = set(), []
+    for root in roots:
+        path = [] if root in seen else [root]
+        seen.add(root)
+        while path:
+            if not links[path[-1]]:
+                finished.append((path.pop(), root))
+            elif (other := links[path[-1]].pop()) not in seen:
+                seen.add(other)
+                path.append(other)
+    return finished

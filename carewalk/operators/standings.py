@@ -1,6 +1,6 @@
 """Where providers stand in a ranking: overall, among their peers and against other orderings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewalk.functions.numbers import score_key
@@ -98,6 +98,28 @@ def movers(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def top_list_changes(history: DataFrame, top_n: int) -> DataFrame:
+    """Per step of a run's `history`, how its `top_n` best differ from those of the step before.
+
+    `n_entered` of them are new to the list, and `n_moved` were on it but in another place.
+    """
+    candidates = history.where("step > 0").dropna(subset=["user_id", "pagerank"])
+    lists = ordering.top_places_by(
+        candidates, ["step"], ordering.best_first("pagerank", "user_id"), top_n
+    )
+    visits = Window.partitionBy("user_id").orderBy("step")
+    stayed = F.lag("step").over(visits) == F.col("step") - 1
+    return (
+        lists.withColumn("place_before", F.when(stayed, F.lag("place").over(visits)))
+        .groupBy("step")
+        .agg(
+            F.count("*").alias("n_listed"),
+            F.count_if(F.isnull("place_before")).alias("n_entered"),
+            F.count_if(F.col("place_before") != F.col("place")).alias("n_moved"),
+        )
+    )
+
+
 def agreement_with_degree(ranks: DataFrame, referrals: DataFrame, top_n: int) -> DataFrame:
     """One row: the Spearman correlation of rank and in-degree, and the overlap of their tops."""
     nodes = materialize(

@@ -29,7 +29,7 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every provider's walk probability within a tenth, in a fraction of the steps."""
+    """Every provider's walk probability within a tenth, for a fraction of the work."""
     return walks.stationary_ranks(read_table(spark, data_dir, "referrals"), ROUGH_TOLERANCE)
 
 

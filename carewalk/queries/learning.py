@@ -1,15 +1,15 @@
 """Models learned from the referral graph."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carewalk.models.communities import find_communities
 from carewalk.models.embeddings import embed_providers
 from carewalk.models.outliers import score_against_peers
 from carewalk.models.segments import segment_providers
-from carewalk.operators import directory
+from carewalk.operators import directory, flows
 from carewalk.plans import learning
 from carewalk.scratch import new_folder
-from carewalk.sources.lines import parse_referrals
 from carewalk.sources.tables import read_table, read_tables
 
 SEGMENTS = 8
@@ -21,6 +21,12 @@ def referral_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_communities(read_table(spark, data_dir, "referrals")).named()
 
 
+def network_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each care network's referrals that leave it, and who outside gets the most."""
+    referrals = read_table(spark, data_dir, "referrals")
+    return flows.leakage(referrals, find_communities(referrals).named().drop("community_size"))
+
+
 def predict_provider_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's type as its referral partners suggest it, beside the directory's."""
     inputs = read_tables(spark, data_dir, "referrals", "providers", "taxonomy")
@@ -31,10 +37,10 @@ def predict_provider_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new destinations for every referrer, tested against the following year's lines."""
     referrals, lines = read_tables(spark, data_dir, "referrals", "referral_lines")
+    fields = F.split("line", ",")
+    later = lines.select(F.get(fields, 0).alias("user_id"), F.get(fields, 1).alias("follower_id"))
     folder = new_folder(spark, "recommendations")
-    return learning.recommend(
-        referrals, parse_referrals(lines), f"{folder}/suggestions", f"{folder}/scorecard.json"
-    )
+    return learning.recommend(referrals, later, f"{folder}/suggestions", f"{folder}/scorecard.json")
 
 
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carewalk.operators import directory, quality
 from carewalk.plans import loading
 from carewalk.scratch import new_folder
+from carewalk.sources.lines import parse_referrals
 from carewalk.sources.tables import read_table, read_tables
 
 
@@ -34,6 +35,14 @@ def validate_referral_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.validate_referrals(*inputs, *outputs)
 
 
+def referrals_to_closed_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The providers that went on receiving referrals while the directory listed them as closed."""
+    referral_lines, provider_lines = read_tables(spark, data_dir, "referral_lines", "provider_lines")
+    return quality.referred_while_closed(
+        parse_referrals(referral_lines.distinct()), directory.whole_records(provider_lines)
+    )
+
+
 def audit_provider_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory entries that would be doubled, garbled, nameless or dropped in the report."""
     return quality.directory_faults(*read_tables(spark, data_dir, "providers", "taxonomy"))

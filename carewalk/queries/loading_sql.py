@@ -46,6 +46,15 @@ SELECT line_id,
 FROM cut
 """
 
+REFERRALS_TO_CLOSED_PROVIDERS = f"""
+WITH {shared.REFERRAL_LINES}, {shared.DIRECTORY_LINES},
+versions AS (SELECT DISTINCT ON (npi_code, issued_at) * FROM whole_records ORDER BY line_id DESC)
+SELECT user_id, issued_at AS closed_at, count(*) AS n_referrals,
+       count(DISTINCT follower_id) AS n_followers, max(referred_at) AS last_referred_at
+FROM lines ASOF JOIN versions ON user_id = npi_code AND referred_at >= issued_at
+WHERE is_closed GROUP BY ALL
+"""
+
 AUDIT_PROVIDER_DIRECTORY = f"""
 WITH entries AS (
     SELECT {shared.unquoted("npi_code")} AS id, list_value(*COLUMNS(*)) AS fields,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carewalk.operators import rank_sources
+from carewalk.operators import rank_sources, standings
 from carewalk.operators.pagerank import pagerank, stored_pagerank
 from carewalk.operators.rank_rules import LENIENT_SETTINGS
 from carewalk.plans import ranking
@@ -21,9 +21,20 @@ def rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_report_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-1000 report, straight from raw referral, directory and code-set lines."""
+    providers = lines.parse_directory(read_table(spark, data_dir, "provider_lines"))
+    return _report_from_lines(spark, data_dir, providers)
+
+
+def rank_report_from_quoted_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-1000 report from raw lines, in which a comma in a name costs nobody their place."""
+    providers = lines.parse_quoted_directory(read_table(spark, data_dir, "provider_lines"))
+    return _report_from_lines(spark, data_dir, providers)
+
+
+def _report_from_lines(spark: SparkSession, data_dir: str, providers: DataFrame) -> DataFrame:
     return ranking.rank_and_report(
         lines.parse_referrals(read_table(spark, data_dir, "referral_lines")),
-        lines.parse_directory(read_table(spark, data_dir, "provider_lines")),
+        providers,
         lines.parse_taxonomy(read_table(spark, data_dir, "taxonomy_lines")),
         new_folder(spark, "report"),
         new_folder(spark, "steps"),
@@ -74,3 +85,10 @@ def rank_mass_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     referrals = read_table(spark, data_dir, "referrals")
     run = stored_pagerank(referrals, new_folder(spark, "steps"), LENIENT_SETTINGS)
     return rank_sources.mass_balance(run.history(), referrals)
+
+
+def rank_top_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per step, how much the 750 best still change: have enough steps been run to publish them?"""
+    referrals = read_table(spark, data_dir, "referrals")
+    run = stored_pagerank(referrals, new_folder(spark, "steps"), LENIENT_SETTINGS)
+    return standings.top_list_changes(run.history(), ranking.DEFAULT_TOP_N)

@@ -1,6 +1,7 @@
 """The queries of `ranking`, restated for DuckDB."""
 
 from carewalk.queries import shared_sql as shared
+from carewalk.queries.loading_sql import LOAD_PROVIDER_LINES_QUOTED
 
 
 def _report(ranks: str, directory: str, codes: str, order: str, top_n: int) -> str:
@@ -19,13 +20,22 @@ WITH RECURSIVE {shared.rank_steps()}, {shared.DIRECTORY}
 {_report("ranks", "directory", "taxonomy", shared.ten_digits("pagerank"), 750)}
 """
 
+_RANKED_LINES = f"""{shared.REFERRAL_LINES}, {shared.rank_steps("parsed_lines")},
+codes AS (SELECT {shared.line_field(1, "chr(9)")} AS taxonomy_code FROM taxonomy_lines)"""
+
 RANK_REPORT_FROM_TEXT = f"""
-WITH RECURSIVE {shared.REFERRAL_LINES}, {shared.DIRECTORY_LINES},
-{shared.rank_steps("parsed_lines")},
-codes AS (SELECT {shared.line_field(1, "chr(9)")} AS taxonomy_code FROM taxonomy_lines)
+WITH RECURSIVE {_RANKED_LINES}, {shared.DIRECTORY_LINES}
 {_report("ranks", "directory_lines", "codes", shared.ten_digits("pagerank"), 1000)}
 """
 
+RANK_REPORT_FROM_QUOTED_TEXT = f"""
+WITH RECURSIVE {_RANKED_LINES},
+entries AS (
+    SELECT {shared.unquoted("COLUMNS(* EXCLUDE (line_id, well_formed))")}
+    FROM ({LOAD_PROVIDER_LINES_QUOTED}))
+{_report("ranks", "entries", "codes", shared.ten_digits("pagerank"), 1000)}
+"""
+
 RANK_PREPROCESS = """
 SELECT follower_id AS user_id, 1 / count(follower_id) OVER () AS pagerank,
        coalesce(list(r.user_id ORDER BY r.user_id) FILTER (r.user_id IS NOT NULL), [])
@@ -73,3 +83,16 @@ SELECT step, coalesce(sum(previous), 0) AS total_before,
 FROM steps LEFT JOIN exits ON id IS NOT DISTINCT FROM follower_id
 WHERE step > 0 GROUP BY step
 """
+
+RANK_TOP_STABILITY = f"""
+WITH RECURSIVE {shared.rank_steps()},
+lists AS (
+    SELECT step, id,
+           row_number() OVER (PARTITION BY step ORDER BY {shared.ten_digits("pagerank")} DESC, id)
+               AS place
+    FROM steps WHERE step > 0 AND pagerank IS NOT NULL QUALIFY place <= 750)
+SELECT later.step, count(*) AS n_listed, count(*) - count(earlier.id) AS n_entered,
+       count(*) FILTER (earlier.place <> later.place) AS n_moved
+FROM lists later LEFT JOIN lists earlier ON earlier.id = later.id AND earlier.step = later.step - 1
+GROUP BY ALL
+"""

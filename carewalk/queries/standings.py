@@ -61,6 +61,12 @@ def rank_top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_sources.top_contributors(saved, DEFAULT_TOP_N, CONTRIBUTORS_PER_PROVIDER)
 
 
+def rank_from_unlisted_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each rank that stems from ids missing from the directory, to spot inflation."""
+    referrals, providers = read_tables(spark, data_dir, "referrals", "providers")
+    return rank_sources.untrusted_shares(referrals, directory.listed_ids(providers))
+
+
 def saved_rank_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored rank beside the rank sent to it, also for providers with only one of the two."""
     return rank_sources.rank_beside_inflow(read_table(spark, data_dir, "saved_ranks"))

@@ -88,6 +88,20 @@ SELECT user_id, follower_id,
 FROM contributions QUALIFY place <= 5
 """
 
+RANK_FROM_UNLISTED_REFERRERS = f"""
+WITH RECURSIVE {shared.rank_steps()}, {shared.DIRECTORY},
+carried AS (
+    SELECT step, id, if(step = 0, 1, 0.15) / n AS amount
+    FROM steps ANTI JOIN directory ON npi_code = id WHERE pagerank IS NOT NULL
+    UNION ALL
+    SELECT step + 1, user_id, 0.85 * sum(amount / out_weight)
+    FROM carried c JOIN nodes ON nodes.id IS NOT DISTINCT FROM c.id
+    JOIN links ON follower_id IS NOT DISTINCT FROM c.id
+    WHERE step < 5 AND user_id IS NOT NULL GROUP BY ALL)
+SELECT user_id, pagerank, coalesce(sum(amount), 0) / pagerank AS untrusted_share
+FROM ranks LEFT JOIN carried ON id = user_id AND step = steps_run GROUP BY user_id, pagerank
+"""
+
 SAVED_RANK_INFLOW = """
 WITH shares AS (
     SELECT unnest(following_ids) AS target, pagerank / list_count(following_ids) AS share

@@ -39,6 +39,13 @@ def referral_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.concentration(read_table(spark, data_dir, "referrals"))
 
 
+def sole_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each provider's referrers use no other provider of its classification."""
+    referrals, *listing = read_tables(spark, data_dir, "referrals", "providers", "taxonomy")
+    classifications = directory.provider_specialties(*listing, "classification")
+    return flows.sole_destinations(referrals, classifications)
+
+
 def reciprocal_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of providers who refer to each other, with the volume in each direction."""
     return flows.reciprocal_pairs(read_table(spark, data_dir, "referrals"))

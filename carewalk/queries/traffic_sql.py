@@ -72,6 +72,17 @@ SELECT follower_id, count(*) AS n_targets, sum(volume)::BIGINT AS qty_total,
 FROM volumes GROUP BY follower_id
 """
 
+SOLE_DESTINATIONS = f"""
+WITH {shared.SPECIALTIES},
+choices AS (
+    SELECT user_id, classification, count(*) OVER (PARTITION BY follower_id, classification) AS n
+    FROM referrals JOIN specialties ON id = user_id
+    WHERE user_id <> follower_id AND classification IS NOT NULL
+    GROUP BY user_id, follower_id, classification)
+SELECT user_id, classification, count(*) AS n_referrers, count(*) FILTER (n = 1) AS n_dependent
+FROM choices GROUP BY ALL
+"""
+
 RECIPROCAL_REFERRALS = """
 WITH pairs AS (
     SELECT follower_id, user_id, count(*) AS n, sum(qty_referred)::BIGINT AS qty

@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from carewalk.sources import files
-from carewalk.sources.tables import WrittenTable, write_table
+from carewalk.sources.tables import WrittenTable, write_new_table
 
 _OWN_FOLDER = f"carewalk-{uuid.uuid4().hex}"
 
@@ -69,5 +69,6 @@ class ScratchTable(WrittenTable):
 
 def materialize(rows: DataFrame, **metrics: Column) -> ScratchTable:
     """Compute `rows` once into a scratch table, measuring `metrics` on the way."""
-    written = write_table(rows, new_folder(rows.sparkSession, "table"), **metrics)
+    path = new_folder(rows.sparkSession, "table")
+    written = write_new_table(rows, path, metrics, dictionary=False)
     return ScratchTable(written.path, written.rows, written.count, written.metrics)

@@ -4,6 +4,9 @@ import json
 
 from pyspark.sql import SparkSession
 
+# How the names in a finished or half-written Spark output begin.
+_OUTPUT_NAMES = ("part-", "_", ".spark-staging")
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -19,6 +22,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in its one absolute spelling, scheme included."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail if a folder holds anything but an earlier Spark output, as after a mistyped path."""
+    foreign = [name for name in list_names(spark, folder) if not name.startswith(_OUTPUT_NAMES)]
+    if foreign:
+        raise FileExistsError(f"{folder} is not a job's output: it holds {foreign[0]!r}.")
+
+
 def write_record(spark: SparkSession, file: str, record: dict, replace: bool = True) -> None:
     """Write one line of JSON. Without `replace`, an existing file is an error."""
     file_system, path = _resolve(spark, file)

@@ -1,4 +1,11 @@
-"""Open a job's input from a path, as Parquet or as raw delimited text."""
+"""Open a job's input from its location: a Parquet path, or a text path behind a format prefix.
+
+    text:PATH     raw delimited text, plain or gzip, cut at every delimiter
+    tsv:PATH      referrals as tab-separated text, such as the popular job writes
+    quoted:PATH   the directory as text, with quoting respected
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,24 +13,36 @@ from carewalk.sources import lines
 from carewalk.sources.schemas import TABLE_SCHEMAS
 from carewalk.sources.text import read_lines
 
-FORMATS = ("parquet", "text")
-
+# Per format and table, what turns lines into the table's columns.
 _PARSERS = {
-    "referrals": lines.parse_referrals,
-    "providers": lines.parse_directory,
-    "taxonomy": lines.parse_taxonomy,
-    "saved_ranks": lines.parse_rank_state,
+    "text": {
+        "referrals": lines.parse_referrals,
+        "providers": lines.parse_directory,
+        "taxonomy": lines.parse_taxonomy,
+        "saved_ranks": lines.parse_rank_state,
+    },
+    "tsv": {"referrals": partial(lines.parse_referrals, delimiter="\t")},
+    "quoted": {"providers": lines.parse_quoted_directory},
 }
 
 
-def read_input(
-    spark: SparkSession, table: str, path: str, file_format: str = "parquet", **parser_options: str
-) -> DataFrame:
-    """Read `referrals`, `providers`, `taxonomy` or `saved_ranks` under the declared schema."""
-    if file_format not in FORMATS:
-        raise ValueError(f"Unknown format {file_format!r}; choose one of {FORMATS}.")
-    schema = TABLE_SCHEMAS[table]
+def split_location(location: str) -> tuple[str, str]:
+    """The format and the path of a location."""
+    prefix, colon, path = location.partition(":")
+    return (prefix, path) if colon and prefix in _PARSERS else ("parquet", location)
+
+
+def read_input(spark: SparkSession, table: str, location: str) -> DataFrame:
+    """Read one of `TABLE_SCHEMAS` under its declared schema.
+
+    From text, a table of raw lines has only its `line` column.
+    """
+    file_format, path = split_location(location)
     if file_format == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    parsed = _PARSERS[table](read_lines(spark, path), **parser_options)
-    return parsed.drop("line", "n_fields")
+        return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+    if file_format == "text" and table.endswith("_lines"):
+        return read_lines(spark, path)
+    if table not in _PARSERS[file_format]:
+        raise ValueError(f"{table} cannot be read as {file_format}.")
+    parse = _PARSERS[file_format][table]
+    return parse(read_lines(spark, path)).drop("line", "n_fields", "well_formed")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carewalk.sources import files
-from carewalk.sources.tables import WrittenTable, write_table
+from carewalk.sources.tables import WrittenTable, write_new_table
 
 # Rewriting a layer of up to this many rows costs less than reading one more layer ever after.
 SMALL_LAYER_ROWS = 100_000
@@ -70,7 +70,7 @@ class Store:
     def append(self, table: str, rows: DataFrame) -> WrittenTable:
         """Add `rows` as they are, and return them as written."""
         layer = f"{self._version + 1:09d}-{uuid.uuid4().hex[:8]}"
-        written = write_table(rows, f"{self._folder}/{table}/{layer}")
+        written = write_new_table(rows, f"{self._folder}/{table}/{layer}", metrics={})
         if written.count:
             self._layers[table][layer] = written.count
         return written

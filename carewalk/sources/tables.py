@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from carewalk.sources import files
 from carewalk.sources.schemas import TABLE_SCHEMAS
 
 
@@ -30,15 +31,32 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def write_table(rows: DataFrame, path: str, **metrics: Column) -> WrittenTable:
-    """Replace the table at `path`.
+    """Write a job's output, in place of any earlier output at `path`.
 
     `metrics` are aggregates over `rows`. The writing tasks compute them, so they cost no second
     pass and a retried task is counted once.
     """
+    files.require_replaceable(rows.sparkSession, path)
+    return _write(rows, path, metrics, "overwrite", dictionary=True)
+
+
+def write_new_table(
+    rows: DataFrame, path: str, metrics: dict[str, Column], dictionary: bool = True
+) -> WrittenTable:
+    """Like `write_table`, for a path that does not exist yet.
+
+    Without `dictionary` encoding, tables of mostly distinct values are written faster.
+    """
+    return _write(rows, path, metrics, "errorifexists", dictionary)
+
+
+def _write(
+    rows: DataFrame, path: str, metrics: dict[str, Column], mode: str, dictionary: bool
+) -> WrittenTable:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    observed = rows.observe(observation, F.count("*").alias("count"), *named)
-    observed.write.mode("overwrite").parquet(path)
+    observed = rows.observe(observation, F.expr("count(*) AS count"), *named)
+    observed.write.option("parquet.enable.dictionary", dictionary).parquet(path, mode)
     measured = dict(observation.get)
     read_back = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return WrittenTable(path, read_back, measured.pop("count"), measured)

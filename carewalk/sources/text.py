@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carewalk.sources import files
+
 # Spark's reader takes the empty string for its null marker, which would also null a quoted "".
 # Two noncharacters take its place, so that only a field left blank is read as null.
 _UNUSED_NULL_MARKER = chr(0xFFFF) + chr(0xFFFE)
@@ -23,6 +25,7 @@ def write_delimited(rows: DataFrame, path: str, delimiter: str = "\t") -> DataFr
     Sorted rows stay sorted across the files in name order. Null is written as nothing. Empty
     values, and those holding the delimiter, a quote or a line break, are quoted.
     """
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").csv(
         path,
         sep=delimiter,
