@@ -10,7 +10,7 @@ def provider_ids(edges: list[tuple]) -> set[str]:
 
 
 def complete(edges: list[tuple]) -> list[tuple]:
-    return [edge for edge in edges if None not in edge]
+    return [(a, b) for a, b in edges if None not in (a, b)]
 
 
 def targets_of(edges: list[tuple]) -> defaultdict[str, set]:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     ]
 
 
+def lines_in(folder: Path) -> list[str]:
+    """The lines of a text output, file by file in name order."""
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().split("\n")[:-1]]
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Fail unless both hold the same rows equally often."""
     if isinstance(actual, DataFrame):

@@ -33,27 +33,34 @@ class Dataset:
     folder: str
     realistic: bool = False
 
-    def relation(self, sql: str) -> duckdb.DuckDBPyRelation:
-        """A DuckDB query over the tables."""
-        connection = duckdb.connect()
-        for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{self.folder}/{name}.parquet'")
-        return connection.sql(sql)
+    def answer(self, sql: str) -> tuple[list[str], list[tuple]]:
+        """The column names and the rows of a DuckDB query over the tables."""
+        with duckdb.connect() as connection:
+            for name in TABLE_SCHEMAS:
+                connection.execute(f"CREATE VIEW {name} AS FROM '{self.folder}/{name}.parquet'")
+            result = connection.sql(sql)
+            return result.columns, result.fetchall()
 
     def rows(self, sql: str) -> list[tuple]:
         """The rows of a DuckDB query over the tables."""
-        return self.relation(sql).fetchall()
+        return self.answer(sql)[1]
 
     def edges(self) -> list[tuple]:
         """The referral rows as (follower, target)."""
         return self.rows("SELECT follower_id, user_id FROM referrals")
 
 
+def arrow_table(rows: Sequence[Sequence], schema: str) -> pa.Table:
+    """The rows under a schema in DDL form, or under that of the table with this name."""
+    fields = (field.split() for field in TABLE_SCHEMAS.get(schema, schema).split(", "))
+    columns = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
+    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+
+
 def write_rows(file: Path, table: str, rows: Sequence[Sequence]) -> None:
     """Write one Parquet file under the table's declared schema."""
-    fields = (field.split() for field in TABLE_SCHEMAS[table].split(", "))
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), file)
+    file.parent.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, table), file)
 
 
 def write_dataset(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> Dataset:
@@ -128,7 +135,7 @@ def _odd_referrals(draw: random.Random, ids: list[str]) -> list[tuple]:
     def path(*numbers: int) -> list[tuple]:
         return [(npi(a), npi(b)) for a, b in zip(numbers, numbers[1:])]
 
-    strange = [None, "", "#", f" {ids[0]}", "0000000000", "é", "～", "\U0001f3e5", 'a"\tb']
+    strange = [None, "", "#", f" {ids[0]}", "0000000000", "é", "\uff5e", "\U0001f3e5", 'a"\tb']
     edges = [
         *((draw.choice(ids), draw.choice(ids)) for _ in range(170)),
         *((provider, ids[0]) for provider in ids),
@@ -173,12 +180,13 @@ def _odd_saved_ranks(draw: random.Random, ids: list[str]) -> list[tuple]:
         (provider, draw.choice([None, 0.01, 0.01, draw.random()]), draw.choices(listed, k=n % 7))
         for n, provider in enumerate(ids[:25])
     ]
-    return [*rows, (None, 0.2, ids[:3]), (npi(98), 0.3, None), (npi(97), 0.1, [None]), ("", 0.4, [""])]
+    bare = [(npi(98), 0.3, None), (npi(97), 0.1, [None])]
+    return [*rows, *bare, (None, 0.2, ids[:3]), ("", 0.4, [""])]
 
 
 def _odd_referral_lines(draw: random.Random, ids: list[str]) -> list[tuple]:
     a, b = ids[:2]
-    quantities = ["", "0", "+7", "-3", " 4", "007", "1.5", "n/a", "٣", INT_MAX, INT_MAX + 1]
+    quantities = ["", "0", "+7", "-3", " 4", "007", "1.5", "n/a", "\u0663", INT_MAX, INT_MAX + 1]
     texts = [
         *(f"{draw.choice(ids[:12])},{draw.choice(ids[:12])},{n % 9}" for n in range(150)),
         *(f"{a},{b},{quantity}" for quantity in quantities),

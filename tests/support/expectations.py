@@ -22,9 +22,9 @@ def verify(query: Query, result: DataFrame, data: Dataset) -> None:
         _CHECKS[query.__name__](rows_of(result), data)
         return
     restated = importlib.import_module(f"{query.__module__}_sql")
-    expected = data.relation(getattr(restated, query.__name__.upper()))
-    assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+    columns, rows = data.answer(getattr(restated, query.__name__.upper()))
+    assert result.columns == columns
+    assert_same_rows(result, rows)
 
 
 def _equals(brute, *arguments):
@@ -105,6 +105,17 @@ def _communities(rows, data):
         assert brute_force.modularity(edges, named) >= 0.5
 
 
+def _leakage(rows, data):
+    edges = brute_force.complete(data.edges())
+    linked = set(brute_force.neighbours_of(edges))
+    assert sum(row[1] for row in rows) == sum(follower in linked for follower, _ in edges)
+    for network, n_rows, n_leaving, top_outsider, leakage in rows:
+        assert network in linked and (top_outsider in linked) == (n_leaving > 0)
+        assert leakage == n_leaving / n_rows
+    if data.realistic:
+        assert sum(row[2] for row in rows) < 0.5 * len(edges)
+
+
 def _predicted_types(rows, data):
     known = dict(
         data.rows(
@@ -195,6 +206,7 @@ _CHECKS = {
     "approx_most_referred": _frequent_targets,
     "approx_rank_quantiles": _quantiles,
     "referral_communities": _communities,
+    "network_leakage": _leakage,
     "predict_provider_type": _predicted_types,
     "recommend_referrals": _recommendations,
     "provider_segments": _segments,
