@@ -1,6 +1,5 @@
 """The commands. Each opens its inputs and calls one job; its docstring is its help text."""
 
-import inspect
 from argparse import Namespace
 from collections.abc import Callable
 
@@ -253,15 +252,8 @@ def list_obsolete(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
-@_command()
-def list_queries(spark: SparkSession, args: Namespace) -> None:
-    """Print the named queries and what they return."""
-    for name, function in catalog().items():
-        print(f"{name}: {inspect.getdoc(function)}")
-
-
 @_command(
-    option("name", "see list-queries", choices=catalog(), metavar="NAME"),
+    option("name", "one of: %(choices)s", choices=catalog(), metavar="NAME"),
     option("--data-dir", "the folder that holds <table>.parquet", required=True),
     writes("--output", "the result as Parquet; else its first rows are shown", optional=True),
 )

@@ -11,7 +11,7 @@ A high score is a reason to look closer, not a finding. Five signals are compare
 The first and last point to steering of patients, the other three inflate a rank.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.operators import edges
@@ -100,12 +100,7 @@ def score_against_peers(referrals: DataFrame, specialties: DataFrame) -> DataFra
         providers = providers.join(lookup, level, "left")
     closest = providers.withColumn("norm", F.coalesce(*(f"{level}_norm" for level in groups)))
 
-    excess = {
-        name: F.expr(
-            f"greatest(0, ({name} - norm.mean_{name}) / greatest(norm.spread_{name}, {MIN_SPREAD}D))"
-        )
-        for name in SIGNALS
-    }
+    excess = {name: _excess(name) for name in SIGNALS}
     score = F.sqrt(sum(z * z for z in excess.values()))
     named = (F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in excess.items())
     return closest.select(
@@ -116,3 +111,9 @@ def score_against_peers(referrals: DataFrame, specialties: DataFrame) -> DataFra
         score.alias("score"),
         F.when(score >= REVIEW_SCORE, F.greatest(*named)["name"]).alias("review_for"),
     )
+
+
+def _excess(signal: str) -> Column:
+    """By how many standard deviations a signal lies above the peers' `norm`; 0 if below it."""
+    spread = F.greatest(f"norm.spread_{signal}", F.lit(MIN_SPREAD))
+    return F.greatest((F.col(signal) - F.col(f"norm.mean_{signal}")) / spread, F.lit(0.0))

@@ -6,14 +6,12 @@ can rule out at most `n + 1` entries of a list, so its best `k` are always among
 `n + 1 + k`. The work is therefore linear in the graph, with no cap on anybody's partners.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.models.communities import find_communities
 from carewalk.operators import edges
-from carewalk.operators.ordering import Order, running_totals, top_places_by
+from carewalk.operators.ordering import running_totals, top_places_by
 from carewalk.operators.skew import salted_join
 from carewalk.scratch import materialize
 
@@ -22,78 +20,77 @@ NETWORK_MIN_GAIN = 0.05
 # A busy referrer's positions are listed in pages of this size, spread over the tasks.
 PAGE_SIZE = 100_000
 
-# The names of a referrer's two lists; the nationwide one has the empty name.
-_LISTS = "explode(array('#' || community, '')) AS list"
+# The nationwide list has the empty name, which the prefix keeps any network from having.
+_NETWORK_LIST = "'#' || community"
+_NATIONWIDE_LIST = "''"
 _SLOT = "position || list AS slot"
 
 
-@dataclass(frozen=True)
-class Suggestions:
-    """`follower_id`, `place` and `user_id` by the model, and by nationwide popularity alone."""
-
-    model: DataFrame
-    baseline: DataFrame
-
-
-def suggest_destinations(referrals: DataFrame, k: int) -> Suggestions:
-    """For every referrer, `k` providers that others refer to and it does not, best first."""
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}.")
-    candidates = materialize(_candidates(referrals, k)).rows
-    by_network = [F.asc_nulls_last("in_network"), "nationwide"]
-    return Suggestions(
-        model=_first(candidates, by_network, k),
-        baseline=_first(candidates.where("nationwide IS NOT NULL"), ["nationwide"], k),
-    )
-
-
-def with_hits(suggestions: DataFrame, later_referrals: DataFrame) -> DataFrame:
-    """Add `is_hit`: whether the suggested referral was in fact made later."""
-    made = later_referrals.select(*edges.ENDS, F.lit(True).alias("made")).distinct()
-    checked = suggestions.join(made, edges.ENDS, "left")
-    return checked.select(*suggestions.columns, F.isnotnull("made").alias("is_hit"))
+class Recommender:
+    """The destination lists of a graph, from which each referrer gets `k` suggestions.
 
+    Suggestions are (`follower_id`, `place`, `user_id`): providers that others refer to and the
+    referrer does not, best first.
+    """
 
-def _candidates(referrals: DataFrame, k: int) -> DataFrame:
-    """The unused (`src`, `dst`) near the top of a referrer's lists, with their positions there."""
-    pairs = materialize(edges.directed_pairs(referrals))
-    networks = find_communities(referrals, NETWORK_MIN_GAIN).members.rows
-    followers = materialize(
-        pairs.rows.groupBy("src")
-        .agg((F.count("*") + 1 + k).alias("depth"))
-        .join(networks.selectExpr("provider_id AS src", "community"), "src")
-    )
-
-    votes = (
-        salted_join(pairs.rows, followers.rows, "src", n_rows=pairs.count)
-        .selectExpr(_LISTS, "dst")
-        .groupBy("list", "dst")
-        .count()
-    )
-    lists = running_totals(votes, [F.desc("count"), "dst"], {"position": F.lit(1)}, ["list"])
-
-    wanted = (
-        followers.rows.selectExpr("*", f"explode(sequence(1L, depth, {PAGE_SIZE}L)) AS start")
-        .repartition("src", "start")
-        .selectExpr("*", f"explode(sequence(start, least(depth, start + {PAGE_SIZE - 1}))) position")
-        .selectExpr("src", "position", _LISTS)
-        .selectExpr("src", "position", "list = '' AS is_nationwide", _SLOT)
-    )
-    n_wanted = 2 * (pairs.count + (1 + k) * followers.count)
-    # Spark underestimates exploded rows, and might broadcast them without the hint.
-    entries = lists.selectExpr(_SLOT, "dst").hint("shuffle_hash")
-    found = salted_join(wanted, entries, "slot", n_rows=n_wanted)
-    return (
-        found.where("src != dst")
-        .groupBy("src", "dst")
-        .agg(
-            F.expr("min(if(is_nationwide, NULL, position)) AS in_network"),
-            F.expr("min(if(is_nationwide, position, NULL)) AS nationwide"),
+    def __init__(self, referrals: DataFrame, k: int):
+        if k < 1:
+            raise ValueError(f"k must be at least 1, not {k}.")
+        self._k = k
+        self._pairs = materialize(edges.directed_pairs(referrals))
+        networks = find_communities(referrals, NETWORK_MIN_GAIN).members.rows
+        self._referrers = materialize(
+            self._pairs.rows.groupBy("src")
+            .agg((F.count("*") + 1 + k).alias("depth"))
+            .join(networks.selectExpr("provider_id AS src", f"{_NETWORK_LIST} AS list"), "src")
+        )
+        votes = materialize(
+            salted_join(self._pairs.rows, self._referrers.rows, "src", n_rows=self._pairs.count)
+            .selectExpr(f"explode(array(list, {_NATIONWIDE_LIST})) AS list", "dst")
+            .groupBy("list", "dst")
+            .count()
         )
-        .join(pairs.rows, ["src", "dst"], "left_anti")
-    )
+        order = [F.desc("count"), "dst"]
+        placed = running_totals(votes.rows, order, {"position": F.lit(1)}, ["list"])
+        self._lists = votes.replace(placed.withColumnRenamed("position_total", "length")).rows
+
+    def by_network(self) -> DataFrame:
+        """Every referrer's suggestions."""
+        lengths = self._lists.where("position = 1").select("list", "length")
+        measured = salted_join(self._referrers.rows, lengths, "list", n_rows=self._referrers.count)
+        needed = f"if(length < depth, array(list, {_NATIONWIDE_LIST}), array(list))"
+        return self._first_unused(measured.selectExpr("src", "depth", f"explode({needed}) AS list"))
+
+    def by_popularity(self, referrers: DataFrame) -> DataFrame:
+        """A baseline for the distinct ids in `referrers`: from the nationwide list alone."""
+        chosen = self._referrers.rows.join(referrers.toDF("src"), "src", "left_semi")
+        return self._first_unused(chosen.selectExpr("src", "depth", f"{_NATIONWIDE_LIST} AS list"))
+
+    def _first_unused(self, readers: DataFrame) -> DataFrame:
+        """Each `src` reads its lists down to its `depth`, the nationwide one last."""
+        pages = readers.selectExpr("*", f"explode(sequence(1L, depth, {PAGE_SIZE}L)) AS start")
+        positions = f"explode(sequence(start, least(depth, start + {PAGE_SIZE - 1}))) AS position"
+        wanted = (
+            materialize(pages.repartition("src", "start"))
+            .rows.selectExpr("*", positions)
+            .selectExpr("src", _SLOT, f"position + if(list = {_NATIONWIDE_LIST}, depth, 0) AS turn")
+        )
+        entries = self._lists.selectExpr(_SLOT, "dst")
+        # Spark underestimates exploded rows, and might broadcast them without the hint.
+        found = salted_join(wanted, entries.hint("shuffle_hash"), "slot").where("src != dst")
+        # A referrer's own targets get turn 0, which rules them out in the same shuffle.
+        unused = (
+            found.select("src", "dst", "turn")
+            .union(self._pairs.rows.selectExpr("src", "dst", "0L"))
+            .groupBy("src", "dst")
+            .agg(F.min("turn").alias("turn"))
+            .where("turn > 0")
+        )
+        best = top_places_by(unused, ["src"], ["turn"], self._k)
+        return best.selectExpr("src AS follower_id", "place", "dst AS user_id")
 
 
-def _first(candidates: DataFrame, order: Order, k: int) -> DataFrame:
-    best = top_places_by(candidates, ["src"], order, k)
-    return best.selectExpr("src AS follower_id", "place", "dst AS user_id")
+def with_hits(suggestions: DataFrame, later_pairs: DataFrame) -> DataFrame:
+    """Add `is_hit`: whether a suggestion is among the distinct pairs that were referred later."""
+    checked = suggestions.join(later_pairs.withColumn("made", F.lit(True)), edges.ENDS, "left")
+    return checked.select(*suggestions.columns, F.isnotnull("made").alias("is_hit"))

@@ -93,4 +93,5 @@ def pagerank_by_damping(
 
     outcomes = ", ".join(f"{damping}D, {run}, {last_steps[run]}" for run, damping in runs.items())
     stacked = f"stack({len(runs)}, {outcomes}) AS (damping, pagerank, steps_run)"
-    return state.selectExpr("user_id", stacked).select("damping", "user_id", "pagerank", "steps_run")
+    by_run = state.selectExpr("user_id", stacked)
+    return by_run.select("damping", "user_id", "pagerank", "steps_run")

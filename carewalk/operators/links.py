@@ -25,22 +25,26 @@ class Links:
         n_rows: int | None = None,
         add_up: str | None = None,
     ):
-        """Lay out the edges with one shuffle.
+        """Lay out the edges.
 
         Args:
             edges: the rows to lay out.
             by: further columns that a sender must match, for several graphs in one table.
             n_rows: the number of edges, if known.
-            add_up: a column to sum over the parallel edges that land in the same partition.
+            add_up: a column to sum over parallel edges, which then become one.
         """
         self._hot = HotKeys.find(edges, "src", n_rows=n_rows)
         self._keys = [*by, "src"]
         if self._hot.salts:
+            if add_up:
+                # A mass of copies makes its sender hot, and is summed before it is shuffled.
+                is_hot = self._hot.holds("src")
+                edges = edges.where(~is_hot).unionByName(self._summed(edges.where(is_hot), add_up))
             edges = self._hot.salted(edges, "src")
             self._keys.append(SALT)
         edges = edges.repartition(self._hot.partitions, *self._keys)
         if add_up:
-            edges = edges.groupBy(*self._keys, "dst").agg(F.sum(add_up).alias(add_up))
+            edges = self._summed(edges, add_up)
         self._edges = edges.sortWithinPartitions(*self._keys).persist()
 
     @property
@@ -55,6 +59,9 @@ class Links:
         # A merge join finds the edges already sorted, and holds neither side in memory.
         return self._edges.join(senders.hint("merge"), self._keys).drop(SALT)
 
+    def _summed(self, edges: DataFrame, column: str) -> DataFrame:
+        return edges.groupBy(*self._keys, "dst").agg(F.sum(column).alias(column))
+
     def __enter__(self) -> Self:
         return self
 

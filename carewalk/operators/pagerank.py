@@ -24,7 +24,7 @@ def pagerank(
 
     Args:
         referrals: rows with `user_id` and `follower_id`; repeated rows count each time. They
-            are read twice, so materialize them first if they are costly to compute.
+            are read more than once, so materialize them first if they are costly to compute.
         settings: damping and stop rule.
         weight: what a row counts for; null or positive, and 1 by default.
         n_rows: the number of rows, if known; it shortens the search for hot referrers.
@@ -106,4 +106,4 @@ def _step(run: RankRun, graph: RankGraph, settings: RankSettings) -> None:
     number = len(run.steps) + 1
     status = settings.status(number, max_diff, run.node_count)
     run.complete(Step(number, max_diff, status))
-    logger.info("Rank step %d: largest change %s, %s", number, max_diff, status)
+    logger.info("Rank step %d: largest change %s, status: %s", number, max_diff, status)

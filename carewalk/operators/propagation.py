@@ -18,7 +18,7 @@ def shorten_chains(pairs: DataFrame) -> DataFrame:
     spares the loops that follow one step per link of the longest chain.
     """
     senders = pairs.groupBy("dst").agg(F.count("*").alias("n"), F.min("src").alias("src"))
-    chained = materialize(senders.where("n = 1").select("src", "dst", F.lit(1).cast("long").alias("length")))
+    chained = materialize(senders.where("n = 1").selectExpr("src", "dst", "1L AS length"))
     moving = None
     while True:
         before = chained.rows.selectExpr("dst AS src", "src AS earlier", "length AS extra")
@@ -54,15 +54,18 @@ def spread_minimum(
     With `labels_are_nodes`, a label names a node that reaches its holder, so the holder may
     also take over that node's label. Labels then cross long paths in doubling strides.
     """
-    state = materialize(labels.withColumn("changed", F.lit(True)))
+    state = materialize(labels.withColumn("changed", F.lit(True)), least=F.min("label"))
+    # The least label soon has most of the nodes, and they have nothing to gain from a jump.
+    may_jump = F.lit(False)
+    if labels_are_nodes:
+        may_jump = F.expr("label < node") & (F.col("label") > state.metrics["least"])
     while True:
         held = state.rows.drop("changed")
         senders = state.rows.where("changed").select(*by, F.col("node").alias("src"), "label")
         offers = links.send(senders).select(*by, F.col("dst").alias("node"), offer.alias("offer"))
-        if labels_are_nodes:
-            lowered = held.where("label < node").select(*by, "node", "label")
-            onward = lowered.toDF(*by, "label", "offer")
-            jumps = salted_join(lowered, onward, [*by, "label"], n_rows=state.count)
+        if n_jumping := state.metrics.get("jumping"):
+            onward = held.where("label < node").selectExpr(*by, "node AS label", "label AS offer")
+            jumps = salted_join(held.where(may_jump), onward, [*by, "label"], n_rows=n_jumping)
             offers = offers.unionByName(jumps.drop("label"))
 
         best = (
@@ -76,6 +79,6 @@ def spread_minimum(
                 "coalesce(offer < label, label IS NULL) AS changed",
             )
         )
-        state = state.replace(best, changed=F.count_if("changed"))
+        state = state.replace(best, changed=F.count_if("changed"), jumping=F.count_if(may_jump))
         if not state.metrics["changed"]:
             return state

@@ -27,6 +27,7 @@ def nearest_members(referrals: DataFrame, popular: PopularSet) -> DataFrame:
     routes = pairs.replace(shorten_chains(pairs.rows))
     with Links(routes.rows, n_rows=routes.count) as links:
         labels = spread_minimum(links, members, F.col("label") + F.col("length") * span).rows
+    routes.drop()
 
     names = broadcast_if_small(members.toDF("nearest_id", "index"), popular.size)
     reached = (
@@ -67,6 +68,8 @@ def null_steps(referrals: DataFrame) -> DataFrame:
     with Links(routes.rows, n_rows=routes.count) as links:
         while state.metrics["ready"]:
             state = state.replace(_peel(links, state.rows), ready=F.count_if(F.col("waiting") == 0))
+    pairs.drop()
+    routes.drop()
     return state.rows.selectExpr("node AS user_id", "int(if(waiting < 0, step, NULL)) AS null_step")
 
 

@@ -84,6 +84,7 @@ def similar_pairs(referrals: DataFrame, threshold: float, min_referrers: int) ->
     links = materialize(edges.as_edges(edges.complete(referrals)).select("src", "dst").distinct())
     hot = HotKeys.find(links.rows, "src", "dst", n_rows=links.count)
     entries = materialize(_ordered_referrers(links.rows, hot, min_referrers)).rows
+    links.drop()
     candidates = materialize(_candidates(entries, threshold))
 
     referrers_a = entries.selectExpr("dst AS a", "src")

@@ -30,10 +30,15 @@ def _id_sketch(provider_id: str, bits: int) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(provider_id), F.xxhash64(provider_id)), bits)
 
 
+def _estimate(sketch: Column) -> Column:
+    # A sketch that was never merged is estimated from the order in which it was filled. Merging
+    # it with itself leaves an estimate that depends on the set of ids alone.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def distinct_referrers(referrals: DataFrame) -> DataFrame:
     """Estimated distinct followers per `user_id`, and of the whole table under a null id."""
-    estimate = F.hll_sketch_estimate(_id_sketch("follower_id", REFERRER_SKETCH_BITS))
-    estimate = estimate.alias("n_referrers")
+    estimate = _estimate(_id_sketch("follower_id", REFERRER_SKETCH_BITS)).alias("n_referrers")
     per_provider = referrals.where("user_id IS NOT NULL").groupBy("user_id").agg(estimate)
     return per_provider.unionByName(referrals.agg(estimate), allowMissingColumns=True)
 
@@ -117,7 +122,7 @@ def two_hop_reach(referrals: DataFrame) -> DataFrame:
         .agg(F.hll_union_agg("sketch").alias("so_far"), F.collect_list("dst").alias("hubs"))
     )
     # These rows are already partitioned by follower. The null entry stands for `so_far`.
-    estimate = F.hll_sketch_estimate(F.expr("hll_union_agg(if(dst IS NULL, so_far, sketch))"))
+    estimate = _estimate(F.expr("hll_union_agg(if(dst IS NULL, so_far, sketch))"))
     return (
         gathered.selectExpr("src", "so_far", "explode(array_append(hubs, NULL)) AS dst")
         .join(hub_sketches, "dst", "left")

@@ -76,6 +76,10 @@ class HotKeys:
         salts = {key: math.ceil(n / per_salt) for key, n in sizes.items() if n > hot_above(total)}
         return cls(salts, partitions(total))
 
+    def holds(self, key: str) -> Column:
+        """Whether a row's key is one that gets split."""
+        return self._n_salts(key) > 1
+
     def salted(self, rows: DataFrame, key: str) -> DataFrame:
         """Add a salt that spreads the rows of hot keys.
 

@@ -4,9 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from carewalk.models import provider_types, recommendations
+from carewalk.models import provider_types
+from carewalk.models.recommendations import Recommender, with_hits
 from carewalk.operators.degrees import side_by_side
 from carewalk.operators.directory import provider_specialties
+from carewalk.operators.edges import ENDS
+from carewalk.scratch import materialize
 from carewalk.sources import files
 from carewalk.sources.tables import write_table
 
@@ -39,9 +42,11 @@ def recommend(
 
     The JSON file `scorecard` gets the hits, and those of suggesting the most-referred providers.
     """
-    suggestions = recommendations.suggest_destinations(referrals, k)
-    checked = write_table(recommendations.with_hits(suggestions.model, later_referrals), output).rows
-    baseline = recommendations.with_hits(suggestions.baseline, later_referrals)
+    recommender = Recommender(referrals, k)
+    later = materialize(later_referrals.select(*ENDS).distinct()).rows
+    checked = write_table(with_hits(recommender.by_network(), later), output).rows
+    # Only those who refer later can add to the baseline's hits.
+    baseline = with_hits(recommender.by_popularity(later.select("follower_id").distinct()), later)
     hits = side_by_side(
         checked.selectExpr("count(*) AS n_suggestions", "count_if(is_hit) AS hits"),
         baseline.selectExpr("count_if(is_hit) AS baseline_hits"),

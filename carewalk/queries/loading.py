@@ -37,10 +37,9 @@ def validate_referral_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referrals_to_closed_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The providers that went on receiving referrals while the directory listed them as closed."""
-    referral_lines, provider_lines = read_tables(spark, data_dir, "referral_lines", "provider_lines")
-    return quality.referred_while_closed(
-        parse_referrals(referral_lines.distinct()), directory.whole_records(provider_lines)
-    )
+    referrals = parse_referrals(read_table(spark, data_dir, "referral_lines").distinct())
+    records = directory.whole_records(read_table(spark, data_dir, "provider_lines"))
+    return quality.referred_while_closed(referrals, records)
 
 
 def audit_provider_directory(spark: SparkSession, data_dir: str) -> DataFrame:

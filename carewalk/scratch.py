@@ -2,12 +2,20 @@
 
 Loops cut their lineage by writing Parquet here. A lost executor then costs at most the step in
 progress, and the optimizer plans each step from the true size of the one before.
+
+A returned DataFrame may still read from here, so write it out before leaving a `scope` or
+calling `discard_all`.
 """
 
+import atexit
 import functools
 import re
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -17,39 +25,63 @@ from carewalk.sources import files
 from carewalk.sources.tables import WrittenTable, write_new_table
 
 _OWN_FOLDER = f"carewalk-{uuid.uuid4().hex}"
+_own_roots: set[str] = set()
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 @functools.cache
-def _local_folder() -> tempfile.TemporaryDirectory:
+def _local_root() -> str:
     """Stands in for the shared folder on a single machine, and goes when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="carewalk-")
+    folder = Path(tempfile.gettempdir()) / _OWN_FOLDER
+    folder.mkdir(mode=0o700, exist_ok=True)
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}/scratch"
 
 
 def _own_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = Path(_local_folder().name).as_uri()
-    return f"{shared.rstrip('/')}/{_OWN_FOLDER}"
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return f"{shared.rstrip('/')}/{_OWN_FOLDER}"
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        return _local_root()
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this process's part of the checkpoint folder."""
-    return f"{_own_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    root = _own_root(spark)
+    _own_roots.add(root)
+    folder = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
 
 
 def discard(spark: SparkSession, folder: str) -> None:
-    """Remove a folder handed out by `new_folder`, or one inside it. Other paths are refused."""
-    if not folder.startswith(f"{_own_root(spark)}/") or ".." in folder.split("/"):
+    """Remove a folder handed out by `new_folder`. Other paths are refused."""
+    root, _, name = folder.rpartition("/")
+    if root not in _own_roots or not re.fullmatch(r".+-[0-9a-f]{12}", name):
         raise ValueError(f"{folder} is not a scratch folder of this process.")
     files.remove_folder(spark, folder)
 
 
 def discard_all(spark: SparkSession) -> None:
-    """Remove all scratch folders of this process. DataFrames that read them stop working."""
-    files.remove_folder(spark, _own_root(spark))
+    """Remove all scratch folders of this process."""
+    for root in list(_own_roots):
+        files.remove_folder(spark, root)
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that this thread took within it."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            discard(spark, folder)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ empty or missing field is null; only `parse_quoted_directory` gives quotes a mea
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.functions.numbers import parse_int
@@ -21,9 +21,15 @@ from carewalk.sources.schemas import DIRECTORY_COLUMNS, DIRECTORY_WIDTH, TAXONOM
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
+def _once(fields: Column) -> Column:
+    # Spark would copy a plain expression into every later filter on a field, and so cut each
+    # line many times. It does not look through a generator.
+    return F.explode(F.array(fields))
+
+
 def split_lines(lines: DataFrame, delimiter: str, names: Sequence[str]) -> DataFrame:
     """Add the first fields of each line under `names`, and their full number as `n_fields`."""
-    cut = lines.withColumn("_fields", F.split("line", re.escape(delimiter)))
+    cut = lines.withColumn("_fields", _once(F.split("line", re.escape(delimiter))))
     fields = [f"nullif(get(_fields, {index}), '') AS {name}" for index, name in enumerate(names)]
     return cut.selectExpr("*", "size(_fields) AS n_fields", *fields).drop("_fields")
 
@@ -49,7 +55,7 @@ def parse_quoted_directory(lines: DataFrame) -> DataFrame:
     # With a comma in front, every field starts with one and no match is empty.
     raw = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(f",({_CSV_FIELD})"))
     well_quoted = matches("line", f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
-    cut = lines.withColumn("_fields", F.when(well_quoted, raw)).withColumn(
+    cut = lines.withColumn("_fields", _once(F.when(well_quoted, raw))).withColumn(
         "well_formed", F.coalesce(F.array_size("_fields") >= DIRECTORY_WIDTH, F.lit(False))
     )
     fields = [

@@ -1,7 +1,6 @@
 """Feeds that keep counts of the arriving referrals."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carewalk.functions.dates import is_later_by, period_start
 from carewalk.operators import edges
@@ -105,7 +104,8 @@ class StateFlows(ReferralFeed):
         store.append("states", provider_states(base))
 
     def _update(self, store: Store, delivery: Delivery) -> None:
-        lines = _dated(delivery.rows).withColumn("month_start", period_start("referred_at", "month"))
+        month_start = period_start("referred_at", "month")
+        lines = _dated(delivery.rows).withColumn("month_start", month_start)
         states = delivery.look_up(store.read("states"), edges.provider_ids(lines), per_line=2)
         hot = HotKeys.find(lines, *edges.ENDS, n_rows=delivery.count)
         located = edges.with_both_ends(edges.pair_totals(lines, "month_start"), states, hot, "left")

@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carewalk import scratch
 from carewalk.operators.skew import broadcast_if_small
 from carewalk.sources.lines import parse_referrals
 from carewalk.sources.schemas import TABLE_SCHEMAS
@@ -69,7 +70,8 @@ class Feed(ABC):
         store = self.open()
         delivery = self._accept(store, lines)
         if delivery.count:
-            self._update(store, delivery)
+            with scratch.scope(self.spark):
+                self._update(store, delivery)
             store.commit()
         logger.info("%s took in %d lines", type(self).__name__, delivery.count)
 
@@ -78,6 +80,7 @@ class Feed(ABC):
         """The job's published table, as of the last complete delivery."""
 
     def _set_up(self, store: Store, base: DataFrame) -> None:
+        """Fill the tables from the base; needed only by a job that `starts_from` one."""
         raise NotImplementedError
 
     @abstractmethod
@@ -96,8 +99,8 @@ class ReferralFeed(Feed):
     tables = {"lines": Table(TABLE_SCHEMAS[source])}
 
     def _accept(self, store: Store, lines: DataFrame) -> Delivery:
-        count, lowest, highest = lines.selectExpr("count(*)", "min(line_id)", "max(line_id)").first()
+        count, *id_range = lines.selectExpr("count(*)", "min(line_id)", "max(line_id)").first()
         # Ids are given on arrival, so this range lets Parquet skip nearly all of the archive.
-        seen = store.read("lines").select("line_id").where(F.col("line_id").between(lowest, highest))
+        seen = store.read("lines").select("line_id").where(F.col("line_id").between(*id_range))
         new = store.append("lines", Delivery(lines, count).missing_from(seen, lines.distinct()))
         return Delivery(parse_referrals(new.rows), new.count)

@@ -38,13 +38,14 @@ class PairTotals(ReferralFeed):
     starts_from = "referrals"
     tables = ReferralFeed.tables | {
         "pairs": Table(
-            f"{_PAIR}, n_rows bigint, qty_total bigint, last_received_at timestamp, in_base boolean",
+            f"{_PAIR}, n_rows bigint, qty_total bigint, last_received_at timestamp, "
+            "in_base boolean",
             merge_by(*ENDS, n_rows="sum", qty_total="sum", last_received_at="max", in_base="max"),
         )
     }
 
     def result(self) -> DataFrame:
-        """The totals per pair, and whether the lines inserted it, updated it or kept it as it was."""
+        """The totals per pair, and whether the lines inserted it, updated it or left it alone."""
         change_kind = (
             F.when(~F.col("in_base"), "inserted")
             .when(F.isnull("last_received_at"), "kept")
@@ -67,8 +68,11 @@ class PairTotals(ReferralFeed):
 
 def _earliest_per_pair(sightings: DataFrame) -> DataFrame:
     first = F.min(F.struct("first_received_at", "first_line_id")).alias("first")
-    earliest = sightings.groupBy("follower_id", "user_id").agg(first)
-    return earliest.select("follower_id", "user_id", "first.first_line_id", "first.first_received_at")
+    return (
+        sightings.groupBy("follower_id", "user_id")
+        .agg(first)
+        .select("follower_id", "user_id", "first.first_line_id", "first.first_received_at")
+    )
 
 
 class NewPairs(ReferralFeed):

@@ -1,5 +1,7 @@
 """Ways to bring lines to a feed: from a watched folder, or from a table of past deliveries."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,13 +47,13 @@ def by_arrival(lines: DataFrame, n_deliveries: int) -> list[DataFrame]:
     """Divide a table of lines into deliveries that cover equal spans of `received_at`."""
     if n_deliveries < 1:
         raise ValueError(f"n_deliveries must be at least 1, not {n_deliveries}.")
-    arrival = F.unix_micros("received_at")
-    first, last = lines.agg(F.min(arrival), F.max(arrival)).first()
+    arrival = F.col("received_at")
+    first, last = lines.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
     if first is None:
         return []
     span = (last - first) // n_deliveries + 1
-    starts = range(first, last + 1, span)
-    return [lines.where(arrival.between(start, start + span - 1)) for start in starts]
+    bounds = [F.timestamp_micros(F.lit(micros)) for micros in range(first, last + span + 1, span)]
+    return [lines.where((arrival >= start) & (arrival < end)) for start, end in pairwise(bounds)]
 
 
 def backfill(feed: Feed, lines: DataFrame, n_deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:

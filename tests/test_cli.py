@@ -121,12 +121,13 @@ def test_raw_text_is_loaded_into_tables(run, table):
 
 
 def test_damaged_directory_lines_are_quarantined_as_they_came(run, table, odd):
-    run("load-directory --lines {odd}/provider_lines.parquet --output {tmp}/ok --quarantine {tmp}/q")
+    outputs = "--output {tmp}/ok --quarantine {tmp}/bad"
+    run(f"load-directory --lines {{odd}}/provider_lines.parquet {outputs}")
     judged = f"({loading_sql.LOAD_PROVIDER_LINES_QUOTED})"
     sound = f"SELECT * EXCLUDE well_formed FROM {judged} WHERE well_formed"
-    damaged = f"SELECT line_id, line FROM {judged} NATURAL JOIN provider_lines WHERE NOT well_formed"
+    damaged = f"SELECT line_id, line FROM provider_lines ANTI JOIN ({sound}) USING (line_id)"
     assert_same_rows(table("ok"), odd.rows(sound))
-    assert_same_rows(table("q"), odd.rows(damaged))
+    assert_same_rows(table("bad"), odd.rows(damaged))
 
 
 def test_validation_writes_each_line_once_and_counts_the_verdicts(run, table, odd):

@@ -60,8 +60,8 @@ def test_small_pieces_are_searched_correctly_in_batches(frame, as_if_large):
     rows = [(piece, *edge) for piece, edges in pieces.items() for edge in edges]
     labels = rows_of(strong_labels(frame(rows, "piece int, src string, dst string"), len(rows)))
     groups = brute_force.senders_of(labels)
-    expected = brute_force.strong_groups([row[1:] for row in rows])
-    assert_same_rows([(node, min(groups[label])) for node, label in labels], [r[:2] for r in expected])
+    expected = [named[:2] for named in brute_force.strong_groups([row[1:] for row in rows])]
+    assert_same_rows([(node, min(groups[label])) for node, label in labels], expected)
 
 
 def test_null_steps_with_long_paths(graph):
@@ -111,4 +111,5 @@ def test_rescaling_hub_scores_along_the_way_changes_nothing(graph, monkeypatch):
 def test_leakage_counts_the_rows_that_leave_a_network(graph, frame):
     networks = frame(["aA", "bA", "xX", "yX", "zX"], "provider_id string, network string")
     referrals = graph(["ab", "aa", "az", "bz", "ay", "ay", "bx", "ba", "xy", ("a", None)])
-    assert_same_rows(flows.leakage(referrals, networks), [("A", 8, 5, "y", 5 / 8), ("X", 1, 0, None, 0.0)])
+    expected = [("A", 8, 5, "y", 5 / 8), ("X", 1, 0, None, 0.0)]
+    assert_same_rows(flows.leakage(referrals, networks), expected)

@@ -52,7 +52,8 @@ def test_types_are_filled_in_from_referral_habits(graph, frame):
 
 def test_a_providers_own_label_never_informs_its_prediction(graph, frame):
     edges, types = typed_graph()
-    referrals = graph([*edges, ("me", "me"), *(("me", p) for p in types), *((p, "me") for p in types)])
+    mine = [edge for other in [*types, "me"] for edge in (("me", other), (other, "me"))]
+    referrals = graph(edges + mine)
     predictions = {
         predict_types(referrals, frame([*types.items(), ("me", label)], TYPES))
         .where("provider_id = 'me'")
@@ -68,7 +69,8 @@ def test_the_own_network_is_suggested_first_and_hits_are_reported(graph, tmp_pat
     scorecard = tmp_path / "scorecard.json"
     later = graph([("a0", "a3"), ("a0", "a3"), ("a1", "b1"), ("b1", "a4")])
     rows = learning.recommend(graph(edges), later, str(tmp_path / "out"), str(scorecard), k=2)
-    assert_same_rows(rows.where("follower_id = 'a0'"), [("a0", 1, "a3", True), ("a0", 2, "b0", False)])
+    expected = [("a0", 1, "a3", True), ("a0", 2, "b0", False)]
+    assert_same_rows(rows.where("follower_id = 'a0'"), expected)
     assert json.loads(scorecard.read_text()) == {"n_suggestions": 26, "hits": 2, "baseline_hits": 1}
 
 

@@ -33,7 +33,8 @@ def test_running_totals_equal_those_of_a_single_window(frame, by):
 
 def test_value_positions_count_ties_together(frame):
     rows = frame([[value] for value in (5, 1, 5, 5, 9, 1)], "x int")
-    assert_same_rows(ordering.value_positions(rows, "x"), [(1, 0, 2, 6), (5, 2, 3, 6), (9, 5, 1, 6)])
+    positions = ordering.value_positions(rows, "x")
+    assert_same_rows(positions, [(1, 0, 2, 6), (5, 2, 3, 6), (9, 5, 1, 6)])
 
 
 def test_league_files_in_name_order_hold_the_rows_in_place_order(spark, frame, tmp_path):

@@ -25,6 +25,14 @@ def test_a_replaced_table_is_removed_once_its_successor_stands(spark):
     assert second.rows.count() == 2
 
 
+def test_a_scope_removes_what_was_made_in_it_even_after_an_error(spark):
+    before = scratch.materialize(spark.range(1))
+    with pytest.raises(OSError, match="made-up"), scratch.scope(spark):
+        within = scratch.materialize(before.rows)
+        raise OSError("made-up failure")
+    assert (Path(before.path).exists(), Path(within.path).exists()) == (True, False)
+
+
 def test_only_own_folders_can_be_discarded(spark, tmp_path):
     escaping = f"{scratch.new_folder(spark, 'x')}/../.."
     for folder in (str(tmp_path), spark.conf.get("spark.checkpoint.dir"), escaping):

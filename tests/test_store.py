@@ -51,7 +51,7 @@ def test_a_folder_of_another_job_is_refused(spark, open_store, tmp_path):
         Store(spark, str(tmp_path), {"other": Table("x int")})
 
 
-def test_small_merges_leave_a_large_layer_alone_and_few_layers_behind(open_store, frame, as_if_large):
+def test_small_merges_spare_a_large_layer_and_leave_few_layers(open_store, frame, as_if_large):
     def live_layers():
         return {Path(file).parent.name for file in store.read("counts").inputFiles()}
 
