@@ -25,6 +25,7 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     """Turn a command line into the arguments for `run`."""
     parser = argparse.ArgumentParser("carewalk", description="Analytics for referral graphs.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument("--verbose", action="store_true", help="log every table that is written")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for job, options in COMMANDS.items():
         about = inspect.getdoc(job)
@@ -47,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command in a session of its own, and return the exit status."""
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("carewalk").setLevel(logging.INFO)
+    logging.getLogger("carewalk").setLevel(logging.DEBUG if args.verbose else logging.INFO)
     name = f"carewalk {args.job.__name__}"
     spark = local_session(args.local) if args.local else cluster_session(name)
     try:

@@ -59,7 +59,7 @@ def stored_pagerank(
         resume: go on from the last complete step in `steps_dir` instead of starting afresh.
         pause_after: leave the run unfinished once this step is stored.
     """
-    run = StoredRankRun(referrals.sparkSession, steps_dir, settings)
+    run = StoredRankRun(referrals, steps_dir, settings)
     if resume:
         run.resume()
     if run.finished:

@@ -68,6 +68,8 @@ def judge_referral_lines(lines: DataFrame, providers: DataFrame) -> DataFrame:
 
     The verdict is the first fault found, from the shape of the line to unknown ids, or "ok".
     """
+    if "line_id" not in lines.columns:
+        raise ValueError("Without a line_id, a copy cannot be told from a repeated referral.")
     distinct = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
     fields = materialize(split_lines(distinct, ",", [*ENDS, "qty_text"]))
 

@@ -1,10 +1,11 @@
 """The progress of a rank run: held for the moment, or stored so that the run can be resumed."""
 
+import hashlib
 import uuid
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.operators.rank_rules import CONTINUE, RankSettings, rank_change
@@ -79,19 +80,22 @@ class StoredRankRun(RankRun):
     taken for progress.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: RankSettings):
+    def __init__(self, referrals: DataFrame, folder: str, settings: RankSettings):
         super().__init__()
-        self._spark, self._folder, self._settings = spark, folder, asdict(settings)
+        self._spark, self._folder = referrals.sparkSession, folder
         self._run_file = f"{folder}/node_count/run.json"
         self._run_id = uuid.uuid4().hex
+        input_files = hashlib.sha256("\n".join(sorted(referrals.inputFiles())).encode())
+        self._origin = {"settings": asdict(settings), "input_files": input_files.hexdigest()}
 
     def resume(self) -> None:
         """Take over the complete steps of the run stored in the folder, if there is one."""
         run = files.read_record(self._spark, self._run_file)
         if not run:
             return
-        if run["settings"] != self._settings:
-            raise ValueError(f"The run in {self._folder} used other settings: {run['settings']}.")
+        for name, value in self._origin.items():
+            if run[name] != value:
+                raise ValueError(f"Cannot resume: the run in {self._folder} used other {name}.")
         self._run_id, self.node_count, self.steps = run["run_id"], run["node_count"], []
         while record := files.read_record(self._spark, self._step_file(len(self.steps) + 1)):
             if record.pop("run_id") != self._run_id:
@@ -104,7 +108,7 @@ class StoredRankRun(RankRun):
         # The old run is disowned first, so that a crash cannot pair it with the new states.
         files.write_record(self._spark, self._run_file, {})
         super().start(write_table(state, self._state_folder(0)).rows, node_count)
-        run = {"node_count": node_count, "run_id": self._run_id, "settings": self._settings}
+        run = {"node_count": node_count, "run_id": self._run_id, **self._origin}
         files.write_record(self._spark, self._run_file, run)
 
     def write_state(self, state: DataFrame) -> float | None:

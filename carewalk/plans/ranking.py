@@ -12,6 +12,7 @@ from carewalk.operators.rank_rules import DEFAULT_SETTINGS, RankSettings
 from carewalk.operators.rank_run import RankRun
 from carewalk.operators.report import top_providers
 from carewalk.scratch import materialize
+from carewalk.sources import files
 from carewalk.sources.tables import write_table
 from carewalk.sources.text import write_delimited, write_number
 
@@ -35,6 +36,7 @@ def rank_and_report(
     The node count and every step go to `steps_dir`. With `resume`, an interrupted run goes on
     from the last complete step found there.
     """
+    files.require_replaceable(referrals.sparkSession, output)
     run = stored_pagerank(referrals, steps_dir, settings, resume=resume)
     return write_delimited(top_providers(run.ranks(), providers, taxonomy, top_n), output)
 

@@ -95,7 +95,7 @@ links AS (
     FROM {rows}),
 nodes AS (
     SELECT run, follower_id AS id, sum(weight) AS out_weight,
-           count(follower_id) OVER (PARTITION BY run) AS n, ({damping})::DOUBLE AS d
+           nullif(count(follower_id) OVER (PARTITION BY run), 0) AS n, ({damping})::DOUBLE AS d
     FROM links GROUP BY run, follower_id),
 steps AS (
     SELECT *, 0 AS step, {start} AS pagerank, NULL::DOUBLE AS previous, NULL::DOUBLE AS max_diff

@@ -58,17 +58,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def discard(spark: SparkSession, folder: str) -> None:
-    """Remove a folder handed out by `new_folder`. Other paths are refused."""
-    root, _, name = folder.rpartition("/")
-    if root not in _own_roots or not re.fullmatch(r".+-[0-9a-f]{12}", name):
+    """Remove a scratch folder that this process made. Any other path is refused."""
+    parent, _, name = folder.rpartition("/")
+    is_handed_out = parent in _own_roots and re.fullmatch(r".+-[0-9a-f]{12}", name)
+    if not (is_handed_out or folder in _own_roots):
         raise ValueError(f"{folder} is not a scratch folder of this process.")
-    files.remove_folder(spark, folder)
+    file_system, path = files.resolve(spark, folder)
+    file_system.delete(path, True)
 
 
 def discard_all(spark: SparkSession) -> None:
     """Remove all scratch folders of this process."""
     for root in list(_own_roots):
-        files.remove_folder(spark, root)
+        discard(spark, root)
 
 
 @contextmanager

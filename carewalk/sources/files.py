@@ -2,13 +2,15 @@
 
 import json
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # How the names in a finished or half-written Spark output begin.
 _OUTPUT_NAMES = ("part-", "_", ".spark-staging")
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     return hadoop_path.getFileSystem(configuration), hadoop_path
@@ -16,7 +18,7 @@ def _resolve(spark: SparkSession, path: str):
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -24,7 +26,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in its one absolute spelling, scheme included."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
@@ -37,7 +39,7 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 
 def write_record(spark: SparkSession, file: str, record: dict, replace: bool = True) -> None:
     """Write one line of JSON. Without `replace`, an existing file is an error."""
-    file_system, path = _resolve(spark, file)
+    file_system, path = resolve(spark, file)
     stream = file_system.create(path, replace)
     try:
         stream.write(f"{json.dumps(record)}\n".encode())
@@ -47,7 +49,7 @@ def write_record(spark: SparkSession, file: str, record: dict, replace: bool = T
 
 def read_record(spark: SparkSession, file: str) -> dict | None:
     """What `write_record` wrote; None if the file is missing or was left half-written."""
-    file_system, path = _resolve(spark, file)
+    file_system, path = resolve(spark, file)
     if not file_system.exists(path):
         return None
     stream = file_system.open(path)
@@ -57,9 +59,3 @@ def read_record(spark: SparkSession, file: str) -> dict | None:
         return None
     finally:
         stream.close()
-
-
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder and its content. Only `carewalk.scratch` calls this, on its own folders."""
-    file_system, path = _resolve(spark, folder)
-    file_system.delete(path, True)

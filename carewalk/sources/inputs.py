@@ -24,6 +24,8 @@ _PARSERS = {
     "tsv": {"referrals": partial(lines.parse_referrals, delimiter="\t")},
     "quoted": {"providers": lines.parse_quoted_directory},
 }
+# Jobs write edges without quantities and ranks without lists; both are fine as inputs.
+_OPTIONAL_COLUMNS = {"qty_referred", "following_ids"}
 
 
 def split_location(location: str) -> tuple[str, str]:
@@ -39,10 +41,19 @@ def read_input(spark: SparkSession, table: str, location: str) -> DataFrame:
     """
     file_format, path = split_location(location)
     if file_format == "parquet":
-        return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+        return _read_parquet(spark, table, path)
     if file_format == "text" and table.endswith("_lines"):
         return read_lines(spark, path)
     if table not in _PARSERS[file_format]:
         raise ValueError(f"{table} cannot be read as {file_format}.")
     parse = _PARSERS[file_format][table]
     return parse(read_lines(spark, path)).drop("line", "n_fields", "well_formed")
+
+
+def _read_parquet(spark: SparkSession, table: str, path: str) -> DataFrame:
+    # Under a declared schema, the wrong table would quietly read as all nulls.
+    rows = spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+    present = _OPTIONAL_COLUMNS.union(spark.read.parquet(path).columns)
+    if missing := [name for name in rows.columns if name not in present]:
+        raise ValueError(f"{path} does not hold {table}: it has no column {missing[0]}.")
+    return rows

@@ -1,5 +1,6 @@
 """Parquet tables."""
 
+import logging
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from carewalk.sources import files
 from carewalk.sources.schemas import TABLE_SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class WrittenTable:
@@ -58,5 +61,6 @@ def _write(
     observed = rows.observe(observation, F.expr("count(*) AS count"), *named)
     observed.write.option("parquet.enable.dictionary", dictionary).parquet(path, mode)
     measured = dict(observation.get)
+    logger.debug("Wrote %s: %s", path, measured)
     read_back = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return WrittenTable(path, read_back, measured.pop("count"), measured)

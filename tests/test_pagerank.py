@@ -5,6 +5,7 @@ import pytest
 from carewalk.operators.grouped_pagerank import pagerank_by_damping, pagerank_by_group
 from carewalk.operators.pagerank import pagerank, stored_pagerank
 from carewalk.operators.rank_rules import RankSettings, UnrankableGraphError
+from carewalk.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of
 
 CYCLE = ["ab", "bc", "ca"]
@@ -145,3 +146,9 @@ class TestStoredRuns:
         stored_pagerank(graph(CYCLE), str(tmp_path), pause_after=0)
         with pytest.raises(ValueError, match="other settings"):
             stored_pagerank(graph(CYCLE), str(tmp_path), RankSettings(damping=0.5), resume=True)
+
+    def test_a_run_cannot_be_resumed_on_other_files(self, spark, odd, sample, tmp_path):
+        first, second = (read_table(spark, data.folder, "referrals") for data in (odd, sample))
+        stored_pagerank(first, str(tmp_path), pause_after=0)
+        with pytest.raises(ValueError, match="other input_files"):
+            stored_pagerank(second, str(tmp_path), resume=True)

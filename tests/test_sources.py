@@ -65,6 +65,11 @@ def test_a_format_that_does_not_fit_the_table_is_refused(spark, tmp_path):
         read_input(spark, "taxonomy", f"quoted:{tmp_path}")
 
 
+def test_the_wrong_table_is_refused_instead_of_read_as_nulls(spark, odd):
+    with pytest.raises(ValueError, match="no column follower_id"):
+        read_input(spark, "referrals", f"{odd.folder}/saved_ranks.parquet")
+
+
 awkward_text = st.none() | st.text(' \t\n\r",#\\aé', max_size=6)
 
 
