@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carewalk.operators.edges import ENDS, complete
 from carewalk.operators.popularity import PopularSet
+from carewalk.operators.summaries import side_by_side
 
 
 def degrees(referrals: DataFrame) -> DataFrame:
@@ -69,14 +70,6 @@ def profile(referrals: DataFrame) -> DataFrame:
     return side_by_side(rows, pairs, ids)
 
 
-def side_by_side(*summaries: DataFrame) -> DataFrame:
-    """One row with the columns of several one-row summaries."""
-    stacked = summaries[0]
-    for summary in summaries[1:]:
-        stacked = stacked.unionByName(summary, allowMissingColumns=True)
-    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
-
-
 def cut_coverage(referrals: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Per size, how many rows and followers survive a cut to that many most-referred providers.
 

@@ -84,9 +84,11 @@ class HotKeys:
         """Add a salt that spreads the rows of hot keys.
 
         It depends on a row's content and its input partition. That splits even exact copies,
-        and, unlike a random salt, comes out the same when a task is retried.
+        and, unlike a random salt, comes out the same when a task is retried. Floating-point
+        columns are left out, because a recomputed sum may differ in its last digits.
         """
-        mixed = F.xxhash64(*rows.columns, F.spark_partition_id())
+        exact = [name for name, kind in rows.dtypes if kind not in ("double", "float")]
+        mixed = F.xxhash64(*exact, F.spark_partition_id())
         return rows.withColumn(SALT, F.pmod(mixed, self._n_salts(key)).cast("int"))
 
     def copied(self, rows: DataFrame, key: str) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from carewalk.functions.numbers import score_key
 from carewalk.operators import ordering
-from carewalk.operators.degrees import side_by_side
 from carewalk.operators.popularity import in_degrees
 from carewalk.operators.skew import HotKeys, broadcast_if_small
+from carewalk.operators.summaries import side_by_side
 from carewalk.scratch import materialize
 
 

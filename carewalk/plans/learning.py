@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from carewalk.models import provider_types
 from carewalk.models.recommendations import Recommender, with_hits
-from carewalk.operators.degrees import side_by_side
 from carewalk.operators.directory import provider_specialties
 from carewalk.operators.edges import ENDS
+from carewalk.operators.summaries import side_by_side
 from carewalk.scratch import materialize
 from carewalk.sources import files
 from carewalk.sources.tables import write_table

@@ -10,17 +10,21 @@ from carewalk.sources.tables import read_table, read_tables
 from tests.support.plans import physical_plan
 
 
-def shuffles(frame):
-    """The keys of each shuffle, leaving out those that once filled a cache."""
-    found, cache_depth = [], None
+def operators(frame):
+    """The lines of the plan, leaving out those that once filled a cache."""
+    cache_depth = None
     for line in physical_plan(frame).splitlines():
-        depth = len(line) - len(line.lstrip(" :+-"))
-        if cache_depth is not None and depth > cache_depth:
-            continue
-        cache_depth = depth if "InMemoryTableScan" in line else None
-        if keys := re.search(r"Exchange hashpartitioning\((.*), \d+\)", line):
-            found.append(re.sub(r"#\d+L?", "", keys[1]))
-    return found
+        operator = line.lstrip(" :+-")
+        depth = len(line) - len(operator)
+        if cache_depth is None or depth <= cache_depth:
+            cache_depth = depth if operator.startswith("InMemoryTableScan") else None
+            yield operator
+
+
+def shuffles(frame):
+    """The keys of each shuffle."""
+    found = (re.match(r"Exchange hashpartitioning\((.*), \d+\)", line) for line in operators(frame))
+    return [re.sub(r"#\d+L?", "", keys[1]) for keys in found if keys]
 
 
 def test_a_rank_step_shuffles_scores_and_sums_but_not_the_graph(spark, sample):
@@ -31,6 +35,14 @@ def test_a_rank_step_shuffles_scores_and_sums_but_not_the_graph(spark, sample):
         assert "partial_sum(pagerank_inflow" in physical_plan(step)
 
 
+def test_a_graph_with_a_split_hub_is_neither_shuffled_nor_sorted_again(graph, as_if_large):
+    with RankGraph(graph([("hub", str(number)) for number in range(50)])) as links:
+        state = materialize(links.followers().selectExpr("*", "1D AS pagerank")).rows
+        step = links.gather(state, ["pagerank"])
+        assert shuffles(step) == ["user_id", "src, _salt"]
+        assert sum(operator.startswith("Sort [") for operator in operators(step)) == 1
+
+
 def test_the_report_shuffles_no_names_and_sorts_nothing_in_full(spark, sample):
     inputs = read_tables(spark, sample.folder, "saved_ranks", "providers", "taxonomy")
     plan = physical_plan(report.top_providers(*inputs, top_n=10))
