@@ -6,7 +6,6 @@ this weighs a community's size against it, so a nationwide laboratory does not s
 """
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -55,18 +54,24 @@ def find_communities(referrals: DataFrame, min_gain: float = 0.01) -> Communitie
 
     degrees = members.rows.selectExpr("provider_id AS dst", "degree")
     routes = pairs.replace(salted_join(edges.both_ways(pairs.rows), degrees, "dst", n_rows=ends))
-    best, preference = Communities(members, -math.inf), _FIRST_CHOICE
     with Links(routes.rows, n_rows=ends) as links:
+
+        def move(table: ScratchTable, preference: str) -> tuple[Communities, ScratchTable]:
+            """The division in `table`, which the move measures on its way, and the next one."""
+            moved = materialize(_move(links, table, ends, preference), surplus=F.sum("surplus"))
+            return Communities(table, moved.metrics["surplus"] / ends), moved
+
+        earlier, members = move(members, _FIRST_CHOICE)
         while True:
-            # A move also measures the division that it started from.
-            moved = materialize(_move(links, members, ends, preference), surplus=F.sum("surplus"))
-            measured = Communities(members, moved.metrics["surplus"] / ends)
-            logger.info("Communities: modularity %.4f", measured.modularity)
-            if measured.modularity < best.modularity + min_gain and preference != _FIRST_CHOICE:
+            later, members = move(members, _GAIN.format(ends=ends))
+            logger.info("Communities: modularity %.4f", later.modularity)
+            if later.modularity < earlier.modularity + min_gain:
                 break
-            best, members, preference = measured, moved, _GAIN.format(ends=ends)
+            earlier.members.drop()
+            earlier = later
+    members.drop()
     routes.drop()
-    return max(best, measured, key=lambda division: division.modularity)
+    return max(earlier, later, key=lambda division: division.modularity)
 
 
 def _move(links: Links, members: ScratchTable, ends: int, preference: str) -> DataFrame:

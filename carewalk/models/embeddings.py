@@ -3,7 +3,7 @@
 Every provider starts from a pseudo-random vector derived from its id, and is then averaged with
 its neighbours a few times. The result is a random projection of the provider's wider
 neighbourhood (Chen et al., CIKM 2019). There is no model to hold in memory and no sampling of
-walks: each step is one join and one sum, and the same graph always gives the same vectors.
+walks: a step is at most one join and one sum, and the same graph always gives the same vectors.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from carewalk.operators import edges
 from carewalk.operators.links import Links
 from carewalk.scratch import materialize
 
-DEFAULT_STEPS = 3
+DEFAULT_STEPS = 2
 
 
 def embed_providers(referrals: DataFrame, dimensions: int, steps: int = DEFAULT_STEPS) -> DataFrame:
@@ -22,22 +22,19 @@ def embed_providers(referrals: DataFrame, dimensions: int, steps: int = DEFAULT_
         raise ValueError("An embedding needs at least two dimensions and one step.")
     axes = [f"x{index}" for index in range(dimensions)]
     pairs = materialize(edges.neighbour_pairs(referrals))
-    routes = edges.both_ways(pairs.rows)
-    sizes = materialize(routes.groupBy("src").agg(F.expr("count(*) + 1 AS size")))
-    loops = sizes.rows.selectExpr("src", "src AS dst")
-
-    table = sizes
-    vectors = sizes.rows.selectExpr("*", *(f"double(hash('{x}', src)) AS {x}" for x in axes))
-    with Links(routes.union(loops), n_rows=2 * pairs.count + sizes.count) as links:
-        for _ in range(steps):
+    with Links(edges.both_ways(pairs.rows), n_rows=2 * pairs.count) as links:
+        # A neighbour's start vector follows from its id, so the first step sends no vectors.
+        starts = (f"double(hash('{x}', src) + sum(hash('{x}', dst))) AS {x}" for x in axes)
+        by_provider = links.edges.groupBy("src")
+        table = materialize(by_provider.agg(F.expr("count(*) + 1 AS size"), *map(F.expr, starts)))
+        for _ in range(steps - 1):
             # A busy provider counts for less, as it says little about any one of its partners.
-            sent = links.send(_scaled(vectors, axes, "1 / sqrt(size)"))
+            own = _scaled(table.rows, axes, "1 / sqrt(size)")
+            nearby = own.union(links.send(own).select("dst", *axes)).groupBy("src")
             sums = (F.expr(f"sum({x}) AS {x}") for x in axes)
-            summed = sent.groupBy(F.col("dst").alias("src")).agg(F.expr("count(*) AS size"), *sums)
-            table = materialize(summed) if table is sizes else table.replace(summed)
-            vectors = table.rows
+            table = table.replace(nearby.agg(F.expr("count(*) AS size"), *sums))
     pairs.drop()
-    unit = _scaled(vectors, axes, "1")
+    unit = _scaled(table.rows, axes, "1")
     return unit.select(F.col("src").alias("provider_id"), F.array(*axes).alias("embedding"))
 
 

@@ -8,7 +8,9 @@ An interrupted change therefore leaves the previous tables readable. Nothing is
 here, because a reader may still be using an older version; see `Store.obsolete_folders`.
 """
 
+import math
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -20,6 +22,8 @@ from carewalk.sources.tables import WrittenTable, write_new_table
 
 # Rewriting a layer of up to this many rows costs less than reading one more layer ever after.
 SMALL_LAYER_ROWS = 100_000
+# This many appended layers of a like size are rewritten as one.
+LAYERS_PER_TIER = 16
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -98,6 +102,9 @@ class Store:
 
     def commit(self) -> None:
         """Publish all changes at once. Fails if another writer has committed in the meantime."""
+        for name, table in self._tables.items():
+            if not table.merge:
+                self._consolidate(name)
         record = f"{self._folder}/_commits/{self._version + 1:09d}.json"
         files.write_record(self._spark, record, self._layers, replace=False)
         self._version, self.is_new = self._version + 1, False
@@ -111,6 +118,17 @@ class Store:
             if layer not in live and int(layer.split("-")[0]) <= self._version
         ]
 
+    def _consolidate(self, table: str) -> None:
+        """Keep a table that only grows from ending up with a folder for every delivery."""
+        layers, tiers = self._layers[table], defaultdict(list)
+        for layer, size in layers.items():
+            tiers[int(math.log(size, LAYERS_PER_TIER))].append(layer)
+        for tier in tiers.values():
+            if len(tier) >= LAYERS_PER_TIER:
+                self.append(table, self._read_layers(table, tier))
+                for layer in tier:
+                    del layers[layer]
+
     def _read_layers(self, table: str, layers: list[str]) -> DataFrame:
         schema = self._tables[table].schema
         if not layers:

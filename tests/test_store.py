@@ -10,6 +10,10 @@ COUNTS = "key int, n bigint"
 TABLES = {"counts": Table(COUNTS, merge_by("key", n="sum")), "log": Table("note string")}
 
 
+def live_layers(store, table):
+    return {Path(file).parent.name for file in store.read(table).inputFiles()}
+
+
 @pytest.fixture
 def open_store(spark, tmp_path):
     return lambda: Store(spark, str(tmp_path), TABLES)
@@ -52,20 +56,28 @@ def test_a_folder_of_another_job_is_refused(spark, open_store, tmp_path):
 
 
 def test_small_merges_spare_a_large_layer_and_leave_few_layers(open_store, frame, as_if_large):
-    def live_layers():
-        return {Path(file).parent.name for file in store.read("counts").inputFiles()}
-
     store = open_store()
     store.merge("counts", frame([(key, 1) for key in range(100)], COUNTS), about=100)
-    base = live_layers()
+    base = live_layers(store, "counts")
     for key in range(8):
         store.merge("counts", frame([(key, 1)], COUNTS), about=1)
         store.commit()
 
-    assert base < live_layers() and len(live_layers()) <= 3
+    live = live_layers(store, "counts")
+    assert base < live and len(live) <= 3
     assert_same_rows(store.read("counts"), [(key, 1 + (key < 8)) for key in range(100)])
     obsolete = {Path(folder).name for folder in store.obsolete_folders()}
-    assert obsolete.isdisjoint(live_layers()) and len(obsolete | live_layers()) == 9
+    assert obsolete.isdisjoint(live) and len(obsolete | live) == 9
+
+
+def test_appended_layers_of_a_like_size_are_consolidated(open_store, frame, monkeypatch):
+    monkeypatch.setattr("carewalk.sources.store.LAYERS_PER_TIER", 3)
+    for note in "abcabca":
+        store = open_store()
+        store.append("log", frame([[note]], "note string"))
+        store.commit()
+    assert len(live_layers(open_store(), "log")) == 3
+    assert_same_rows(open_store().read("log"), "abcabca")
 
 
 def test_a_reader_keeps_its_version_while_a_table_is_replaced(open_store, frame):
