@@ -44,8 +44,7 @@ def running_totals(
     cut into ranges of that order, which are summed in parallel; a range then starts from the
     total of the ranges before it. That last sum runs over one row per range only.
     """
-    ranged = rows.withColumns(dict(amounts)).repartitionByRange(*by, *order)
-    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id())).rows
+    ranged = _in_ranges(rows.withColumns(dict(amounts)), [*by, *order])
     part = ["_range", *by]
 
     group = Window.partitionBy(*by).orderBy("_range")
@@ -66,6 +65,43 @@ def running_totals(
     return ranged.join(offsets, part).withColumns(sums).drop("_range", *(f"_{n}" for n in amounts))
 
 
+def with_preceding(
+    table: ScratchTable, key: str, order: Order, name: str, value: Column
+) -> DataFrame:
+    """Add as `name` the last non-null `value` among the earlier rows with the same `key`.
+
+    Keys must not be null. If one is hot, the rows are cut into ranges as for `running_totals`,
+    and each range starts from the value that the ranges before it ended on.
+    """
+
+    def preceding(group: list[str], sequence: Order) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(*sequence)
+        return F.last(name, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+
+    rows = table.rows.withColumn(name, value)
+    if not HotKeys.find(table.rows, key, n_rows=table.count).salts:
+        return rows.withColumn(name, preceding([key], order))
+
+    part = ["_range", key]
+    ranged = _in_ranges(rows, [key, *order])
+    position = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+    carried = (
+        ranged.withColumn("_position", F.when(F.isnotnull(name), position))
+        .groupBy(*part)
+        .agg(F.max_by(name, "_position").alias(name))
+        .select(*part, preceding([key], ["_range"]).alias("_carried"))
+        .where("_carried IS NOT NULL")
+    )
+    found = F.coalesce(preceding(part, order), "_carried")
+    return ranged.join(carried, part, "left").withColumn(name, found).select(*rows.columns)
+
+
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows with the number of their `_range` of `order`, written so that it stays the same."""
+    ranged = rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn("_range", F.spark_partition_id())).rows
+
+
 def value_positions(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct value, how many rows are lower, equal and in the group at all.
 

@@ -1,13 +1,14 @@
 """Checks on the inputs, to find what would silently distort or thin out the report."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.functions import text
 from carewalk.functions.numbers import parse_int
 from carewalk.operators import directory
 from carewalk.operators.edges import ENDS
-from carewalk.operators.skew import HotKeys, broadcast_if_small, salted_join
+from carewalk.operators.ordering import with_preceding
+from carewalk.operators.skew import HotKeys, broadcast_if_small
 from carewalk.operators.standings import ranked
 from carewalk.scratch import materialize
 from carewalk.sources.lines import split_lines
@@ -93,27 +94,28 @@ def judge_referral_lines(lines: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def referred_while_closed(referrals: DataFrame, records: DataFrame) -> DataFrame:
-    """Per provider and closing, the dated `referrals` it got before its next directory record.
+    """Per provider and closing, the referral lines it got before its next directory record.
 
     `records` are as `directory.whole_records` returns them; of those issued together, the one
     with the highest `line_id` counts.
     """
-    versions = records.groupBy(F.col("npi_code").alias("user_id"), "issued_at").agg(
-        F.max_by("is_closed", "line_id").alias("is_closed")
+    versions = (
+        records.groupBy("npi_code", "issued_at")
+        .agg(F.max_by("is_closed", "line_id").alias("is_closed"))
+        .selectExpr("npi_code AS user_id", "issued_at AS at", "(issued_at, is_closed) AS record")
     )
-    # A provider has at most one version per weekly file, which bounds the window and the join.
-    until = F.lead("issued_at").over(Window.partitionBy("user_id").orderBy("issued_at"))
-    closings = versions.withColumn("until", until).where("is_closed")
-
-    dated = materialize(referrals.select(*ENDS, "referred_at").where("referred_at IS NOT NULL"))
+    dated = referrals.selectExpr(*ENDS, "line_id", "referred_at AS at")
+    events = dated.dropna(subset=["user_id", "at"]).unionByName(versions, allowMissingColumns=True)
+    # A record has no line_id here, and so comes before the referrals of the same instant.
+    in_order = ["at", F.asc_nulls_first("line_id")]
     return (
-        salted_join(dated.rows, closings, "user_id", n_rows=dated.count)
-        .where("referred_at >= issued_at AND (until IS NULL OR referred_at < until)")
-        .groupBy("user_id", F.col("issued_at").alias("closed_at"))
+        with_preceding(materialize(events), "user_id", in_order, "in_force", F.col("record"))
+        .where("record IS NULL AND in_force.is_closed")
+        .groupBy("user_id", F.col("in_force.issued_at").alias("closed_at"))
         .agg(
             F.count("*").alias("n_referrals"),
             F.count_distinct("follower_id").alias("n_followers"),
-            F.max("referred_at").alias("last_referred_at"),
+            F.max("at").alias("last_referred_at"),
         )
     )
 

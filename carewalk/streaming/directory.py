@@ -4,11 +4,13 @@ Their tables always keep the greater of two versions, so a line that comes again
 newer one, changes nothing and no archive of lines is needed.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.functions import text
 from carewalk.operators import directory
+from carewalk.operators.ordering import with_preceding
+from carewalk.scratch import materialize
 from carewalk.sources.store import Store, Table
 from carewalk.streaming.feed import Delivery, Feed
 
@@ -89,6 +91,6 @@ class DirectoryHistory(DirectoryFeed):
         stored = delivery.look_up(store.read("periods"), delivery.rows.select("npi_code"))
         arrived = delivery.rows.withColumnRenamed("issued_at", "valid_from")
         periods = _current_period(stored.unionByName(arrived, allowMissingColumns=True))
-        # However many lines a provider has, this window sees one row per weekly file.
-        next_start = F.lead("valid_from").over(Window.partitionBy("npi_code").orderBy("valid_from"))
-        store.merge("periods", periods.withColumn("valid_to", next_start), delivery.count)
+        newest_first, start = [F.desc("valid_from")], F.col("valid_from")
+        ended = with_preceding(materialize(periods), "npi_code", newest_first, "valid_to", start)
+        store.merge("periods", ended, delivery.count)

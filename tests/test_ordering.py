@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from carewalk.operators import ordering
 from carewalk.plans.ranking import publish_league_table
+from carewalk.scratch import materialize
 from tests.support.compare import assert_same_rows, rows_of
 
 COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
@@ -31,6 +32,17 @@ def test_running_totals_equal_those_of_a_single_window(frame, by):
     assert_same_rows(totals.select("id", "so_far", "so_far_total"), rows_of(expected))
 
 
+def test_a_value_is_carried_across_all_ranges_of_a_hot_key(frame, as_if_large):
+    marks = {3: 30, 4: 20, 170: 10, 195: 40}
+    values = [("hot" if n < 190 else f"cold{n % 2}", n, marks.get(n)) for n in range(200)]
+    table = materialize(frame(values, "key string, n int, mark int"))
+    carried = ordering.with_preceding(table, "key", ["n"], "before", F.col("mark"))
+    before = F.lag("mark").over(Window.partitionBy("key").orderBy("n"))
+    so_far = F.last("before", True).over(Window.partitionBy("key").orderBy("n"))
+    expected = table.rows.withColumn("before", before).withColumn("before", so_far)
+    assert_same_rows(carried, rows_of(expected))
+
+
 def test_value_positions_count_ties_together(frame):
     rows = frame([[value] for value in (5, 1, 5, 5, 9, 1)], "x int")
     positions = ordering.value_positions(rows, "x")
