@@ -4,17 +4,19 @@ import argparse
 import inspect
 import itertools
 import logging
-import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from carewalk import scratch
 from carewalk.cli.commands import COMMANDS
-from carewalk.cli.options import Input, Output
+from carewalk.cli.options import DataDir, Input, Output
 from carewalk.session import cluster_session, local_session
 from carewalk.sources import files
 
+logger = logging.getLogger("carewalk")
+
 _FORMATS_HELP = (
     "Inputs are Parquet. Write text:PATH for raw delimited text (plain or gzip), tsv:PATH for "
     "tab-separated referrals, and quoted:PATH for a directory whose quoting shall be respected."
@@ -48,13 +50,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command in a session of its own, and return the exit status."""
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("carewalk").setLevel(logging.DEBUG if args.verbose else logging.INFO)
+    logger.setLevel(logging.DEBUG if args.verbose else logging.INFO)
     name = f"carewalk {args.job.__name__}"
     spark = local_session(args.local) if args.local else cluster_session(name)
     try:
         run(spark, args)
-    except (ValueError, FileExistsError) as error:
-        print(f"carewalk: {error}", file=sys.stderr)
+    except (ValueError, FileExistsError, AnalysisException) as error:
+        logger.error("Failed: %s", error, exc_info=args.verbose)
         return 1
     finally:
         scratch.discard_all(spark)
@@ -64,8 +66,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _require_apart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fail before any work if replacing an output would destroy an input or another output."""
-    inputs = [value.path for value in vars(args).values() if isinstance(value, Input)]
-    outputs = [value for value in vars(args).values() if isinstance(value, Output)]
+    values = vars(args).values()
+    sources = [value for value in values if isinstance(value, Input | DataDir)]
+    inputs = [path for source in sources for path in source.paths]
+    outputs = [value for value in values if isinstance(value, Output)]
     for output, other in [*itertools.product(outputs, inputs), *itertools.permutations(outputs, 2)]:
         if f"{files.qualified(spark, other)}/".startswith(f"{files.qualified(spark, output)}/"):
             raise ValueError(f"The output {output} would replace {other}.")

@@ -11,6 +11,7 @@ from carewalk.cli.options import (
     RANKING,
     REFERRALS,
     REPORT,
+    DataDir,
     Option,
     option,
     rank_settings,
@@ -44,8 +45,8 @@ FEEDS: dict[str, type[Feed]] = {
 _FEED = [
     option("feed", "the incremental job", choices=FEEDS),
     option("--folder", "where the job keeps its tables", required=True),
-    option("--base", "the referrals or providers that a new folder starts from"),
 ]
+_BASE = option("--base", "the referrals or providers that a new folder starts from")
 
 
 def _command(*options: Option) -> Callable[[Job], Job]:
@@ -219,7 +220,7 @@ def recommend(spark: SparkSession, args: Namespace) -> None:
     learning.recommend(*inputs, args.output, args.scorecard, args.per_referrer)
 
 
-@_command(*_FEED, option("--delivery", "the Parquet lines to take in", required=True))
+@_command(*_FEED, _BASE, option("--delivery", "the Parquet lines to take in", required=True))
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Apply one delivery of lines to an incremental job."""
     feed = _feed(spark, args)
@@ -228,6 +229,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     *_FEED,
+    _BASE,
     option("--inbox", "the folder in which Parquet lines arrive", required=True),
     option("--every", 'keep running and look at this interval, such as "10 minutes"'),
     option("--max-files", "the most files that make up one delivery", type=int),
@@ -242,19 +244,19 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 @_command(*_FEED, writes("--output", "the result"))
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write an incremental job's current result as a plain Parquet table."""
-    write_table(_feed(spark, args).result(), args.output)
+    write_table(FEEDS[args.feed](spark, args.folder).result(), args.output)
 
 
 @_command(*_FEED)
 def list_obsolete(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that an incremental job no longer needs."""
-    for folder in _feed(spark, args).open().obsolete_folders():
+    for folder in FEEDS[args.feed](spark, args.folder).open().obsolete_folders():
         print(folder)
 
 
 @_command(
     option("name", "one of: %(choices)s", choices=catalog(), metavar="NAME"),
-    option("--data-dir", "the folder that holds <table>.parquet", required=True),
+    option("--data-dir", "the folder that holds <table>.parquet", type=DataDir, required=True),
     writes("--output", "the result as Parquet; else its first rows are shown", optional=True),
 )
 def query(spark: SparkSession, args: Namespace) -> None:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from carewalk.operators.rank_rules import DEFAULT_SETTINGS, RankSettings
 from carewalk.plans.ranking import REPORT_PRESETS
 from carewalk.sources.inputs import read_input, split_location
+from carewalk.sources.schemas import TABLE_SCHEMAS
+from carewalk.sources.tables import table_path
 
 # A flag, and the keywords for `add_argument`.
 Option = tuple[str, dict[str, Any]]
@@ -23,15 +25,24 @@ class Input:
     location: str
 
     @property
-    def path(self) -> str:
-        """The location without its format."""
-        return split_location(self.location)[1]
+    def paths(self) -> list[str]:
+        """What a command reads here."""
+        return [split_location(self.location)[1]]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table under its declared schema."""
         return read_input(spark, self.table, self.location)
 
 
+class DataDir(str):
+    """A folder that holds all tables."""
+
+    @property
+    def paths(self) -> list[str]:
+        """What a command may read here."""
+        return [table_path(self, name) for name in TABLE_SCHEMAS]
+
+
 class Output(str):
     """A path that the command replaces."""
 

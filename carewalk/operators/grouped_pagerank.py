@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.operators import rank_rules
@@ -14,10 +14,7 @@ from carewalk.scratch import materialize
 
 
 def pagerank_by_group(
-    referrals: DataFrame,
-    group: str,
-    settings: RankSettings = DEFAULT_SETTINGS,
-    weight: Column | None = None,
+    referrals: DataFrame, group: str, settings: RankSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Rank the rows of each non-null value of `group` as a graph of their own, with its own N.
 
@@ -32,7 +29,7 @@ def pagerank_by_group(
     stepped = {"pagerank": rank, "settled": F.abs(rank - F.col("pagerank")) < threshold}
 
     rows, finished = materialize(referrals.where(F.isnotnull(group))), []
-    with RankGraph(rows.rows, weight, [group], rows.count) as graph:
+    with RankGraph(rows.rows, by=[group], n_rows=rows.count) as graph:
         active = _start_by_group(graph, group)
         for step in range(1, settings.max_steps + 1):
             gathered = graph.gather(active, ["pagerank"])

@@ -1,17 +1,15 @@
 """Open a job's input from its location: a Parquet path, or a text path behind a format prefix.
 
     text:PATH     raw delimited text, plain or gzip, cut at every delimiter
-    tsv:PATH      referrals as tab-separated text, such as the popular job writes
+    tsv:PATH      tab-separated text as the jobs write it, such as the popular edges
     quoted:PATH   the directory as text, with quoting respected
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from carewalk.sources import lines
 from carewalk.sources.schemas import TABLE_SCHEMAS
-from carewalk.sources.text import read_lines
+from carewalk.sources.text import read_delimited, read_lines
 
 # Per format and table, what turns lines into the table's columns.
 _PARSERS = {
@@ -21,7 +19,6 @@ _PARSERS = {
         "taxonomy": lines.parse_taxonomy,
         "saved_ranks": lines.parse_rank_state,
     },
-    "tsv": {"referrals": partial(lines.parse_referrals, delimiter="\t")},
     "quoted": {"providers": lines.parse_quoted_directory},
 }
 # Jobs write edges without quantities and ranks without lists; both are fine as inputs.
@@ -31,7 +28,7 @@ _OPTIONAL_COLUMNS = {"qty_referred", "following_ids"}
 def split_location(location: str) -> tuple[str, str]:
     """The format and the path of a location."""
     prefix, colon, path = location.partition(":")
-    return (prefix, path) if colon and prefix in _PARSERS else ("parquet", location)
+    return (prefix, path) if colon and prefix in ("tsv", *_PARSERS) else ("parquet", location)
 
 
 def read_input(spark: SparkSession, table: str, location: str) -> DataFrame:
@@ -42,6 +39,8 @@ def read_input(spark: SparkSession, table: str, location: str) -> DataFrame:
     file_format, path = split_location(location)
     if file_format == "parquet":
         return _read_parquet(spark, table, path)
+    if file_format == "tsv":
+        return read_delimited(spark, path, TABLE_SCHEMAS[table])
     if file_format == "text" and table.endswith("_lines"):
         return read_lines(spark, path)
     if table not in _PARSERS[file_format]:

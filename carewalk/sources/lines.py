@@ -34,9 +34,9 @@ def split_lines(lines: DataFrame, delimiter: str, names: Sequence[str]) -> DataF
     return cut.selectExpr("*", "size(_fields) AS n_fields", *fields).drop("_fields")
 
 
-def parse_referrals(lines: DataFrame, delimiter: str = ",") -> DataFrame:
+def parse_referrals(lines: DataFrame) -> DataFrame:
     """Add `user_id`, `follower_id` and `qty_referred`. A bad quantity leaves the ids intact."""
-    fields = split_lines(lines, delimiter, ["user_id", "follower_id", "qty_referred"])
+    fields = split_lines(lines, ",", ["user_id", "follower_id", "qty_referred"])
     return fields.withColumn("qty_referred", parse_int(F.col("qty_referred")))
 
 

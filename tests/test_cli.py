@@ -179,15 +179,16 @@ def test_a_named_query_is_written_as_a_table(run, table, odd):
 
 
 @pytest.mark.parametrize(
-    "outputs",
+    "command",
     [
-        "--state-output file:{tmp}/state/ --max-diff-output {tmp}/d",
-        "--state-output {tmp}/new --max-diff-output {tmp}/new/d",
+        "step --state {tmp}/state --state-output file:{tmp}/state/ --max-diff-output {tmp}/d",
+        "step --state {tmp}/state --state-output {tmp}/new --max-diff-output {tmp}/new/d",
+        "query rank_step --data-dir {tmp} --output {tmp}/saved_ranks.parquet",
     ],
 )
-def test_an_output_that_would_destroy_another_path_is_refused(run, outputs):
+def test_an_output_that_would_destroy_another_path_is_refused(run, command):
     with pytest.raises(ValueError, match="would replace"):
-        run(f"step --state {{tmp}}/state {outputs}")
+        run(command)
 
 
 def test_the_module_runs_as_a_program_with_default_paths(tmp_path, monkeypatch):

@@ -84,6 +84,13 @@ def test_delimited_text_reads_back_exactly(frame, tmp_path_factory, delimiter, r
     assert_same_rows(write_delimited(written, folder, delimiter), numbered)
 
 
+def test_published_edges_are_a_valid_input_whatever_their_ids(spark, frame, tmp_path):
+    edges = [('"a"', " b"), ("c\td", "e")]
+    write_delimited(frame(edges, "user_id string, follower_id string"), str(tmp_path))
+    read = read_input(spark, "referrals", f"tsv:{tmp_path}")
+    assert_same_rows(read, [(*edge, None) for edge in edges])
+
+
 def test_plain_values_are_written_without_quotes(frame, tmp_path):
     write_delimited(frame([("a b", None, 2)], "x string, y string, n int"), str(tmp_path))
     assert lines_in(tmp_path) == ["a b\t\t2"]
