@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from carewalk import scratch
 from carewalk.cli.commands import COMMANDS
 from carewalk.cli.options import DataDir, Input, Output
-from carewalk.session import cluster_session, local_session
+from carewalk.session import cluster_session, fit_partitions, local_session
 from carewalk.sources import files
 
 logger = logging.getLogger("carewalk")
@@ -42,7 +42,12 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a parsed command in a session."""
-    _require_apart(spark, args)
+    values = vars(args).values()
+    sources = [value for value in values if isinstance(value, Input | DataDir)]
+    inputs = [path for source in sources for path in source.paths]
+    _require_apart(spark, inputs, [value for value in values if isinstance(value, Output)])
+    if inputs:
+        fit_partitions(spark, max(files.size(spark, path) for path in inputs))
     args.job(spark, args)
 
 
@@ -64,12 +69,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _require_apart(spark: SparkSession, args: argparse.Namespace) -> None:
+def _require_apart(spark: SparkSession, inputs: list[str], outputs: list[str]) -> None:
     """Fail before any work if replacing an output would destroy an input or another output."""
-    values = vars(args).values()
-    sources = [value for value in values if isinstance(value, Input | DataDir)]
-    inputs = [path for source in sources for path in source.paths]
-    outputs = [value for value in values if isinstance(value, Output)]
     for output, other in [*itertools.product(outputs, inputs), *itertools.permutations(outputs, 2)]:
         if f"{files.qualified(spark, other)}/".startswith(f"{files.qualified(spark, output)}/"):
             raise ValueError(f"The output {output} would replace {other}.")

@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carewalk.session import shuffle_partitions
+
 MAX_BROADCAST_ROWS = 500_000
 # Fewer rows than this are not worth a task of their own.
 MIN_TASK_ROWS = 10_000
@@ -50,7 +52,7 @@ class HotKeys:
         They are counted in a sample. There can be at most two per partition and column, which
         bounds what is collected. A known, small `n_rows` saves the pass.
         """
-        configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        configured = shuffle_partitions(rows.sparkSession)
 
         def partitions(total: float) -> int:
             return max(1, min(configured, math.ceil(total / MIN_TASK_ROWS)))
@@ -67,6 +69,7 @@ class HotKeys:
             .select(F.explode(F.array(*columns)).alias("key"))
             .rollup("key")
             .agg(F.expr("count(*) AS sampled"), F.expr("grouping(key) AS is_total"))
+            .where(f"is_total = 1 OR sampled > {fraction * hot_above(n_rows or 0) / 2}D")
             .orderBy("is_total", "sampled", ascending=False)
             .take(1 + 2 * configured * len(columns))
         )

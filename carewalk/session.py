@@ -1,7 +1,16 @@
 """Spark sessions for the command line, tests and notebooks. The library works with any session."""
 
+import math
+
 from pyspark.sql import SparkSession
 
+# This much of a compressed input makes a few hundred megabytes of rows in a shuffle partition.
+INPUT_BYTES_PER_PARTITION = 64 * 2**20
+# With more partitions than this, the number of shuffle blocks costs more than spilling does.
+MAX_PARTITIONS = 100_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 
 # On one machine the jobs are many and short. Small memory pages and a roomy cache of generated
@@ -27,3 +36,15 @@ def local_session(cores: int, memory: str = "4g", **settings: str) -> SparkSessi
     sizing = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
     builder = SparkSession.builder.appName("carewalk").master(f"local[{cores}]")
     return builder.config(map=_SETTINGS | _LOCAL_SETTINGS | sizing | settings).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with in this session."""
+    return int(spark.conf.get(_ADAPTIVE_PARTITIONS, None) or spark.conf.get(_PARTITIONS))
+
+
+def fit_partitions(spark: SparkSession, input_bytes: int) -> None:
+    """Size the shuffles to the input and the cores, unless somebody has chosen a size."""
+    if spark.conf.get(_PARTITIONS, None) is None:
+        needed = min(MAX_PARTITIONS, math.ceil(input_bytes / INPUT_BYTES_PER_PARTITION))
+        spark.conf.set(_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))

@@ -24,6 +24,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in the files and folders that a path or a glob names."""
+    file_system, path = resolve(spark, pattern)
+    matches = file_system.globStatus(path) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in its one absolute spelling, scheme included."""
     file_system, hadoop_path = resolve(spark, path)
