@@ -3,9 +3,12 @@
 All providers repeatedly move, at the same time, to the neighbouring community that raises
 modularity most (Barber and Clark, Physical Review E 80, 2009). Unlike plain label propagation
 this weighs a community's size against it, so a nationwide laboratory does not swallow the graph.
+Single moves cannot join two halves of a network, so these are merged at the end (Liu and Murata,
+Physica A 389, 2010).
 """
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,11 +17,13 @@ from pyspark.sql import functions as F
 from carewalk.operators import edges
 from carewalk.operators.cohesion import neighbour_counts
 from carewalk.operators.links import Links
-from carewalk.operators.skew import salted_join
+from carewalk.operators.skew import HotKeys, salted_join
 from carewalk.scratch import ScratchTable, materialize
 
 logger = logging.getLogger(__name__)
 
+MAX_MOVES = 40
+
 # While everybody is alone, the gain would only pair providers off. The first move instead lets
 # all neighbours that are not much busier tie, so that whole neighbourhoods pick the same one.
 _FIRST_CHOICE = "double(volume <= 4 * degree)"
@@ -40,7 +45,7 @@ class Communities:
 
 
 def find_communities(referrals: DataFrame, min_gain: float = 0.01) -> Communities:
-    """Divide the providers that have a neighbour, until a move gains less than `min_gain`."""
+    """Divide the providers that have a neighbour, until a move promises less than `min_gain`."""
     if min_gain <= 0:
         raise ValueError(f"min_gain must be above 0, not {min_gain}.")
     pairs = materialize(edges.neighbour_pairs(referrals))
@@ -52,42 +57,100 @@ def find_communities(referrals: DataFrame, min_gain: float = 0.01) -> Communitie
     if not ends:
         return Communities(members, 0.0)
 
+    hubs = HotKeys.find(pairs.rows, "src", "dst", n_rows=pairs.count)
     degrees = members.rows.selectExpr("provider_id AS dst", "degree")
-    routes = pairs.replace(salted_join(edges.both_ways(pairs.rows), degrees, "dst", n_rows=ends))
+    routes = materialize(hubs.join(edges.both_ways(pairs.rows), degrees, "dst"))
     with Links(routes.rows, n_rows=ends) as links:
-
-        def move(table: ScratchTable, preference: str) -> tuple[Communities, ScratchTable]:
-            """The division in `table`, which the move measures on its way, and the next one."""
-            moved = materialize(_move(links, table, ends, preference), surplus=F.sum("surplus"))
-            return Communities(table, moved.metrics["surplus"] / ends), moved
-
-        earlier, members = move(members, _FIRST_CHOICE)
-        while True:
-            later, members = move(members, _GAIN.format(ends=ends))
-            logger.info("Communities: modularity %.4f", later.modularity)
-            if later.modularity < earlier.modularity + min_gain:
-                break
-            earlier.members.drop()
-            earlier = later
-    members.drop()
+        first = _choices(links, members, ends, _FIRST_CHOICE)
+        members = members.replace(first.selectExpr("provider_id", "degree", "choice AS community"))
+        settled = _settle(links, members, ends, min_gain)
     routes.drop()
-    return max(earlier, later, key=lambda division: division.modularity)
-
-
-def _move(links: Links, members: ScratchTable, ends: int, preference: str) -> DataFrame:
-    """Everybody's preferred community, and its `surplus` of links inside the one it was in."""
-    volumes = members.rows.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-    placed = salted_join(members.rows, volumes, "community", n_rows=members.count)
-
+    communities = _merge_halves(settled, pairs, hubs)
+    pairs.drop()
+    logger.info("Communities: modularity %.4f after merging", communities.modularity)
+    return communities
+
+
+def _settle(links: Links, members: ScratchTable, ends: int, min_gain: float) -> Communities:
+    """The best division that further moves reach."""
+    best, previous, take_turns = Communities(members, -math.inf), -math.inf, False
+    for number in range(MAX_MOVES):
+        waits = F.xxhash64(F.lit(number), "provider_id") < 0 if take_turns else F.lit(False)
+        community = F.when(waits, F.col("community")).otherwise(F.col("choice"))
+        # A move measures, on its way, the division that it starts from.
+        choices = _choices(links, members, ends, _GAIN.format(ends=ends))
+        moved = materialize(
+            choices.withColumn("community", community).drop("choice"),
+            surplus=F.sum("surplus"),
+            pull=F.sum("pull"),
+        )
+        modularity, promised = moved.metrics["surplus"] / ends, moved.metrics["pull"] / ends
+        logger.info("Communities: modularity %.4f, with %.4f to gain", modularity, promised)
+        if modularity > best.modularity:
+            best = Communities(members, modularity)
+        if promised < min_gain:
+            break
+        # Gains that are promised but not made mean that providers are trading places, as when
+        # senders and receivers adopt each other's community. Moving only half of them ends that.
+        take_turns = take_turns or modularity < previous + min_gain
+        members, previous = moved, modularity
+    return best
+
+
+def _volumes(members: DataFrame) -> DataFrame:
+    return members.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+
+
+def _choices(links: Links, members: ScratchTable, ends: int, preference: str) -> DataFrame:
+    """Everybody's `community` and its `choice` of the next.
+
+    `surplus` is how many more links it has in the former than chance would give it, and `pull`
+    is by how much it prefers the latter.
+    """
+    placed = salted_join(members.rows, _volumes(members.rows), "community", n_rows=members.count)
     columns = ["degree", "community", "volume"]
     offers = links.send(placed.selectExpr("provider_id AS src", "community", "volume"))
-    choices = (
+    options = (
         offers.selectExpr("dst AS provider_id", *columns, "false AS is_own")
         .union(placed.selectExpr("provider_id", *columns, "true AS is_own"))
         .groupBy("provider_id", *columns)
         .agg(F.expr("count_if(NOT is_own) AS links"), F.expr("bool_or(is_own) AS is_own"))
+        .withColumn("score", F.expr(preference))
     )
-    return choices.groupBy("provider_id", "degree").agg(
-        F.expr(f"max(struct({preference}, xxhash64(community), community)).community AS community"),
+    return options.groupBy("provider_id", "degree").agg(
+        F.expr("max(if(is_own, community, NULL)) AS community"),
+        F.expr("max(struct(score, xxhash64(community), community)).community AS choice"),
         F.expr(f"sum(if(is_own, links - degree / {ends} * volume, 0)) AS surplus"),
+        F.expr("max(score) - max(if(is_own, score, NULL)) AS pull"),
+    )
+
+
+def _merge_halves(division: Communities, pairs: ScratchTable, hubs: HotKeys) -> Communities:
+    """Merge every two communities that gain more from each other than from any third one."""
+    members, ends = division.members, 2 * pairs.count
+    placed = edges.with_both_ends(pairs.rows, members.rows.select("provider_id", "community"), hubs)
+    crossing = placed.selectExpr("src_community AS src", "dst_community AS dst").where("src != dst")
+    between = materialize(
+        crossing.groupBy(F.least("src", "dst"), F.greatest("src", "dst"))
+        .count()
+        .toDF("src", "dst", "links")
+    )
+    large = HotKeys.find(between.rows, "src", "dst", n_rows=between.count)
+    mergers = between.replace(
+        edges.with_both_ends(between.rows, _volumes(members.rows), large)
+        .withColumn("gain", F.expr(f"links - src_volume / {ends} * dst_volume"))
+        .where("gain > 0")
+        .selectExpr("explode(array(src, dst)) AS side", "(gain, src, dst) AS merger")
+        .groupBy("side")
+        .agg(F.max("merger").alias("merger"))
+        .groupBy("merger.gain", "merger.src", "merger.dst")
+        .count()
+        .where("count = 2"),
+        gain=F.expr("zeroifnull(sum(gain))"),
+    )
+    renamed = mergers.rows.selectExpr("dst AS community", "src AS merged")
+    merged = salted_join(members.rows, renamed, "community", "left", members.count).selectExpr(
+        "provider_id", "coalesce(merged, community) AS community"
     )
+    modularity = division.modularity + 2 * mergers.metrics["gain"] / ends
+    return Communities(members.replace(merged), modularity)

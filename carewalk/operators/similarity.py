@@ -19,6 +19,8 @@ MAX_COMPARED_MEMBERS = 5000
 _REFERRERS_PER_PRODUCT = 2000
 # About this many referrers of one provider are put in order by one task.
 SHARD_ROWS = 20_000
+# The part of their overlap that two sets must show near the front to be compared in full.
+_SPARE_SHARE = 0.125
 
 
 def closest_members(referrals: DataFrame, popular: PopularSet, k: int) -> DataFrame:
@@ -114,14 +116,24 @@ def _ordered_referrers(links: DataFrame, hot: HotKeys, min_referrers: int) -> Da
 
 
 def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (`a` no larger than `b`) with enough referrers left at a shared one to be similar."""
+    """Pairs (`a` no larger than `b`) that share enough referrers near the front to be similar.
 
-    def overlap_needed(size_a: Column, size_b: Column) -> Column:
-        return threshold / (1 + threshold) * (size_a + size_b) - 1e-6
+    Two sets with an overlap of `n` share at least `spare + 1` referrers at which `n - spare` are
+    still left in both. Any two large sets share one by chance, so `spare` grows with `n`.
+    """
+
+    def overlap(total_size: Column) -> Column:
+        return F.ceil(threshold / (1 + threshold) * total_size - 1e-6)
+
+    def spare(total_size: Column) -> Column:
+        return F.floor(overlap(total_size) * _SPARE_SHARE)
+
+    def is_near_front(left: Column, total_size: Column) -> Column:
+        return left >= overlap(total_size) - spare(total_size)
 
-    size, left = F.col("size"), F.col("left")
-    smaller = entries.where(left >= overlap_needed(size, size))
-    larger = entries.where(left >= overlap_needed(threshold * size, size))
+    size, left, both = F.col("size"), F.col("left"), F.expr("size_a + size_b")
+    smaller = entries.where(is_near_front(left, size + size))
+    larger = entries.where(is_near_front(left, threshold * size + size))
     met = salted_join(
         larger.selectExpr("src", "dst AS b", "size AS size_b", "left AS left_b"),
         smaller.selectExpr("src", "dst AS a", "size AS size_a", "left AS left_a"),
@@ -129,7 +141,9 @@ def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
     )
     return (
         met.where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(F.least("left_a", "left_b") >= overlap_needed(F.col("size_a"), F.col("size_b")))
-        .select("a", "b", "size_a", "size_b")
-        .distinct()
+        .where(is_near_front(F.least("left_a", "left_b"), both))
+        .groupBy("a", "b", "size_a", "size_b")
+        .count()
+        .where(F.col("count") > spare(both))
+        .drop("count")
     )

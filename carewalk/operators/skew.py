@@ -23,6 +23,11 @@ SALTS_PER_PARTITION = 64
 SALT = "_salt"
 
 
+def can_broadcast(n_rows: int) -> bool:
+    """Whether so many narrow rows may be copied to every executor."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Mark `rows` for a broadcast join if there are few of them; else leave the join a shuffle.
 
@@ -30,7 +35,7 @@ def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame
     """
     if at_most is None:
         at_most = rows.limit(MAX_BROADCAST_ROWS + 1).count()
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if can_broadcast(at_most) else rows
 
 
 @dataclass(frozen=True)

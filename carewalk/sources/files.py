@@ -3,6 +3,7 @@
 import json
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # How the names in a finished or half-written Spark output begin.
@@ -64,5 +65,10 @@ def read_record(spark: SparkSession, file: str) -> dict | None:
         return json.loads(stream.readAllBytes())
     except json.JSONDecodeError:
         return None
+    except Py4JJavaError as error:
+        # A local file system keeps checksums beside a file, and a crash can leave the two apart.
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            return None
+        raise
     finally:
         stream.close()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carewalk import scratch
-from carewalk.operators.skew import broadcast_if_small
+from carewalk.operators.skew import broadcast_if_small, can_broadcast
 from carewalk.sources.lines import parse_referrals
 from carewalk.sources.schemas import TABLE_SCHEMAS
 from carewalk.sources.store import Store, Table
@@ -35,8 +35,9 @@ class Delivery:
 
     def missing_from(self, table: DataFrame, rows: DataFrame) -> DataFrame:
         """Those of `rows`, at most one per line, whose key is not in the distinct keys `table`."""
-        present = broadcast_if_small(self.look_up(table, rows.select(*table.columns)), self.count)
-        return rows.join(present, table.columns, "left_anti")
+        if can_broadcast(self.count):
+            table = F.broadcast(self.look_up(table, rows.select(*table.columns)))
+        return rows.join(table, table.columns, "left_anti")
 
 
 class Feed(ABC):
@@ -102,5 +103,6 @@ class ReferralFeed(Feed):
         count, *id_range = lines.selectExpr("count(*)", "min(line_id)", "max(line_id)").first()
         # Ids are given on arrival, so this range lets Parquet skip nearly all of the archive.
         seen = store.read("lines").select("line_id").where(F.col("line_id").between(*id_range))
-        new = store.append("lines", Delivery(lines, count).missing_from(seen, lines.distinct()))
+        unseen = Delivery(lines, count).missing_from(seen, lines.dropDuplicates(["line_id"]))
+        new = store.append("lines", unseen)
         return Delivery(parse_referrals(new.rows), new.count)

@@ -85,6 +85,9 @@ def test_leaving_the_core_sets_off_others(graph):
 def test_no_similar_pair_is_missed(graph, threshold):
     draw = random.Random(3)
     sets = {f"p{n:02d}": set(draw.sample("abcdefghij", draw.randint(1, 9))) for n in range(70)}
+    # Large sets that overlap only in their busiest referrers, around every threshold.
+    for n in range(0, 70, 2):
+        sets[f"q{n:02d}"] = {f"busy{i}" for i in range(40)} | {f"own{n}-{i}" for i in range(n)}
     edges = [(referrer, provider) for provider, referrers in sets.items() for referrer in referrers]
     expected = [
         (a, b, len(sets[a] & sets[b]), jaccard)

@@ -36,6 +36,16 @@ def test_networks_are_found_although_all_use_one_laboratory(graph):
     assert found.modularity == pytest.approx(brute_force.modularity(edges, network))
 
 
+@pytest.mark.parametrize(("senders", "receivers"), [(200, 1), (6, 6)], ids=["stars", "two-sided"])
+def test_networks_in_which_senders_never_refer_to_each_other(graph, senders, receivers):
+    edges = [
+        (f"{name}-sender{a}", f"{name}-receiver{b}")
+        for name, a, b in itertools.product("abcdefgh", range(senders), range(receivers))
+    ]
+    best_possible = 1 - 1 / 8
+    assert find_communities(graph(edges)).modularity > 0.9 * best_possible
+
+
 def typed_graph():
     draw, next_type = random.Random(2), {"g": "s", "s": "l", "l": "g"}
     types = {f"{kind}{number}": kind for kind in next_type for number in range(15)}

@@ -109,8 +109,10 @@ def test_an_output_replaces_an_earlier_output_but_nothing_else(frame, tmp_path,
 
 
 def test_missing_and_half_written_records_read_as_none(spark, tmp_path):
-    files.write_record(spark, str(tmp_path / "whole.json"), {"step": 1})
-    (tmp_path / "half.json").write_text('{"ste')
-    assert files.read_record(spark, str(tmp_path / "whole.json")) == {"step": 1}
-    assert files.read_record(spark, str(tmp_path / "half.json")) is None
-    assert files.read_record(spark, str(tmp_path / "missing.json")) is None
+    for name in ("whole", "truncated"):
+        files.write_record(spark, str(tmp_path / name), {"step": 1})
+    for name in ("half", "truncated"):
+        (tmp_path / name).write_text('{"ste')
+    assert files.read_record(spark, str(tmp_path / "whole")) == {"step": 1}
+    for name in ("half", "truncated", "missing"):
+        assert files.read_record(spark, str(tmp_path / name)) is None
