@@ -1,39 +1,45 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
+import itertools
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewalk.operators import edges, small_graphs
-from carewalk.operators.skew import HotKeys, salted_join
-from carewalk.scratch import ScratchTable, materialize
+from carewalk.operators import edges
+from carewalk.operators.skew import compact, lookup_join
+from carewalk.scratch import ScratchTable, materialize, materialize_alone
 
 
 def component_labels(pairs: DataFrame) -> DataFrame:
     """For each `node` at an end of an undirected (`src`, `dst`) pair, its component's `label`.
 
     In each pass every node merges into whichever of itself and its neighbours draws the lowest
-    hash. That removes a constant share of the nodes whatever the graph's shape, so even a very
-    long chain takes a logarithmic number of passes, each on a smaller graph than the last.
+    hash, until no pair is left. That removes a constant share of the nodes whatever the graph's
+    shape, so even a very long chain takes a logarithmic number of passes, each on a smaller graph
+    than the last. A label is one of the component's nodes.
     """
+    return materialize_alone(pairs.sparkSession, partial(_contract, pairs)).rows
+
+
+def _contract(pairs: DataFrame) -> DataFrame:
     graph = materialize(pairs)
     levels: list[ScratchTable] = []
-    while not levels or 2 * graph.count > small_graphs.MAX_PIECE_EDGES:
-        leaders = materialize(_leaders(graph.rows, seed=len(levels)))
-        levels.append(leaders)
-        hot = HotKeys.find(graph.rows, "src", "dst", n_rows=graph.count)
-        merged = edges.with_both_ends(graph.rows, leaders.rows, hot).where("src_label != dst_label")
+    while graph.count or not levels:
+        rows = compact(graph.rows, graph.count)
+        levels.append(materialize(_leaders(rows, seed=len(levels))))
+        merged = edges.look_up_ends(rows, levels[-1]).where("src_label != dst_label")
         graph = graph.replace(
             merged.selectExpr(
                 "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
             ).distinct()
         )
 
-    remainder = edges.both_ways(graph.rows).withColumn("piece", F.lit(0))
-    labels = small_graphs.strong_labels(remainder, 2 * graph.count)
     # The levels are chained from the smallest up, so that the largest is joined only once.
-    for leaders in reversed(levels):
-        later = labels.toDF("label", "final_label")
-        resolved = salted_join(leaders.rows, later, "label", "left", leaders.count)
+    labels = levels[-1].rows
+    for later, leaders in itertools.pairwise(reversed(levels)):
+        finals = labels.toDF("label", "final_label")
+        resolved = lookup_join(leaders.rows, finals, later.count, "label", "left")
         labels = resolved.select("node", F.coalesce("final_label", "label").alias("label"))
     return labels
 
@@ -42,7 +48,8 @@ def _leaders(pairs: DataFrame, seed: int) -> DataFrame:
     own_draw, other_draw = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
     is_outdrawn = F.min(other_draw) < own_draw
     leader = F.when(is_outdrawn, F.min_by("dst", other_draw)).otherwise(F.col("src"))
-    return edges.both_ways(pairs).groupBy("src").agg(leader).toDF("node", "label")
+    both_ways = pairs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    return both_ways.groupBy("src").agg(leader).toDF("node", "label")
 
 
 def islands(referrals: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ graph algorithms call these ends `src` and `dst`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewalk.operators.skew import HotKeys, salted_join
+from carewalk.operators.skew import HotKeys, can_broadcast, salted_join
 from carewalk.scratch import ScratchTable
 
 ENDS = ["user_id", "follower_id"]
@@ -82,6 +82,13 @@ def with_both_ends(
     return edges
 
 
+def look_up_ends(edges: DataFrame, nodes: ScratchTable, how: str = "inner") -> DataFrame:
+    """`with_both_ends` for a table of known size: broadcast if it is small, and else salted."""
+    if can_broadcast(nodes.count):
+        return with_both_ends(edges, F.broadcast(nodes.rows), HotKeys({}, 1), how)
+    return with_both_ends(edges, nodes.rows, HotKeys.find(edges, "src", "dst"), how)
+
+
 def name_groups(members: ScratchTable, label: str, details: DataFrame | None = None) -> DataFrame:
     """Name each group of `provider_id`s with the same `label` after its smallest id.
 

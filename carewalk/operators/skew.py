@@ -38,6 +38,11 @@ def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame
     return F.broadcast(rows) if can_broadcast(at_most) else rows
 
 
+def compact(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Too few narrow rows for two tasks as one partition, which groups without a shuffle."""
+    return rows.coalesce(1) if n_rows <= MIN_TASK_ROWS else rows
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The key values that would overload one of `partitions`, each with its number of `salts`.
@@ -132,3 +137,12 @@ def salted_join(
     """`HotKeys.join` after a look at `many`, which should therefore be cheap to read twice."""
     key = on if isinstance(on, str) else on[-1]
     return HotKeys.find(many, key, n_rows=n_rows).join(many, lookup, on, how)
+
+
+def lookup_join(
+    many: DataFrame, lookup: DataFrame, at_most: int, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast a `lookup` of `at_most` so many rows if that is few, and else salt the join."""
+    if can_broadcast(at_most):
+        return many.join(F.broadcast(lookup), on, how)
+    return salted_join(many, lookup, on, how)

@@ -13,7 +13,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -103,6 +103,16 @@ class ScratchTable(WrittenTable):
 
 def materialize(rows: DataFrame, **metrics: Column) -> ScratchTable:
     """Compute `rows` once into a scratch table, measuring `metrics` on the way."""
-    path = new_folder(rows.sparkSession, "table")
+    return _write(rows, new_folder(rows.sparkSession, "table"), metrics)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> ScratchTable:
+    """Materialize what `build` returns, and remove the scratch folders that it took for that."""
+    path = new_folder(spark, "table")
+    with scope(spark):
+        return _write(build(), path, {})
+
+
+def _write(rows: DataFrame, path: str, metrics: dict[str, Column]) -> ScratchTable:
     written = write_new_table(rows, path, metrics, dictionary=False)
     return ScratchTable(written.path, written.rows, written.count, written.metrics)
