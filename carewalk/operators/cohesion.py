@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.operators import edges
+from carewalk.operators.frontier import settle
 from carewalk.operators.links import Links
 from carewalk.operators.skew import HotKeys
 from carewalk.scratch import materialize
@@ -21,23 +22,17 @@ def core_members(referrals: DataFrame, k: int) -> DataFrame:
     Each edge carries at most one such notice in each direction over the whole run.
     """
     pairs = materialize(edges.neighbour_pairs(referrals))
-    too_few = F.col("n_neighbours") < k
-    members = materialize(neighbour_counts(pairs.rows), leaving=F.count_if(too_few))
+
+    def tell_neighbours(touched: DataFrame, count: int) -> DataFrame:
+        leaving = touched.where(f"n_neighbours < {k} AND coalesce(n_neighbours_before, {k}) >= {k}")
+        notices = links.send(leaving.select("src"), count)
+        return notices.selectExpr("dst AS src", "-1L AS n_neighbours")
+
     with Links(edges.both_ways(pairs.rows), n_rows=2 * pairs.count) as links:
-        while members.metrics["leaving"]:
-            notices = links.send(members.rows.where(too_few).select("src"))
-            staying = (
-                members.rows.where(~too_few)
-                .selectExpr("src", "n_neighbours", "true AS is_member")
-                .union(notices.selectExpr("dst", "-1", "false"))
-                .groupBy("src")
-                .agg(F.expr("sum(n_neighbours) AS n_neighbours"), F.expr("max(is_member) AS stays"))
-                .where("stays")
-                .drop("stays")
-            )
-            members = members.replace(staying, leaving=F.count_if(too_few))
+        left = settle(neighbour_counts(pairs.rows), ["src"], tell_neighbours, n_neighbours="sum")
     pairs.drop()
-    return members.rows.toDF("provider_id", "core_neighbours")
+    members = left.rows.where(F.col("n_neighbours") >= k)
+    return members.selectExpr("src AS provider_id", "n_neighbours AS core_neighbours")
 
 
 def among(referrals: DataFrame, members: DataFrame) -> DataFrame:

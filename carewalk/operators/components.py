@@ -1,6 +1,7 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
 import itertools
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -34,9 +35,13 @@ def _contract(pairs: DataFrame) -> DataFrame:
                 "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
             ).distinct()
         )
+    return chain_labels(levels)
 
+
+def chain_labels(levels: Sequence[ScratchTable]) -> DataFrame:
+    """Each `node` of the first level with its last `label`. Labels are the next level's nodes."""
     # The levels are chained from the smallest up, so that the largest is joined only once.
-    labels = levels[-1].rows
+    labels = levels[-1].rows.select("node", "label")
     for later, leaders in itertools.pairwise(reversed(levels)):
         finals = labels.toDF("label", "final_label")
         resolved = lookup_join(leaders.rows, finals, later.count, "label", "left")

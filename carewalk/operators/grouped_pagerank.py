@@ -30,30 +30,31 @@ def pagerank_by_group(
 
     rows, finished = materialize(referrals.where(F.isnotnull(group))), []
     with RankGraph(rows.rows, by=[group], n_rows=rows.count) as graph:
-        active = _start_by_group(graph, group)
+        table = materialize(graph.followers())
+        active = _start_by_group(table.rows, group)
         for step in range(1, settings.max_steps + 1):
             gathered = graph.gather(active, ["pagerank"])
-            state = materialize(gathered.withColumns(stepped).drop("pagerank_inflow")).rows
-            result = state.select(group, "user_id", "pagerank", F.lit(step).alias("steps_run"))
+            table = table.replace(gathered.withColumns(stepped).drop("pagerank_inflow"))
+            result = table.rows.select(group, "user_id", "pagerank", F.lit(step).alias("steps_run"))
             if step == settings.max_steps:
-                finished.append(result)
                 break
 
-            verdicts = state.groupBy(group).agg(F.bool_and("settled").alias("converged"))
+            verdicts = table.rows.groupBy(group).agg(F.bool_and("settled").alias("converged"))
             judged = materialize(verdicts, converged=F.count_if("converged"))
-            active, n_converged = state.drop("settled"), judged.metrics["converged"]
+            active, n_converged = table.rows.drop("settled"), judged.metrics["converged"]
+            if n_converged == judged.count:
+                break
             if n_converged:
                 done = broadcast_if_small(judged.rows.where("converged"), n_converged)
-                finished.append(result.join(done, group, "left_semi"))
+                finished.append(materialize(result.join(done, group, "left_semi")).rows)
                 active = active.join(done, group, "left_anti")
-                if n_converged == judged.count:
-                    break
+            else:
+                judged.drop()
     rows.drop()
-    return reduce(DataFrame.unionByName, finished)
+    return reduce(DataFrame.unionByName, finished, result)
 
 
-def _start_by_group(graph: RankGraph, group: str) -> DataFrame:
-    nodes = materialize(graph.followers()).rows
+def _start_by_group(nodes: DataFrame, group: str) -> DataFrame:
     sizes = materialize(nodes.groupBy(group).agg(F.count("user_id").alias("node_count")))
     sized = nodes.join(broadcast_if_small(sizes.rows, sizes.count), group)
     return sized.withColumn("pagerank", rank_rules.start_rank(F.col("node_count")))

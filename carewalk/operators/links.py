@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewalk.operators.skew import SALT, HotKeys
+from carewalk.operators.skew import SALT, HotKeys, can_broadcast
 
 
 def _cached(rows: DataFrame) -> DataFrame:
@@ -65,8 +65,13 @@ class Links:
         """The cached edges."""
         return self._edges.drop(SALT)
 
-    def send(self, senders: DataFrame) -> DataFrame:
-        """Each edge beside the row of `senders` that has its `src`."""
+    def send(self, senders: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Each edge beside the row of `senders` that has its `src`.
+
+        If they are known to be `at_most` a few, the senders are broadcast instead of shuffled.
+        """
+        if at_most is not None and can_broadcast(at_most):
+            return self.edges.join(F.broadcast(senders), [key for key in self._keys if key != SALT])
         if self._hot.salts:
             senders = self._hot.copied(senders, "src")
         # A merge join finds the edges already sorted, and holds neither side in memory.

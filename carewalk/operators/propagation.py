@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carewalk.operators.frontier import settle
 from carewalk.operators.links import Links
-from carewalk.operators.skew import salted_join
+from carewalk.operators.skew import compact, salted_join
 from carewalk.scratch import ScratchTable, materialize
 
 
@@ -39,45 +40,46 @@ def shorten_chains(pairs: DataFrame) -> DataFrame:
     return shortcuts.unionByName(others.withColumn("length", F.lit(1)))
 
 
-def spread_minimum(
-    links: Links,
-    labels: DataFrame,
-    offer: Column,
-    by: Sequence[str] = (),
-    labels_are_nodes: bool = False,
-) -> ScratchTable:
+def spread_minimum(links: Links, labels: DataFrame, offer: Column) -> DataFrame:
     """Lower each `node`'s `label` to the least `offer` that reaches it, until none is lower.
 
-    `offer` is an expression over the sender's label and the edge. Nodes without a label get
-    one when first reached, and only nodes whose label just changed send again.
+    `offer` is an expression over the sender's label and the edge; a null is not sent. Nodes
+    without a label get one when first reached, and only those whose label just fell send again.
+    """
+
+    def send_lowered(touched: DataFrame, count: int) -> DataFrame:
+        lowered = touched.where("label IS DISTINCT FROM label_before")
+        sent = links.send(lowered.selectExpr("node AS src", "label"), count)
+        return sent.select(F.col("dst").alias("node"), offer.alias("label")).dropna()
+
+    return settle(labels, ["node"], send_lowered, label="min").rows.select("node", "label")
+
+
+def least_ancestors(links: Links, nodes: DataFrame, by: Sequence[str] = ()) -> ScratchTable:
+    """Give each `node`, as its `label`, the least node that reaches it, itself included.
 
-    With `labels_are_nodes`, a label names a node that reaches its holder, so the holder may
-    also take over that node's label. Labels then cross long paths in doubling strides.
+    A label names a node that reaches its holder, so the holder may also take over that node's
+    label. Labels thus cross long paths in doubling strides.
     """
-    state = materialize(labels.withColumn("changed", F.lit(True)), least=F.min("label"))
+    own = nodes.selectExpr("*", "node AS label", "true AS changed")
+    state = materialize(own, least=F.min("label"))
     # The least label soon has most of the nodes, and they have nothing to gain from a jump.
-    may_jump = F.lit(False)
-    if labels_are_nodes:
-        may_jump = F.expr("label < node") & (F.col("label") > state.metrics["least"])
+    may_jump = F.expr("label < node") & (F.col("label") > state.metrics["least"])
     while True:
-        held = state.rows.drop("changed")
-        senders = state.rows.where("changed").select(*by, F.col("node").alias("src"), "label")
-        offers = links.send(senders).select(*by, F.col("dst").alias("node"), offer.alias("offer"))
+        held = compact(state.rows, state.count)
+        senders = held.where("changed").selectExpr(*by, "node AS src", "label")
+        offers = links.send(senders).selectExpr(*by, "dst AS node", "label AS offer")
         if n_jumping := state.metrics.get("jumping"):
             onward = held.where("label < node").selectExpr(*by, "node AS label", "label AS offer")
-            jumps = salted_join(held.where(may_jump), onward, [*by, "label"], n_rows=n_jumping)
-            offers = offers.unionByName(jumps.drop("label"))
+            jumping = held.where(may_jump)
+            jumps = salted_join(jumping, onward.hint("merge"), [*by, "label"], n_rows=n_jumping)
+            offers = offers.union(jumps.select(*offers.columns))
 
         best = (
             offers.unionByName(held, allowMissingColumns=True)
             .groupBy(*by, "node")
             .agg(F.min("label").alias("label"), F.min("offer").alias("offer"))
-            .selectExpr(
-                *by,
-                "node",
-                "least(label, offer) AS label",
-                "coalesce(offer < label, label IS NULL) AS changed",
-            )
+            .selectExpr(*by, "node", "least(label, offer) AS label", "offer < label AS changed")
         )
         state = state.replace(best, changed=F.count_if("changed"), jumping=F.count_if(may_jump))
         if not state.metrics["changed"]:

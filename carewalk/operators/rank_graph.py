@@ -53,6 +53,21 @@ class RankGraph(Links):
         targets = self.edges.selectExpr(*self._by, "dst AS user_id", "NULL AS weight")
         return senders.union(targets).groupBy(*self._by, "user_id").agg(F.expr(_OUT_WEIGHT))
 
+    def shares(
+        self, state: DataFrame, scores: Sequence[str], at_most: int | None = None
+    ) -> DataFrame:
+        """Per link, its target `user_id` and as `<score>_inflow` its part of its sender's scores.
+
+        `at_most` is a known bound on the number of senders.
+        """
+        senders = state.where(f"coalesce({', '.join(scores)}) IS NOT NULL").selectExpr(
+            *self._by,
+            _SENDER_KEY.format("user_id"),
+            *(f"try_divide({score}, out_weight) AS {score}" for score in scores),
+        )
+        parts = (f"{score} * weight AS {score}_inflow" for score in scores)
+        return self.send(senders, at_most).selectExpr(*self._by, "dst AS user_id", *parts)
+
     def gather(self, state: DataFrame, scores: Sequence[str]) -> DataFrame:
         """Split each node's `scores` over its links and add what it receives as `<score>_inflow`.
 
@@ -60,21 +75,12 @@ class RankGraph(Links):
         columns. A null score sends nothing, and an inflow is null if nothing arrived. Shares
         sent to ids without a row are lost.
         """
-        by = self._by
-        keys = [*by, "user_id"]
+        keys = [*self._by, "user_id"]
         kept = [name for name in state.columns if name not in keys]
-
-        senders = state.where(f"coalesce({', '.join(scores)}) IS NOT NULL").selectExpr(
-            *by,
-            _SENDER_KEY.format("user_id"),
-            *(f"try_divide({score}, out_weight) AS {score}" for score in scores),
-        )
-        shares = self.send(senders).selectExpr(
-            *by, "dst AS user_id", *(f"{score} * weight AS {score}_inflow" for score in scores)
-        )
         # Grouping a node's own row together with its shares takes one shuffle; a join takes two.
         return (
-            shares.unionByName(state, allowMissingColumns=True)
+            self.shares(state, scores)
+            .unionByName(state, allowMissingColumns=True)
             .groupBy(*keys)
             .agg(
                 *(F.expr(f"max({name}) AS {name}") for name in kept),

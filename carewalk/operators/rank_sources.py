@@ -49,7 +49,7 @@ def mass_balance(history: DataFrame, referrals: DataFrame) -> DataFrame:
     """Per step of an unweighted run, the rank before and after it and the two ways it is lost.
 
     Rank is `unsent` by nodes without a named target and `leaked` to providers who never refer.
-    `history` holds all states of the run, as `StepLog.history` returns them.
+    `history` holds all states of the run, as `StoredRankRun.history` returns them.
     """
     nodes = history.where("step = 0").select("user_id")
     named = referrals.where("user_id IS NOT NULL").select(*edges.ENDS)

@@ -1,17 +1,21 @@
 """Questions about directed paths of any length."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carewalk.operators import edges, small_graphs
+from carewalk.operators import edges
 from carewalk.operators.degrees import degrees
+from carewalk.operators.frontier import settle
 from carewalk.operators.links import Links
 from carewalk.operators.popularity import PopularSet
-from carewalk.operators.propagation import shorten_chains, spread_minimum
-from carewalk.operators.skew import HotKeys, broadcast_if_small
-from carewalk.scratch import ScratchTable, materialize
+from carewalk.operators.propagation import least_ancestors, shorten_chains, spread_minimum
+from carewalk.operators.skew import HotKeys, broadcast_if_small, compact, lookup_join
+from carewalk.scratch import ScratchTable, materialize, materialize_alone
+
+# Trimming goes on while a pass removes at least this share of the edges.
+_WORTH_TRIMMING = 0.1
 
 
 def nearest_members(referrals: DataFrame, popular: PopularSet) -> DataFrame:
@@ -26,7 +30,7 @@ def nearest_members(referrals: DataFrame, popular: PopularSet) -> DataFrame:
     pairs = materialize(upstream)
     routes = pairs.replace(shorten_chains(pairs.rows))
     with Links(routes.rows, n_rows=routes.count) as links:
-        labels = spread_minimum(links, members, F.col("label") + F.col("length") * span).rows
+        labels = spread_minimum(links, members, F.col("label") + F.col("length") * span)
     routes.drop()
 
     names = broadcast_if_small(members.toDF("nearest_id", "index"), popular.size)
@@ -49,45 +53,22 @@ def null_steps(referrals: DataFrame) -> DataFrame:
     pairs = materialize(edges.as_edges(referrals).select("src", "dst").distinct())
     routes = materialize(shorten_chains(pairs.rows.dropna()))
 
-    followers = pairs.rows.selectExpr("src AS node", "true AS refers")
+    followers = pairs.rows.selectExpr("src", "true", "0L", "1L")
     # Rows without a follower send in the first step only, which delays their targets by one.
-    targets = pairs.rows.selectExpr(
-        "dst AS node", "int(src IS NOT NULL) AS waiting", "src IS NULL AS delayed"
-    )
-    state = materialize(
-        followers.unionByName(targets, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.zeroifnull(F.sum("waiting")).alias("waiting"),
-            F.when(F.bool_or("delayed"), 2).otherwise(1).cast("long").alias("step"),
-            F.bool_or("refers").alias("refers"),
-        )
-        .where("refers AND node IS NOT NULL"),
-        ready=F.count_if(F.col("waiting") == 0),
-    )
+    targets = pairs.rows.selectExpr("dst", "false", "int(src IS NOT NULL)", "if(src IS NULL, 2, 1)")
+    start = followers.union(targets).toDF("node", "refers", "waiting", "step").dropna()
+
+    def tell_targets(touched: DataFrame, count: int) -> DataFrame:
+        peeled = touched.where("waiting = 0").selectExpr("node AS src", "step")
+        notices = links.send(peeled, count)
+        return notices.selectExpr("dst AS node", "-1L AS waiting", "step + length AS step")
+
     with Links(routes.rows, n_rows=routes.count) as links:
-        while state.metrics["ready"]:
-            state = state.replace(_peel(links, state.rows), ready=F.count_if(F.col("waiting") == 0))
+        state = settle(start, ["node"], tell_targets, refers="bool_or", waiting="sum", step="max")
     pairs.drop()
     routes.drop()
-    return state.rows.selectExpr("node AS user_id", "int(if(waiting < 0, step, NULL)) AS null_step")
-
-
-def _peel(links: Links, state: DataFrame) -> DataFrame:
-    """Nodes with no sender left (`waiting` = 0) tell their targets, and retire with -1."""
-    ready = state.where("waiting = 0").select(F.col("node").alias("src"), "step")
-    notices = links.send(ready).selectExpr("dst AS node", "-1 AS waiting", "step + length AS step")
-    return (
-        state.withColumn("waiting", F.expr("if(waiting = 0, -1, waiting)"))
-        .unionByName(notices, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.sum("waiting").alias("waiting"),
-            F.max("step").alias("step"),
-            F.bool_or("refers").alias("refers"),
-        )
-        .where("refers")
-    )
+    null_step = "int(if(waiting = 0, step, NULL)) AS null_step"
+    return state.rows.where("refers").selectExpr("node AS user_id", null_step)
 
 
 def strong_groups(referrals: DataFrame) -> DataFrame:
@@ -97,10 +78,9 @@ def strong_groups(referrals: DataFrame) -> DataFrame:
     numbered = edges.with_both_ends(named_pairs, numbers, edges.hubs(referrals))
     pairs = materialize(numbered.selectExpr("src_node AS src", "dst_node AS dst"))
 
-    members = materialize(
-        numbers.join(_strong_labels(pairs), "node", "left").withColumn(
-            "group", F.coalesce("group", "node")
-        )
+    labels = materialize_alone(referrals.sparkSession, partial(_strong_labels, pairs))
+    members = labels.replace(
+        numbers.join(labels.rows, "node", "left").withColumn("group", F.coalesce("group", "node"))
     )
     hot = HotKeys.find(pairs.rows, "src", "dst", n_rows=pairs.count)
     left_groups = (
@@ -132,37 +112,51 @@ def _strong_labels(pairs: ScratchTable) -> DataFrame:
 
     Every node learns the least node that reaches it and the least one that it reaches. If the
     two agree, it shares that node's group. Members of one group agree on both, so edges between
-    nodes that disagree are cut, and the pieces are split again until they are small. The first
-    pass takes out the giant group around the busiest provider; later ones shrink the pieces the
-    way quicksort does.
+    nodes that disagree are cut, and the pieces are trimmed and split again until no edge is left.
+    The first pass takes out the giant group around the busiest provider; later ones shrink the
+    pieces the way quicksort does.
     """
     found, remaining = [], pairs
-    while not found or _has_large_piece(remaining):
-        arcs = remaining.rows.select("src", "dst")
-        directed = arcs.withColumn("forward", F.lit(True)).unionByName(
-            edges.reverse(arcs).withColumn("forward", F.lit(False))
+    while remaining.count or not found:
+        least = _least_relatives(remaining)
+        within = edges.look_up_ends(remaining.rows, least).where(
+            "src_above != src_below AND src_above = dst_above AND src_below = dst_below"
         )
-        nodes = arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        own = nodes.selectExpr("explode(array(true, false)) AS forward", "node", "node AS label")
-        with Links(directed, ["forward"], 2 * remaining.count) as links:
-            labels = spread_minimum(links, own, F.col("label"), ["forward"], labels_are_nodes=True)
-        least = labels.replace(
-            labels.rows.groupBy("node").agg(
-                F.expr("min(if(forward, label, NULL)) AS above"),
-                F.expr("min(if(forward, NULL, label)) AS below"),
-            )
-        ).rows
-
-        found.append(least.where("above = below").selectExpr("node", "above AS group"))
-        hot = HotKeys.find(remaining.rows, "src", "dst", n_rows=remaining.count)
-        undecided = edges.with_both_ends(remaining.rows, least.where("above != below"), hot)
-        within = undecided.where("src_above = dst_above AND src_below = dst_below")
-        remaining = materialize(within.selectExpr("src", "dst", "(src_above, src_below) AS piece"))
-    found.append(small_graphs.strong_labels(remaining.rows, remaining.count))
+        write = remaining.replace if found else materialize
+        remaining = _trim(write(within.select("src", "dst")))
+        found.append(least.rows.where("above = below").selectExpr("node", "above AS group"))
     return reduce(DataFrame.union, found)
 
 
-def _has_large_piece(pieces: ScratchTable) -> bool:
-    limit = small_graphs.MAX_PIECE_EDGES
-    large = pieces.rows.groupBy("piece").count().where(F.col("count") > limit)
-    return pieces.count > limit and not large.isEmpty()
+def _least_relatives(arcs: ScratchTable) -> ScratchTable:
+    """Per `node`, the least one `above` it, which reaches it, and the least one `below` it."""
+    both_ways = "stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)"
+    directed = arcs.rows.selectExpr(both_ways)
+    nodes = directed.selectExpr("forward", "explode(array(src, dst)) AS node").distinct()
+    with Links(directed, ["forward"], 2 * arcs.count) as links:
+        labels = least_ancestors(links, nodes, ["forward"])
+    return labels.replace(
+        labels.rows.groupBy("node").agg(
+            F.expr("min(if(forward, label, NULL)) AS above"),
+            F.expr("min(if(forward, NULL, label)) AS below"),
+        )
+    )
+
+
+def _trim(arcs: ScratchTable) -> ScratchTable:
+    """Drop the edges of nodes that only send or only receive, for these lie on no cycle."""
+    while n_before := arcs.count:
+        kept = compact(arcs.rows, n_before)
+        passable = (
+            kept.selectExpr("stack(2, src, true, dst, false) AS (node, sends)")
+            .groupBy("node")
+            .agg(F.expr("min(sends) != max(sends) AS is_passable"))
+            .where("is_passable")
+            .select("node")
+        )
+        for end in ("src", "dst"):
+            kept = lookup_join(kept, passable.toDF(end), n_before, end, "left_semi")
+        arcs = arcs.replace(kept)
+        if n_before - arcs.count < _WORTH_TRIMMING * n_before:
+            break
+    return arcs

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of all rows."""
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -98,9 +99,14 @@ class HotKeys:
 
         It depends on a row's content and its input partition. That splits even exact copies,
         and, unlike a random salt, comes out the same when a task is retried. Floating-point
-        columns are left out, because a recomputed sum may differ in its last digits.
+        columns are left out, because a recomputed sum may differ in its last digits, and so are
+        those that Spark cannot hash.
         """
-        exact = [name for name, kind in rows.dtypes if kind not in ("double", "float")]
+        exact = [
+            "`{}`".format(name.replace("`", "``"))
+            for name, kind in rows.dtypes
+            if not re.search(r"\b(double|float|map|variant)\b", kind)
+        ]
         mixed = F.xxhash64(*exact, F.spark_partition_id())
         return rows.withColumn(SALT, F.pmod(mixed, self._n_salts(key)).cast("int"))
 

@@ -7,7 +7,6 @@ from carewalk.sources.tables import read_table, read_tables
 
 NOTABLE_SHARE = 0.001
 PERCENTS = (50, 90, 99)
-ROUGH_TOLERANCE = 0.1
 MIN_JACCARD = 0.4
 MIN_REFERRERS = 5
 
@@ -29,8 +28,8 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every provider's walk probability within a tenth, for a fraction of the work."""
-    return walks.stationary_ranks(read_table(spark, data_dir, "referrals"), ROUGH_TOLERANCE)
+    """Walk probabilities whose errors add up to a tenth at most, for a fraction of the work."""
+    return walks.rough_ranks(read_table(spark, data_dir, "referrals"))
 
 
 def approx_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:

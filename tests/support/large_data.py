@@ -10,7 +10,7 @@ _LIMITS = {
     "carewalk.operators.skew.MAX_BROADCAST_ROWS": 0,
     "carewalk.operators.skew.MIN_TASK_ROWS": 1,
     "carewalk.operators.skew.MIN_HOT_ROWS": 3,
-    "carewalk.operators.small_graphs.MAX_PIECE_EDGES": 6,
+    "carewalk.operators.frontier.SMALL_LAYER_ROWS": 0,
     "carewalk.operators.similarity.SHARD_ROWS": 3,
     "carewalk.operators.sketches.REACH_HUBS": 3,
     "carewalk.operators.walks.GROUPS_PER_PASS": 2,
