@@ -1,10 +1,11 @@
 """Care networks: groups of providers who refer mostly among themselves.
 
-All providers repeatedly move, at the same time, to the neighbouring community that raises
-modularity most (Barber and Clark, Physical Review E 80, 2009). Unlike plain label propagation
-this weighs a community's size against it, so a nationwide laboratory does not swallow the graph.
-Single moves cannot join two halves of a network, so these are merged at the end (Liu and Murata,
-Physica A 389, 2010).
+First all providers move a few times, at once, to the neighbouring community that raises modularity
+most (Barber and Clark, Physical Review E 80, 2009). Unlike plain label propagation this weighs a
+community's size against it, so a nationwide laboratory does not swallow the graph.
+
+The communities are then contracted into the nodes of a much smaller, weighted graph (Blondel et
+al., 2008). There they merge level by level, for as long as that measurably raises modularity.
 """
 
 import logging
@@ -16,14 +17,13 @@ from pyspark.sql import functions as F
 
 from carewalk.operators import edges
 from carewalk.operators.cohesion import neighbour_counts
+from carewalk.operators.components import chain_labels
 from carewalk.operators.links import Links
-from carewalk.operators.skew import HotKeys, salted_join
+from carewalk.operators.skew import compact, lookup_join
 from carewalk.scratch import ScratchTable, materialize
 
 logger = logging.getLogger(__name__)
 
-MAX_MOVES = 40
-
 # While everybody is alone, the gain would only pair providers off. The first move instead lets
 # all neighbours that are not much busier tie, so that whole neighbourhoods pick the same one.
 _FIRST_CHOICE = "double(volume <= 4 * degree)"
@@ -33,10 +33,15 @@ _GAIN = "links - degree / {ends} * (volume - if(is_own, degree, 0)) + if(is_own,
 
 @dataclass(frozen=True)
 class Communities:
-    """Each `provider_id`'s `community` label, and the modularity of that division."""
+    """Each `provider_id`'s `community` label, and the modularity at each level of merging."""
 
     members: ScratchTable
-    modularity: float
+    levels: list[float]
+
+    @property
+    def modularity(self) -> float:
+        """The modularity of the final division."""
+        return self.levels[-1]
 
     def named(self) -> DataFrame:
         """Each provider's `community_id`, the smallest id in it, and `community_size`."""
@@ -44,113 +49,106 @@ class Communities:
         return named.select("provider_id", "community_id", "community_size")
 
 
-def find_communities(referrals: DataFrame, min_gain: float = 0.01) -> Communities:
-    """Divide the providers that have a neighbour, until a move promises less than `min_gain`."""
-    if min_gain <= 0:
-        raise ValueError(f"min_gain must be above 0, not {min_gain}.")
+def find_communities(referrals: DataFrame, min_gain: float = 0.01, moves: int = 4) -> Communities:
+    """Divide the providers that have a neighbour, until a level gains less than `min_gain`.
+
+    Single providers get `moves` turns before the merging starts. More turns draw the borders a
+    little more finely, and each costs a shuffle of all links.
+    """
+    if min_gain <= 0 or moves < 1:
+        raise ValueError("min_gain and moves must be above 0.")
     pairs = materialize(edges.neighbour_pairs(referrals))
-    ends = 2 * pairs.count
-    alone = neighbour_counts(pairs.rows).selectExpr(
-        "src AS provider_id", "n_neighbours AS degree", "src AS community"
+    ends = max(2 * pairs.count, 1)
+    members = _move_providers(pairs, ends, moves)
+    graph = pairs.replace(_contract(pairs.rows.withColumn("links", F.lit(1)), members))
+
+    labellings, levels = [members], [-math.inf]
+    while True:
+        rows = compact(graph.rows, graph.count)
+        volumes = _volumes(rows, ends)
+        levels.append(volumes.metrics["modularity"])
+        logger.info("Communities: %d, with modularity %.4f", volumes.count, levels[-1])
+        if levels[-1] < levels[-2] + min_gain:
+            break
+        labellings.append(_mergers(rows, volumes, ends))
+        graph = graph.replace(_contract(rows, labellings[-1]))
+
+    # Mergers that each promise a gain can lose when they are made together.
+    n_kept = len(labellings) - (levels[-1] < levels[-2])
+    members = materialize(chain_labels(labellings[:n_kept]).toDF("provider_id", "community"))
+    for table in (graph, volumes, *labellings):
+        table.drop()
+    return Communities(members, levels[1 : n_kept + 1])
+
+
+def _move_providers(pairs: ScratchTable, ends: int, moves: int) -> ScratchTable:
+    """Each provider as a `node`, with the `label` of its community after the moves."""
+    members = materialize(
+        neighbour_counts(pairs.rows).selectExpr(
+            "src AS node", "src AS label", "n_neighbours AS degree"
+        )
     )
-    members = materialize(alone)
-    if not ends:
-        return Communities(members, 0.0)
-
-    hubs = HotKeys.find(pairs.rows, "src", "dst", n_rows=pairs.count)
-    degrees = members.rows.selectExpr("provider_id AS dst", "degree")
-    routes = materialize(hubs.join(edges.both_ways(pairs.rows), degrees, "dst"))
-    with Links(routes.rows, n_rows=ends) as links:
-        first = _choices(links, members, ends, _FIRST_CHOICE)
-        members = members.replace(first.selectExpr("provider_id", "degree", "choice AS community"))
-        settled = _settle(links, members, ends, min_gain)
+    degrees = members.rows.selectExpr("node AS dst", "degree")
+    routes = materialize(lookup_join(edges.both_ways(pairs.rows), degrees, members.count, "dst"))
+    with Links(routes.rows, n_rows=routes.count) as links:
+        for preference in [_FIRST_CHOICE] + [_GAIN.format(ends=ends)] * (moves - 1):
+            members = members.replace(_choices(links, members, preference))
     routes.drop()
-    communities = _merge_halves(settled, pairs, hubs)
-    pairs.drop()
-    logger.info("Communities: modularity %.4f after merging", communities.modularity)
-    return communities
-
-
-def _settle(links: Links, members: ScratchTable, ends: int, min_gain: float) -> Communities:
-    """The best division that further moves reach."""
-    best, previous, take_turns = Communities(members, -math.inf), -math.inf, False
-    for number in range(MAX_MOVES):
-        waits = F.xxhash64(F.lit(number), "provider_id") < 0 if take_turns else F.lit(False)
-        community = F.when(waits, F.col("community")).otherwise(F.col("choice"))
-        # A move measures, on its way, the division that it starts from.
-        choices = _choices(links, members, ends, _GAIN.format(ends=ends))
-        moved = materialize(
-            choices.withColumn("community", community).drop("choice"),
-            surplus=F.sum("surplus"),
-            pull=F.sum("pull"),
-        )
-        modularity, promised = moved.metrics["surplus"] / ends, moved.metrics["pull"] / ends
-        logger.info("Communities: modularity %.4f, with %.4f to gain", modularity, promised)
-        if modularity > best.modularity:
-            best = Communities(members, modularity)
-        if promised < min_gain:
-            break
-        # Gains that are promised but not made mean that providers are trading places, as when
-        # senders and receivers adopt each other's community. Moving only half of them ends that.
-        take_turns = take_turns or modularity < previous + min_gain
-        members, previous = moved, modularity
-    return best
-
+    return members
+
+
+def _choices(links: Links, members: ScratchTable, preference: str) -> DataFrame:
+    """The members, each under the label that it prefers among its own and its neighbours'."""
+    volumes = members.rows.groupBy("label").agg(F.expr("sum(degree) AS volume"))
+    placed = lookup_join(members.rows, volumes, members.count, "label")
+    columns = ["degree", "label", "volume"]
+    offers = links.send(placed.selectExpr("node AS src", "label", "volume"))
+    return (
+        offers.selectExpr("dst AS node", *columns, "false AS is_own")
+        .union(placed.selectExpr("node", *columns, "true AS is_own"))
+        .groupBy("node", *columns)
+        .agg(F.expr("count_if(NOT is_own) AS links"), F.expr("bool_or(is_own) AS is_own"))
+        .groupBy("node", "degree")
+        .agg(F.expr(f"max(struct({preference}, xxhash64(label), label)).label AS label"))
+        .select(*members.rows.columns)
+    )
 
-def _volumes(members: DataFrame) -> DataFrame:
-    return members.groupBy("community").agg(F.expr("sum(degree) AS volume"))
 
+def _contract(graph: DataFrame, labels: ScratchTable) -> DataFrame:
+    """The `links` between each two labels, and from a label to itself those within it."""
+    ends = "src_label", "dst_label"
+    return (
+        edges.look_up_ends(graph, labels)
+        .groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+        .agg(F.sum("links").alias("links"))
+    )
 
-def _choices(links: Links, members: ScratchTable, ends: int, preference: str) -> DataFrame:
-    """Everybody's `community` and its `choice` of the next.
 
-    `surplus` is how many more links it has in the former than chance would give it, and `pull`
-    is by how much it prefers the latter.
-    """
-    placed = salted_join(members.rows, _volumes(members.rows), "community", n_rows=members.count)
-    columns = ["degree", "community", "volume"]
-    offers = links.send(placed.selectExpr("provider_id AS src", "community", "volume"))
-    options = (
-        offers.selectExpr("dst AS provider_id", *columns, "false AS is_own")
-        .union(placed.selectExpr("provider_id", *columns, "true AS is_own"))
-        .groupBy("provider_id", *columns)
-        .agg(F.expr("count_if(NOT is_own) AS links"), F.expr("bool_or(is_own) AS is_own"))
-        .withColumn("score", F.expr(preference))
-    )
-    return options.groupBy("provider_id", "degree").agg(
-        F.expr("max(if(is_own, community, NULL)) AS community"),
-        F.expr("max(struct(score, xxhash64(community), community)).community AS choice"),
-        F.expr(f"sum(if(is_own, links - degree / {ends} * volume, 0)) AS surplus"),
-        F.expr("max(score) - max(if(is_own, score, NULL)) AS pull"),
+def _volumes(graph: DataFrame, ends: int) -> ScratchTable:
+    """Each community's `volume` of link ends, measuring the modularity on the way."""
+    totals = (
+        graph.selectExpr("explode(array(src, dst)) AS node", "links", "src = dst AS is_inside")
+        .groupBy("node")
+        .agg(F.expr("sum(links) AS volume"), F.expr("sum(if(is_inside, links, 0)) AS inside"))
     )
+    surplus = f"inside / {ends} - pow(volume / {ends}, 2)"
+    return materialize(totals, modularity=F.expr(f"coalesce(sum({surplus}), 0D)"))
 
 
-def _merge_halves(division: Communities, pairs: ScratchTable, hubs: HotKeys) -> Communities:
-    """Merge every two communities that gain more from each other than from any third one."""
-    members, ends = division.members, 2 * pairs.count
-    placed = edges.with_both_ends(pairs.rows, members.rows.select("provider_id", "community"), hubs)
-    crossing = placed.selectExpr("src_community AS src", "dst_community AS dst").where("src != dst")
-    between = materialize(
-        crossing.groupBy(F.least("src", "dst"), F.greatest("src", "dst"))
-        .count()
-        .toDF("src", "dst", "links")
-    )
-    large = HotKeys.find(between.rows, "src", "dst", n_rows=between.count)
-    mergers = between.replace(
-        edges.with_both_ends(between.rows, _volumes(members.rows), large)
-        .withColumn("gain", F.expr(f"links - src_volume / {ends} * dst_volume"))
-        .where("gain > 0")
-        .selectExpr("explode(array(src, dst)) AS side", "(gain, src, dst) AS merger")
-        .groupBy("side")
-        .agg(F.max("merger").alias("merger"))
-        .groupBy("merger.gain", "merger.src", "merger.dst")
-        .count()
-        .where("count = 2"),
-        gain=F.expr("zeroifnull(sum(gain))"),
-    )
-    renamed = mergers.rows.selectExpr("dst AS community", "src AS merged")
-    merged = salted_join(members.rows, renamed, "community", "left", members.count).selectExpr(
-        "provider_id", "coalesce(merged, community) AS community"
+def _mergers(graph: DataFrame, volumes: ScratchTable, ends: int) -> ScratchTable:
+    """In place of `volumes`, each community's next `label`.
+
+    A community joins the one with which it gains most, if that is the larger of the two. No two
+    can thus trade places. If that one moves on in turn, its followers go along.
+    """
+    own, other = (f"struct({end}_volume, xxhash64({end}), {end} AS id)" for end in ("src", "dst"))
+    gain = f"links - src_volume / {ends} * dst_volume"
+    best = F.expr(f"max(if(src != dst AND {gain} > 0, struct({gain}, {other} AS other), NULL))")
+    arcs = graph.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "links")
+    partners = volumes.replace(
+        edges.look_up_ends(arcs, volumes)
+        .groupBy("src", "src_volume")
+        .agg(best["other"].alias("partner"))
+        .selectExpr("src AS node", f"if(partner > {own}, partner.id, src) AS label")
     )
-    modularity = division.modularity + 2 * mergers.metrics["gain"] / ends
-    return Communities(members.replace(merged), modularity)
+    return partners.replace(chain_labels([partners, partners]))

@@ -6,18 +6,18 @@ fold. A label thus reaches its own prediction in no way, not even as a partner's
 the accuracy over all labelled providers is a held-out one.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewalk.operators import edges
-from carewalk.operators.skew import broadcast_if_small
+from carewalk.operators.ordering import top_places_by
+from carewalk.operators.skew import lookup_join
 from carewalk.scratch import materialize
 
 DEFAULT_FOLDS = 5
-# Bounds the model, which has one weight per fold, direction and pair of types.
-MAX_TYPES = 200
+
+# The signals of a link for its two ends. Everybody also has the empty signal.
+_REFERS_TO, _REFERRED_BY = "'>' || dst_known_type", "'<' || src_known_type"
 
 
 def predict_types(referrals: DataFrame, types: DataFrame, folds: int = DEFAULT_FOLDS) -> DataFrame:
@@ -28,28 +28,28 @@ def predict_types(referrals: DataFrame, types: DataFrame, folds: int = DEFAULT_F
         edges.provider_ids(referrals)
         .join(types.toDF("provider_id", "known_type"), "provider_id", "left")
         .withColumn("fold", F.pmod(F.xxhash64("provider_id"), F.lit(folds)))
-    ).rows
-    distinct = nodes.select("known_type").dropna().distinct()
-    names = sorted(row.known_type for row in distinct.take(MAX_TYPES + 1))
-    if len(names) > MAX_TYPES:
-        raise ValueError(f"The model tells at most {MAX_TYPES} types apart.")
-    if not names:
-        return nodes.selectExpr("provider_id", "known_type", "known_type AS predicted_type")
-
-    label = (F.array_position(F.lit(names), F.col("known_type")) - 1).alias("label")
-    labelled = nodes.select("provider_id", "fold", label)
-    pairs = edges.with_both_ends(edges.directed_pairs(referrals), labelled, edges.hubs(referrals))
-    links = materialize(pairs).rows
-
-    model = _fit(labelled, links, folds, len(names))
-    weighted = _signals(labelled, links, len(names)).join(model, ["fold", "signal"])
+    )
+    links = materialize(edges.look_up_ends(edges.directed_pairs(referrals), nodes)).rows
+    model = materialize(_fit(nodes.rows, links, folds))
+
+    sides = f"stack(2, src, src_fold, {_REFERS_TO}, 1, dst, dst_fold, {_REFERRED_BY}, 1)"
+    signals = materialize(
+        nodes.rows.selectExpr("provider_id", "fold", "'' AS signal", "0 AS n")
+        .union(links.selectExpr(sides).dropna())
+        .groupBy("provider_id", "fold", "signal")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("n_all", F.sum("n").over(Window.partitionBy("provider_id")))
+    )
     # Rounding lets equal scores tie, whatever the order in which they were summed.
-    scores = F.array(*(F.expr(f"round(sum(weights[{n}]), 9)") for n in range(len(names))))
-    best = F.array_position(scores, F.array_max(scores)).cast("int")
-    predicted = weighted.groupBy("provider_id").agg(
-        F.element_at(F.lit(names), best).alias("predicted_type")
+    score = F.expr("round(max(prior + n_all * unseen) + sum(n * evidence), 9) AS score")
+    predicted = (
+        lookup_join(signals.rows, model.rows, model.count, ["fold", "signal"])
+        .groupBy("provider_id", "type")
+        .agg(score)
+        .groupBy("provider_id")
+        .agg(F.expr("min(struct(-score, type)).type AS predicted_type"))
     )
-    return nodes.drop("fold").join(predicted, "provider_id")
+    return nodes.rows.drop("fold").join(predicted, "provider_id", "left")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -66,39 +66,45 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _signals(nodes: DataFrame, links: DataFrame, n_types: int) -> DataFrame:
-    """One row per `provider_id` and sighting of a `signal`, with the provider's `fold`.
+def _fit(nodes: DataFrame, links: DataFrame, folds: int) -> DataFrame:
+    """One row per `fold`, `type` and `signal` seen with it, with add-one smoothing in logarithms.
 
-    Signal 0, which everybody has once, carries the prior. The next `n_types` are the types
-    referred to, and the last `n_types` those referred by.
+    `prior` is the type's weight, `unseen` that of a signal never seen with it, and `evidence` what
+    this signal adds to that. A provider is thus scored only for the types that one of its signals
+    speaks for. The empty signal makes each fold's most common type a candidate for everybody.
     """
-    sides = f"src, src_fold, 1 + dst_label, dst, dst_fold, {1 + n_types} + src_label"
-    priors = nodes.selectExpr("provider_id", "fold", "0L AS signal")
-    return priors.union(links.selectExpr(f"stack(2, {sides})"))
-
-
-def _fit(nodes: DataFrame, links: DataFrame, folds: int, n_types: int) -> DataFrame:
-    """Per `fold` and `signal`, its log probability under each type, with add-one smoothing."""
-    sizes = _tally(nodes, fold=folds, label=n_types)
-    flows = _tally(links, src_fold=folds, dst_fold=folds, src_label=n_types, dst_label=n_types)
-    rows = []
-    for fold in range(folds):
-        others = np.arange(folds) != fold
-        sent = flows[others][:, others].sum(axis=(0, 1))
-        size = sizes[others].sum(axis=0)
-        # A type seen only in this fold is unknown to its model, and can win only if all are.
-        prior = np.log(size, out=np.full(n_types, -np.inf), where=size > 0)
-        counts = np.vstack([sent.T, sent])
-        likelihood = np.log((counts + 1) / (counts.sum(axis=0) + 2 * max((size > 0).sum(), 1)))
-        for signal, weights in enumerate([prior, *likelihood]):
-            rows.append({"fold": fold, "signal": signal, "weights": weights})
-    model = nodes.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
-    return broadcast_if_small(model, len(rows))
-
-
-def _tally(rows: DataFrame, **ranges: int) -> np.ndarray:
-    """Row counts as an array with one axis per named column; rows with a null are left out."""
-    counts = np.zeros(list(ranges.values()))
-    for *index, count in rows.select(*ranges).dropna().groupBy(*ranges).count().collect():
-        counts[tuple(index)] = count
-    return counts
+    every_fold = F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold")
+    sizes = (
+        nodes.dropna()
+        .groupBy(F.col("known_type").alias("type"), F.col("fold").alias("own_fold"))
+        .count()
+        .select("*", every_fold)
+        .groupBy("fold", "type")
+        .agg(F.expr("sum(if(fold = own_fold, NULL, count)) AS size"))
+        .withColumn("n_signals", 2 * F.count("size").over(Window.partitionBy("fold")))
+    )
+    both_ends = f"stack(2, src_known_type, {_REFERS_TO}, dst_known_type, {_REFERRED_BY})"
+    counts = (
+        links.dropna()
+        .groupBy("src_fold", "dst_fold", "src_known_type", "dst_known_type")
+        .count()
+        .select("*", every_fold)
+        .where("fold NOT IN (src_fold, dst_fold)")
+        .selectExpr("fold", f"{both_ends} AS (type, signal)", "count")
+        .groupBy("fold", "type", "signal")
+        .agg(F.sum("count").alias("count"))
+    )
+    commonest = top_places_by(sizes, ["fold"], [F.desc("size"), "type"], 1)
+    return (
+        counts.union(commonest.selectExpr("fold", "type", "''", "0"))
+        .withColumn("total", F.sum("count").over(Window.partitionBy("fold", "type")))
+        .join(sizes, ["fold", "type"])
+        .selectExpr(
+            "fold",
+            "signal",
+            "type",
+            "zeroifnull(ln(size)) AS prior",
+            "-ln(greatest(total + n_signals, 1)) AS unseen",
+            "ln(count + 1) AS evidence",
+        )
+    )

@@ -15,8 +15,6 @@ from carewalk.operators.ordering import running_totals, top_places_by
 from carewalk.operators.skew import salted_join
 from carewalk.scratch import materialize
 
-# Rough networks predict about as well as fully settled ones.
-NETWORK_MIN_GAIN = 0.05
 # A busy referrer's positions are listed in pages of this size, spread over the tasks.
 PAGE_SIZE = 100_000
 
@@ -38,7 +36,7 @@ class Recommender:
             raise ValueError(f"k must be at least 1, not {k}.")
         self._k = k
         self._pairs = materialize(edges.directed_pairs(referrals))
-        networks = find_communities(referrals, NETWORK_MIN_GAIN).members.rows
+        networks = find_communities(referrals).members.rows
         self._referrers = materialize(
             self._pairs.rows.groupBy("src")
             .agg((F.count("*") + 1 + k).alias("depth"))

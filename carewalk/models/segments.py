@@ -1,5 +1,7 @@
 """Roles of providers, found by k-means on how much they send and receive."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,8 +9,9 @@ from pyspark.sql import functions as F
 
 from carewalk.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 MEASURES = ["rows_in", "rows_out", "patients_in", "patients_out"]
-MAX_STEPS = 30
 # The fit stops once no centre moves by this many standard deviations.
 TOLERANCE = 0.01
 
@@ -23,8 +26,13 @@ def activity(referrals: DataFrame) -> DataFrame:
     return sides.where("provider_id IS NOT NULL").groupBy("provider_id").agg(*totals)
 
 
-def segment_providers(referrals: DataFrame, k: int, seed: int = 1) -> DataFrame:
-    """Each provider's `segment`, numbered from 0 for the least active one."""
+def segment_providers(
+    referrals: DataFrame, k: int, seed: int = 1, max_steps: int = 300
+) -> DataFrame:
+    """Each provider's `segment`, numbered from 0 for the least active one.
+
+    The fit goes on until the centres rest. If it uses up `max_steps` first, a warning says so.
+    """
     measured = materialize(
         activity(referrals),
         **{f"mean_{name}": F.avg(name) for name in MEASURES},
@@ -40,7 +48,11 @@ def segment_providers(referrals: DataFrame, k: int, seed: int = 1) -> DataFrame:
         for name in MEASURES
     ]
     points = measured.rows.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=k, seed=seed, maxIter=MAX_STEPS, tol=TOLERANCE).fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=max_steps, tol=TOLERANCE).fit(points)
+    if model.summary.numIter < max_steps:
+        logger.info("Segments: converged after %d steps", model.summary.numIter)
+    else:
+        logger.warning("Segments: stopped at the limit of %d steps", max_steps)
 
     centres = model.clusterCenters()
     by_activity = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewalk.operators import edges
+from carewalk.operators.skew import lookup_join
+from carewalk.scratch import materialize
 
 
 def between_states(referrals: DataFrame, states: DataFrame) -> DataFrame:
@@ -56,25 +58,50 @@ def between_classifications(referrals: DataFrame, classifications: DataFrame) ->
 
 
 def leakage(referrals: DataFrame, networks: DataFrame) -> DataFrame:
-    """Per network, the share of its referral rows that leave it, and who outside gets the most.
+    """Per network, the share of its referral rows that leave it, and where they go.
 
-    `networks` has one row per provider, with its id and the id of its network.
+    `networks` has one row per provider, with its id and the id of its network. The `top_outsider`
+    gets most of the leaving rows, namely their `top_share`. That is often the same nationwide
+    provider everywhere, so the `favoured_outsider` is named too: the one that gets the most rows
+    beyond its share of what leaves all networks.
     """
     placed = edges.with_both_ends(
         edges.pair_totals(referrals).drop("qty_total"),
         networks.toDF("provider_id", "network"),
         edges.hubs(referrals),
     )
-    destinations = placed.groupBy(
-        F.col("src_network").alias("network_id"),
-        F.expr("if(src_network = dst_network, NULL, dst) AS outsider"),
-    ).agg(F.sum("n_rows").alias("n"))
-    totals = destinations.groupBy("network_id").agg(
-        F.expr("sum(n) AS n_rows"),
-        F.expr("sum(if(outsider IS NULL, 0, n)) AS n_leaving"),
-        F.expr("min(if(outsider IS NULL, NULL, struct(-n, outsider))).outsider AS top_outsider"),
+    destinations = materialize(
+        placed.groupBy(
+            F.col("src_network").alias("network_id"),
+            F.expr("if(src_network = dst_network, NULL, dst) AS outsider"),
+        ).agg(F.sum("n_rows").alias("n"))
+    )
+    totals = materialize(
+        destinations.rows.groupBy("network_id").agg(
+            F.expr("sum(n) AS n_rows"), F.expr("sum(if(outsider IS NULL, 0, n)) AS n_leaving")
+        ),
+        leaving=F.sum("n_leaving"),
+    )
+
+    exits = destinations.rows.dropna()
+    nationwide = exits.groupBy("outsider").agg(F.sum("n").alias("drawn"))
+    exits = lookup_join(exits, nationwide, destinations.count, "outsider")
+    expected = F.col("n_leaving") / (totals.metrics["leaving"] or 1) * F.col("drawn")
+    outsiders = (
+        lookup_join(exits, totals.rows, totals.count, "network_id")
+        .groupBy("network_id")
+        .agg(
+            F.expr("min(struct(-n, outsider, n)) AS top"),
+            F.min(F.struct(F.round(expected - F.col("n"), 9), "outsider")).alias("favoured"),
+        )
+    )
+    return totals.rows.join(outsiders, "network_id", "left").selectExpr(
+        *totals.rows.columns,
+        "top.outsider AS top_outsider",
+        "n_leaving / n_rows AS leakage",
+        "top.n / n_leaving AS top_share",
+        "favoured.outsider AS favoured_outsider",
     )
-    return totals.withColumn("leakage", F.col("n_leaving") / F.col("n_rows"))
 
 
 def sole_destinations(referrals: DataFrame, classifications: DataFrame) -> DataFrame:

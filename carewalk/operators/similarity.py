@@ -1,9 +1,5 @@
 """Providers that are fed by the same referrers, by the Jaccard index of their referrer sets."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +10,6 @@ from carewalk.operators.skew import HotKeys, broadcast_if_small, salted_join
 from carewalk.scratch import materialize
 
 JACCARD = "n_shared / (size_a + size_b - n_shared)"
-# Each task holds a count for every two members, which takes 200 MB at this size.
-MAX_COMPARED_MEMBERS = 5000
-_REFERRERS_PER_PRODUCT = 2000
 # About this many referrers of one provider are put in order by one task.
 SHARD_ROWS = 20_000
 # The part of their overlap that two sets must show near the front to be compared in full.
@@ -29,19 +22,24 @@ def closest_members(referrals: DataFrame, popular: PopularSet, k: int) -> DataFr
     A referrer is reduced to the set of members it refers to, which cannot outgrow the popular
     set however busy the referrer is. To compare more providers than that, use `similar_pairs`.
     """
-    if popular.size > MAX_COMPARED_MEMBERS:
-        raise ValueError(f"At most {MAX_COMPARED_MEMBERS} members can be compared with each other.")
     member_sets = (
         popular.place_of(edges.complete(referrals), "user_id", "member")
         .groupBy("follower_id")
-        .agg(F.collect_set("member").alias("members"))
+        .agg(F.sort_array(F.collect_set("member")).alias("members"))
     )
-    shared = materialize(_shared_counts(member_sets.select("members"), popular.size + 1)).rows
+    # A member paired with itself counts its own referrers. Pairs are summed before the shuffle.
+    shared = materialize(
+        member_sets.selectExpr("members", "posexplode(members) AS (index, a)")
+        .selectExpr("a", "explode(slice(members, index + 1, size(members))) AS b")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("n_shared"))
+    ).rows
 
     own = shared.where("a = b").join(popular.members, F.col("a") == F.col("place"))
     sizes = broadcast_if_small(own.select("a", "user_id", "n_shared"), popular.size)
     scored = (
         shared.where("a != b")
+        .selectExpr("stack(2, a, b, b, a) AS (a, b)", "n_shared")
         .join(sizes.toDF("a", "user_id", "size_a"), "a")
         .join(sizes.toDF("b", "other_id", "size_b"), "b")
         .withColumn("jaccard", F.expr(JACCARD))
@@ -50,29 +48,6 @@ def closest_members(referrals: DataFrame, popular: PopularSet, k: int) -> DataFr
     return closest.select("user_id", "other_id", "place", "n_shared", "jaccard")
 
 
-def _shared_counts(member_sets: DataFrame, width: int) -> DataFrame:
-    """For places `a` and `b` below `width`, the number of sets that hold both.
-
-    With the sets as the rows of a 0/1 matrix, this is the matrix's transpose times itself. Each
-    task multiplies its own rows and the products are summed, so no set is unfolded into pairs.
-    """
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((width, width))
-        for batch in batches:
-            for start in range(0, len(batch), _REFERRERS_PER_PRODUCT):
-                sets = batch.column(0).slice(start, _REFERRERS_PER_PRODUCT)
-                rows = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
-                matrix = np.zeros((len(sets), width), np.float32)
-                matrix[rows, sets.flatten().to_numpy()] = 1
-                counts += matrix.T @ matrix
-        a, b = counts.nonzero()
-        yield pa.record_batch({"a": a, "b": b, "n_shared": counts[a, b].astype(np.int64)})
-
-    products = member_sets.mapInArrow(multiply, "a bigint, b bigint, n_shared bigint")
-    return products.groupBy("a", "b").agg(F.sum("n_shared").alias("n_shared"))
-
-
 def similar_pairs(referrals: DataFrame, threshold: float, min_referrers: int) -> DataFrame:
     """All pairs with a Jaccard index of at least `threshold`, anywhere in the graph.
 

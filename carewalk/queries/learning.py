@@ -22,7 +22,7 @@ def referral_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each care network's referrals that leave it, and who outside gets the most."""
+    """The share of each care network's referrals that leave it, and the outsiders who get them."""
     referrals = read_table(spark, data_dir, "referrals")
     return flows.leakage(referrals, find_communities(referrals).named().drop("community_size"))
 

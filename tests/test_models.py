@@ -46,6 +46,13 @@ def test_networks_in_which_senders_never_refer_to_each_other(graph, senders, rec
     assert find_communities(graph(edges)).modularity > 0.9 * best_possible
 
 
+def test_merging_goes_on_for_as_long_as_it_gains_enough(graph):
+    ring = [(f"r{n}", f"r{(n + 1) % 600}") for n in range(600)]
+    rough, fine = (find_communities(graph(ring), min_gain) for min_gain in (0.5, 0.001))
+    assert len(rough.levels) == 2 < len(fine.levels)
+    assert fine.levels == sorted(fine.levels) and fine.modularity > 0.9
+
+
 def typed_graph():
     draw, next_type = random.Random(2), {"g": "s", "s": "l", "l": "g"}
     types = {f"{kind}{number}": kind for kind in next_type for number in range(15)}
@@ -60,6 +67,19 @@ def test_types_are_filled_in_from_referral_habits(graph, frame):
     assert {provider: predicted for provider, _, predicted in rows} == types
 
 
+def test_any_number_of_types_can_be_told_apart(graph, frame):
+    kinds = [f"type{number}-" for number in range(210)]
+    known = [(f"{kind}{number}", kind) for kind in kinds for number in range(7)]
+    rows = rows_of(predict_types(graph(cliques(kinds, 8)), frame(known, TYPES)))
+    assert len(rows) == 210 * 8 and all(predicted in kinds for *_, predicted in rows)
+    assert sum(provider.startswith(predicted) for provider, _, predicted in rows) > 0.98 * len(rows)
+
+
+def test_a_single_label_is_everybodys_prediction(graph, frame):
+    predicted = predict_types(graph(["ab", "bc", "dd"]), frame([("a", "only")], TYPES))
+    assert_same_rows(predicted.select("predicted_type"), [("only",)] * 4)
+
+
 def test_a_providers_own_label_never_informs_its_prediction(graph, frame):
     edges, types = typed_graph()
     mine = [edge for other in [*types, "me"] for edge in (("me", other), (other, "me"))]
@@ -90,6 +110,13 @@ def test_segments_are_numbered_from_the_least_active(graph):
     assert segments == {provider: int(provider[0] == "b") for provider in segments}
 
 
+@pytest.mark.parametrize(("max_steps", "report"), [(1, "at the limit"), (100, "converged")])
+def test_segments_report_how_their_fit_ended(graph, caplog, max_steps, report):
+    caplog.set_level("INFO", "carewalk")
+    segment_providers(graph(typed_graph()[0]), k=3, max_steps=max_steps)
+    assert report in caplog.text
+
+
 def test_providers_who_are_all_alike_form_one_segment(graph):
     assert_same_rows(segment_providers(graph(["ab", "ba"]), k=8), [("a", 0), ("b", 0)])
 
