@@ -17,13 +17,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carewalk.session import shuffle_partitions
 from carewalk.sources import files
+from carewalk.sources.buckets import read_buckets, write_buckets
 from carewalk.sources.tables import WrittenTable, write_new_table
 
 # Rewriting a layer of up to this many rows costs less than reading one more layer ever after.
 SMALL_LAYER_ROWS = 100_000
 # This many appended layers of a like size are rewritten as one.
 LAYERS_PER_TIER = 16
+# In the name of a layer that is laid out in buckets, this comes before their number.
+_BUCKETS = "-buckets-"
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -73,7 +77,7 @@ class Store:
 
     def append(self, table: str, rows: DataFrame) -> WrittenTable:
         """Add `rows` as they are, and return them as written."""
-        layer = f"{self._version + 1:09d}-{uuid.uuid4().hex[:8]}"
+        layer = self._new_layer()
         written = write_new_table(rows, f"{self._folder}/{table}/{layer}", metrics={})
         if written.count:
             self._layers[table][layer] = written.count
@@ -100,6 +104,25 @@ class Store:
         self._layers[table] = {}
         self.append(table, rows)
 
+    def lay_out(self, table: str, keys: DataFrame) -> None:
+        """Let the distinct `keys` be the whole of a table that never changes, in hash buckets."""
+        n_buckets = shuffle_partitions(self._spark)
+        layer = f"{self._new_layer()}{_BUCKETS}{n_buckets}"
+        write_buckets(keys.distinct(), f"{self._folder}/{table}/{layer}", n_buckets)
+        count = self._read_layers(table, [layer]).count()
+        self._layers[table] = {layer: count} if count else {}
+
+    def missing_from(self, table: str, rows: DataFrame) -> DataFrame:
+        """The `rows` whose key is not in the table. If that was laid out, only they move."""
+        keys, (layer, *later) = self.read(table), list(self._layers[table]) or [""]
+        if _BUCKETS in layer and not later:
+            path, n_buckets = f"{self._folder}/{table}/{layer}", int(layer.rpartition("-")[2])
+            keys = read_buckets(self._spark, path, self._tables[table].schema, n_buckets)
+            rows = rows.repartition(n_buckets, *keys.columns)
+        # Spark would move an anti join to before the repartitioning, and then ignore the buckets.
+        marked = keys.withColumn("_is_known", F.lit(True)).hint("merge")
+        return rows.join(marked, keys.columns, "left").where("_is_known IS NULL").drop("_is_known")
+
     def commit(self) -> None:
         """Publish all changes at once. Fails if another writer has committed in the meantime."""
         for name, table in self._tables.items():
@@ -118,6 +141,9 @@ class Store:
             if layer not in live and int(layer.split("-")[0]) <= self._version
         ]
 
+    def _new_layer(self) -> str:
+        return f"{self._version + 1:09d}-{uuid.uuid4().hex[:8]}"
+
     def _consolidate(self, table: str) -> None:
         """Keep a table that only grows from ending up with a folder for every delivery."""
         layers, tiers = self._layers[table], defaultdict(list)

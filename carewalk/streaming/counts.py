@@ -1,6 +1,7 @@
 """Feeds that keep counts of the arriving referrals."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carewalk.functions.dates import is_later_by, period_start
 from carewalk.operators import edges
@@ -75,7 +76,12 @@ class WeeklyVolume(ReferralFeed):
         )
         # A distinct count becomes a plain sum once only first appearances are added to it.
         senders = lines.where("NOT late").drop("late").distinct()
-        first_seen = store.append("senders", delivery.missing_from(store.read("senders"), senders))
+        if store.size("senders"):
+            # The calendar bounds this list. With it, Parquet skips the senders of all other weeks.
+            weeks = [week for (week,) in senders.select("week_start").distinct().collect()]
+            known = store.read("senders").where(F.col("week_start").isin(weeks))
+            senders = delivery.missing_from(known, senders)
+        first_seen = store.append("senders", senders.sortWithinPartitions("week_start"))
 
         keys = ["week_start", "user_id"]
         counted = lines.selectExpr(*keys, "bigint(NOT late) AS n_on_time", "bigint(late) AS n_late")

@@ -7,6 +7,7 @@ from carewalk.operators import edges
 from carewalk.operators.edges import ENDS
 from carewalk.operators.pagerank import pagerank
 from carewalk.operators.rank_rules import LENIENT_SETTINGS, RankSettings
+from carewalk.operators.skew import can_broadcast
 from carewalk.sources.store import Store, Table, merge_by
 from carewalk.streaming.feed import Delivery, ReferralFeed
 
@@ -92,13 +93,17 @@ class NewPairs(ReferralFeed):
         return self.open().read("new_pairs")
 
     def _set_up(self, store: Store, base: DataFrame) -> None:
-        store.append("known_pairs", edges.between_different(base).select(*ENDS).distinct())
+        store.lay_out("known_pairs", edges.between_different(base).select(*ENDS))
 
     def _update(self, store: Store, delivery: Delivery) -> None:
         sightings = edges.between_different(delivery.rows).selectExpr(
             *ENDS, "line_id AS first_line_id", "received_at AS first_received_at"
         )
-        unknown = delivery.missing_from(store.read("known_pairs"), _earliest_per_pair(sightings))
+        first_sightings = _earliest_per_pair(sightings)
+        if can_broadcast(delivery.count):
+            unknown = delivery.missing_from(store.read("known_pairs"), first_sightings)
+        else:
+            unknown = store.missing_from("known_pairs", first_sightings)
         store.merge("new_pairs", unknown, delivery.count)
 
 

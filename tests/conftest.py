@@ -12,8 +12,12 @@ from tests.support.large_data import large_data_paths
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
-    session = local_session(8, **settings, **{"spark.sql.shuffle.partitions": "4"})
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = local_session(8, **settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     scratch.discard_all(session)

@@ -2,11 +2,17 @@
 
 import re
 
+import pytest
+
 from carewalk.operators import ordering, report
 from carewalk.operators.rank_graph import RankGraph
 from carewalk.queries import estimates, loading, popular, traffic
 from carewalk.scratch import materialize
+from carewalk.sources.store import Store
 from carewalk.sources.tables import read_table, read_tables
+from carewalk.streaming.counts import WeeklyVolume
+from carewalk.streaming.graph import NewPairs
+from tests.support.datasets import day
 from tests.support.plans import physical_plan
 
 
@@ -77,3 +83,44 @@ def test_frequent_targets_are_found_without_a_shuffle_by_id(spark, sample):
 
 def test_sketches_of_hubs_are_added_after_the_last_shuffle(spark, sample):
     assert shuffles(estimates.approx_two_hop_reach(spark, sample.folder)) == ["src"]
+
+
+def test_shared_referrers_are_counted_without_python(spark, sample, monkeypatch):
+    def checked(rows):
+        assert "Arrow" not in physical_plan(rows) and "partial_count" in physical_plan(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("carewalk.operators.similarity.materialize", checked)
+    popular.popular_shared_referrers(spark, sample.folder)
+
+
+@pytest.fixture
+def appended(monkeypatch):
+    """The rows that were last appended to each stored table."""
+    frames, append = {}, Store.append
+
+    def recording(store, table, rows):
+        frames[table] = rows
+        return append(store, table, rows)
+
+    monkeypatch.setattr(Store, "append", recording)
+    return frames
+
+
+def test_a_delivery_reads_only_the_senders_of_its_own_weeks(spark, frame, tmp_path, appended):
+    for n in (1, 8):
+        lines = frame([(n, day(n), day(n), "a,b")], "referral_lines")
+        WeeklyVolume(spark, str(tmp_path)).apply(lines)
+    assert "EqualTo(week_start,2023-01-09)" in physical_plan(appended["senders"])
+
+
+def test_a_large_delivery_moves_but_the_known_pairs_stay(
+    spark, frame, graph, tmp_path, appended, as_if_large
+):
+    lines = frame([(1, day(1), day(1), "a,b"), (2, day(1), day(1), "b,a")], "referral_lines")
+    NewPairs(spark, str(tmp_path / "it's here"), graph(["ab"])).apply(lines)
+    plan = list(operators(appended["new_pairs"]))
+    known = next(n for n, operator in enumerate(plan) if "Bucketed: true" in operator)
+    above = [operator.split()[0] for operator in plan[known - 4 : known]]
+    assert above == ["FileScan", "Sort", "Project", "Filter"]
+    assert appended["new_pairs"].count() == 1 and spark.catalog.listTables() == []
