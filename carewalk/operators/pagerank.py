@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.operators import rank_rules
+from carewalk.operators.edges import ENDS
 from carewalk.operators.rank_graph import RankGraph
 from carewalk.operators.rank_rules import DEFAULT_SETTINGS, RankSettings
 from carewalk.operators.rank_run import RankRun, Step, StoredRankRun
-from carewalk.scratch import materialize
+from carewalk.scratch import ScratchTable, materialize, scope
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +35,9 @@ def pagerank(
     """
     run = RankRun()
     with RankGraph(referrals, weight, n_rows=n_rows) as graph:
-        _start(run, graph, settings)
+        followers = _start(run, graph, settings)
+        _step(run, graph, settings)
+        followers.drop()
         while not run.finished:
             _step(run, graph, settings)
     return run
@@ -48,6 +51,7 @@ def stored_pagerank(
     start_ranks: DataFrame | None = None,
     resume: bool = False,
     pause_after: int | None = None,
+    read_once: bool = False,
 ) -> StoredRankRun:
     """Like `pagerank`, but keep every step, so that the run can be audited or resumed.
 
@@ -58,29 +62,54 @@ def stored_pagerank(
         start_ranks: one `start_rank` per `user_id`, for the nodes that shall not start at 1/N.
         resume: go on from the last complete step in `steps_dir` instead of starting afresh.
         pause_after: leave the run unfinished once this step is stored.
+        read_once: copy the referrals to scratch space first, as pays when they come from text.
     """
     run = StoredRankRun(referrals, steps_dir, settings)
     if resume:
         run.resume()
     if run.finished:
         return run
-    with RankGraph(referrals) as graph:
+    with scope(referrals.sparkSession), _graph_of(referrals, read_once) as graph:
         if run.state is None:
-            _start(run, graph, settings, start_ranks)
+            _start(run, graph, settings, start_ranks).drop()
+        logger.info("Rank steps are kept in %s", run.folder)
         while not run.finished and (pause_after is None or len(run.steps) < pause_after):
             _step(run, graph, settings)
     return run
 
 
+def advance(
+    ranks: DataFrame, referrals: DataFrame, damping: float, node_count: int
+) -> ScratchTable:
+    """The `ranks` after one step over `referrals`, with the largest change as `max_diff`."""
+    with RankGraph(referrals) as graph:
+        weights = graph.followers().withColumnRenamed("user_id", "follower_id")
+        state = (
+            ranks.select("user_id", "pagerank")
+            .join(weights, F.col("user_id").eqNullSafe(F.col("follower_id")), "left")
+            .selectExpr("user_id", "pagerank", "zeroifnull(out_weight) AS out_weight")
+        )
+        stepped = _stepped(graph, state, damping, node_count)
+        return materialize(stepped, max_diff=F.max(rank_rules.rank_change()))
+
+
 def as_start_ranks(saved_ranks: DataFrame) -> DataFrame:
     """The ranks of an earlier run, scaled to sum to 1, as `start_ranks` for a new one."""
     total = saved_ranks.agg(F.sum("pagerank")).first()[0] or 1.0
     return saved_ranks.select("user_id", (F.col("pagerank") / total).alias("start_rank"))
 
 
+def _graph_of(referrals: DataFrame, read_once: bool) -> RankGraph:
+    if not read_once:
+        return RankGraph(referrals)
+    copy = materialize(referrals.select(*ENDS))
+    return RankGraph(copy.rows, n_rows=copy.count)
+
+
 def _start(
     run: RankRun, graph: RankGraph, settings: RankSettings, start_ranks: DataFrame | None = None
-) -> None:
+) -> ScratchTable:
+    """Start the run, and return the table from which its starting state is computed."""
     followers = materialize(graph.followers(), node_count=F.count("user_id"))
     node_count = followers.metrics["node_count"]
     if settings.strict:
@@ -91,16 +120,18 @@ def _start(
     no_previous = F.expr("double(NULL) AS previous_pagerank")
     state = nodes.select("user_id", rank.alias("pagerank"), no_previous, "out_weight")
     run.start(state, node_count)
+    return followers
 
 
-def _step(run: RankRun, graph: RankGraph, settings: RankSettings) -> None:
-    rank = rank_rules.new_rank("pagerank_inflow", settings.damping, run.node_count)
-    gathered = graph.gather(run.state.drop("previous_pagerank"), ["pagerank"])
-    max_diff = run.write_state(
-        gathered.select(
-            "user_id", rank.alias("pagerank"), F.expr("pagerank AS previous_pagerank"), "out_weight"
-        )
+def _stepped(graph: RankGraph, state: DataFrame, damping: float, node_count: int) -> DataFrame:
+    rank = rank_rules.new_rank("pagerank_inflow", damping, node_count)
+    return graph.gather(state.drop("previous_pagerank"), ["pagerank"]).select(
+        "user_id", rank.alias("pagerank"), F.expr("pagerank AS previous_pagerank"), "out_weight"
     )
+
+
+def _step(run: RankRun, graph: RankGraph, settings: RankSettings) -> None:
+    max_diff = run.write_state(_stepped(graph, run.state, settings.damping, run.node_count))
     if settings.strict:
         rank_rules.require_comparable(max_diff)
     number = len(run.steps) + 1

@@ -1,7 +1,6 @@
 """The progress of a rank run: held for the moment, or stored so that the run can be resumed."""
 
-import hashlib
-import uuid
+import re
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -71,45 +70,46 @@ class RankRun:
 class StoredRankRun(RankRun):
     """A run that keeps its node count, states and largest changes in folders of their own.
 
-        <folder>/node_count/run.json
-        <folder>/state/step=<n>/             Parquet; step 0 is the starting state
-        <folder>/max_diff/step=<n>/step.json
+        <folder>/run=<r>/node_count/run.json
+        <folder>/run=<r>/state/step=<n>/             Parquet; step 0 is the starting state
+        <folder>/run=<r>/max_diff/step=<n>/step.json
 
-    A step's JSON record is written after its state and marks the step as complete. Records
-    carry the id of their run, so leftovers of an earlier run in the same folder are never
-    taken for progress.
+    Each fresh start takes the next run number, so the steps of two runs never mix, and earlier
+    runs stay as they are. A JSON record is written after its state and marks it as complete.
     """
 
     def __init__(self, referrals: DataFrame, folder: str, settings: RankSettings):
         super().__init__()
         self._spark, self._folder = referrals.sparkSession, folder
-        self._run_file = f"{folder}/node_count/run.json"
-        self._run_id = uuid.uuid4().hex
-        input_files = hashlib.sha256("\n".join(sorted(referrals.inputFiles())).encode())
-        self._origin = {"settings": asdict(settings), "input_files": input_files.hexdigest()}
+        runs = (re.fullmatch(r"run=(\d+)", name) for name in files.list_names(self._spark, folder))
+        self._number = max((int(run[1]) for run in runs if run), default=0)
+        input_files = files.fingerprint(self._spark, referrals.inputFiles())
+        self._origin = {"settings": asdict(settings), "input_files": input_files}
+
+    @property
+    def folder(self) -> str:
+        """Where this run's steps lie."""
+        return f"{self._folder}/run={self._number}"
 
     def resume(self) -> None:
-        """Take over the complete steps of the run stored in the folder, if there is one."""
-        run = files.read_record(self._spark, self._run_file)
+        """Take over the complete steps of the latest run in the folder, if there is one."""
+        run = files.read_record(self._spark, self._run_file())
         if not run:
             return
         for name, value in self._origin.items():
             if run[name] != value:
-                raise ValueError(f"Cannot resume: the run in {self._folder} used other {name}.")
-        self._run_id, self.node_count, self.steps = run["run_id"], run["node_count"], []
+                raise ValueError(f"Cannot resume: the run in {self.folder} used other {name}.")
+        self.node_count, self.steps = run["node_count"], []
         while record := files.read_record(self._spark, self._step_file(len(self.steps) + 1)):
-            if record.pop("run_id") != self._run_id:
-                break
             self.steps.append(Step(len(self.steps) + 1, **record))
         self.state = self._read_state(len(self.steps))
 
     def start(self, state: DataFrame, node_count: int) -> None:
-        """Begin from `state`, in place of any run that the folder holds."""
-        # The old run is disowned first, so that a crash cannot pair it with the new states.
-        files.write_record(self._spark, self._run_file, {})
+        """Begin a new run from `state`."""
+        self._number += 1
         super().start(write_table(state, self._state_folder(0)).rows, node_count)
-        run = {"node_count": node_count, "run_id": self._run_id, **self._origin}
-        files.write_record(self._spark, self._run_file, run)
+        run = {"node_count": node_count, **self._origin}
+        files.write_record(self._spark, self._run_file(), run)
 
     def write_state(self, state: DataFrame) -> float | None:
         """Store the next step's state, over any half-written one, and return its largest change."""
@@ -120,7 +120,7 @@ class StoredRankRun(RankRun):
 
     def complete(self, step: Step) -> None:
         """Mark the step whose state was just written as complete."""
-        record = {"max_diff": step.max_diff, "status": step.status, "run_id": self._run_id}
+        record = {"max_diff": step.max_diff, "status": step.status}
         files.write_record(self._spark, self._step_file(step.step), record)
         super().complete(step)
 
@@ -133,8 +133,11 @@ class StoredRankRun(RankRun):
     def _read_state(self, step: int) -> DataFrame:
         return self._spark.read.schema(STATE_SCHEMA).parquet(self._state_folder(step))
 
+    def _run_file(self) -> str:
+        return f"{self.folder}/node_count/run.json"
+
     def _state_folder(self, step: int) -> str:
-        return f"{self._folder}/state/step={step}"
+        return f"{self.folder}/state/step={step}"
 
     def _step_file(self, step: int) -> str:
-        return f"{self._folder}/max_diff/step={step}/step.json"
+        return f"{self.folder}/max_diff/step={step}/step.json"

@@ -28,6 +28,14 @@ def count_nodes(state: DataFrame) -> int:
     return state.where("user_id IS NOT NULL").count()
 
 
+def require_lists(n_lists: int) -> None:
+    """Fail unless a state carries its own graph."""
+    if not n_lists:
+        raise rank_rules.UnrankableGraphError(
+            "No row of the state has following_ids, so the step needs the referrals as well."
+        )
+
+
 def unfold(state: DataFrame) -> DataFrame:
     """One row per non-null list element: `follower_id`, `user_id` and the `share` of rank sent.
 

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.operators import rank_rules, rank_state, standings
-from carewalk.operators.pagerank import stored_pagerank
+from carewalk.operators.pagerank import advance, stored_pagerank
 from carewalk.operators.rank_rules import DEFAULT_SETTINGS, RankSettings
-from carewalk.operators.rank_run import RankRun
 from carewalk.operators.report import top_providers
-from carewalk.scratch import materialize
+from carewalk.scratch import materialize, scope
 from carewalk.sources import files
 from carewalk.sources.tables import write_table
 from carewalk.sources.text import write_delimited, write_number
@@ -29,27 +28,31 @@ def rank_and_report(
     steps_dir: str,
     settings: RankSettings = DEFAULT_SETTINGS,
     top_n: int = DEFAULT_TOP_N,
+    *,
     resume: bool = False,
+    read_once: bool = False,
+    ranks_output: str | None = None,
 ) -> DataFrame:
     """Rank all providers and publish the best `top_n` as tab-separated text, best first.
 
-    The node count and every step go to `steps_dir`. With `resume`, an interrupted run goes on
-    from the last complete step found there.
+    The node count and every step go to `steps_dir`, and all final ranks as text to `ranks_output`
+    if that is given. `resume` and `read_once` are those of `stored_pagerank`.
     """
     files.require_replaceable(referrals.sparkSession, output)
-    run = stored_pagerank(referrals, steps_dir, settings, resume=resume)
+    run = stored_pagerank(referrals, steps_dir, settings, resume=resume, read_once=read_once)
+    if ranks_output:
+        publish_ranks(run.ranks(), ranks_output, as_text=True)
     return write_delimited(top_providers(run.ranks(), providers, taxonomy, top_n), output)
 
 
 def preprocess(referrals: DataFrame, state_output: str, count_output: str) -> DataFrame:
     """Write the node count, and the starting state that `step` reads."""
-    lists = materialize(rank_state.following_lists(referrals), node_count=F.count("user_id"))
-    node_count = lists.metrics["node_count"]
+    node_count = referrals.agg(F.count_distinct("follower_id")).first()[0]
     rank_rules.require_followers(node_count)
     rank = rank_rules.start_rank(node_count).alias("pagerank")
-    state = write_table(lists.rows.select("user_id", rank, "following_ids"), state_output)
+    lists = rank_state.following_lists(referrals)
+    state = write_table(lists.select("user_id", rank, "following_ids"), state_output)
     write_number(referrals.sparkSession, node_count, count_output)
-    lists.drop()
     return state.rows
 
 
@@ -59,25 +62,43 @@ def step(
     max_diff_output: str,
     damping: float = DEFAULT_SETTINGS.damping,
     node_count: int | None = None,
+    referrals: DataFrame | None = None,
 ) -> DataFrame:
     """Advance a stored state by one step, and write the new state and the largest change.
 
-    Without a `node_count`, the state's rows with an id are counted.
+    Rank flows along the state's own `following_ids`, or along `referrals` if these are given, as
+    they must be for the states that a rank run stores. Without a `node_count`, the state's rows
+    with an id are counted. The outputs are only touched once the step has been computed and found
+    sound.
     """
+    spark = state.sparkSession
     rank_rules.require_damping(damping)
+    for output in (state_output, max_diff_output):
+        files.require_replaceable(spark, output)
     if node_count is None:
         node_count = rank_state.count_nodes(state)
     rank_rules.require_followers(node_count)
-    advanced = rank_state.advance(state, damping, node_count)
-    written = write_table(advanced, state_output, max_diff=F.max(rank_rules.rank_change()))
-    rank_rules.require_comparable(written.metrics["max_diff"])
-    write_number(state.sparkSession, written.metrics["max_diff"], max_diff_output)
+
+    with scope(spark):
+        if referrals is None:
+            staged = materialize(
+                rank_state.advance(state, damping, node_count),
+                max_diff=F.max(rank_rules.rank_change()),
+                n_lists=F.count("following_ids"),
+            )
+            rank_state.require_lists(staged.metrics["n_lists"])
+        else:
+            staged = advance(state, referrals, damping, node_count)
+        rank_rules.require_comparable(staged.metrics["max_diff"])
+        written = write_table(staged.rows, state_output)
+    write_number(spark, staged.metrics["max_diff"], max_diff_output)
     return written.rows
 
 
-def publish_ranks(run: RankRun, output: str) -> DataFrame:
-    """Write a run's final ranks as the table that `postprocess` reads."""
-    return write_table(run.ranks(), output).rows
+def publish_ranks(state: DataFrame, output: str, as_text: bool = False) -> DataFrame:
+    """Write a state's ids and ranks for `postprocess`, as a table or as tab-separated text."""
+    ranks = state.select("user_id", "pagerank")
+    return write_delimited(ranks, output) if as_text else write_table(ranks, output).rows
 
 
 def postprocess(

@@ -1,6 +1,7 @@
 """The rank job and its stages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carewalk.operators import rank_sources, standings
 from carewalk.operators.pagerank import pagerank, stored_pagerank
@@ -39,6 +40,7 @@ def _report_from_lines(spark: SparkSession, data_dir: str, providers: DataFrame)
         new_folder(spark, "report"),
         new_folder(spark, "steps"),
         top_n=ranking.REPORT_PRESETS["top-1000"],
+        read_once=True,
     )
 
 
@@ -57,7 +59,7 @@ def rank_step(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_iterate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every referrer's rank at convergence or at the step limit."""
     run = pagerank(read_table(spark, data_dir, "referrals"))
-    return ranking.publish_ranks(run, new_folder(spark, "ranks"))
+    return ranking.publish_ranks(run.ranks(), new_folder(spark, "ranks"))
 
 
 def rank_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +76,19 @@ def rank_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.history().select("step", "user_id", "pagerank")
 
 
+def rank_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A finished run, advanced once more by the step job, with its ranks read back from text."""
+    referrals, folder = read_table(spark, data_dir, "referrals"), new_folder(spark, "handover")
+    run = stored_pagerank(referrals, f"{folder}/steps")
+    outputs = f"{folder}/state", f"{folder}/max_diff"
+    state = ranking.step(run.state, *outputs, node_count=run.node_count, referrals=referrals)
+    published = ranking.publish_ranks(state, f"{folder}/ranks", as_text=True)
+    before = state.selectExpr("user_id AS id", "previous_pagerank")
+    return published.join(before, F.expr("user_id <=> id")).select(
+        *published.columns, "previous_pagerank", F.lit(len(run.steps) + 1).alias("steps_run")
+    )
+
+
 def rank_postprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the 750 best providers of the stored state with name, place and taxonomy code."""
     inputs = read_tables(spark, data_dir, "saved_ranks", "providers", "taxonomy")

@@ -67,6 +67,12 @@ RANK_RESTART = f"""
 WITH RECURSIVE {shared.rank_steps()} SELECT step, id AS user_id, pagerank FROM steps
 """
 
+RANK_HANDOVER = f"""
+WITH RECURSIVE {shared.rank_steps(threshold="0", max_steps=6)}
+SELECT id AS user_id, pagerank, previous AS previous_pagerank, step AS steps_run FROM steps
+WHERE step = (SELECT min(step) + 1 FROM steps WHERE max_diff < 0.00004 OR step = 5)
+"""
+
 RANK_POSTPROCESS = f"""
 WITH {shared.DIRECTORY} {_report("saved_ranks", "directory", "taxonomy", "pagerank", 750)}
 """

@@ -1,6 +1,9 @@
 """Folder listings and small JSON records on any file system that Spark can reach."""
 
+import hashlib
 import json
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -32,6 +35,18 @@ def size(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
+def fingerprint(spark: SparkSession, uris: Sequence[str]) -> str:
+    """A digest that changes when one of these files is renamed, resized or written again."""
+    digest, file_systems = hashlib.sha256(), {}
+    for file in sorted(map(unquote, uris)):
+        folder = file.rpartition("/")[0]
+        if folder not in file_systems:
+            file_systems[folder] = resolve(spark, file)[0]
+        status = file_systems[folder].getFileStatus(spark._jvm.org.apache.hadoop.fs.Path(file))
+        digest.update(f"{file}\t{status.getLen()}\t{status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in its one absolute spelling, scheme included."""
     file_system, hadoop_path = resolve(spark, path)

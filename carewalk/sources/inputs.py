@@ -1,7 +1,7 @@
 """Open a job's input from its location: a Parquet path, or a text path behind a format prefix.
 
     text:PATH     raw delimited text, plain or gzip, cut at every delimiter
-    tsv:PATH      tab-separated text as the jobs write it, such as the popular edges
+    tsv:PATH      tab-separated text as the jobs write it, such as the popular edges or the ranks
     quoted:PATH   the directory as text, with quoting respected
 """
 
@@ -39,6 +39,9 @@ def read_input(spark: SparkSession, table: str, location: str) -> DataFrame:
     file_format, path = split_location(location)
     if file_format == "parquet":
         return _read_parquet(spark, table, path)
+    if (file_format, table) == ("tsv", "saved_ranks"):
+        ranks = read_delimited(spark, path, "user_id string, pagerank double")
+        return ranks.selectExpr("*", "CAST(NULL AS array<string>) AS following_ids")
     if file_format == "tsv":
         return read_delimited(spark, path, TABLE_SCHEMAS[table])
     if file_format == "text" and table.endswith("_lines"):

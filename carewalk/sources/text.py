@@ -1,6 +1,6 @@
 """Delimited text files: the raw inputs, and the reports that the jobs publish."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,6 +9,8 @@ from carewalk.sources import files
 # Spark's reader takes the empty string for its null marker, which would also null a quoted "".
 # Two noncharacters take its place, so that only a field left blank is read as null.
 _UNUSED_NULL_MARKER = chr(0xFFFF) + chr(0xFFFE)
+# This file marks an output in which some value holds a line break, so that a line is not a row.
+_MULTILINE_MARKER = "_MULTILINE"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -19,36 +21,53 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def write_delimited(rows: DataFrame, path: str, delimiter: str = "\t") -> DataFrame:
+def write_delimited(
+    rows: DataFrame, path: str, delimiter: str = "\t", header: bool = False
+) -> DataFrame:
     """Replace `path` with delimited text, and return the rows as read back from it.
 
     Sorted rows stay sorted across the files in name order. Null is written as nothing. Empty
-    values, and those holding the delimiter, a quote or a line break, are quoted.
+    values, and those holding the delimiter, a quote or a line break, are quoted. With `header`,
+    each file starts with the column names.
     """
-    files.require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").csv(
+    spark, observation = rows.sparkSession, Observation()
+    files.require_replaceable(spark, path)
+    all_text = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+    observed = rows.observe(observation, F.count_if(all_text.rlike("[\r\n]")).alias("n_rows"))
+    observed.write.mode("overwrite").csv(
         path,
         sep=delimiter,
         escape='"',
+        header=header,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    return read_delimited(rows.sparkSession, path, rows.schema, delimiter)
+    if observation.get["n_rows"]:
+        files.write_record(spark, f"{path}/{_MULTILINE_MARKER}", observation.get)
+    return read_delimited(spark, path, rows.schema, delimiter, header)
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: StructType | str, delimiter: str = "\t"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    delimiter: str = "\t",
+    header: bool = False,
 ) -> DataFrame:
-    """Read back what `write_delimited` wrote."""
-    return spark.read.csv(
-        path,
-        schema=schema,
-        sep=delimiter,
-        escape='"',
-        lineSep="\n",
-        multiLine=True,
-        nullValue=_UNUSED_NULL_MARKER,
-    )
+    """Read back what `write_delimited` wrote.
+
+    A large file is split among many tasks, unless the writer has noted a value with a line break.
+    """
+    options = {"sep": delimiter, "escape": '"', "nullValue": _UNUSED_NULL_MARKER}
+    reader = spark.read.schema(schema).options(**options, header=header)
+    if files.size(spark, f"{path}/{_MULTILINE_MARKER}"):
+        return reader.csv(path, multiLine=True, lineSep="\n")
+    if header:
+        return reader.csv(path)
+    # Spark's own line reader would skip a row of nulls between tabs as blank.
+    columns = schema if isinstance(schema, str) else schema.toDDL()
+    parsed = F.array(F.from_csv("line", columns, options))
+    return read_lines(spark, path).select(F.inline(parsed))
 
 
 def write_number(spark: SparkSession, number: int | float, path: str) -> None:

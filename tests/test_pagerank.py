@@ -5,6 +5,7 @@ import pytest
 from carewalk.operators.grouped_pagerank import pagerank_by_damping, pagerank_by_group
 from carewalk.operators.pagerank import pagerank, stored_pagerank
 from carewalk.operators.rank_rules import RankSettings, UnrankableGraphError
+from carewalk.sources.inputs import read_input
 from carewalk.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -123,8 +124,8 @@ class TestStoredRuns:
 
         # Made-up leftovers of a crash in the second step.
         for leftover in ("state/step=2/part-00000.parquet", "max_diff/step=2/step.json"):
-            (folder / leftover).parent.mkdir()
-            (folder / leftover).write_text('{"max_')
+            (folder / "run=1" / leftover).parent.mkdir()
+            (folder / "run=1" / leftover).write_text('{"max_')
         resumed = stored_pagerank(referrals, str(folder), self.settings, resume=True)
 
         assert complete.items() <= self.files_in(folder).items()
@@ -140,7 +141,7 @@ class TestStoredRuns:
         stored_pagerank(graph(["xy", "yx"]), str(tmp_path), self.settings, pause_after=0)
         resumed = stored_pagerank(graph(["xy", "yx"]), str(tmp_path), self.settings, resume=True)
         assert ranks_of(resumed) == pytest.approx({"x": 0.5, "y": 0.5})
-        assert json.loads((tmp_path / "node_count/run.json").read_text())["node_count"] == 2
+        assert json.loads((tmp_path / "run=2/node_count/run.json").read_text())["node_count"] == 2
 
     def test_a_run_cannot_be_resumed_under_other_settings(self, graph, tmp_path):
         stored_pagerank(graph(CYCLE), str(tmp_path), pause_after=0)
@@ -152,3 +153,29 @@ class TestStoredRuns:
         stored_pagerank(first, str(tmp_path), pause_after=0)
         with pytest.raises(ValueError, match="other input_files"):
             stored_pagerank(second, str(tmp_path), resume=True)
+
+    def test_a_run_cannot_be_resumed_on_a_file_rewritten_in_place(self, spark, tmp_path):
+        def referrals(text):
+            (tmp_path / "new referrals.csv").write_text(text)
+            return read_input(spark, "referrals", f"text:{tmp_path}/new referrals.csv")
+
+        stored_pagerank(referrals("a,b\nb,a"), str(tmp_path / "steps"), pause_after=0)
+        with pytest.raises(ValueError, match="other input_files"):
+            stored_pagerank(referrals("x,y\ny,x"), str(tmp_path / "steps"), resume=True)
+
+    def test_a_shorter_rerun_shows_no_step_of_the_run_before(self, spark, graph, tmp_path):
+        stored_pagerank(graph(UNSETTLED), str(tmp_path), self.settings)
+        rerun = stored_pagerank(graph(["xy", "yx"]), str(tmp_path), self.settings)
+        states = spark.read.parquet(f"{rerun.folder}/state").select("step", "user_id")
+        assert_same_rows(states, [(0, "x"), (0, "y"), (1, "x"), (1, "y")])
+
+    def test_a_costly_input_can_be_read_only_once(self, spark, graph, tmp_path, as_if_large):
+        def counted(batches):
+            for batch in batches:
+                n_read.add(len(batch))
+                yield batch
+
+        n_read, referrals = spark.sparkContext.accumulator(0), graph(UNSETTLED * 9)
+        costly = referrals.mapInArrow(counted, referrals.schema)
+        stored_pagerank(costly, str(tmp_path), pause_after=1, read_once=True)
+        assert n_read.value == 45

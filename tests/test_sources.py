@@ -1,6 +1,7 @@
 """Reading and writing. The damaged lines here are made up for the tests."""
 
 import gzip
+import itertools
 
 import pytest
 from hypothesis import example, given, settings
@@ -84,6 +85,18 @@ def test_delimited_text_reads_back_exactly(frame, tmp_path_factory, delimiter, r
     assert_same_rows(write_delimited(written, folder, delimiter), numbered)
 
 
+def test_a_large_file_without_line_breaks_is_split_and_still_exact(spark, frame, tmp_path):
+    values = [None, *map("".join, itertools.product(' \t",#\\é', repeat=2)), ""]
+    rows = list(itertools.product(values, repeat=2))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        read = write_delimited(frame(rows, "a string, b string").coalesce(1), str(tmp_path))
+        assert read.rdd.getNumPartitions() > 3
+        assert_same_rows(read, rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_published_edges_are_a_valid_input_whatever_their_ids(spark, frame, tmp_path):
     edges = [('"a"', " b"), ("c\td", "e")]
     write_delimited(frame(edges, "user_id string, follower_id string"), str(tmp_path))
