@@ -56,6 +56,13 @@ def listed_ids(providers: DataFrame) -> DataFrame:
     return provider_details(providers).select("npi_code").dropna().distinct()
 
 
+def provider_names(providers: DataFrame) -> DataFrame:
+    """One (`provider_id`, `name`) per id: its smallest organisation name, or else last name."""
+    name = F.coalesce(*(F.min(F.nullif(part, F.lit(""))) for part in ("org_name", "last_name")))
+    by_id = provider_details(providers).groupBy(F.col("npi_code").alias("provider_id"))
+    return by_id.agg(name.alias("name"))
+
+
 def provider_states(providers: DataFrame) -> DataFrame:
     """One (`provider_id`, `doc_state`) per id: the smallest valid state among its rows."""
     valid = provider_details(providers).where(text.is_state_code("doc_state"))

@@ -1,5 +1,7 @@
 """The queries of `structure` that need no loop, restated for DuckDB."""
 
+from carewalk.queries import shared_sql as shared
+
 REFERRAL_TRIANGLES = """
 WITH pairs AS (
     SELECT DISTINCT least(user_id, follower_id) AS a, greatest(user_id, follower_id) AS b
@@ -15,3 +17,20 @@ SELECT provider_id, n_neighbours, coalesce(n, 0) AS n_triangles,
        2 * n_triangles / nullif(n_neighbours * (n_neighbours - 1), 0) AS clustering
 FROM degrees LEFT JOIN closed USING (provider_id)
 """
+
+EXPORT_PROVIDER_GRAPH = f"""
+WITH {shared.COMPLETE}, {shared.DIRECTORY},
+details AS (
+    SELECT npi_code AS id, coalesce(min(nullif(org_name, '')), min(nullif(last_name, ''))) AS name,
+           min(doc_state) FILTER (regexp_full_match(doc_state, '[A-Z][A-Z]')) AS state,
+           min(classification) AS class
+    FROM directory LEFT JOIN taxonomy USING (taxonomy_code) GROUP BY ALL),
+nodes AS (
+    SELECT id, row_number() OVER (ORDER BY id) - 1 AS number, name, state, class, pagerank
+    FROM ends LEFT JOIN details USING (id) LEFT JOIN saved_ranks ON id = user_id)
+SELECT follower_id, user_id, a.number AS from_number, b.number AS to_number, count(*) AS n_rows,
+       sum(qty_referred)::BIGINT AS qty_total, a.name AS from_name, b.name AS to_name,
+       a.state AS from_state, b.state AS to_state, a.class AS from_class, b.class AS to_class,
+       a.pagerank AS from_rank, b.pagerank AS to_rank
+FROM complete JOIN nodes a ON a.id = follower_id JOIN nodes b ON b.id = user_id GROUP BY ALL
+"""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carewalk.operators import degrees, directory, flows, rank_state
+from carewalk.operators import degrees, directory, flows, rank_state, timelines
+from carewalk.sources.lines import parse_referrals
 from carewalk.sources.tables import read_table, read_tables
 
 
@@ -55,3 +56,15 @@ def saved_edges_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that were added, dropped or reweighted since the stored state was made."""
     saved, referrals = read_tables(spark, data_dir, "saved_ranks", "referrals")
     return flows.changed_pairs(rank_state.unfold(saved), referrals)
+
+
+def referral_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and through whom an infection at the most-referred provider could reach the others."""
+    lines = read_table(spark, data_dir, "referral_lines").distinct()
+    return timelines.exposure(parse_referrals(lines))
+
+
+def referral_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the relationships first seen in each month, the share still used in each later one."""
+    lines, earlier = read_tables(spark, data_dir, "referral_lines", "referrals")
+    return timelines.retention(parse_referrals(lines), earlier)

@@ -105,3 +105,25 @@ SELECT follower_id, user_id, coalesce(earlier.n, 0) AS n_old, coalesce(later.n,
            AS change_kind
 FROM earlier FULL JOIN later USING (follower_id, user_id) WHERE n_old <> n_new
 """
+
+REFERRAL_RETENTION = f"""
+WITH {shared.REFERRAL_LINES},
+activity AS (
+    SELECT DISTINCT user_id, follower_id, date_trunc('month', referred_at)::DATE AS month_start
+    FROM lines WHERE user_id <> follower_id AND referred_at IS NOT NULL),
+placed AS (
+    SELECT min(month_start) OVER (PARTITION BY user_id, follower_id) AS first_month,
+           EXISTS (FROM referrals r WHERE r.user_id = a.user_id AND r.follower_id = a.follower_id)
+               AS is_established,
+           month_start
+    FROM activity a),
+counts AS (SELECT *, count(*) AS n FROM placed GROUP BY ALL),
+calendar AS (
+    SELECT first_month, is_established, n AS n_cohort,
+           unnest(generate_series(first_month, (SELECT max(month_start) FROM counts),
+                                  INTERVAL 1 MONTH))::DATE AS month_start
+    FROM counts WHERE counts.month_start = first_month)
+SELECT first_month, is_established, month_start, n_cohort, coalesce(n, 0) AS n_active,
+       n_active / n_cohort AS retention
+FROM calendar LEFT JOIN counts USING (first_month, is_established, month_start)
+"""

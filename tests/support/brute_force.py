@@ -124,3 +124,35 @@ def modularity(edges: list[tuple], community: dict[str, str]) -> float:
     inside = sum(community[a] == community[b] for a, others in neighbours.items() for b in others)
     ends = volumes.total()
     return inside / ends - sum((volume / ends) ** 2 for volume in volumes.values())
+
+
+def betweenness(edges: list[tuple]) -> dict[str, float]:
+    """From the distances and the numbers of shortest paths between all pairs."""
+    pairs = {(a, b) for a, b in complete(edges) if a != b}
+    index = {node: number for number, node in enumerate(provider_ids(pairs))}
+    n = len(index)
+    adjacent, paths = np.zeros((n, n)), np.eye(n)
+    for a, b in pairs:
+        adjacent[index[a], index[b]] = 1
+    distance, newest, length = np.where(paths > 0, 0, np.inf), paths, 0
+    while (newest := newest @ adjacent * (paths == 0)).any():
+        paths, length = paths + newest, length + 1
+        distance[newest > 0] = length
+
+    def share_through(v: int) -> float:
+        is_on_the_way = distance[:, [v]] + distance[v] == distance
+        is_on_the_way[v], is_on_the_way[:, v] = False, False
+        return paths[:, v] @ (is_on_the_way * per_path) @ paths[v] / max((n - 1) * (n - 2), 1)
+
+    per_path = 1 / np.maximum(paths, 1)
+    return {node: float(share_through(number)) for node, number in index.items()}
+
+
+def exposure(contacts: list[tuple]) -> list[tuple]:
+    """One sweep in order of time over (time, follower, target) contacts."""
+    edges = [contact[1:] for contact in contacts]
+    origins, reached = most_referred(edges, 1), {}
+    for at, follower, target in sorted(contacts):
+        if target not in origins and (follower in origins or reached.get(follower, [at])[0] < at):
+            reached.setdefault(target, (at, follower))
+    return [(n, n in origins, *reached.get(n, (None, None))) for n in provider_ids(edges)]

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from carewalk.queries import Query
+from carewalk.queries import Query, shared_sql
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import Dataset
@@ -47,6 +47,31 @@ def _walk_within(tolerance: float):
     return check
 
 
+def assert_rough_walk(rows: list[tuple], edges: list[tuple]) -> None:
+    """The ranks sum to 1, their errors to 0.1 at most, and the hundred highest are within 30%."""
+    exact = brute_force.walk_probabilities(edges)
+    ranks, highest = _by_id(rows, exact), sorted(exact, key=exact.get)[-100:]
+    assert sum(ranks.values()) == pytest.approx(sum(exact.values()), abs=1e-9)
+    assert sum(abs(ranks[node] - exact[node]) for node in exact) <= 0.1
+    assert all(abs(ranks[node] / exact[node] - 1) <= 0.3 for node in highest)
+
+
+def _brokers(rows, data):
+    exact = brute_force.betweenness(data.edges())
+    estimates, total = _by_id(rows, exact), sum(exact.values())
+    assert estimates == pytest.approx(exact, abs=0.02, rel=0.2)
+    assert sum(estimates.values()) == pytest.approx(total, rel=0.1)
+    assert sum(abs(estimates[node] - exact[node]) for node in exact) <= 0.55 * total
+
+
+def _exposure(rows, data):
+    contacts = data.rows(
+        f"""WITH {shared_sql.REFERRAL_LINES} SELECT referred_at, follower_id, user_id
+            FROM complete_lines WHERE referred_at IS NOT NULL"""
+    )
+    assert_same_rows(rows, brute_force.exposure(contacts))
+
+
 def _share_within(estimates: dict, exact: dict, absolute: int, relative: float) -> float:
     close = [abs(estimates[key] - n) <= max(absolute, relative * n) for key, n in exact.items()]
     return np.mean(close) if close else 1.0
@@ -109,8 +134,9 @@ def _leakage(rows, data):
     edges = brute_force.complete(data.edges())
     linked = set(brute_force.neighbours_of(edges))
     assert sum(row[1] for row in rows) == sum(follower in linked for follower, _ in edges)
-    for network, n_rows, n_leaving, top_outsider, leakage in rows:
+    for network, n_rows, n_leaving, top_outsider, leakage, top_share, favoured in rows:
         assert network in linked and (top_outsider in linked) == (n_leaving > 0)
+        assert (favoured in linked) == (0 < (top_share or 0) <= 1) == (n_leaving > 0)
         assert leakage == n_leaving / n_rows
     if data.realistic:
         assert sum(row[2] for row in rows) < 0.5 * len(edges)
@@ -200,7 +226,9 @@ _CHECKS = {
     "hops_to_popular": _equals(brute_force.nearest_members, 750),
     "referral_core": _equals(brute_force.core, 6),
     "pagerank_random_surfer": _walk_within(0.001),
-    "approx_pagerank": _walk_within(0.1),
+    "approx_pagerank": lambda rows, data: assert_rough_walk(rows, data.edges()),
+    "referral_brokers": _brokers,
+    "referral_exposure": _exposure,
     "approx_distinct_referrers": _distinct_referrers,
     "approx_two_hop_reach": _two_hop_reach,
     "approx_most_referred": _frequent_targets,

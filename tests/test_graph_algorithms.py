@@ -6,10 +6,11 @@ import random
 import pytest
 
 from carewalk.operators import cohesion, components, flows, reachability, similarity, walks
+from carewalk.operators.brokers import betweenness
 from carewalk.operators.popularity import PopularSet
-from carewalk.operators.small_graphs import strong_labels
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.expectations import assert_rough_walk
 
 
 def path(name, length):
@@ -50,18 +51,9 @@ def test_strong_groups_with_long_paths(graph):
     assert_same_rows(reachability.strong_groups(graph(LONG_PATHS)), expected)
 
 
-def test_strong_groups_that_take_several_passes(graph, monkeypatch):
-    monkeypatch.setattr("carewalk.operators.small_graphs.MAX_PIECE_EDGES", 1)
-    assert_same_rows(reachability.strong_groups(graph(TANGLES)), brute_force.strong_groups(TANGLES))
-
-
-def test_small_pieces_are_searched_correctly_in_batches(frame, as_if_large):
-    pieces = {piece: tangle(f"p{piece}-", 8, 4 + piece % 12) for piece in range(100)}
-    rows = [(piece, *edge) for piece, edges in pieces.items() for edge in edges]
-    labels = rows_of(strong_labels(frame(rows, "piece int, src string, dst string"), len(rows)))
-    groups = brute_force.senders_of(labels)
-    expected = [named[:2] for named in brute_force.strong_groups([row[1:] for row in rows])]
-    assert_same_rows([(node, min(groups[label])) for node, label in labels], expected)
+def test_strong_groups_that_take_several_passes(graph):
+    edges = [*TANGLES, *(edge for n in range(100) for edge in tangle(f"p{n}-", 8, 4 + n % 12))]
+    assert_same_rows(reachability.strong_groups(graph(edges)), brute_force.strong_groups(edges))
 
 
 def test_null_steps_with_long_paths(graph):
@@ -104,6 +96,21 @@ def test_walk_probabilities_meet_their_tolerance_in_a_slowly_filling_trap(graph)
     assert ranks == pytest.approx(brute_force.walk_probabilities(edges, 0.6), rel=0.02)
 
 
+def test_rough_ranks_wait_for_a_small_trap_that_fills_slowly(graph, caplog):
+    caplog.set_level("INFO", "carewalk")
+    edges = [*tangle("t", 400, 6000), *((f"t{n}", "trap") for n in range(12)), ("trap", "trap")]
+    assert_rough_walk(rows_of(walks.rough_ranks(graph(edges))), edges)
+    assert 6 <= caplog.text.count("Walk:") <= 10
+
+
+def test_brokers_are_exact_once_every_referrer_was_searched_from(graph, caplog):
+    caplog.set_level("INFO", "carewalk")
+    referrals = graph(["ab", "ab", "ac", "bd", "cd", "de", "ee", ("e", None)])
+    expected = [("a", 0.0), ("b", 1 / 12), ("c", 1 / 12), ("d", 3 / 12), ("e", 0.0)]
+    assert_same_rows(betweenness(referrals, absolute=1e-6, relative=0, batch=3), expected)
+    assert caplog.text.count("Betweenness:") == 2
+
+
 def test_rescaling_hub_scores_along_the_way_changes_nothing(graph, monkeypatch):
     referrals = graph(tangle("h", 8, 20))
     expected = rows_of(walks.hub_and_authority_scores(referrals, steps=2))
@@ -112,7 +119,11 @@ def test_rescaling_hub_scores_along_the_way_changes_nothing(graph, monkeypatch):
 
 
 def test_leakage_counts_the_rows_that_leave_a_network(graph, frame):
-    networks = frame(["aA", "bA", "xX", "yX", "zX"], "provider_id string, network string")
-    referrals = graph(["ab", "aa", "az", "bz", "ay", "ay", "bx", "ba", "xy", ("a", None)])
-    expected = [("A", 8, 5, "y", 5 / 8), ("X", 1, 0, None, 0.0)]
+    networks = frame(["aA", "bA", "cC", "xX", "yX", "zX"], "provider_id string, network string")
+    referrals = graph(["ab", "aa", "az", "bz", "ay", "ay", "bx", "ba", "xy", "cy", ("a", None)])
+    expected = [
+        ("A", 8, 5, "y", 5 / 8, 2 / 5, "z"),
+        ("C", 1, 1, "y", 1.0, 1.0, "y"),
+        ("X", 1, 0, None, 0.0, None, None),
+    ]
     assert_same_rows(flows.leakage(referrals, networks), expected)
