@@ -11,15 +11,15 @@ from pyspark.sql import SparkSession
 
 from carewalk import scratch
 from carewalk.cli.commands import COMMANDS
-from carewalk.cli.options import DataDir, Input, Output
-from carewalk.session import cluster_session, fit_partitions, local_session
+from carewalk.cli.options import DataDir, Input, JobFolder, Location, Output
+from carewalk.session import cluster_session, fit_partitions, is_single_machine, local_session
 from carewalk.sources import files
 
 logger = logging.getLogger("carewalk")
 
 _FORMATS_HELP = (
     "Inputs are Parquet. Write text:PATH for raw delimited text (plain or gzip), tsv:PATH for "
-    "tab-separated referrals, and quoted:PATH for a directory whose quoting shall be respected."
+    "the jobs' own text outputs, and quoted:PATH for a directory whose quoting shall be respected."
 )
 
 
@@ -43,9 +43,10 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a parsed command in a session."""
     values = vars(args).values()
-    sources = [value for value in values if isinstance(value, Input | DataDir)]
+    sources = [value for value in values if isinstance(value, Input | DataDir | Location)]
     inputs = [path for source in sources for path in source.paths]
     _require_apart(spark, inputs, [value for value in values if isinstance(value, Output)])
+    _require_shared(spark, [value for value in values if isinstance(value, Output | JobFolder)])
     if inputs:
         fit_partitions(spark, max(files.size(spark, path) for path in inputs))
     args.job(spark, args)
@@ -74,3 +75,13 @@ def _require_apart(spark: SparkSession, inputs: list[str], outputs: list[str]) -
     for output, other in [*itertools.product(outputs, inputs), *itertools.permutations(outputs, 2)]:
         if f"{files.qualified(spark, other)}/".startswith(f"{files.qualified(spark, output)}/"):
             raise ValueError(f"The output {output} would replace {other}.")
+
+
+def _require_shared(spark: SparkSession, folders: list[str]) -> None:
+    """On a cluster, fail if a path would quietly end up on each machine's own disk."""
+    for folder in [] if is_single_machine(spark) else folders:
+        if files.qualified(spark, folder).startswith("file:") and not folder.startswith("file:"):
+            raise ValueError(
+                f"{folder} is local to each machine. Name a shared file system, or write "
+                "file:PATH if all machines mount that path."
+            )

@@ -9,9 +9,12 @@ from carewalk.cli.options import (
     DAMPING,
     LISTING,
     RANKING,
+    RANKS_AS_TEXT,
     REFERRALS,
     REPORT,
     DataDir,
+    JobFolder,
+    Location,
     Option,
     option,
     rank_settings,
@@ -19,11 +22,13 @@ from carewalk.cli.options import (
     report_length,
     writes,
 )
+from carewalk.operators import timelines
 from carewalk.operators.pagerank import stored_pagerank
 from carewalk.operators.popularity import PopularSet
-from carewalk.plans import cuts, learning, loading, ranking
+from carewalk.plans import cuts, graph_export, learning, loading, ranking
 from carewalk.queries import catalog
 from carewalk.sources.inputs import read_input
+from carewalk.sources.lines import parse_referrals
 from carewalk.sources.tables import write_table
 from carewalk.streaming import counts, directory, graph, runner
 from carewalk.streaming.feed import Feed
@@ -44,9 +49,9 @@ FEEDS: dict[str, type[Feed]] = {
 }
 _FEED = [
     option("feed", "the incremental job", choices=FEEDS),
-    option("--folder", "where the job keeps its tables", required=True),
+    option("--folder", "where the job keeps its tables", type=JobFolder, required=True),
 ]
-_BASE = option("--base", "the referrals or providers that a new folder starts from")
+_BASE = option("--base", "the referrals or providers that a new folder starts from", type=Location)
 
 
 def _command(*options: Option) -> Callable[[Job], Job]:
@@ -70,7 +75,7 @@ def _feed(spark: SparkSession, args: Namespace) -> Feed:
     return kind(spark, args.folder, read_input(spark, kind.starts_from, args.base))
 
 
-@_command(REFERRALS, *LISTING, *REPORT, *RANKING)
+@_command(REFERRALS, *LISTING, *REPORT, *RANKING, RANKS_AS_TEXT)
 def rank(spark: SparkSession, args: Namespace) -> None:
     """Rank all providers and publish the best with their directory details."""
     ranking.rank_and_report(
@@ -80,7 +85,9 @@ def rank(spark: SparkSession, args: Namespace) -> None:
         args.steps_dir,
         rank_settings(args),
         report_length(args),
-        args.resume,
+        resume=args.resume,
+        read_once=args.referrals.is_text,
+        ranks_output=args.ranks_output,
     )
 
 
@@ -91,28 +98,45 @@ def rank(spark: SparkSession, args: Namespace) -> None:
 )
 def preprocess(spark: SparkSession, args: Namespace) -> None:
     """Turn the referrals into a starting rank state and count the nodes."""
-    ranking.preprocess(args.referrals.read(spark), args.state_output, args.count_output)
+    ranking.preprocess(args.referrals.read_for_passes(spark), args.state_output, args.count_output)
 
 
 @_command(
     reads("--state", "saved_ranks"),
+    reads("--referrals", "referrals", optional=True),
     writes("--state-output", "the new state"),
     writes("--max-diff-output", "the largest change"),
+    RANKS_AS_TEXT,
     DAMPING,
     option("--node-count", "N, if it is not the number of providers in the state", type=int),
 )
 def step(spark: SparkSession, args: Namespace) -> None:
-    """Advance a rank state by one step."""
-    outputs = args.state_output, args.max_diff_output
-    ranking.step(args.state.read(spark), *outputs, args.damping, args.node_count)
+    """Advance a rank state by one step. A state that a rank run stored needs the referrals."""
+    state = ranking.step(
+        args.state.read_for_passes(spark),
+        args.state_output,
+        args.max_diff_output,
+        args.damping,
+        args.node_count,
+        args.referrals.read_for_passes(spark) if args.referrals else None,
+    )
+    if args.ranks_output:
+        ranking.publish_ranks(state, args.ranks_output, as_text=True)
 
 
-@_command(REFERRALS, writes("--output", "the final ranks", "out/ranks"), *RANKING)
+@_command(REFERRALS, writes("--output", "the final ranks", "out/ranks"), *RANKING, RANKS_AS_TEXT)
 def iterate(spark: SparkSession, args: Namespace) -> None:
     """Compute every referrer's final rank."""
-    referrals = args.referrals.read(spark)
-    run = stored_pagerank(referrals, args.steps_dir, rank_settings(args), resume=args.resume)
-    ranking.publish_ranks(run, args.output)
+    run = stored_pagerank(
+        args.referrals.read(spark),
+        args.steps_dir,
+        rank_settings(args),
+        resume=args.resume,
+        read_once=args.referrals.is_text,
+    )
+    ranking.publish_ranks(run.ranks(), args.output)
+    if args.ranks_output:
+        ranking.publish_ranks(run.ranks(), args.ranks_output, as_text=True)
 
 
 @_command(reads("--ranks", "saved_ranks"), *LISTING, *REPORT)
@@ -140,7 +164,7 @@ def popular(spark: SparkSession, args: Namespace) -> None:
     """Cut the graph to the most-referred providers; given the directory, list their names too."""
     if bool(args.providers) != bool(args.taxonomy):
         raise ValueError("The names need both --providers and --taxonomy.")
-    referrals = args.referrals.read(spark)
+    referrals = args.referrals.read_for_passes(spark)
     members = PopularSet.of(referrals, args.size)
     cuts.publish_popular_edges(referrals, members, args.edges_output)
     if args.providers:
@@ -154,7 +178,31 @@ def popular(spark: SparkSession, args: Namespace) -> None:
 )
 def core(spark: SparkSession, args: Namespace) -> None:
     """Cut the graph to its densely linked core."""
-    cuts.publish_core(args.referrals.read(spark), args.output, args.neighbours)
+    cuts.publish_core(args.referrals.read_for_passes(spark), args.output, args.neighbours)
+
+
+@_command(
+    REFERRALS,
+    *LISTING,
+    reads("--ranks", "saved_ranks"),
+    writes("--nodes-output", "the providers, as comma-separated text"),
+    writes("--edges-output", "the referral pairs, as comma-separated text"),
+)
+def export_graph(spark: SparkSession, args: Namespace) -> None:
+    """Publish the whole graph as a node file and an edge file, for graph tools to import."""
+    inputs = args.referrals.read_for_passes(spark), *_listing(spark, args), args.ranks.read(spark)
+    graph_export.publish_graph(*inputs, args.nodes_output, args.edges_output)
+
+
+@_command(
+    reads("--lines", "referral_lines"),
+    writes("--output", "when and through whom each provider is reached"),
+    option("--origin", "the provider to start from, if not the most-referred one"),
+)
+def exposure(spark: SparkSession, args: Namespace) -> None:
+    """Trace whom an infection at one provider could reach through successive referrals."""
+    referrals = parse_referrals(args.lines.read(spark).distinct())
+    write_table(timelines.exposure(referrals, args.origin), args.output)
 
 
 @_command(reads("--lines", "referral_lines"), writes("--output", "the edge table"))
@@ -203,7 +251,7 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 )
 def predict_types(spark: SparkSession, args: Namespace) -> None:
     """Learn each provider's type from its referral partners."""
-    referrals = args.referrals.read(spark)
+    referrals = args.referrals.read_for_passes(spark)
     learning.predict_types(referrals, *_listing(spark, args), args.output, args.scorecard)
 
 
@@ -216,11 +264,13 @@ def predict_types(spark: SparkSession, args: Namespace) -> None:
 )
 def recommend(spark: SparkSession, args: Namespace) -> None:
     """Suggest new destinations to every referrer, and test them against later referrals."""
-    inputs = args.referrals.read(spark), args.later_referrals.read(spark)
+    inputs = args.referrals.read_for_passes(spark), args.later_referrals.read(spark)
     learning.recommend(*inputs, args.output, args.scorecard, args.per_referrer)
 
 
-@_command(*_FEED, _BASE, option("--delivery", "the Parquet lines to take in", required=True))
+@_command(
+    *_FEED, _BASE, option("--delivery", "the Parquet lines to add", type=Location, required=True)
+)
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Apply one delivery of lines to an incremental job."""
     feed = _feed(spark, args)
@@ -230,7 +280,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 @_command(
     *_FEED,
     _BASE,
-    option("--inbox", "the folder in which Parquet lines arrive", required=True),
+    option("--inbox", "the folder in which Parquet lines arrive", type=Location, required=True),
     option("--every", 'keep running and look at this interval, such as "10 minutes"'),
     option("--max-files", "the most files that make up one delivery", type=int),
 )

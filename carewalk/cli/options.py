@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carewalk.operators.rank_rules import DEFAULT_SETTINGS, RankSettings
 from carewalk.plans.ranking import REPORT_PRESETS
+from carewalk.scratch import materialize
 from carewalk.sources.inputs import read_input, split_location
 from carewalk.sources.schemas import TABLE_SCHEMAS
 from carewalk.sources.tables import table_path
@@ -29,10 +30,19 @@ class Input:
         """What a command reads here."""
         return [split_location(self.location)[1]]
 
+    @property
+    def is_text(self) -> bool:
+        """Whether every pass over the table has to parse it again."""
+        return split_location(self.location)[0] != "parquet"
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table under its declared schema."""
         return read_input(spark, self.table, self.location)
 
+    def read_for_passes(self, spark: SparkSession) -> DataFrame:
+        """Like `read`, for a job that goes over the table more than once: text is parsed once."""
+        return materialize(self.read(spark)).rows if self.is_text else self.read(spark)
+
 
 class DataDir(str):
     """A folder that holds all tables."""
@@ -43,10 +53,23 @@ class DataDir(str):
         return [table_path(self, name) for name in TABLE_SCHEMAS]
 
 
+class Location(str):
+    """An input whose kind of table depends on other options."""
+
+    @property
+    def paths(self) -> list[str]:
+        """What a command reads here."""
+        return [split_location(self)[1]]
+
+
 class Output(str):
     """A path that the command replaces."""
 
 
+class JobFolder(str):
+    """A folder that the command both reads and adds to."""
+
+
 def option(flag: str, about: str, default: Any = None, **details: Any) -> Option:
     """An option of the type of its default, unless `details` name another."""
     if default is not None:
@@ -83,6 +106,7 @@ RANKING = [
     writes("--steps-dir", "the node count and every step", "work/steps"),
     switch("--resume", "go on from the last complete step in the steps folder"),
 ]
+RANKS_AS_TEXT = writes("--ranks-output", "all ranks as tab-separated text too", optional=True)
 REPORT = [
     writes("--output", "the report, as tab-separated text", "out/report"),
     option("--preset", "the length of the report", "top-750", choices=REPORT_PRESETS),

@@ -21,6 +21,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from carewalk.session import is_single_machine
 from carewalk.sources import files
 from carewalk.sources.tables import WrittenTable, write_new_table
 
@@ -42,7 +43,7 @@ def _own_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return f"{shared.rstrip('/')}/{_OWN_FOLDER}"
-    if re.fullmatch(r"local(\[.*\])?", context.master):
+    if is_single_machine(spark):
         return _local_root()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 

@@ -1,6 +1,7 @@
 """Spark sessions for the command line, tests and notebooks. The library works with any session."""
 
 import math
+import re
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,11 @@ def local_session(cores: int, memory: str = "4g", **settings: str) -> SparkSessi
     return builder.config(map=_SETTINGS | _LOCAL_SETTINGS | sizing | settings).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks see this machine's disks."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     return int(spark.conf.get(_ADAPTIVE_PARTITIONS, None) or spark.conf.get(_PARTITIONS))

@@ -15,7 +15,7 @@ from carewalk.operators.rank_rules import UnrankableGraphError
 from carewalk.queries import incremental_sql, loading_sql, traffic_sql
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, lines_in, rows_of
-from tests.support.datasets import directory_line, odd_tables, write_rows
+from tests.support.datasets import day, directory_line, odd_tables, write_rows
 
 LISTING = "--providers text:{tmp}/directory.csv --taxonomy text:{tmp}/codes.tsv"
 REFERRALS = "--referrals text:{tmp}/referrals.csv.gz"
@@ -55,7 +55,7 @@ def test_rank_goes_from_text_to_a_report_and_stores_every_step(run, tmp_path, ca
     first, second = (line.split("\t") for line in lines_in(tmp_path / "report"))
     assert first == ["a", '""', "FIRST Q VAN DER BERG", "Town", "XA", "0.5", "C0"]
     assert second[:3] == ["c", "Clinic", "FIRST  LAST"]
-    steps = tmp_path / "steps"
+    steps = tmp_path / "steps" / "run=1"
     assert sorted(path.name for path in (steps / "state").iterdir()) == ["step=0", "step=1"]
     record = json.loads((steps / "max_diff/step=1/step.json").read_text())
     assert (record["max_diff"], record["status"]) == (pytest.approx(1 / 6), "limit")
@@ -87,10 +87,64 @@ def test_the_stages_one_by_one_equal_the_loop(run, table, tmp_path):
     assert rows_of(table("league").select("place", "user_id")) == [(1, "b"), (2, "a"), (3, "c")]
 
 
-def test_a_step_without_comparable_ranks_fails(run, tmp_path):
+def test_a_step_without_comparable_ranks_fails_and_leaves_both_outputs(run, table, tmp_path):
+    step = "step --state text:{tmp}/state.tsv --state-output {tmp}/s --max-diff-output {tmp}/d"
+    (tmp_path / "state.tsv").write_text("a\t1.0\t{(a)}\n")
+    run(step)
     (tmp_path / "state.tsv").write_text("a\t1.0\t{(b)}\n")
     with pytest.raises(UnrankableGraphError, match="cannot be tested"):
-        run("step --state text:{tmp}/state.tsv --state-output {tmp}/s --max-diff-output {tmp}/d")
+        run(step)
+    assert_same_rows(table("s"), [("a", 1.0, ["a"], 1.0)])
+    assert lines_in(tmp_path / "d") == ["0.0"]
+
+
+def test_a_stored_step_is_handed_to_the_step_job_and_on_to_the_report(run, table, tmp_path):
+    iterate = f"iterate {REFERRALS} --output {{tmp}}/ranks --steps-dir {{tmp}}/steps --max-steps 3"
+    run(f"{iterate} --ranks-output {{tmp}}/looped")
+    first = "step --state {tmp}/steps/run=1/state/step=1 --state-output {tmp}/s2"
+    with pytest.raises(UnrankableGraphError, match="needs the referrals"):
+        run(f"{first} --max-diff-output {{tmp}}/d")
+
+    given = f"{REFERRALS} --max-diff-output {{tmp}}/d"
+    run(f"{first} {given}")
+    run(f"step --state {{tmp}}/s2 --state-output {{tmp}}/s3 {given} --ranks-output {{tmp}}/stepped")
+    for name in ("looped", "stepped"):
+        fields = (line.split("\t") for line in lines_in(tmp_path / name))
+        assert_same_rows([(id_, float(rank)) for id_, rank in fields], rows_of(table("ranks")))
+    run(f"postprocess --ranks tsv:{{tmp}}/stepped {LISTING} --output {{tmp}}/report")
+    assert [line[0] for line in lines_in(tmp_path / "report")] == ["a", "c"]
+
+
+def test_the_graph_is_exported_as_numbered_nodes_and_edges(run, tmp_path):
+    (tmp_path / "ranks.tsv").write_text("a\t0.5\n")
+    outputs = "--nodes-output {tmp}/nodes --edges-output {tmp}/edges"
+    run(f"export-graph {REFERRALS} {LISTING} --ranks tsv:{{tmp}}/ranks.tsv {outputs}")
+    assert set(lines_in(tmp_path / "nodes")) == {
+        "number,id,name,state,class,rank",
+        "0,a,van der Berg,XA,General,0.5",
+        "1,b,Care,,,",
+        "2,c,Clinic,XA,General,",
+    }
+    header = "from_number,to_number,n_rows,qty_total"
+    assert set(lines_in(tmp_path / "edges")) == {header, "0,1,2,2", "0,2,1,", "1,0,1,", "2,0,1,2"}
+
+
+def test_exposure_follows_only_later_referrals_from_a_chosen_origin(run, table, tmp_path):
+    contacts = [(2, "b,a"), (1, "c,b"), (2, "d,b"), (3, "e,b"), (3, "e,a"), (4, "a,e"), (9, "d,e")]
+    lines = [(n, day(at), day(10), line) for n, (at, line) in enumerate(contacts)]
+    write_rows(tmp_path / "lines.parquet", "referral_lines", lines)
+    run("exposure --lines {tmp}/lines.parquet --origin a --output {tmp}/reach")
+    assert_same_rows(
+        table("reach").selectExpr("provider_id", "day(reached_at) - 1", "via_id"),
+        [("a", None, None), ("b", 2, "a"), ("c", None, None), ("d", 9, "e"), ("e", 3, "a")],
+    )
+
+
+def test_a_cluster_refuses_a_machine_local_folder_unless_it_is_called_so(run, monkeypatch):
+    monkeypatch.setattr(cli, "is_single_machine", lambda spark: False)
+    with pytest.raises(ValueError, match="work/state is local to each machine"):
+        run(f"preprocess {REFERRALS}")
+    run("load-release --lines text:{tmp}/codes.tsv --output file:{tmp}/codes")
 
 
 def test_popular_writes_names_and_edges_that_can_be_ranked(run, table, tmp_path):
