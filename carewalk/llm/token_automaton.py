@@ -91,8 +91,7 @@ class TokenAutomaton:
         at, token = start, longest[start]
         while len(at):
             last = np.where(at > start, ending_at[at - 1], _NO_TOKEN)
-            is_stuck = token == _NO_TOKEN
-            moves = self.has_arc(self.targets[last], token) & ~is_stuck
+            moves, is_stuck = self.has_arc(self.targets[last], token), token == _NO_TOKEN
             ending_at[at[is_stuck] - 1] = _NO_TOKEN
             at = at + self.lengths[token] * moves - self.lengths[last] * is_stuck
             ending_at[at[moves] - 1] = token[moves]
@@ -123,7 +122,9 @@ def compile_merges(
     for token, end in zip(alphabet, itertools.accumulate(widths[token] for token in alphabet)):
         columns[token], ends[token] = end - widths[token], end
 
-    states, targets, usable = [array("I")], [START] * (n_tokens + 1), set(alphabet)
+    # No state has an arc in the last column, which is for the merges that can never apply.
+    states = [array("I", [n_tokens, n_tokens + 1])]
+    targets, usable = [START] * (n_tokens + 1), set(alphabet)
     for left, right, merged in rules:
         between, gap = states[targets[left]], (columns[right], ends[right])
         columns[merged], ends[merged] = ends[left] - widths[merged], ends[left]
@@ -141,7 +142,7 @@ def compile_merges(
         labels,
         np.array([*map(len, labels), 0]),
         np.array(targets),
-        np.array(columns),
+        np.array([column if token in usable else n_tokens for token, column in enumerate(columns)]),
         np.concatenate(gaps),
         LabelTrie({labels[token]: token for token in usable}, n_tokens),
     )
