@@ -92,7 +92,8 @@ def add_pseudo_likelihood(docs: DataFrame, model: MaskedModel, text_col: str = "
     A text without tokens has the sum 0 and a null perplexity.
     """
     scored = annotate(docs, text_col, model.score, "n_tokens long, log_likelihood double")
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    per_token = F.try_divide("log_likelihood", "n_tokens")
+    return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
 
 
 def _commonest_tokens(texts: DataFrame, size: int) -> tuple[pd.Index, np.ndarray, int]:

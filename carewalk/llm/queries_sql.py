@@ -27,11 +27,16 @@ WITH texts AS MATERIALIZED (
            unnest([array_to_string(words[i:i + 12], ' ')
                    FOR i IN range(1, greatest(len(words) - 12, 1) + 1)]) AS passage
     FROM items WHERE len(words) > 0
+), text_words AS (
+    SELECT row_id, unnest(words) AS word, unnest(range(len(words))) AS first_word FROM texts
+), lookaheads AS (
+    SELECT row_id, first_word,
+           list(word) OVER (PARTITION BY row_id ORDER BY first_word
+                            ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    FROM text_words
 ), passages AS (
-    SELECT row_id, size, unnest(range(1, len(words) - size + 2)) AS first_word,
-           unnest([array_to_string(words[i:i + size - 1], ' ')
-                   FOR i IN range(1, len(words) - size + 2)]) AS passage
-    FROM texts JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words)
+    SELECT row_id, first_word, size, array_to_string(words[:size], ' ') AS passage
+    FROM lookaheads JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words)
 ), hit_words AS (
     SELECT row_id, item_id, unnest(range(first_word, first_word + size)) AS word
     FROM passages JOIN windows USING (size, passage)
