@@ -22,7 +22,9 @@ from carewalk.llm.exact_dedup import drop_copies
 from carewalk.llm.language import add_language, fit_language_model
 from carewalk.llm.queries import read, round_trip_digests, standard_tokenizer
 from carewalk.llm.simhash import drop_near_copies
-from carewalk.session import cluster_session
+from carewalk.session import cluster_session, fit_partitions
+from carewalk.sources import files
+from carewalk.sources.tables import table_path
 
 logger = logging.getLogger("carewalk.llm")
 
@@ -104,8 +106,8 @@ def main() -> None:
     args = parser.parse_args()
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
-    spark = cluster_session("corpus pipeline")
-    with scratch.scope(spark):
+    with cluster_session("corpus pipeline") as spark, scratch.scope(spark):
+        fit_partitions(spark, files.size(spark, table_path(args.tables, "documents")))
         run(spark, args.tables).write.parquet(args.output)
 
 
