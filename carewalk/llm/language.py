@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.llm import samples
-from carewalk.llm.batches import annotate
+from carewalk.llm.batches import annotate, as_matrix
 from carewalk.llm.numerics import add_rows, fit_temperature, for_calibration, softmax
 
 UNDETERMINED = "und"
@@ -106,7 +106,7 @@ def fit_language_model(
     described = annotate(texts, "text", even_samples, "n_subwords long, buckets array<int>")
     table = samples.collect_examples(described.where("n_subwords > 0").drop("text"), max_rows)
     languages, classes = np.unique(table["label"].to_numpy(), return_inverse=True)
-    buckets = samples.as_matrix(table["buckets"], SUBWORDS_PER_EXAMPLE)
+    buckets = as_matrix(table["buckets"], SUBWORDS_PER_EXAMPLE)
 
     spare = for_calibration(len(classes))
     model = _descend(languages.tolist(), buckets[~spare], classes[~spare])
