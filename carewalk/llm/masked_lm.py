@@ -3,6 +3,9 @@
 Every token is hidden in turn and predicted from both sides; the log-probabilities add up to the
 document's score. The model comes from the whole corpus: Spark counts all tokens, every partition
 trains a copy of the network on its own documents, and the copies are averaged.
+
+The network tells the commonest tokens apart, and predicts all rarer ones as a single class. Within
+it each has its own share by its count, which is looked up by a join, so no token is left unknown.
 """
 
 import itertools
@@ -18,52 +21,61 @@ from carewalk.llm.batches import Slices, annotate, map_texts, sum_over_partition
 from carewalk.llm.samples import draw
 from carewalk.llm.window_network import CodeTree, Trainer, WindowNetwork
 from carewalk.llm.words import token_hashes
-from carewalk.scratch import materialize
+from carewalk.operators.skew import broadcast_if_small
+from carewalk.scratch import ScratchTable, materialize
 
 # The copies are first averaged after this share of the corpus, so that they go on from weights
 # on whose meaning they agree.
 WARM_UP_SHARE = 0.2
 LEARNING_RATE = 0.3
 
+_RARE = 0
 _TRAINING_BATCH = 512
 _SCORING_BATCH = 1024
 _SLICES_PER_COUNT = 64
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A trained network with its vocabulary.
-
-    Token 0 stands for the `n_rare` distinct tokens outside the vocabulary, and for one more that
-    was never seen. They share its probability equally.
-    """
+class Predictor:
+    """What travels to the tasks: a network, and the hashes of its tokens from number 1 on."""
 
     vocabulary: pd.Index
-    n_rare: int
     network: WindowNetwork
     weights: np.ndarray
 
-    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts' padded tokens, the place of each token, and the number in each text."""
-        hashes, lengths = token_hashes(texts)
-        return *self.network.pad(self.vocabulary.get_indexer(hashes) + 1, lengths), lengths
+    def pad(self, hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`WindowNetwork.pad` for token hashes."""
+        return self.network.pad(self.vocabulary.get_indexer(hashes) + 1, lengths)
 
     def score(self, texts: list[bytes]) -> Iterator[tuple]:
-        """Each text's number of tokens and the sum of their conditional log-probabilities."""
-        padded, places, lengths = self.read(texts)
-        logs = np.where(padded[places] == 0, -np.log1p(self.n_rare), 0.0)
+        """Per text its number of tokens, their summed log-probabilities and the rare ones."""
+        hashes, lengths = token_hashes(texts)
+        (padded, places), logs = self.pad(hashes, lengths), np.zeros(len(hashes))
         for start in range(0, len(places), _SCORING_BATCH):
             batch = places[start : start + _SCORING_BATCH]
-            logs[start : start + _SCORING_BATCH] += self.network.log_probabilities(
+            logs[start : start + _SCORING_BATCH] = self.network.log_probabilities(
                 self.weights, self.network.windows(padded, batch), padded[batch]
             )
-        sums = np.bincount(np.repeat(np.arange(len(texts)), lengths), logs, len(texts))
-        return zip(lengths.tolist(), sums.tolist())
+        is_rare = padded[places] == _RARE
+        for start, end in itertools.pairwise([0, *np.cumsum(lengths)]):
+            yield end - start, logs[start:end].sum(), hashes[start:end][is_rare[start:end]]
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A predictor, the count `n` of every `token`, and the total of the rare ones.
+
+    That total includes one more occurrence, which stands for any token that was never seen.
+    """
+
+    predictor: Predictor
+    counts: ScratchTable
+    rare_total: int
 
 
 def fit_masked_model(
     docs: DataFrame,
-    vocabulary_size: int = 50_000,
+    n_common: int = 50_000,
     radius: int = 2,
     width: int = 16,
     mask_rate: float = 0.15,
@@ -75,66 +87,80 @@ def fit_masked_model(
     Without an epoch the model predicts by token counts alone.
     """
     texts = docs.select(F.col(text_col).alias("text"))
-    vocabulary, counts, n_rare = _commonest_tokens(texts, vocabulary_size)
-    network = WindowNetwork(CodeTree.of(counts), radius, width)
-    model = MaskedModel(vocabulary, n_rare, network, network.initial_weights())
+    counts = _count_tokens(texts)
+    common = _commonest(counts.rows, n_common).toArrow()
+    rare_total = counts.metrics["total"] - int(common["n"].to_numpy().sum()) + 1
+    network = WindowNetwork(CodeTree.of(np.append(rare_total, common["n"])), radius, width)
+    predictor = Predictor(pd.Index(common["token"].to_numpy()), network, network.initial_weights())
 
     is_early = draw("text") < WARM_UP_SHARE
     for epoch in range(epochs):
         for part in [texts] if epoch else [texts.where(is_early), texts.where(~is_early)]:
-            model = _train(model, part, mask_rate, seed=epoch)
-    return model
+            predictor = _train(predictor, part, mask_rate, seed=epoch)
+    return MaskedModel(predictor, counts, rare_total)
 
 
-def add_pseudo_likelihood(docs: DataFrame, model: MaskedModel, text_col: str = "text") -> DataFrame:
-    """Add `n_tokens`, their summed `log_likelihood` and the `pseudo_perplexity` per token.
+def score_documents(
+    docs: DataFrame, model: MaskedModel, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """For every row its id, `n_tokens`, their `log_likelihood` and the `pseudo_perplexity`.
 
-    A text without tokens has the sum 0 and a null perplexity.
+    A text without tokens has the sum 0 and a null perplexity. Rows are scored one by one, so null
+    and repeated ids do no harm. Other columns are ignored.
     """
-    scored = annotate(docs, text_col, model.score, "n_tokens long, log_likelihood double")
-    per_token = F.try_divide("log_likelihood", "n_tokens")
-    return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
-
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = "n_tokens long, predicted double, rare array<long>"
+    annotated = annotate(texts, "text", model.predictor.score, schema).drop("text")
+    scored = materialize(annotated.withColumn("row", F.monotonically_increasing_id())).rows
+
+    share = F.log(F.coalesce("n", F.lit(1)) / model.rare_total)
+    within_class = (
+        scored.select("row", F.explode("rare").alias("token"))
+        .join(broadcast_if_small(model.counts.rows, model.counts.count), "token", "left")
+        .groupBy("row")
+        .agg(F.sum(share).alias("shares"))
+    )
+    total = F.col("predicted") + F.zeroifnull("shares")
+    return scored.join(within_class, "row", "left").select(
+        F.col("id").alias(id_col),
+        "n_tokens",
+        total.alias("log_likelihood"),
+        F.exp(-F.try_divide(total, "n_tokens")).alias("pseudo_perplexity"),
+    )
 
-def _commonest_tokens(texts: DataFrame, size: int) -> tuple[pd.Index, np.ndarray, int]:
-    """Their hashes, their counts after that of all others, and how many others there are."""
 
+def _count_tokens(texts: DataFrame) -> ScratchTable:
     def partial_counts(slices: Slices) -> Iterator[tuple]:
         for hashes in itertools.batched((token_hashes(s)[0] for s in slices), _SLICES_PER_COUNT):
             yield np.unique(np.concatenate(hashes), return_counts=True)
 
-    counts = materialize(
-        map_texts(texts, "text", partial_counts, "token long, n long")
-        .groupBy("token")
-        .agg(F.sum("n").alias("n")),
-        total=F.zeroifnull(F.sum("n")),
-    )
-    # Only the tokens in the top powers of two can make the cut, so only they are sorted.
-    powers = counts.rows.groupBy(F.floor(F.log2("n")).alias("power")).count().collect()
-    enough = [power for power, _ in powers if sum(n for p, n in powers if p >= power) >= size]
-    likely = counts.rows.where(F.log2("n") >= max(enough, default=0))
-    common = likely.orderBy(F.desc("n"), "token").limit(size).toArrow()
-    counts.drop()
+    partial = map_texts(texts, "text", partial_counts, "token long, n long")
+    counts = partial.groupBy("token").agg(F.sum("n").alias("n"))
+    return materialize(counts, total=F.zeroifnull(F.sum("n")))
 
-    common_counts = common["n"].to_numpy()
-    others = counts.metrics["total"] - common_counts.sum() + 1
-    vocabulary = pd.Index(common["token"].to_numpy())
-    return vocabulary, np.append(others, common_counts), counts.count - len(vocabulary)
+
+def _commonest(counts: DataFrame, size: int) -> DataFrame:
+    """Only the tokens in the top powers of two can make the cut, so only they are sorted."""
+    powers = counts.groupBy(F.floor(F.log2("n")).alias("power")).count().collect()
+    enough = [power for power, _ in powers if sum(n for p, n in powers if p >= power) >= size]
+    likely = counts.where(F.log2("n") >= max(enough, default=0))
+    return likely.orderBy(F.desc("n"), "token").limit(size)
 
 
-def _train(model: MaskedModel, texts: DataFrame, mask_rate: float, seed: int) -> MaskedModel:
+def _train(predictor: Predictor, texts: DataFrame, mask_rate: float, seed: int) -> Predictor:
     """Average the partitions' changes to the weights, each by its number of targets."""
+    network, weights = predictor.network, predictor.weights
 
     def weighted_change(slices: Slices) -> np.ndarray:
-        trainer = Trainer(model.network, model.weights, LEARNING_RATE)
+        trainer = Trainer(network, weights, LEARNING_RATE)
         random, n_targets = np.random.default_rng(seed), 0
-        for padded, places, _ in map(model.read, slices):
+        for padded, places in itertools.starmap(predictor.pad, map(token_hashes, slices)):
             masked = random.permutation(places[random.random(len(places)) < mask_rate])
             n_targets += len(masked)
             for start in range(0, len(masked), _TRAINING_BATCH):
                 batch = masked[start : start + _TRAINING_BATCH]
-                trainer.step(model.network.windows(padded, batch), padded[batch])
-        return np.append(trainer.weights - model.weights, np.float32(1)) * n_targets
+                trainer.step(network.windows(padded, batch), padded[batch])
+        return np.append(trainer.weights - weights, np.float32(1)) * n_targets
 
-    sums = sum_over_partitions(texts, "text", weighted_change, len(model.weights) + 1, np.float32)
-    return replace(model, weights=model.weights + sums[:-1] / max(sums[-1], 1))
+    sums = sum_over_partitions(texts, "text", weighted_change, len(weights) + 1, np.float32)
+    return replace(predictor, weights=weights + sums[:-1] / max(sums[-1], 1))

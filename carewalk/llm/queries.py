@@ -17,7 +17,7 @@ from carewalk.llm.decontamination import find_contamination
 from carewalk.llm.exact_dedup import find_copies
 from carewalk.llm.language import add_language, fit_language_model
 from carewalk.llm.license_scan import scan_licenses
-from carewalk.llm.masked_lm import add_pseudo_likelihood, fit_masked_model
+from carewalk.llm.masked_lm import fit_masked_model, score_documents
 from carewalk.llm.quality import add_quality, fit_quality_model
 from carewalk.llm.random_indexing import fit_word_vectors
 from carewalk.llm.secret_scan import (
@@ -64,8 +64,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a model of the whole corpus predicts each document's tokens from both sides."""
     docs = read(spark, data_dir, "documents")
-    scored = add_pseudo_likelihood(docs, fit_masked_model(docs))
-    return scored.select("doc_id", "n_tokens", "log_likelihood", "pseudo_perplexity")
+    return score_documents(docs, fit_masked_model(docs))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
