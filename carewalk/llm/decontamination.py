@@ -74,8 +74,9 @@ def find_contamination(
 
 def _automata(benchmark: DataFrame, window: int, max_words: int) -> Iterator[SuffixAutomaton]:
     """Automata for all items, one at a time, each of about `max_words` words at most."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    n_words = items.select(F.sum(F.size(word_array("text")))).first()[0] or 0
+    size = F.size(word_array("text"))
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where(size > 0).distinct()
+    n_words = items.select(F.sum(size)).first()[0] or 0
     n_shares = max(1, math.ceil(n_words / max_words))
     for share in range(n_shares):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shares)) == share)
