@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.operators import edges
-from carewalk.operators.skew import compact, lookup_join
+from carewalk.operators.skew import HotKeys, compact, lookup_join
 from carewalk.scratch import ScratchTable, materialize, materialize_alone
 
+# A further step costs less than a further pass, and shrinks the graph about as much.
+_RADIUS = 3
+
 
 def component_labels(pairs: DataFrame) -> DataFrame:
     """For each `node` at an end of an undirected (`src`, `dst`) pair, its component's `label`.
 
-    In each pass every node merges into whichever of itself and its neighbours draws the lowest
+    In each pass every node merges into whichever node within a few steps of it draws the lowest
     hash, until no pair is left. That removes a constant share of the nodes whatever the graph's
     shape, so even a very long chain takes a logarithmic number of passes, each on a smaller graph
     than the last. A label is one of the component's nodes.
@@ -28,7 +31,8 @@ def _contract(pairs: DataFrame) -> DataFrame:
     levels: list[ScratchTable] = []
     while graph.count or not levels:
         rows = compact(graph.rows, graph.count)
-        levels.append(materialize(_leaders(rows, seed=len(levels))))
+        hubs = HotKeys.find(rows, "src", "dst", n_rows=graph.count)
+        levels.append(materialize(_leaders(rows, hubs, seed=len(levels))))
         merged = edges.look_up_ends(rows, levels[-1]).where("src_label != dst_label")
         graph = graph.replace(
             merged.selectExpr(
@@ -49,17 +53,28 @@ def chain_labels(levels: Sequence[ScratchTable]) -> DataFrame:
     return labels
 
 
-def _leaders(pairs: DataFrame, seed: int) -> DataFrame:
-    own_draw, other_draw = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
+def _leaders(pairs: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    own_draw, other_draw = (F.xxhash64(F.lit(seed), name) for name in ("dst", "label"))
     is_outdrawn = F.min(other_draw) < own_draw
-    leader = F.when(is_outdrawn, F.min_by("dst", other_draw)).otherwise(F.col("src"))
-    both_ways = pairs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    return both_ways.groupBy("src").agg(leader).toDF("node", "label")
+    leader = F.when(is_outdrawn, F.min_by("label", other_draw)).otherwise(F.col("dst"))
+
+    def best(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("dst").agg(leader).toDF("node", "label")
+
+    arcs = pairs.selectExpr("stack(2, src, dst, dst, src) AS (node, dst)")
+    leaders = best(arcs.withColumnRenamed("node", "label"))
+    for _ in range(_RADIUS - 1):
+        leaders = best(hubs.join(arcs, leaders.hint("shuffle_hash"), "node"))
+    return leaders
 
 
 def islands(referrals: DataFrame) -> DataFrame:
     """Each provider's `component_id` (the smallest id in it) and `component_size`."""
-    labels = component_labels(edges.neighbour_pairs(referrals)).toDF("provider_id", "component")
-    members = edges.provider_ids(referrals).join(labels, "provider_id", "left")
-    members = members.withColumn("component", F.coalesce("component", "provider_id"))
-    return edges.name_groups(materialize(members), "component").drop("component")
+    # Numbers are grouped much faster than ids, and stay the same once they are written.
+    ids = edges.provider_ids(referrals)
+    numbers = materialize(ids.withColumn("node", F.monotonically_increasing_id()))
+    pairs = edges.look_up_ends(edges.neighbour_pairs(referrals), numbers)
+    labels = component_labels(pairs.selectExpr("src_node AS src", "dst_node AS dst"))
+    members = numbers.rows.join(labels, "node", "left")
+    members = numbers.replace(members.selectExpr("provider_id", "nvl(label, node) AS component"))
+    return edges.name_groups(members, "component").drop("component")
