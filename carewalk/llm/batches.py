@@ -5,6 +5,7 @@ the partitions and the Arrow batches of the session are.
 """
 
 import itertools
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -104,13 +105,15 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """Add up the arrays of `size` numbers that `compute` makes of each partition's texts.
 
-    The executors add them block by block in two levels, and only the total is collected.
+    The executors add them block by block in two levels, and only the total is collected. The
+    blocks are interleaved, so that the dense and the sparse parts of an array are shared evenly.
     """
+    n_blocks = math.ceil(size / BLOCK_SIZE)
 
     def blocks(slices: Slices) -> Iterator[tuple]:
         numbers = compute(slices).astype(dtype, copy=False)
-        for start in range(0, size, BLOCK_SIZE):
-            if (block := numbers[start : start + BLOCK_SIZE]).any():
+        for start in range(n_blocks):
+            if (block := numbers[start::n_blocks]).any():
                 yield [start], [block.tobytes()]
 
     def add_up(group: pa.Table) -> pa.Table:
@@ -128,5 +131,5 @@ def sum_over_partitions(
     )
     total = np.zeros(size, dtype)
     for start, numbers in sums.collect():
-        total[start : start + BLOCK_SIZE] = np.frombuffer(numbers, dtype)
+        total[start::n_blocks] = np.frombuffer(numbers, dtype)
     return total
