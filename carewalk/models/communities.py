@@ -6,6 +6,8 @@ community's size against it, so a nationwide laboratory does not swallow the gra
 
 The communities are then contracted into the nodes of a much smaller, weighted graph (Blondel et
 al., 2008). There they merge level by level, for as long as that measurably raises modularity.
+In a large graph a single link between two small networks already does that, so a merger also needs
+a tie of some strength. This keeps the networks local at any size of the graph.
 """
 
 import logging
@@ -49,11 +51,14 @@ class Communities:
         return named.select("provider_id", "community_id", "community_size")
 
 
-def find_communities(referrals: DataFrame, min_gain: float = 0.01, moves: int = 4) -> Communities:
+def find_communities(
+    referrals: DataFrame, min_gain: float = 0.01, moves: int = 4, min_tie: float = 0.15
+) -> Communities:
     """Divide the providers that have a neighbour, until a level gains less than `min_gain`.
 
     Single providers get `moves` turns before the merging starts. More turns draw the borders a
-    little more finely, and each costs a shuffle of all links.
+    little more finely, and each costs a shuffle of all links. A community joins another only if at
+    least the share `min_tie` of its members' links lead there.
     """
     if min_gain <= 0 or moves < 1:
         raise ValueError("min_gain and moves must be above 0.")
@@ -70,7 +75,7 @@ def find_communities(referrals: DataFrame, min_gain: float = 0.01, moves: int =
         logger.info("Communities: %d, with modularity %.4f", volumes.count, levels[-1])
         if levels[-1] < levels[-2] + min_gain:
             break
-        labellings.append(_mergers(rows, volumes, ends))
+        labellings.append(_mergers(rows, volumes, ends, min_tie))
         graph = graph.replace(_contract(rows, labellings[-1]))
 
     # Mergers that each promise a gain can lose when they are made together.
@@ -135,7 +140,7 @@ def _volumes(graph: DataFrame, ends: int) -> ScratchTable:
     return materialize(totals, modularity=F.expr(f"coalesce(sum({surplus}), 0D)"))
 
 
-def _mergers(graph: DataFrame, volumes: ScratchTable, ends: int) -> ScratchTable:
+def _mergers(graph: DataFrame, volumes: ScratchTable, ends: int, min_tie: float) -> ScratchTable:
     """In place of `volumes`, each community's next `label`.
 
     A community joins the one with which it gains most, if that is the larger of the two. No two
@@ -143,12 +148,13 @@ def _mergers(graph: DataFrame, volumes: ScratchTable, ends: int) -> ScratchTable
     """
     own, other = (f"struct({end}_volume, xxhash64({end}), {end} AS id)" for end in ("src", "dst"))
     gain = f"links - src_volume / {ends} * dst_volume"
-    best = F.expr(f"max(if(src != dst AND {gain} > 0, struct({gain}, {other} AS other), NULL))")
+    offer = f"if(src != dst AND {gain} > 0, struct({gain}, {other} AS other, links), NULL)"
+    joins = f"best.other > {own} AND best.links >= {min_tie}D * src_volume"
     arcs = graph.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "links")
     partners = volumes.replace(
         edges.look_up_ends(arcs, volumes)
         .groupBy("src", "src_volume")
-        .agg(best["other"].alias("partner"))
-        .selectExpr("src AS node", f"if(partner > {own}, partner.id, src) AS label")
+        .agg(F.expr(f"max({offer}) AS best"))
+        .selectExpr("src AS node", f"if({joins}, best.other.id, src) AS label")
     )
     return partners.replace(chain_labels([partners, partners]))

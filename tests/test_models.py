@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 import random
 
 import pytest
@@ -12,8 +13,11 @@ from carewalk.models.outliers import score_against_peers
 from carewalk.models.provider_types import predict_types
 from carewalk.models.segments import segment_providers
 from carewalk.plans import learning
+from carewalk.queries.learning import recommend_referrals
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.datasets import Dataset
+from tests.support.expectations import verify
 
 TYPES = "provider_id string, provider_type string"
 
@@ -48,11 +52,23 @@ def test_networks_in_which_senders_never_refer_to_each_other(graph, senders, rec
 
 def test_merging_goes_on_for_as_long_as_it_gains_enough(graph):
     ring = [(f"r{n}", f"r{(n + 1) % 600}") for n in range(600)]
-    rough, fine = (find_communities(graph(ring), min_gain) for min_gain in (0.5, 0.001))
+    rough, fine = (find_communities(graph(ring), gain, min_tie=0) for gain in (0.5, 0.001))
     assert len(rough.levels) == 2 < len(fine.levels)
     assert fine.levels == sorted(fine.levels) and fine.modularity > 0.9
 
 
+def test_many_networks_with_one_link_between_neighbours_stay_apart(graph):
+    names = [f"n{number}-" for number in range(80)]
+    bridges = [(f"{a}0", f"{b}1") for a, b in itertools.pairwise(names)]
+    sizes = rows_of(find_communities(graph(cliques(names, 6) + bridges)).named())
+    assert {size for *_, size in sizes} == {6}
+
+
+def test_recommendations_beat_the_baseline_among_hundreds_of_networks(spark):
+    data = Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), realistic=True)
+    verify(recommend_referrals, recommend_referrals(spark, data.folder), data)
+
+
 def typed_graph():
     draw, next_type = random.Random(2), {"g": "s", "s": "l", "l": "g"}
     types = {f"{kind}{number}": kind for kind in next_type for number in range(15)}
