@@ -87,7 +87,11 @@ class TokenAutomaton:
         in a word, so none is entered twice and the time is linear.
         """
         longest, ending_at = self.trie.longest(data, offsets), np.full(len(data), _NO_TOKEN)
-        start, end = offsets[:-1], offsets[1:]
+        # No merge can cross a place that no label spans, so a long word is walked in such pieces.
+        places = np.arange(len(longest))
+        reach = np.maximum.accumulate(places + self.lengths[longest])
+        cuts = places[np.append(0, reach[:-1]) == places]
+        start, end = cuts[:-1], cuts[1:]
         at, token = start, longest[start]
         while len(at):
             last = np.where(at > start, ending_at[at - 1], _NO_TOKEN)
