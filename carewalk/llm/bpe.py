@@ -5,6 +5,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -49,11 +50,21 @@ class Tokenizer:
         ids, cuts = per_word.values.to_numpy(), per_word.offsets.to_numpy()[first_words]
         return [ids[start:end] for start, end in itertools.pairwise(cuts)]
 
-    def labels(self) -> list[bytes]:
-        """The bytes that each id stands for."""
+    def spell(self, lists: pa.ListArray) -> list[str]:
+        """For each list of ids, the labels of the arcs that they name, one after another."""
+        unknown = len(self._labels) - 1
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        pieces = self._labels.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        offsets = pc.subtract(lists.offsets, lists.offsets[0])
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"").to_pylist()
+        return [text.decode(errors="replace") for text in texts]
+
+    @cached_property
+    def _labels(self) -> pa.Array:
+        """The bytes that each id stands for, and at the end none, for unknown ids."""
         labels = dict(enumerate(self.automaton.labels))
         labels |= {token: text for text, token in self.added.items()}
-        return [labels.get(token, b"") for token in range(max(labels) + 1)]
+        return pa.array([labels.get(token, b"") for token in range(max(labels) + 2)])
 
 
 def load_tokenizer(path: str | Path) -> Tokenizer:
@@ -110,23 +121,30 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> Dat
 
 
 def decode(docs: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_ids") -> DataFrame:
-    """Add the `decoded` text: the labels of the arcs that the ids name, one after another.
+    """Add the `decoded` text of each list of ids.
 
     Null lists and null or unknown ids give nothing. Bytes that form no character become U+FFFD.
     """
-    labels = pa.array([*tokenizer.labels(), b""])
-    unknown = len(labels) - 1
-
-    def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        pieces = labels.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        offsets = pc.subtract(lists.offsets, lists.offsets[0])
-        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"").to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        parts = slices_by_size(lists.value_lengths().fill_null(0))
-        return pa.concat_arrays([spell(lists[rows]) for rows in parts])
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for rows in slices_by_size(lists.value_lengths().fill_null(0)):
+                yield pa.array(tokenizer.spell(lists[rows]), pa.string())
 
     return docs.withColumn("decoded", decoded(ids_col))
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> DataFrame:
+    """`encode` and `decode` in one pass, with half as many Python workers as the two in a row.
+
+    Also adds the `packed_ids`: little-endian 32-bit integers, as data loaders read them.
+    """
+
+    def results(texts: list[bytes]) -> Iterator[tuple]:
+        lists = list(tokenizer.token_ids(texts))
+        packed = (ids.astype("<u4").tobytes() for ids in lists)
+        return zip(lists, packed, tokenizer.spell(pa.array(lists, pa.list_(pa.int32()))))
+
+    schema = "token_ids array<int>, packed_ids binary, decoded string"
+    return annotate(docs, text_col, results, schema, slice_bytes=ENCODING_SLICE_BYTES)

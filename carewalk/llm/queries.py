@@ -5,10 +5,8 @@ They take a session and a folder that holds `documents`, `pages`, `labels` and `
 compare; call the operators themselves for the texts, spans and token ids.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,22 +92,15 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of their decoding."""
-    tokenizer = standard_tokenizer()
-    tokens = bpe.decode(bpe.encode(read(spark, data_dir, "documents"), tokenizer), tokenizer)
+    tokens = bpe.round_trip(read(spark, data_dir, "documents"), standard_tokenizer())
     return tokens.select("doc_id", *round_trip_digests())
 
 
 def round_trip_digests() -> list[Column]:
-    """`n_tokens`, and digests of `token_ids` as little-endian 32-bit integers and of `decoded`."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
+    """What sums up the columns of `bpe.round_trip`."""
     return [
         _long_size("token_ids").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
