@@ -66,8 +66,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids`, their number, and digests of the ids and of their decoding."""
-    tokenizer = standard_tokenizer()
-    tokens = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    tokens = bpe.round_trip(docs, standard_tokenizer())
     return tokens.select("doc_id", *round_trip_digests(), "token_ids")
 
 
