@@ -1,7 +1,7 @@
 """Running Python over the texts of a DataFrame, a few hundred kilobytes at a time.
 
-Working memory is therefore a small multiple of `SLICE_BYTES` or of the longest text, however large
-the partitions and the Arrow batches of the session are.
+Working memory is therefore a small multiple of `BATCH_BYTES` or of the longest text, however large
+the partitions are.
 """
 
 import itertools
@@ -12,20 +12,33 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2**18
+# The JVM hands over batches of the first size, and these are worked off in slices of the second.
+BATCH_BYTES, SLICE_BYTES = 2**22, 2**18
 # The arrays of different tasks are added up in blocks of this many numbers.
 BLOCK_SIZE = 2**15
 # The blocks of this many tasks meet in one place before those sums are added up in turn.
 FAN_IN = 512
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Slices = Iterator[list[bytes]]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches to `BATCH_BYTES`, unless somebody has chosen a size.
+
+    By default a batch holds ten thousand whole texts, in the JVM and again in the Python worker,
+    and both copies lie outside the executor's heap. The size has no bearing on any exact result.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def utf8(text_col: str) -> Column:
     """A text as valid UTF-8 bytes; null becomes empty."""
     return F.coalesce(F.make_valid_utf8(F.col(text_col).cast("string")), F.lit("")).cast("binary")
@@ -61,6 +74,7 @@ def annotate(
     `compute` gets a list of UTF-8 texts, and a list of values for each of the `further` columns.
     It gives one tuple per text. No other column leaves the JVM.
     """
+    limit_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
@@ -71,6 +85,7 @@ def annotate(
             for rows in slices_by_size(pc.binary_length(columns[0]), slice_bytes):
                 results = compute(*(column[rows].to_pylist() for column in columns))
                 yield pa.array(list(results), arrow_type)
+        pa.default_memory_pool().release_unused()
 
     # Unless it is marked so, a filter on one of the new columns would run the function again.
     once = annotations.asNondeterministic()
@@ -86,6 +101,7 @@ def map_texts(
     docs: DataFrame, text_col: str, compute: Callable[[Slices], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Hand each partition's texts to `compute`, which yields tuples of columns for `schema`."""
+    limit_batches(docs.sparkSession)
     arrow_schema = pa.schema(to_arrow_type(StructType.fromDDL(schema)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from carewalk.llm.presplit import character_classes, presplit
 from carewalk.llm.token_automaton import TokenAutomaton, compile_merges
 
 # Within this much text, each distinct word goes through the automaton only once.
-ENCODING_SLICE_BYTES = 2**21
+ENCODING_SLICE_BYTES = 2**20
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carewalk.llm.batches import limit_batches
 from carewalk.llm.survivors import keep_chosen
 from carewalk.operators.skew import broadcast_if_small
 from carewalk.scratch import materialize
@@ -48,6 +49,7 @@ def find_copies(
     form one group. A null id comes after all others. Repeated rows count each time, and only one
     of them is `kept`. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(
         F.col(id_col).alias("id"),
