@@ -6,6 +6,7 @@ distribution over all tokens, at the price of about ten dot products for each on
 """
 
 import heapq
+import itertools
 import math
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -17,47 +18,45 @@ from carewalk.llm.numerics import add_rows, sigmoid
 
 @dataclass(frozen=True)
 class CodeTree:
-    """A Huffman tree whose nodes are the tokens, then the forks, with the root last.
+    """A Huffman tree over the tokens. Fork `f` has the two branches `2 * f` and `2 * f + 1`.
 
     Attributes:
-        parents: per node, the fork above it.
-        signs: +1 or -1 for the side on which it hangs.
-        priors: the log-odds of taking that side, going by the token counts alone.
+        priors: per fork, the log-odds of its odd branch, going by the token counts alone.
+        branches: those on the way to each token, token after token.
+        offsets: per token, where its branches begin.
     """
 
-    parents: np.ndarray
-    signs: np.ndarray
     priors: np.ndarray
+    branches: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
     def of(cls, counts: np.ndarray) -> Self:
         """The tree for tokens with these positive counts."""
-        size = 2 * len(counts) - 1
-        tree = cls(np.full(size, -1), np.zeros(size, np.float32), np.zeros(size, np.float32))
-        lightest = sorted(zip(counts.tolist(), range(len(counts))))
-        for fork in range(len(counts), size):
-            (few, left), (many, right) = heapq.heappop(lightest), heapq.heappop(lightest)
-            for child, sign in ((left, -1), (right, 1)):
-                tree.parents[child], tree.signs[child] = fork, sign
-                tree.priors[child] = sign * math.log(many / few)
-            heapq.heappush(lightest, (few + many, fork))
-        return tree
+        priors, paths = [], [[] for _ in counts]
+        lightest = sorted((count, [token]) for token, count in enumerate(counts.tolist()))
+        for fork in range(len(counts) - 1):
+            (few, even), (many, odd) = heapq.heappop(lightest), heapq.heappop(lightest)
+            for branch, tokens in enumerate((even, odd), start=2 * fork):
+                for token in tokens:
+                    paths[token].append(branch)
+            priors.append(math.log(many / few))
+            heapq.heappush(lightest, (few + many, even + odd))
+        branches = np.fromiter(itertools.chain.from_iterable(paths), np.int32)
+        return cls(np.array(priors, np.float32), branches, np.cumsum([0, *map(len, paths)]))
 
     @property
     def n_tokens(self) -> int:
         """The number of leaves."""
-        return (len(self.parents) + 1) // 2
+        return len(self.offsets) - 1
 
     def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All nodes from each token up to the root, that excluded, and whose path each lies on."""
-        root, owner, node = len(self.parents) - 1, np.arange(len(tokens)), tokens
-        owners, nodes = [], []
-        while len(node) or not nodes:
-            is_below = node != root
-            owners.append(owner := owner[is_below])
-            nodes.append(node[is_below])
-            node = self.parents.take(nodes[-1])
-        return np.concatenate(nodes), np.concatenate(owners)
+        """The branches on the way to these tokens, and to which of them each one leads."""
+        starts = self.offsets.take(tokens)
+        depths = self.offsets.take(tokens + 1) - starts
+        owners = np.repeat(np.arange(len(tokens)), depths)
+        shifts = starts - np.cumsum(depths) + depths
+        return self.branches.take(np.arange(len(owners)) + shifts.take(owners)), owners
 
 
 class Layers(NamedTuple):
@@ -125,11 +124,10 @@ class WindowNetwork:
         """The log-odds of every turn on the way to each token, and what led to them."""
         inputs = layers.embeddings.take(windows, axis=0).reshape(-1, len(layers.mixing))
         hidden = np.tanh(inputs @ layers.mixing)
-        nodes, owners = self.tree.paths(tokens)
-        forks = self.tree.parents.take(nodes) - self.tree.n_tokens
+        branches, owners = self.tree.paths(tokens)
+        forks, signs = (branches >> 1).astype(np.intp), 2 * (branches & 1).astype(np.float32) - 1
         pulls = np.einsum("ij,ij->i", hidden.take(owners, axis=0), layers.forks.take(forks, axis=0))
-        signs = self.tree.signs.take(nodes)
-        margins = signs * pulls + self.tree.priors.take(nodes)
+        margins = signs * (pulls + self.tree.priors.take(forks))
         return _Pass(inputs, hidden, owners, forks, signs, margins)
 
 
