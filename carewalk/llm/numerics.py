@@ -23,11 +23,18 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def add_at(totals: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
+    """Add each value to its place in `totals`; places may repeat."""
+    # An unpickled array has a copy of its dtype, with which numpy takes a far slower path here.
+    kind = totals.dtype.type
+    np.add.at(totals.view(kind), places, values.astype(kind, copy=False).view(kind))
+
+
 def add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add each row of `values` to its row of a contiguous `matrix`; rows may repeat."""
     width = matrix.shape[1]
     cells = (rows * width)[:, None] + np.arange(width)
-    np.add.at(matrix.reshape(-1), cells.ravel(), values.astype(matrix.dtype, copy=False).ravel())
+    add_at(matrix.reshape(-1), cells.ravel(), values.ravel())
 
 
 def for_calibration(n_examples: int) -> np.ndarray:

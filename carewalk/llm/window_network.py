@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from carewalk.llm.numerics import add_rows, sigmoid
+from carewalk.llm.numerics import add_at, add_rows, sigmoid
 
 
 @dataclass(frozen=True)
@@ -145,7 +145,7 @@ class Trainer:
         for layer, squares, (rows, slopes) in zip(
             self._layers, self._squares, self.slopes(windows, tokens)
         ):
-            np.add.at(squares, rows, np.einsum("ij,ij->i", slopes, slopes))
+            add_at(squares, rows, np.einsum("ij,ij->i", slopes, slopes))
             add_rows(layer, rows, slopes * (self._rate / np.sqrt(squares.take(rows)))[:, None])
 
     def slopes(self, windows: np.ndarray, tokens: np.ndarray) -> list[tuple]:
