@@ -1,11 +1,12 @@
 """Running Python over the texts of a DataFrame, a few hundred kilobytes at a time.
 
 Working memory is therefore a small multiple of `BATCH_BYTES` or of the longest text, however large
-the partitions are.
+the partitions are. Work that takes many bytes per character goes through a long text in `pieces`.
 """
 
 import itertools
 import math
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -25,6 +26,7 @@ BLOCK_SIZE = 2**15
 FAN_IN = 512
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_GAP = re.compile(rb"(?<!\s)\s")
 
 Slices = Iterator[list[bytes]]
 
@@ -61,6 +63,21 @@ def slices_by_size(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]
     return itertools.starmap(slice, itertools.pairwise(cuts))
 
 
+def pieces(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
+    """All of a UTF-8 text, cut after every `size` bytes where the next run of white space begins.
+
+    No word of any operator spans such a cut. There is always one piece, if only an empty one.
+    """
+    start, earliest = 0, size
+    while gap := _GAP.search(text, earliest):
+        cut, earliest = gap.span()
+        character_before = text[max(cut - 4, 0) : cut].decode(errors="ignore")[-1]
+        if not character_before.isspace():
+            yield text[start:cut]
+            start, earliest = cut, cut + size
+    yield text[start:]
+
+
 def annotate(
     docs: DataFrame,
     text_col: str,

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewalk.llm.batches import annotate, slices_by_size
+from carewalk.llm.batches import annotate, pieces, slices_by_size
 from carewalk.llm.presplit import character_classes, presplit
 from carewalk.llm.token_automaton import TokenAutomaton, compile_merges
 
@@ -35,12 +35,18 @@ class Tokenizer:
         longest_first = b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
         splitter = re.compile(b"(%s)" % (longest_first or b"(?!)"))
         parted = [splitter.split(text) for text in texts]
-        plain = iter(self._plain_ids([part for parts in parted for part in parts[::2]]))
+        plain = self._plain_ids([part for parts in parted for part in parts[::2]])
         for parts in parted:
             ids = [[self.added[part]] if part in self.added else next(plain) for part in parts]
             yield np.concatenate(ids, dtype=np.int32)
 
-    def _plain_ids(self, texts: list[bytes]) -> list[np.ndarray]:
+    def _plain_ids(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """The first pieces of all texts are walked together, and any further ones singly."""
+        rests = [pieces(text, ENCODING_SLICE_BYTES) for text in texts]
+        for first, rest in zip(self._walk([*map(next, rests)]), rests):
+            yield np.concatenate([first, *(self._walk([piece])[0] for piece in rest)])
+
+    def _walk(self, texts: list[bytes]) -> list[np.ndarray]:
         words, first_words = presplit(texts, self.classes)
         numbered = words.dictionary_encode()
         _, offsets, data = numbered.dictionary.buffers()
@@ -54,9 +60,9 @@ class Tokenizer:
         """For each list of ids, the labels of the arcs that they name, one after another."""
         unknown = len(self._labels) - 1
         ids = lists.flatten().fill_null(unknown).to_numpy()
-        pieces = self._labels.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        labels = self._labels.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         offsets = pc.subtract(lists.offsets, lists.offsets[0])
-        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"").to_pylist()
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, labels), b"").to_pylist()
         return [text.decode(errors="replace") for text in texts]
 
     @cached_property

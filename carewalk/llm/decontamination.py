@@ -7,11 +7,12 @@ never shuffled. A benchmark too large for one automaton is dealt into several, o
 import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewalk.llm.batches import annotate, utf8
+from carewalk.llm.batches import annotate, pieces, utf8
 from carewalk.llm.suffix_automaton import SuffixAutomaton
 from carewalk.llm.words import split_words, word_array, word_bounds
 from carewalk.scratch import materialize
@@ -89,11 +90,10 @@ def _scan(docs: DataFrame, automaton: SuffixAutomaton, text_col: str) -> DataFra
 
     def findings(*columns: list) -> Iterator[tuple]:
         for text, longest, earlier, item_ids in zip(*columns):
-            words = split_words(text)
-            overlap = automaton.scan(words)
+            overlap = automaton.scan(chain.from_iterable(map(split_words, pieces(text))))
             spans = _merged([*overlap.windows, *((span["start"], span["end"]) for span in earlier)])
             yield (
-                len(words),
+                overlap.n_words,
                 sum(end - start for start, end in spans),
                 max(longest, overlap.longest),
                 spans,

@@ -4,7 +4,7 @@ A text is the mean of the embeddings of its hashed character n-grams, and a line
 its language. A temperature and a rejection threshold are calibrated on examples kept from the fit.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.llm import samples
-from carewalk.llm.batches import annotate, as_matrix
+from carewalk.llm.batches import annotate, as_matrix, pieces
 from carewalk.llm.numerics import add_rows, fit_temperature, for_calibration, softmax
 
 UNDETERMINED = "und"
@@ -33,11 +33,14 @@ _LETTERS_ONLY = bytes(b if b > 0x7F or chr(b).isalpha() else ord(" ") for b in r
 _POOLING_BLOCK = 2**14
 
 
+def has_letter(text: bytes) -> bool:
+    """Whether a text holds a letter of any script."""
+    return any(any(map(str.isalpha, piece.decode())) for piece in pieces(text))
+
+
 def subwords(text: bytes) -> np.ndarray:
-    """The buckets of the n-grams of each word with a space on both sides; none without a letter."""
+    """The buckets of the n-grams of each word with a space on both sides."""
     lower = text.decode().lower()
-    if not any(map(str.isalpha, lower)):
-        return np.empty(0, np.uint32)
     spaced = b" ".join([b"", *lower.encode().translate(_LETTERS_ONLY).split(), b""])
     points = np.frombuffer(spaced.decode().encode("utf-32-le"), np.uint32)
     in_word = points != ord(" ")
@@ -61,21 +64,22 @@ class LanguageModel:
     temperature: float = 1.0
     threshold: float = THRESHOLD_RANGE[0]
 
-    def logits(self, buckets: np.ndarray, n_subwords: int) -> np.ndarray:
-        """The logits of a text of `n_subwords`, from all of these or an even sample."""
-        total = sum(
-            np.einsum("ij->j", self.embeddings.take(buckets[at : at + _POOLING_BLOCK], axis=0))
-            for at in range(0, len(buckets), _POOLING_BLOCK)
-        )
-        evidence = n_subwords / (n_subwords + _HALF_EVIDENCE)
-        return total @ self.output * (evidence / len(buckets) / self.temperature)
+    def logits(self, parts: Iterable[np.ndarray], n_subwords: int | None = None) -> np.ndarray:
+        """A text's logits from all its subwords, or from an even sample of its `n_subwords`."""
+        total, n_seen = 0, 0
+        for buckets in parts:
+            n_seen += len(buckets)
+            for at in range(0, len(buckets), _POOLING_BLOCK):
+                block = self.embeddings.take(buckets[at : at + _POOLING_BLOCK], axis=0)
+                total += np.einsum("ij->j", block)
+        evidence = 1 / (1 + _HALF_EVIDENCE / (n_subwords or n_seen))
+        return total @ self.output * (evidence / n_seen / self.temperature)
 
     def identify(self, text: bytes) -> tuple[str, float, bool]:
         """The likeliest language, its probability, and whether the text is rejected."""
-        buckets = subwords(text)
-        if not (len(buckets) and self.languages):
-            return UNDETERMINED, 0.0, not len(buckets)
-        probabilities = softmax(self.logits(buckets, len(buckets)))
+        if not (self.languages and has_letter(text)):
+            return UNDETERMINED, 0.0, not has_letter(text)
+        probabilities = softmax(self.logits(map(subwords, pieces(text))))
         confidence = float(probabilities.max())
         return self.languages[probabilities.argmax()], confidence, confidence < self.threshold
 
@@ -98,9 +102,7 @@ def fit_language_model(
     sample = samples.balanced_sample(labels.dropna(), "id", "label", max_rows)
 
     def even_samples(texts: list[bytes]) -> Iterator[tuple]:
-        for buckets in map(subwords, texts):
-            places = np.arange(SUBWORDS_PER_EXAMPLE) * len(buckets) // SUBWORDS_PER_EXAMPLE
-            yield len(buckets), buckets[places].astype(np.int32) if len(buckets) else None
+        return (_even_sample(text, SUBWORDS_PER_EXAMPLE) for text in texts)
 
     texts = samples.labelled_texts(docs, sample, id_col, text_col)
     described = annotate(texts, "text", even_samples, "n_subwords long, buckets array<int>")
@@ -112,7 +114,8 @@ def fit_language_model(
     model = _descend(languages.tolist(), buckets[~spare], classes[~spare])
     if not spare.any():
         return model
-    logits = np.array([*map(model.logits, buckets[spare], table["n_subwords"].to_numpy()[spare])])
+    unseen = zip(buckets[spare], table["n_subwords"].to_numpy()[spare])
+    logits = np.array([model.logits([drawn], n_subwords) for drawn, n_subwords in unseen])
     return _calibrated(model, logits, classes[spare], false_rejections)
 
 
@@ -130,6 +133,18 @@ def add_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     return annotate(docs, text_col, identities, schema)
 
 
+def _even_sample(text: bytes, size: int) -> tuple[int, np.ndarray | None]:
+    """The number of a text's subwords, and `size` of them at even steps; none without a letter."""
+    if not has_letter(text):
+        return 0, None
+    n_subwords = sum(len(subwords(piece)) for piece in pieces(text))
+    places, drawn = np.arange(size) * n_subwords // size, []
+    for buckets in map(subwords, pieces(text)):
+        drawn.append(buckets[places[(places >= 0) & (places < len(buckets))]])
+        places -= len(buckets)
+    return n_subwords, np.concatenate(drawn).astype(np.int32)
+
+
 def _descend(languages: list[str], buckets: np.ndarray, classes: np.ndarray) -> LanguageModel:
     """Stochastic gradient descent. A step sees few subwords of a text, as short texts have."""
     random = np.random.default_rng(0)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from carewalk.llm.batches import annotate
+from carewalk.llm.batches import annotate, pieces
 from carewalk.llm.hamming import spanning_links
 from carewalk.llm.survivors import keep_chosen
 from carewalk.operators.components import component_labels
@@ -33,11 +33,21 @@ def add_fingerprints(docs: DataFrame, shingle_words: int = 3, text_col: str = "t
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
+    words, votes, n_shingles = [], 0, 0
+    for piece in pieces(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + piece.lower().split()
+        votes += _votes(words, shingle_words)
+        n_shingles += max(len(words) - shingle_words + 1, 0)
+    if not n_shingles:
+        votes = _votes(words, len(words))
+    return np.packbits(votes > n_shingles // 2).view(np.int64).item()
+
+
+def _votes(words: list[bytes], shingle_words: int) -> np.ndarray:
+    """Per bit, the number of shingles whose hash has it set."""
+    shingles = map(b" ".join, zip(*(words[at:] for at in range(shingle_words))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, itertools.repeat(SHINGLE_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
+    return np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
 
 
 def find_near_copies(

@@ -1,6 +1,6 @@
 """A generalised suffix automaton over words (Blumer et al., 1985), for finding quoted passages."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 _ROOT = 0
@@ -10,11 +10,13 @@ class Overlap(NamedTuple):
     """What a text shares with the items.
 
     Attributes:
+        n_words: the length of the text.
         longest: the length of the longest run of words that also stands in some item.
         windows: the start and end of every occurrence of a window.
         item_ids: the items that these windows belong to.
     """
 
+    n_words: int
     longest: int
     windows: list[tuple[int, int]]
     item_ids: set
@@ -43,11 +45,11 @@ class SuffixAutomaton:
         for state in sorted(range(1, len(self._arcs)), key=self._depths.__getitem__):
             self._endings[state] += self._endings[self._links[state]]
 
-    def scan(self, words: Sequence[bytes]) -> Overlap:
+    def scan(self, words: Iterable[bytes]) -> Overlap:
         """Stream a text through the automaton, tracking the longest match at each word."""
         arcs, links, depths, endings = self._arcs, self._links, self._depths, self._endings
         known = arcs[_ROOT]
-        state, length, longest, windows, seen = _ROOT, 0, 0, [], set()
+        state, length, end, longest, windows, seen = _ROOT, 0, 0, 0, [], set()
         for end, word in enumerate(words, start=1):
             if word not in known:
                 state, length = _ROOT, 0
@@ -62,7 +64,8 @@ class SuffixAutomaton:
                 if size <= length:
                     windows.append((end - size, end))
                     seen.add(window)
-        return Overlap(longest, windows, set().union(*(self._owners[window] for window in seen)))
+        item_ids = set().union(*(self._owners[window] for window in seen))
+        return Overlap(end, longest, windows, item_ids)
 
     def _extend(self, last: int, word: bytes) -> int:
         """The state for the item read so far, which led to `last`, and one more word."""

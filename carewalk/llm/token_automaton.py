@@ -167,12 +167,3 @@ def _with_gap(gaps: array, start: int, end: int) -> array:
     low, high = bisect_left(gaps, start), bisect_right(gaps, end)
     bounds = [bound for bound, place in ((start, low), (end, high)) if not place & 1]
     return gaps[:low] + array(gaps.typecode, bounds) + gaps[high:]
-
-
-def _longest_tokens(ids: Mapping[bytes, int]) -> dict[bytes, int]:
-    longest = {}
-    for label in ids:
-        token = _NO_TOKEN
-        for end in range(1, len(label) + 1):
-            token = longest[label[:end]] = ids.get(label[:end], token)
-    return longest

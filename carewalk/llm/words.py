@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from carewalk.llm.batches import pieces
+
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_BYTES = re.compile(_WORD.encode())
 
@@ -43,9 +45,10 @@ def split_words(text: bytes) -> list[bytes]:
     return text.translate(_WORDS_ONLY).split()
 
 
-def word_bounds(text: bytes) -> list[tuple[int, int]]:
+def word_bounds(text: bytes) -> np.ndarray:
     """The start and end, in bytes, of each of `split_words`."""
-    return [word.span() for word in _WORD_BYTES.finditer(text.lower())]
+    in_word = np.frombuffer(text.translate(_WORDS_ONLY), np.uint8) != ord(" ")
+    return np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
 
 
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -53,12 +56,22 @@ def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
     A token is a lower-cased word or a run of other marks. White space only separates.
     """
-    data = np.frombuffer(b" ".join([*texts, b""]).lower(), np.uint8)
+    bytes_left = np.cumsum([len(text) + 1 for text in texts])
+    found, ends = [], np.zeros(len(texts), np.intp)
+    for piece in pieces(b" ".join([*texts, b""])):
+        hashes, starts = _hash_tokens(piece)
+        found.append(hashes)
+        ends += np.searchsorted(starts, bytes_left)
+        bytes_left -= len(piece)
+    return np.concatenate(found), np.diff(ends, prepend=0)
+
+
+def _hash_tokens(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each token, and the byte at which it starts."""
+    data = np.frombuffer(text.lower(), np.uint8)
     kinds = _KINDS.take(data)
     starts = np.flatnonzero(np.diff(kinds, prepend=np.int8(-1)) != 0)
     places = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
     hashes = np.add.reduceat(_TERMS.take((places & (_PLACES - 1)) << 8 | data), starts)
-
     is_token = kinds[starts] != _SPACE
-    ends = np.searchsorted(starts[is_token], np.cumsum([len(text) + 1 for text in texts]))
-    return hashes[is_token].view(np.int64), np.diff(ends, prepend=0)
+    return hashes[is_token].view(np.int64), starts[is_token]

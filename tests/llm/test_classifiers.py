@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carewalk.llm import queries
-from carewalk.llm.language import add_language, fit_language_model, subwords
+from carewalk.llm.language import add_language, fit_language_model, has_letter, subwords
 from carewalk.llm.numerics import fit_temperature, sigmoid
 from carewalk.llm.quality import add_quality, fit_network, fit_quality_model
 from carewalk.llm.random_indexing import fit_word_vectors
@@ -66,7 +66,7 @@ def test_junk_is_told_from_prose_on_unseen_texts(docs, frame):
 def test_subwords_stay_within_words_and_ignore_case_digits_and_marks():
     word_by_word = [*subwords(b"b"), *subwords("éa".encode())]
     assert sorted(subwords("Éa, 12 b!".encode())) == sorted(word_by_word)
-    assert len(subwords(b"ab")) == 8 and not len(subwords("12 … 😀".encode()))
+    assert len(subwords(b"ab")) == 8 and not has_letter("12 … 😀".encode())
 
 
 def test_known_languages_are_named_and_an_unknown_script_is_rejected(docs, frame):
