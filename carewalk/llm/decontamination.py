@@ -17,8 +17,8 @@ from carewalk.llm.suffix_automaton import SuffixAutomaton
 from carewalk.llm.words import split_words, word_array, word_bounds
 from carewalk.scratch import materialize
 
-# An automaton takes about half a kilobyte per word in every Python worker.
-AUTOMATON_WORDS = 300_000
+# Per word, an automaton takes about 200 bytes while it is built, and 60 once it is finished.
+AUTOMATON_WORDS = 1_500_000
 
 _SPANS = "array<struct<start: long, end: long>>"
 _FINDINGS = (
@@ -82,7 +82,7 @@ def _automata(benchmark: DataFrame, window: int, max_words: int) -> Iterator[Suf
     for share in range(n_shares):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shares)) == share)
         texts = rows.select("item_id", utf8("text")).collect()
-        yield SuffixAutomaton([(item, split_words(bytes(text))) for item, text in texts], window)
+        yield SuffixAutomaton(((item, split_words(bytes(text))) for item, text in texts), window)
 
 
 def _scan(docs: DataFrame, automaton: SuffixAutomaton, text_col: str) -> DataFrame:

@@ -1,9 +1,16 @@
 """A generalised suffix automaton over words (Blumer et al., 1985), for finding quoted passages."""
 
-from collections.abc import Iterable, Sequence
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
+
+# No arc leads to the root and no window ends in it, so it also stands for "none" of either.
 _ROOT = 0
+_NO_WORD = -1
 
 
 class Overlap(NamedTuple):
@@ -25,84 +32,155 @@ class Overlap(NamedTuple):
 class SuffixAutomaton:
     """Recognises every run of consecutive words of any item, in space linear in the items.
 
-    A window is a run of `window` words of an item, or the whole of a shorter item.
+    A window is a run of `window` words of an item, or the whole of a shorter item. States and
+    arcs lie in flat arrays of 32-bit numbers, which are small and quick to load in every task.
     """
 
-    def __init__(self, items: Sequence[tuple[object, Sequence[bytes]]], window: int):
-        self._arcs: list[dict[bytes, int]] = [{}]
-        self._links = [-1]
-        self._depths = [0]
-        for _, words in items:
-            state = _ROOT
-            for word in words:
-                state = self._extend(state, word)
-
-        self._owners: dict[int, set] = {}
-        # Per state, the size and state of each window that its runs can end in.
-        self._endings: list[tuple] = [()] * len(self._arcs)
+    def __init__(self, items: Iterable[tuple[object, Iterable[bytes]]], window: int):
+        self._window, self._numbers, self._item_ids = window, {}, []
+        graph, texts = _Graph(), []
         for item_id, words in items:
-            self._mark_windows(item_id, words, min(window, len(words)))
-        for state in sorted(range(1, len(self._arcs)), key=self._depths.__getitem__):
-            self._endings[state] += self._endings[self._links[state]]
+            numbers = (self._numbers.setdefault(word, len(self._numbers)) for word in words)
+            texts.append(array("i", numbers))
+            self._item_ids.append(item_id)
+            graph.add(texts[-1])
+        self._links, self._depths, n_states = graph.links, graph.depths, len(graph.links)
+
+        windows = (graph.windows(text, window) for text in texts)
+        owned = ((state, item) for item, states in enumerate(windows) for state in states)
+        self._first_owners, self._owners = _by_state(owned, 2, n_states)
+        self._first_arcs, self._words, self._targets = _by_state(graph.arcs(), 3, n_states)
+        self._endings = _nearest_marked(self._links, np.diff(self._first_owners) > 0)
 
     def scan(self, words: Iterable[bytes]) -> Overlap:
         """Stream a text through the automaton, tracking the longest match at each word."""
-        arcs, links, depths, endings = self._arcs, self._links, self._depths, self._endings
-        known = arcs[_ROOT]
+        first_arcs, labels, targets = self._first_arcs, self._words, self._targets
+        links, depths, endings = self._links, self._depths, self._endings
         state, length, end, longest, windows, seen = _ROOT, 0, 0, 0, [], set()
-        for end, word in enumerate(words, start=1):
-            if word not in known:
+        for end, word in enumerate(map(self._numbers.get, words), start=1):
+            if word is None:
                 state, length = _ROOT, 0
                 continue
-            while word not in arcs[state]:
+            while state:
+                beyond = first_arcs[state + 1]
+                arc = bisect_left(labels, word, first_arcs[state], beyond)
+                if arc < beyond and labels[arc] == word:
+                    break
                 state = links[state]
                 length = depths[state]
-            state, length = arcs[state][word], length + 1
+            else:
+                # The root's arcs come first, and it has one for every word.
+                arc = word
+            state, length = targets[arc], length + 1
             if length > longest:
                 longest = length
-            for size, window in endings[state]:
-                if size <= length:
+            ending = endings[state]
+            while ending:
+                if (size := min(self._window, depths[ending])) <= length:
                     windows.append((end - size, end))
-                    seen.add(window)
-        item_ids = set().union(*(self._owners[window] for window in seen))
-        return Overlap(end, longest, windows, item_ids)
+                    seen.add(ending)
+                ending = endings[links[ending]]
+        return Overlap(end, longest, windows, self._owner_ids(seen))
+
+    def _owner_ids(self, states: Iterable[int]) -> set:
+        ranges = (slice(*self._first_owners[state : state + 2]) for state in states)
+        return {self._item_ids[item] for owners in ranges for item in self._owners[owners]}
+
+
+class _Graph:
+    """The automaton while it grows. Most states keep a single arc, and need no dictionary."""
+
+    def __init__(self):
+        self.links, self.depths = array("i", [-1]), array("i", [0])
+        self._first_words, self._first_targets = array("i", [_NO_WORD]), array("i", [_ROOT])
+        self._further: dict[int, dict[int, int]] = {}
+
+    def add(self, words: array) -> None:
+        """Take in all runs of one more item."""
+        state = _ROOT
+        for word in words:
+            state = self._extend(state, word)
+
+    def arcs(self) -> Iterator[tuple[int, int, int]]:
+        """Each arc's state, word and target."""
+        for state, (word, target) in enumerate(zip(self._first_words, self._first_targets)):
+            if word != _NO_WORD:
+                yield state, word, target
+        for state, further in self._further.items():
+            for word, target in further.items():
+                yield state, word, target
+
+    def windows(self, words: array, window: int) -> Iterator[int]:
+        """The state of each window of an item."""
+        state, size = _ROOT, min(window, len(words))
+        for end, word in enumerate(words, start=1):
+            state = self._target(state, word)
+            while self.depths[self.links[state]] >= size:
+                state = self.links[state]
+            if end >= size:
+                yield state
 
-    def _extend(self, last: int, word: bytes) -> int:
+    def _extend(self, last: int, word: int) -> int:
         """The state for the item read so far, which led to `last`, and one more word."""
-        if word in self._arcs[last]:
+        if self._target(last, word):
             return self._exact_target(last, word)
-        new = self._add_state({}, _ROOT, self._depths[last] + 1)
-        while last >= 0 and word not in self._arcs[last]:
-            self._arcs[last][word] = new
-            last = self._links[last]
+        new = self._add_state(_ROOT, self.depths[last] + 1)
+        while last >= 0 and not self._target(last, word):
+            self._point(last, word, new)
+            last = self.links[last]
         if last >= 0:
-            self._links[new] = self._exact_target(last, word)
+            self.links[new] = self._exact_target(last, word)
         return new
 
-    def _exact_target(self, state: int, word: bytes) -> int:
+    def _exact_target(self, state: int, word: int) -> int:
         """The target of an arc, first split from any longer runs that it also stands for."""
-        target, depth = self._arcs[state][word], self._depths[state] + 1
-        if self._depths[target] == depth:
+        target, depth = self._target(state, word), self.depths[state] + 1
+        if self.depths[target] == depth:
             return target
-        clone = self._add_state(dict(self._arcs[target]), self._links[target], depth)
-        self._links[target] = clone
-        while state >= 0 and self._arcs[state].get(word) == target:
-            self._arcs[state][word] = clone
-            state = self._links[state]
+        first_arc = self._first_words[target], self._first_targets[target]
+        clone = self._add_state(self.links[target], depth, *first_arc)
+        if target in self._further:
+            self._further[clone] = dict(self._further[target])
+        self.links[target] = clone
+        while state >= 0 and self._target(state, word) == target:
+            self._point(state, word, clone)
+            state = self.links[state]
         return clone
 
-    def _add_state(self, arcs: dict[bytes, int], link: int, depth: int) -> int:
-        self._arcs.append(arcs)
-        self._links.append(link)
-        self._depths.append(depth)
-        return len(self._arcs) - 1
+    def _add_state(self, link: int, depth: int, word: int = _NO_WORD, target: int = _ROOT) -> int:
+        self.links.append(link)
+        self.depths.append(depth)
+        self._first_words.append(word)
+        self._first_targets.append(target)
+        return len(self.links) - 1
 
-    def _mark_windows(self, item_id: object, words: Sequence[bytes], size: int) -> None:
-        state = _ROOT
-        for end, word in enumerate(words, start=1):
-            state = self._arcs[state][word]
-            while self._depths[self._links[state]] >= size:
-                state = self._links[state]
-            if end >= size:
-                self._owners.setdefault(state, set()).add(item_id)
-                self._endings[state] = ((size, state),)
+    def _target(self, state: int, word: int) -> int:
+        if self._first_words[state] == word:
+            return self._first_targets[state]
+        return self._further[state].get(word, _ROOT) if state in self._further else _ROOT
+
+    def _point(self, state: int, word: int, target: int) -> None:
+        if self._first_words[state] in (word, _NO_WORD):
+            self._first_words[state], self._first_targets[state] = word, target
+        else:
+            self._further.setdefault(state, {})[word] = target
+
+
+def _by_state(rows: Iterable[tuple], width: int, n_states: int) -> list[array]:
+    """Sort rows that start with a state: where each state's rows begin, then the other columns."""
+    columns = np.fromiter(chain.from_iterable(rows), np.int32).reshape(-1, width).T
+    states, *others = columns[:, np.lexsort(columns[::-1])]
+    return [*map(_packed, [np.searchsorted(states, np.arange(n_states + 1)), *others])]
+
+
+def _nearest_marked(links: array, is_marked: np.ndarray) -> array:
+    """Per state, the first marked one on its way along the suffix links, itself included."""
+    nearest = np.where(is_marked, np.arange(len(links)), np.maximum(links, _ROOT))
+    while ((further := nearest[nearest]) != nearest).any():
+        nearest = further
+    return _packed(nearest)
+
+
+def _packed(numbers: np.ndarray) -> array:
+    """The numbers in a form that is quicker than numpy's to read one by one."""
+    return array("i", numbers.astype(np.int32).tobytes())
