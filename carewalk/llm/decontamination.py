@@ -12,7 +12,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewalk.llm.batches import annotate, pieces, utf8
+from carewalk.llm.batches import annotate, pieces, unused_name, utf8
 from carewalk.llm.suffix_automaton import SuffixAutomaton
 from carewalk.llm.words import split_words, word_array, word_bounds
 from carewalk.scratch import materialize
@@ -21,10 +21,7 @@ from carewalk.scratch import materialize
 AUTOMATON_WORDS = 1_500_000
 
 _SPANS = "array<struct<start: long, end: long>>"
-_FINDINGS = (
-    f"n_words long, n_hit long, longest_match long, spans {_SPANS}, item_ids array<string>, "
-    "clean_text string"
-)
+_FINDINGS = f"n_words long, n_hit long, longest_match long, spans {_SPANS}, item_ids array<string>"
 
 
 def find_contamination(
@@ -56,21 +53,21 @@ def find_contamination(
         "spans": F.array().cast(_SPANS),
         "item_ids": F.array().cast("array<string>"),
     }
-    found, stored = docs.withColumns(nothing_yet), None
+    found, stored, cut = docs.withColumns(nothing_yet), None, unused_name()
     for number, automaton in enumerate(_automata(benchmark, window, automaton_words)):
         if number:
             stored = stored.replace(found) if stored else materialize(found)
             found = stored.rows
-        found = _scan(found, automaton, text_col)
+        found = _scan(found, automaton, text_col, cut)
 
     limit = Fraction(str(max_coverage)).limit_denominator()
     is_covered = F.col("n_hit") * limit.denominator >= F.col("n_words") * limit.numerator
     return found.withColumns(
         {
-            "clean_text": F.coalesce("clean_text", text_col),
+            "clean_text": F.coalesce(cut, text_col),
             "contaminated": (F.col("n_hit") > 0) & is_covered,
         }
-    )
+    ).drop(cut)
 
 
 def _automata(benchmark: DataFrame, window: int, max_words: int) -> Iterator[SuffixAutomaton]:
@@ -85,8 +82,8 @@ def _automata(benchmark: DataFrame, window: int, max_words: int) -> Iterator[Suf
         yield SuffixAutomaton(((item, split_words(bytes(text))) for item, text in texts), window)
 
 
-def _scan(docs: DataFrame, automaton: SuffixAutomaton, text_col: str) -> DataFrame:
-    """Add the findings of one automaton to those of the earlier ones."""
+def _scan(docs: DataFrame, automaton: SuffixAutomaton, text_col: str, cut: str) -> DataFrame:
+    """Add one automaton's findings to the earlier ones, and as `cut` what their spans leave."""
 
     def findings(*columns: list) -> Iterator[tuple]:
         for text, longest, earlier, item_ids in zip(*columns):
@@ -102,7 +99,7 @@ def _scan(docs: DataFrame, automaton: SuffixAutomaton, text_col: str) -> DataFra
             )
 
     so_far = map(F.col, ("longest_match", "spans", "item_ids"))
-    return annotate(docs, text_col, findings, _FINDINGS, *so_far)
+    return annotate(docs, text_col, findings, f"{_FINDINGS}, {cut} string", *so_far)
 
 
 def _merged(windows: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
