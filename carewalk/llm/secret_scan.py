@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewalk.llm.batches import Slices, annotate, map_texts
+from carewalk.llm.batches import Slices, annotate, map_texts, unused_name
 from carewalk.llm.format_grammar import Format, infer_format, plain_format
 from carewalk.llm.samples import balanced_sample
 from carewalk.scratch import materialize
@@ -30,12 +30,10 @@ BASE_PATTERNS = {
 LEARNED = "learned"
 # The label of examples that are no credentials.
 ORDINARY = "ordinary"
-# Longer examples are blobs rather than credentials, and are not learned from.
-MAX_EXAMPLE_LENGTH = 256
+# A shorter token seldom holds enough evidence for any format.
+CANDIDATE_LENGTH = 16
 
 _BASE = {kind: (re.compile(pattern), least) for kind, (pattern, least) in BASE_PATTERNS.items()}
-# Sixteen or more characters; a shorter token holds too little evidence for any format.
-_CANDIDATE = re.compile(r"(?a)[\w+/-][\w+/.-]{14,}[\w+/-]={0,2}")
 
 
 class Secret(NamedTuple):
@@ -64,8 +62,11 @@ class SecretModel:
         return likelihood - max(form.log_likelihood(candidate) for form in self.ordinary), label
 
 
-def label_by_patterns(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def label_by_patterns(
+    docs: DataFrame, text_col: str = "text", min_length: int = CANDIDATE_LENGTH
+) -> DataFrame:
     """(`label`, `value`) examples: what the patterns find by kind, and the other candidates."""
+    candidates = _candidate_pattern(min_length)
 
     def examples(slices: Slices) -> Iterator[tuple]:
         for texts in slices:
@@ -73,20 +74,23 @@ def label_by_patterns(docs: DataFrame, text_col: str = "text") -> DataFrame:
             for text in map(bytes.decode, texts):
                 base = _base_matches(text)
                 found.update((kind, match[match.lastindex]) for kind, match in base)
-                found.update((ORDINARY, match[0]) for match in _other_candidates(text, base))
+                found.update((ORDINARY, match[0]) for match in _outside(base, candidates, text))
             if found:
                 yield tuple(map(list, zip(*found)))
 
     return map_texts(docs, text_col, examples, "label string, value string")
 
 
-def fit_secret_model(examples: DataFrame, max_rows: int = 4000) -> SecretModel:
+def fit_secret_model(
+    examples: DataFrame, max_rows: int = 4000, max_length: int = 256
+) -> SecretModel:
     """Infer one format per `label` from at most `max_rows` distinct `value`s in all.
 
-    Rows with a null are skipped. Without examples, only the fixed patterns will find anything.
+    Rows with a null are skipped, and so are values of over `max_length` characters, which are
+    blobs rather than credentials. Without examples, only the fixed patterns will find anything.
     """
     usable = examples.select("label", "value").dropna()
-    distinct = materialize(usable.where(F.length("value") <= MAX_EXAMPLE_LENGTH).distinct())
+    distinct = materialize(usable.where(F.length("value") <= max_length).distinct())
     values: dict[str, list[str]] = {ORDINARY: []}
     for label, value in balanced_sample(distinct.rows, "value", "label", max_rows).collect():
         values.setdefault(label, []).append(value)
@@ -97,20 +101,28 @@ def fit_secret_model(examples: DataFrame, max_rows: int = 4000) -> SecretModel:
 
 
 def find_secrets(
-    docs: DataFrame, model: SecretModel, min_log_odds: float = 10.0, text_col: str = "text"
+    docs: DataFrame,
+    model: SecretModel,
+    min_log_odds: float = 10.0,
+    text_col: str = "text",
+    min_length: int = CANDIDATE_LENGTH,
 ) -> DataFrame:
     """Add the `secrets` of each text, and the text with each of them `redacted`.
 
+    Every token of `min_length` or more characters is a candidate, and is reported if its log-odds
+    reach `min_log_odds`.
+
     Findings are ordered by start, then by kind as in `BASE_PATTERNS`, with learned ones last. A
     pattern's finding is its whole match; a candidate inside one is not reported again. A text
     without findings has an empty list and stays as it is, even if null.
     """
+    candidates = _candidate_pattern(min_length)
 
     def findings(texts: list[bytes]) -> Iterator[tuple]:
         for text in map(bytes.decode, texts):
             base = _base_matches(text)
             secrets = [Secret(kind, *match.span()) for kind, match in base]
-            for match in _other_candidates(text, base):
+            for match in _outside(base, candidates, text):
                 log_odds, label = model.judge(match[0])
                 if log_odds >= min_log_odds:
                     secrets.append(Secret(LEARNED, *match.span(), label, log_odds))
@@ -118,8 +130,9 @@ def find_secrets(
             yield secrets, _redact(text, secrets) if secrets else None
 
     secret = "struct<kind: string, start: long, end: long, resembles: string, log_odds: double>"
-    found = annotate(docs, text_col, findings, f"secrets array<{secret}>, redacted string")
-    return found.withColumn("redacted", F.coalesce("redacted", text_col))
+    changed = unused_name()
+    found = annotate(docs, text_col, findings, f"secrets array<{secret}>, {changed} string")
+    return found.withColumn("redacted", F.coalesce(changed, text_col)).drop(changed)
 
 
 def _base_matches(text: str) -> list[tuple[str, re.Match]]:
@@ -131,10 +144,18 @@ def _base_matches(text: str) -> list[tuple[str, re.Match]]:
     ]
 
 
-def _other_candidates(text: str, base: list[tuple[str, re.Match]]) -> Iterator[re.Match]:
+def _candidate_pattern(min_length: int) -> re.Pattern:
+    if min_length < 2:
+        raise ValueError("A candidate needs at least two characters.")
+    return re.compile(rf"(?a)[\w+/-][\w+/.-]{{{min_length - 2},}}[\w+/-]={{0,2}}")
+
+
+def _outside(
+    base: list[tuple[str, re.Match]], candidates: re.Pattern, text: str
+) -> Iterator[re.Match]:
     """The candidates that lie within no base match."""
     ahead, covered_to = sorted((match.span() for _, match in base), reverse=True), 0
-    for candidate in _CANDIDATE.finditer(text):
+    for candidate in candidates.finditer(text):
         while ahead and ahead[-1][0] <= candidate.start():
             covered_to = max(covered_to, ahead.pop()[1])
         if candidate.end() > covered_to:

@@ -55,6 +55,15 @@ def test_a_format_can_be_taught_by_labelled_examples(docs, frame):
     assert secret[:4] == ("learned", 2, 21, "vendor")
 
 
+def test_short_credentials_are_found_once_short_tokens_are_candidates(docs, frame):
+    examples = frame([("pin", f"pin_{hex_key(n, 8)}") for n in range(200)], EXAMPLES)
+    texts = docs([f"use pin_{hex_key('new', 8)} afterwards"])
+    model, untaught = fit_secret_model(examples), fit_secret_model(examples, max_length=11)
+    assert find_secrets(texts, model, min_length=8).first().redacted == "use [REDACTED] afterwards"
+    assert not find_secrets(texts, model).first().secrets
+    assert not find_secrets(texts, untaught, min_length=8).first().secrets
+
+
 def test_overlapping_findings_are_redacted_once_without_any_example(docs, frame):
     texts = [f"a token: {hex_key(1, 30)}, {access_key(1)} b", "token=short", None]
     given = docs(texts).withColumn("secrets", F.lit(1))
@@ -64,3 +73,10 @@ def test_overlapping_findings_are_redacted_once_without_any_example(docs, frame)
         ([], "token=short"),
         ([], None),
     ]
+
+
+def test_a_redacted_text_can_be_scanned_again(docs, frame):
+    model = fit_secret_model(frame([], EXAMPLES))
+    once = find_secrets(docs([f"a {access_key(1)}", "clean", None]), model)
+    twice = find_secrets(once, model, text_col="redacted")
+    assert rows_of(twice.select("redacted")) == [("a [REDACTED]",), ("clean",), (None,)]
