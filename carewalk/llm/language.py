@@ -20,8 +20,6 @@ UNDETERMINED = "und"
 # Whatever the calibration says, a text is rejected below the first probability and accepted
 # from the second.
 THRESHOLD_RANGE = (0.5, 0.8)
-# A training text is represented by this many subwords, drawn evenly from all of it.
-SUBWORDS_PER_EXAMPLE = 256
 
 _LONGEST_SUBWORD = 4
 _BUCKET_BITS, _WIDTH = 17, 16
@@ -91,9 +89,11 @@ def fit_language_model(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "lang",
+    subwords_per_row: int = 256,
 ) -> LanguageModel:
     """Learn from at most `max_rows` labelled documents, shared evenly among the languages.
 
+    Each of them is represented by `subwords_per_row` subwords, drawn evenly from all of its text.
     The threshold is set so that the share `false_rejections` of rightly named texts falls below
     it, within `THRESHOLD_RANGE`. Rows with a null id or label or without a letter are skipped, and
     repeated rows count once.
@@ -102,13 +102,13 @@ def fit_language_model(
     sample = samples.balanced_sample(labels.dropna(), "id", "label", max_rows)
 
     def even_samples(texts: list[bytes]) -> Iterator[tuple]:
-        return (_even_sample(text, SUBWORDS_PER_EXAMPLE) for text in texts)
+        return (_even_sample(text, subwords_per_row) for text in texts)
 
     texts = samples.labelled_texts(docs, sample, id_col, text_col)
     described = annotate(texts, "text", even_samples, "n_subwords long, buckets array<int>")
     table = samples.collect_examples(described.where("n_subwords > 0").drop("text"), max_rows)
     languages, classes = np.unique(table["label"].to_numpy(), return_inverse=True)
-    buckets = as_matrix(table["buckets"], SUBWORDS_PER_EXAMPLE)
+    buckets = as_matrix(table["buckets"], subwords_per_row)
 
     spare = for_calibration(len(classes))
     model = _descend(languages.tolist(), buckets[~spare], classes[~spare])
