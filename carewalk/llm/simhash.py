@@ -1,6 +1,7 @@
 """Near-duplicate detection by SimHash fingerprints (Charikar, STOC 2002)."""
 
 import itertools
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from carewalk.llm.hamming import spanning_links
 from carewalk.llm.survivors import keep_chosen
 from carewalk.operators.components import component_labels
 from carewalk.operators.skew import lookup_join
-from carewalk.scratch import materialize
+from carewalk.scratch import materialize, materialize_alone
 
 SHINGLE_SEED = 42
 
@@ -66,21 +67,29 @@ def find_near_copies(
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     prints = materialize(add_fingerprints(texts, shingle_words).drop("text"))
-    # However many copies a text has, they take part in the search as one fingerprint.
-    distinct = materialize(prints.rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
+    named = materialize_alone(docs.sparkSession, partial(_components, prints.rows, max_distance))
+    return lookup_join(prints.rows, named.rows, named.count, "fingerprint", "left").select(
+        F.col("id").alias(id_col),
+        "fingerprint",
+        F.coalesce("component_id", "id").alias("component_id"),
+    )
+
 
+def _components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """The `component_id` of each `fingerprint`, but for those of rows that stand alone."""
+    # However many copies a text has, they take part in the search as one fingerprint.
+    distinct = materialize(
+        prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+    )
     links = spanning_links(distinct.rows.select("fingerprint"), max_distance)
     labels = component_labels(links).toDF("fingerprint", "label")
     members = materialize(
-        distinct.rows.join(labels, "fingerprint", "left").withColumn(
-            "label", F.coalesce("label", "fingerprint")
-        )
+        distinct.rows.join(labels, "fingerprint", "left")
+        .where("n > 1 OR label IS NOT NULL")
+        .selectExpr("fingerprint", "first_id", "nvl(label, fingerprint) AS label")
     )
     names = members.rows.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    named = lookup_join(members.rows, names, members.count, "label")
-    return lookup_join(prints.rows, named, members.count, "fingerprint").select(
-        F.col("id").alias(id_col), "fingerprint", "component_id"
-    )
+    return lookup_join(members.rows, names, members.count, "label").drop("label", "first_id")
 
 
 def drop_near_copies(

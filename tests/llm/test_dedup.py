@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,13 @@ def test_a_lightly_edited_text_joins_its_original_and_no_other(docs):
     assert_same_rows(found, [(0, 0), (1, 1), (2, 0)])
 
 
+def test_the_search_leaves_only_the_two_tables_that_its_result_reads(spark, docs):
+    checkpoints = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(checkpoints.glob("*/*"))
+    assert find_near_copies(docs([prose(1, 3000), prose(1, 3001)])).count() == 2
+    assert len(set(checkpoints.glob("*/*")) - before) == 2
+
+
 def clustered_fingerprints(max_distance):
     """Walks whose steps are just within or just beyond the distance, some within a few bits."""
     draw, values = random.Random(max_distance), {0, 2**63, 2**64 - 1}
