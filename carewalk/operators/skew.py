@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -94,7 +95,7 @@ class HotKeys:
         """Whether a row's key is one that gets split."""
         return self._n_salts(key) > 1
 
-    def salted(self, rows: DataFrame, key: str) -> DataFrame:
+    def salted(self, rows: DataFrame, key: str, salt: str = SALT) -> DataFrame:
         """Add a salt that spreads the rows of hot keys.
 
         It depends on a row's content and its input partition. That splits even exact copies,
@@ -108,11 +109,11 @@ class HotKeys:
             if not re.search(r"\b(double|float|map|variant)\b", kind)
         ]
         mixed = F.xxhash64(*exact, F.spark_partition_id())
-        return rows.withColumn(SALT, F.pmod(mixed, self._n_salts(key)).cast("int"))
+        return rows.withColumn(salt, F.pmod(mixed, self._n_salts(key)).cast("int"))
 
-    def copied(self, rows: DataFrame, key: str) -> DataFrame:
+    def copied(self, rows: DataFrame, key: str, salt: str = SALT) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._n_salts(key) - 1)))
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._n_salts(key) - 1)))
 
     def join(
         self, many: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -121,8 +122,9 @@ class HotKeys:
         keys = [on] if isinstance(on, str) else list(on)
         if not self.salts:
             return many.join(lookup, keys, how)
-        salted, copied = self.salted(many, keys[-1]), self.copied(lookup, keys[-1])
-        return salted.join(copied, [*keys, SALT], how).drop(SALT)
+        salt = f"{SALT}_{uuid.uuid4().hex[:12]}"
+        salted, copied = self.salted(many, keys[-1], salt), self.copied(lookup, keys[-1], salt)
+        return salted.join(copied, [*keys, salt], how).drop(salt)
 
     def _n_salts(self, key: str) -> Column:
         n_salts = F.when(F.isnull(key), self.salts.get(None, 1))

@@ -47,6 +47,12 @@ def test_a_salted_join_equals_a_plain_one(frame, how):
     assert_same_rows(salted, rows_of(many.join(lookup, "key", how)))
 
 
+def test_a_salted_join_keeps_a_column_that_is_named_like_the_salt(frame):
+    many = frame([("hot", "mine")], f"key string, {SALT} string")
+    joined = HotKeys({"hot": 4}, 4).join(many, frame([("hot", 1)], "key string, n int"), "key")
+    assert rows_of(joined) == [("hot", "mine", 1)]
+
+
 @pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
 def test_only_a_side_of_checked_size_is_broadcast(spark, as_if_large, size, is_broadcast):
     with pytest.MonkeyPatch.context() as patch:
