@@ -5,10 +5,14 @@ All but the last return the columns that they were given, whatever these are cal
 input gives an empty output.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+
+With `--work-dir FOLDER` every stage's documents are kept, and a run that broke off goes on from
+its last finished stage.
 """
 
 import argparse
 import logging
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +28,7 @@ from carewalk.llm.queries import read, round_trip_digests, standard_tokenizer
 from carewalk.llm.simhash import drop_near_copies
 from carewalk.session import cluster_session, fit_partitions
 from carewalk.sources import files
-from carewalk.sources.tables import table_path
+from carewalk.sources.tables import table_path, write_new_table
 
 logger = logging.getLogger("carewalk.llm")
 
@@ -92,6 +96,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like `run`, but keep each stage's result in the shared `work_dir` and skip finished ones.
+
+    A stage is finished once a record beside its table names that table and counts its documents.
+    Records are named after what the stage read, so changed input files start the run afresh.
+    Nothing in `work_dir` is removed. Take a new one after changing the code or the tokenizer.
+    """
+    docs = read(spark, sf_dir, "documents")
+    input_files = docs.inputFiles() + read(spark, sf_dir, "benchmark").inputFiles()
+    version = files.fingerprint(spark, input_files)
+    for name, stage in STAGES:
+        record_file = f"{work_dir}/{name}-of-{version}.json"
+        if not (record := files.read_record(spark, record_file)):
+            table = f"{name}-{uuid.uuid4().hex[:12]}"
+            with scratch.scope(spark):
+                written = write_new_table(stage(spark, docs, sf_dir), f"{work_dir}/{table}", {})
+            record = {"table": table, "documents": written.count}
+            files.write_record(spark, record_file, record)
+        version = record["table"]
+        docs = spark.read.parquet(f"{work_dir}/{version}")
+        logger.info("%s: %d documents", name, record["documents"])
+    return docs
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """The text, with the whole row set aside where no added column can replace part of it."""
     return docs.select(F.struct("*").alias("original"), "text")
@@ -102,12 +130,14 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("--work-dir", help="a shared folder that keeps the stages, to resume from")
     args = parser.parse_args()
+    job = partial(run_resumably, work_dir=args.work_dir) if args.work_dir else run
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
     with cluster_session("corpus pipeline") as spark, scratch.scope(spark):
         fit_partitions(spark, files.size(spark, table_path(args.tables, "documents")))
-        run(spark, args.tables).write.parquet(args.output)
+        job(spark, args.tables).write.parquet(args.output)
 
 
 if __name__ == "__main__":
