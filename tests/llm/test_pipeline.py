@@ -55,3 +55,34 @@ def test_the_whole_run_copes_with_odd_and_empty_tables(spark, request, name):
     digests = [digest for (digest,) in rows_of(result.select("decoded_sha256"))]
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
     assert len(digests) == len(set(digests)) >= len(corpus.texts()) / 2
+
+
+def test_a_broken_run_resumes_at_its_failed_stage_unless_the_input_changed(
+    spark, tmp_path, monkeypatch
+):
+    calls = []
+
+    def stage(name, condition):
+        def apply(_spark, docs, _folder):
+            calls.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    def kept_ids(last_condition):
+        calls.clear()
+        stages = [stage("first", "doc_id != 0"), stage("last", last_condition)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        result = corpus_pipeline.run_resumably(spark, str(tmp_path), str(tmp_path / "work"))
+        return sorted(doc_id for (doc_id,) in rows_of(result.select("doc_id")))
+
+    def deliver(n_documents):
+        write_corpus(tmp_path, {"documents": [(n, "a", "en", "", 1) for n in range(n_documents)]})
+
+    deliver(3)
+    with pytest.raises(Exception, match="made-up failure"):
+        kept_ids("assert_true(doc_id < 2, 'made-up failure') IS NULL")
+    assert (kept_ids("doc_id != 1"), calls) == ([2], ["last"])
+    assert (kept_ids("doc_id != 1"), calls) == ([2], [])
+    deliver(4)
+    assert (kept_ids("doc_id != 1"), calls) == ([2, 3], ["first", "last"])
