@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.llm.corpora import TEXTS, Corpus, odd_tables, write_corpus
+from tests.llm.corpora import CLASHING_COLUMNS, TEXTS, Corpus, odd_tables, write_corpus
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +15,7 @@ def sample_corpus() -> Corpus:
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> Corpus:
-    return write_corpus(tmp_path_factory.mktemp("odd-corpus"), odd_tables())
+    return write_corpus(tmp_path_factory.mktemp("odd-corpus"), odd_tables(), CLASHING_COLUMNS)
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.support.datasets import arrow_table
@@ -18,6 +19,12 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 TEXTS = "doc_id bigint, text string"
+# Names that the operators use for results or along the way, and two that need quoting.
+CLASHING_COLUMNS = """
+    id row label Score held_out predicted host PATH rule verdict blocked features secrets redacted
+    spans content kept keep_id token_ids decoded n_tokens n_words n_hit item_ids clean_text
+    fingerprint component_id lang_pred words tokens labels original count _salt a.b a`b
+""".split()
 
 SYLLABLES = {
     "en": ["th", "er", "ing", "ly", "wh", "ou", "ed"],
@@ -43,9 +50,14 @@ class Corpus:
         return self.rows("SELECT doc_id, coalesce(text, '') FROM documents")
 
 
-def write_corpus(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> Corpus:
+def write_corpus(
+    folder: Path, tables: Mapping[str, Sequence[Sequence]], extra_columns: Sequence[str] = ()
+) -> Corpus:
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = arrow_table(tables.get(name, []), schema)
+        for column in extra_columns:
+            table = table.append_column(column, pa.repeat("mine", len(table)))
+        pq.write_table(table, folder / f"{name}.parquet")
     return Corpus(str(folder))
 
 
