@@ -28,7 +28,8 @@ _STEPS, _BATCH, _SUBWORDS_PER_STEP, _RATE = 2000, 64, 24, 0.5
 _HALF_EVIDENCE = 24
 _MIXER = np.uint32(0x9E3779B1)
 _LETTERS_ONLY = bytes(b if b > 0x7F or chr(b).isalpha() else ord(" ") for b in range(256))
-_POOLING_BLOCK = 2**14
+# So many embeddings fit the processor's cache, and their memory is reused from block to block.
+_POOLING_BLOCK = 2**12
 
 
 def has_letter(text: bytes) -> bool:
@@ -68,8 +69,8 @@ class LanguageModel:
         for buckets in parts:
             n_seen += len(buckets)
             for at in range(0, len(buckets), _POOLING_BLOCK):
-                block = self.embeddings.take(buckets[at : at + _POOLING_BLOCK], axis=0)
-                total += np.einsum("ij->j", block)
+                block = buckets[at : at + _POOLING_BLOCK]
+                total += np.einsum("ij->j", self.embeddings.take(block, axis=0))
         evidence = 1 / (1 + _HALF_EVIDENCE / (n_subwords or n_seen))
         return total @ self.output * (evidence / n_seen / self.temperature)
 
