@@ -51,22 +51,32 @@ def with_known_code(entries: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return with_taxonomy(entries, codes, "left").fillna(False, ["known_code"])
 
 
+def per_provider(lookup: DataFrame) -> DataFrame:
+    """Mark a table with a row per provider, so that joins with it sort and never broadcast.
+
+    Spark sizes it by the share of the directory's columns that it reads, although most others are
+    nearly empty. Millions of rows would then pass for a few megabytes, and be collected on the
+    driver and held by every task.
+    """
+    return lookup.hint("merge")
+
+
 def listed_ids(providers: DataFrame) -> DataFrame:
     """The distinct ids in the directory, as `npi_code`."""
-    return provider_details(providers).select("npi_code").dropna().distinct()
+    return per_provider(provider_details(providers).select("npi_code").dropna().distinct())
 
 
 def provider_names(providers: DataFrame) -> DataFrame:
     """One (`provider_id`, `name`) per id: its smallest organisation name, or else last name."""
     name = F.coalesce(*(F.min(F.nullif(part, F.lit(""))) for part in ("org_name", "last_name")))
     by_id = provider_details(providers).groupBy(F.col("npi_code").alias("provider_id"))
-    return by_id.agg(name.alias("name"))
+    return per_provider(by_id.agg(name.alias("name")))
 
 
 def provider_states(providers: DataFrame) -> DataFrame:
     """One (`provider_id`, `doc_state`) per id: the smallest valid state among its rows."""
     valid = provider_details(providers).where(text.is_state_code("doc_state"))
-    return (
+    return per_provider(
         valid.where("npi_code IS NOT NULL")
         .groupBy(F.col("npi_code").alias("provider_id"))
         .agg(F.min("doc_state").alias("doc_state"))
@@ -83,7 +93,7 @@ def provider_specialties(providers: DataFrame, taxonomy: DataFrame, *levels: str
         .groupBy("taxonomy_code")
         .agg(F.min(F.struct(*levels)).alias("labels"))
     )
-    return (
+    return per_provider(
         with_taxonomy(provider_details(providers).where("npi_code IS NOT NULL"), by_code)
         .groupBy(F.col("npi_code").alias("provider_id"))
         .agg(F.min("labels").alias("labels"))

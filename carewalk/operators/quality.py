@@ -46,7 +46,7 @@ def unreportable(
     ranks: DataFrame, providers: DataFrame, taxonomy: DataFrame, top_n: int
 ) -> DataFrame:
     """The ranked providers that the report's joins drop, why, and whether they are in the top."""
-    listed = (
+    listed = directory.per_provider(
         directory.with_known_code(directory.provider_details(providers), taxonomy)
         .groupBy(F.col("npi_code").alias("user_id"))
         .agg(F.bool_or("known_code").alias("known_code"))
