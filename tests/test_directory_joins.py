@@ -10,6 +10,7 @@ from tests.support.plans import physical_plan
 
 QUERIES = [
     "pagerank_per_state",
+    "unusual_referral_patterns",
 ]
 
 
