@@ -11,6 +11,7 @@ from tests.support.plans import physical_plan
 QUERIES = [
     "pagerank_per_state",
     "unusual_referral_patterns",
+    "rank_by_taxonomy",
 ]
 
 
