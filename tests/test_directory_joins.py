@@ -12,6 +12,7 @@ QUERIES = [
     "pagerank_per_state",
     "unusual_referral_patterns",
     "rank_by_taxonomy",
+    "specialty_referral_flows",
 ]
 
 
