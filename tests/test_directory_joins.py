@@ -14,6 +14,7 @@ QUERIES = [
     "rank_by_taxonomy",
     "specialty_referral_flows",
     "state_referral_flows",
+    "validate_referral_lines",
 ]
 
 
