@@ -21,7 +21,7 @@ from carewalk.operators import edges
 from carewalk.operators.cohesion import neighbour_counts
 from carewalk.operators.components import chain_labels
 from carewalk.operators.links import Links
-from carewalk.operators.skew import compact, lookup_join
+from carewalk.operators.skew import HotKeys, compact, lookup_join
 from carewalk.scratch import ScratchTable, materialize
 
 logger = logging.getLogger(__name__)
@@ -95,28 +95,40 @@ def _move_providers(pairs: ScratchTable, ends: int, moves: int) -> ScratchTable:
     )
     degrees = members.rows.selectExpr("node AS dst", "degree")
     routes = materialize(lookup_join(edges.both_ways(pairs.rows), degrees, members.count, "dst"))
+    hubs = HotKeys.find(routes.rows, "dst", n_rows=routes.count)
     with Links(routes.rows, n_rows=routes.count) as links:
         for preference in [_FIRST_CHOICE] + [_GAIN.format(ends=ends)] * (moves - 1):
-            members = members.replace(_choices(links, members, preference))
+            members = members.replace(_choices(links, hubs, members, preference))
     routes.drop()
     return members
 
 
-def _choices(links: Links, members: ScratchTable, preference: str) -> DataFrame:
+def _choices(links: Links, hubs: HotKeys, members: ScratchTable, preference: str) -> DataFrame:
     """The members, each under the label that it prefers among its own and its neighbours'."""
     volumes = members.rows.groupBy("label").agg(F.expr("sum(degree) AS volume"))
     placed = lookup_join(members.rows, volumes, members.count, "label")
     columns = ["degree", "label", "volume"]
     offers = links.send(placed.selectExpr("node AS src", "label", "volume"))
-    return (
-        offers.selectExpr("dst AS node", *columns, "false AS is_own")
-        .union(placed.selectExpr("node", *columns, "true AS is_own"))
-        .groupBy("node", *columns)
-        .agg(F.expr("count_if(NOT is_own) AS links"), F.expr("bool_or(is_own) AS is_own"))
+    votes = offers.selectExpr("dst AS node", *columns, "1L AS links", "false AS is_own").union(
+        placed.selectExpr("node", *columns, "0L", "true")
+    )
+
+    def tallied(rows: DataFrame) -> DataFrame:
+        totals = F.expr("sum(links) AS links"), F.expr("bool_or(is_own) AS is_own")
+        return rows.groupBy("node", *columns).agg(*totals)
+
+    # One shuffle serves both the tally and the choice. Only a hub's votes are tallied by label
+    # first, so that its choice is narrowed down by many tasks.
+    is_hub = hubs.holds("node")
+    groups = [votes.where(~is_hub).repartition("node"), votes.where(is_hub)]
+    ordinary, of_hubs = (
+        tallied(group)
         .groupBy("node", "degree")
         .agg(F.expr(f"max(struct({preference}, xxhash64(label), label)).label AS label"))
         .select(*members.rows.columns)
+        for group in groups
     )
+    return ordinary.union(of_hubs) if hubs.salts else ordinary
 
 
 def _contract(graph: DataFrame, labels: ScratchTable) -> DataFrame:
