@@ -15,6 +15,7 @@ QUERIES = [
     "specialty_referral_flows",
     "state_referral_flows",
     "validate_referral_lines",
+    "sole_destinations",
 ]
 
 
