@@ -16,6 +16,7 @@ QUERIES = [
     "state_referral_flows",
     "validate_referral_lines",
     "sole_destinations",
+    "rank_percentile_among_peers",
 ]
 
 
