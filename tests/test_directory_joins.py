@@ -17,6 +17,7 @@ QUERIES = [
     "validate_referral_lines",
     "sole_destinations",
     "rank_percentile_among_peers",
+    "approx_rank_quantiles",
 ]
 
 
