@@ -89,6 +89,22 @@ def look_up_ends(edges: DataFrame, nodes: ScratchTable, how: str = "inner") -> D
     return with_both_ends(edges, nodes.rows, HotKeys.find(edges, "src", "dst"), how)
 
 
+def numbered_totals(referrals: DataFrame, numbers: ScratchTable) -> DataFrame:
+    """`pair_totals` by `src_number` and `dst_number`, from a table of ids and their `number`."""
+    if can_broadcast(numbers.count):
+        return look_up_ends(pair_totals(referrals), numbers)
+    rows, hot = complete(referrals), hubs(referrals)
+    senders, targets = (numbers.rows.toDF(end, f"{end}_number") for end in ("src", "dst"))
+    # One shuffle by sender serves both the totals and the join, unless the sender is a hub.
+    is_hub = hot.holds("follower_id")
+    ordinary = pair_totals(rows.where(~is_hub).repartition("follower_id"))
+    sent = ordinary.join(senders.hint("merge"), "src")
+    if hot.salts:
+        few = F.broadcast(senders.where(hot.holds("src")))
+        sent = sent.unionByName(pair_totals(rows.where(is_hub)).join(few, "src"))
+    return hot.join(sent.drop("src"), targets.hint("merge"), "dst")
+
+
 def name_groups(members: ScratchTable, label: str, details: DataFrame | None = None) -> DataFrame:
     """Name each group of `provider_id`s with the same `label` after its smallest id.
 

@@ -13,7 +13,9 @@ from carewalk.sources import files
 from carewalk.sources.text import write_delimited
 
 _DETAILS = ["name", "state", "class", "rank"]
-_SIDES = {"from": "src", "to": "dst"}
+# Edges are described in reverse. The details that go through the second shuffle are then those of
+# the targets, which repeat more and so compress better.
+_SIDES = {"from": "dst", "to": "src"}
 
 
 @dataclass(frozen=True)
@@ -25,10 +27,10 @@ class PublishedGraph:
 
     def described_edges(self) -> DataFrame:
         """Each edge with the ids and details of its two ends, as an importer would see it."""
-        arcs = self.edges.toDF("src", "dst", "n_rows", "qty_total")
+        arcs = self.edges.toDF("dst", "src", "n_rows", "qty_total")
         return edges.with_both_ends(arcs, self.nodes, HotKeys.find(arcs, "src", "dst")).selectExpr(
-            "src_id AS follower_id",
-            "dst_id AS user_id",
+            "dst_id AS follower_id",
+            "src_id AS user_id",
             *(f"{end} AS {side}_number" for side, end in _SIDES.items()),
             "n_rows",
             "qty_total",
@@ -67,7 +69,7 @@ def publish_graph(
         for name, lookup in zip(_DETAILS, lookups):
             described = described.join(lookup.toDF("provider_id", name), "provider_id", "left")
         nodes = described.selectExpr("number", "provider_id AS id", *_DETAILS)
-        arcs = edges.look_up_ends(edges.pair_totals(referrals), numbers).selectExpr(
+        arcs = edges.numbered_totals(referrals, numbers).selectExpr(
             "src_number AS from_number", "dst_number AS to_number", "n_rows", "qty_total"
         )
         return PublishedGraph(
