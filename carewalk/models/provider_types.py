@@ -33,7 +33,8 @@ def predict_types(referrals: DataFrame, types: DataFrame, folds: int = DEFAULT_F
     model = materialize(_fit(nodes.rows, links, folds))
 
     sides = f"stack(2, src, src_fold, {_REFERS_TO}, 1, dst, dst_fold, {_REFERRED_BY}, 1)"
-    signals = materialize(
+    # The window leaves these rows partitioned by provider, so scoring them needs no more shuffles.
+    signals = (
         nodes.rows.selectExpr("provider_id", "fold", "'' AS signal", "0 AS n")
         .union(links.selectExpr(sides).dropna())
         .groupBy("provider_id", "fold", "signal")
@@ -43,7 +44,7 @@ def predict_types(referrals: DataFrame, types: DataFrame, folds: int = DEFAULT_F
     # Rounding lets equal scores tie, whatever the order in which they were summed.
     score = F.expr("round(max(prior + n_all * unseen) + sum(n * evidence), 9) AS score")
     predicted = (
-        lookup_join(signals.rows, model.rows, model.count, ["fold", "signal"])
+        lookup_join(signals, model.rows, model.count, ["fold", "signal"])
         .groupBy("provider_id", "type")
         .agg(score)
         .groupBy("provider_id")
