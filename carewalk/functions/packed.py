@@ -1,6 +1,10 @@
-"""Arithmetic on one block of nodes, whose values travel as packed (slot, value) entries."""
+"""Arithmetic on one block of nodes, whose values travel as packed (slot, value) entries.
+
+Whole numbers can travel as "counts" instead, which take about three bytes where entries take ten.
+"""
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +46,78 @@ def summed(keys: np.ndarray, values: np.ndarray, size: int = SLOTS) -> tuple[np.
     return distinct, np.bincount(keys, values)[distinct]
 
 
+def greatest(keys: np.ndarray, values: np.ndarray, size: int = SLOTS) -> tuple[np.ndarray, ...]:
+    """Like `summed`, for the greatest of each key's values, which must be positive."""
+    best = np.zeros(size, values.dtype)
+    np.maximum.at(best, keys, values)
+    distinct = np.flatnonzero(best)
+    return distinct, best[distinct]
+
+
+def counts_of(values: np.ndarray) -> bytes:
+    """A whole number for every slot, packed without the zeros. Packings may be concatenated."""
+    slots = np.flatnonzero(values)
+    return records_of(slots, values[slots])
+
+
+def records_of(slots: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Counts with several values for each of the `slots`. The first column has no zeros."""
+    return _pack_counts(np.array([len(slots)]), slots, *columns)[0].as_py()
+
+
+def unpack_counts(counts: bytes | None, width: int = 1) -> tuple[np.ndarray, ...]:
+    """The slots of packed counts, and their `width` columns of values."""
+    gaps, *columns = _from_varints(counts or b"").reshape(-1, 1 + width).T
+    used = np.flatnonzero(columns[0])
+    folded = (column[used] for column in columns)
+    return np.cumsum(gaps)[used] % SLOTS, *((values >> 1) ^ -(values & 1) for values in folded)
+
+
+def dense_counts(counts: bytes | None) -> np.ndarray:
+    """The sum of the counts in every slot; 0 where there are none."""
+    return np.bincount(*unpack_counts(counts), minlength=SLOTS).astype(np.int64)
+
+
+def _pack_counts(ends: np.ndarray, slots: np.ndarray, *columns: np.ndarray) -> pa.Array:
+    """One packing for each run of records up to one of `ends`. The first column has no zeros."""
+    records = np.empty((len(slots) + len(ends), 1 + len(columns)), np.int64)
+    # Slots are stored as gaps. A closing record leads back to slot 0, where every packing starts.
+    records[:, 0] = np.diff(np.insert(slots.astype(np.int64), ends, 0), prepend=0) % SLOTS
+    for index, column in enumerate(columns, 1):
+        values = np.insert(column.astype(np.int64), ends, 0)
+        records[:, index] = (values << 1) ^ (values >> 63)
+    data, stops = _varints(records.ravel())
+    closing = (ends + np.arange(1, len(ends) + 1)) * records.shape[1] - 1
+    offsets = np.append(0, stops[closing]).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(ends), buffers)
+
+
+def _varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of at least 0 at seven bits a byte, lowest first, and where each of them stops."""
+    lengths = np.ones(len(numbers), np.int8)
+    for shift in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        lengths += numbers >= 1 << shift
+    stops = np.cumsum(lengths, dtype=np.intp)
+    data, at = np.empty(lengths.sum(), np.uint8), stops - lengths
+    while len(numbers):
+        data[at] = numbers.astype(np.uint8) | 128
+        longer = np.flatnonzero(numbers >= 128)
+        numbers, at = numbers[longer] >> 7, at[longer] + 1
+    data[stops - 1] &= 127
+    return data, stops
+
+
+def _from_varints(packed: bytes) -> np.ndarray:
+    data = np.frombuffer(packed, np.uint8)
+    at = np.flatnonzero(data < 128)
+    numbers, index = data[at].astype(np.int64), np.arange(len(at))
+    while len(longer := np.flatnonzero(data[at - 1] >= 128)):
+        index, at = index[longer], at[longer] - 1
+        numbers[index] = (numbers[index] << 7) | (data[at] & 127)
+    return numbers
+
+
 def pack_links(links: pa.Table) -> pa.Table:
     """The links of one `block` and `part` as one row, ordered by the `slot` of their sender."""
     slots = links["slot"].to_numpy().astype(np.uint16)
@@ -61,7 +137,46 @@ def pack_links(links: pa.Table) -> pa.Table:
 
 def spread(links: dict[str, bytes], lane: int, entries: bytes) -> pa.RecordBatch:
     """What `entries` send along packed `links`, summed by target, as one row per target block."""
-    slots, values = unpack(entries)
+    targets, sums = _sent(links, *unpack(entries), summed)
+    blocks, starts, slots = _by_block(links, targets)
+    offsets = (np.append(starts, len(targets)) * ENTRY.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries_of(slots, sums))]
+    return _messages(blocks, lane, pa.Array.from_buffers(pa.binary(), len(starts), buffers))
+
+
+def spread_counts(
+    links: dict[str, bytes],
+    lane: int,
+    entries: bytes,
+    combine: Callable = summed,
+    plus: int = 0,
+    times: float = 1.0,
+) -> pa.RecordBatch:
+    """`spread` for counts. Each node sends `(count + plus) * times`; what arrives is rounded."""
+    values = dense_counts(entries) + plus
+    slots = np.flatnonzero(values)
+    targets, totals = _sent(links, slots, values[slots] * times, combine)
+    totals = np.rint(totals)
+    return _count_messages(links, lane, targets[totals != 0], totals[totals != 0])
+
+
+def spread_votes(links: dict[str, bytes], lane: int, entries: bytes) -> pa.RecordBatch:
+    """From each sender's (degree, label, volume), a (links, label, volume) per target and label."""
+    slots, _, labels, volumes = unpack_counts(entries, 3)
+    _, first, index = np.unique(labels, return_index=True, return_inverse=True)
+    speakers = np.zeros(SLOTS, np.int64)
+    speakers[slots] = first[index]
+    ends = np.frombuffer(links["ends"], "<i4").astype(np.int64)
+    votes = ends * SLOTS + np.repeat(speakers, np.frombuffer(links["degrees"], "<i4"))
+    distinct, counts = np.unique(votes, return_counts=True)
+    targets, senders = np.divmod(distinct, SLOTS)
+    return _count_messages(links, lane, targets, counts, labels[senders], volumes[senders])
+
+
+def _sent(
+    links: dict[str, bytes], slots: np.ndarray, values: np.ndarray, combine: Callable
+) -> tuple[np.ndarray, np.ndarray]:
+    """The reached targets, as places in the links' list of targets, and what each receives."""
     degrees = np.frombuffer(links["degrees"], "<i4")
     counts = degrees[slots]
     used = np.repeat(np.cumsum(degrees)[slots] - np.cumsum(counts), counts)
@@ -69,19 +184,24 @@ def spread(links: dict[str, bytes], lane: int, entries: bytes) -> pa.RecordBatch
     shares = np.repeat(values, counts)
     if links["weights"]:
         shares *= np.frombuffer(links["weights"], "<f8")[used]
-
-    target_blocks = np.frombuffer(links["target_blocks"], "<i4")
     ends = np.frombuffer(links["ends"], "<i4")[used].astype(np.intp)
-    targets, sums = summed(ends, shares, len(target_blocks))
-    blocks = target_blocks[targets]
+    return combine(ends, shares, len(np.frombuffer(links["target_blocks"], "<i4")))
+
+
+def _by_block(links: dict[str, bytes], targets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct blocks of ordered `targets`, where each starts, and the targets' slots."""
+    blocks = np.frombuffer(links["target_blocks"], "<i4")[targets]
     starts = np.flatnonzero(np.diff(blocks, prepend=np.int32(-1)))
-    offsets = (np.append(starts, len(targets)) * ENTRY.itemsize).astype(np.int32)
-    sent = entries_of(np.frombuffer(links["target_slots"], "<u2")[targets], sums)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(sent)]
-    return pa.record_batch(
-        {
-            "block": blocks[starts],
-            "lane": np.full(len(starts), lane, np.int32),
-            "entries": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
-        }
-    )
+    return blocks[starts], starts, np.frombuffer(links["target_slots"], "<u2")[targets]
+
+
+def _count_messages(
+    links: dict[str, bytes], lane: int, targets: np.ndarray, *columns: np.ndarray
+) -> pa.RecordBatch:
+    blocks, starts, slots = _by_block(links, targets)
+    return _messages(blocks, lane, _pack_counts(np.append(starts, len(slots))[1:], slots, *columns))
+
+
+def _messages(blocks: np.ndarray, lane: int, entries: pa.Array) -> pa.RecordBatch:
+    lanes = np.full(len(blocks), lane, np.int32)
+    return pa.record_batch({"block": blocks, "lane": lanes, "entries": entries})

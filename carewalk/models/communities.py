@@ -12,12 +12,14 @@ a tie of some strength. This keeps the networks local at any size of the graph.
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carewalk.models.packed_moves import packed_choices
 from carewalk.operators import edges
+from carewalk.operators.blocks import BlockLinks, Blocks, numbered
 from carewalk.operators.cohesion import neighbour_counts
 from carewalk.operators.components import chain_labels
 from carewalk.operators.links import Links
@@ -26,6 +28,13 @@ from carewalk.scratch import ScratchTable, materialize
 
 logger = logging.getLogger(__name__)
 
+# With more referrals than this, providers are numbered and their votes travel packed.
+PACK_ABOVE_ROWS = 1_000_000
+# The votes of more neighbours than this stay rows even then, so that many tasks can tally them.
+MAX_PACKED_DEGREE = 100_000
+
+# Ties go by a hash of the id. Numbers are given in that order, so they stand for themselves.
+_DRAW_ID, _DRAW_NUMBER = "xxhash64", "bigint"
 # While everybody is alone, the gain would only pair providers off. The first move instead lets
 # all neighbours that are not much busier tie, so that whole neighbourhoods pick the same one.
 _FIRST_CHOICE = "double(volume <= 4 * degree)"
@@ -62,9 +71,30 @@ def find_communities(
     """
     if min_gain <= 0 or moves < 1:
         raise ValueError("min_gain and moves must be above 0.")
-    pairs = materialize(edges.neighbour_pairs(referrals))
+    linking = edges.between_different(referrals)
+    if linking.count() <= PACK_ABOVE_ROWS:
+        pairs = materialize(edges.neighbour_pairs(referrals))
+        members = _move_providers(pairs, max(2 * pairs.count, 1), moves)
+        return _merge(pairs, members, min_gain, min_tie, _DRAW_ID)
+
+    numbers = numbered(edges.provider_ids(linking), F.xxhash64("provider_id"), "provider_id")
+    pairs = materialize(edges.numbered_neighbours(referrals, numbers))
+    members = _move_numbers(pairs, Blocks.of(numbers), moves)
+    found = _merge(pairs, members, min_gain, min_tie, _DRAW_NUMBER)
+    named = edges.look_up_ends(
+        found.members.rows.toDF("src", "dst"),
+        replace(numbers, rows=numbers.rows.selectExpr("node", "provider_id AS id")),
+    ).selectExpr("src_id AS provider_id", "dst_id AS community")
+    members = found.members.replace(named)
+    numbers.drop()
+    return Communities(members, found.levels)
+
+
+def _merge(
+    pairs: ScratchTable, members: ScratchTable, min_gain: float, min_tie: float, draw: str
+) -> Communities:
+    """In place of both tables, the communities that those of the `members` merge into."""
     ends = max(2 * pairs.count, 1)
-    members = _move_providers(pairs, ends, moves)
     graph = pairs.replace(_contract(pairs.rows.withColumn("links", F.lit(1)), members))
 
     labellings, levels = [members], [-math.inf]
@@ -75,7 +105,7 @@ def find_communities(
         logger.info("Communities: %d, with modularity %.4f", volumes.count, levels[-1])
         if levels[-1] < levels[-2] + min_gain:
             break
-        labellings.append(_mergers(rows, volumes, ends, min_tie))
+        labellings.append(_mergers(rows, volumes, ends, min_tie, draw))
         graph = graph.replace(_contract(rows, labellings[-1]))
 
     # Mergers that each promise a gain can lose when they are made together.
@@ -88,11 +118,7 @@ def find_communities(
 
 def _move_providers(pairs: ScratchTable, ends: int, moves: int) -> ScratchTable:
     """Each provider as a `node`, with the `label` of its community after the moves."""
-    members = materialize(
-        neighbour_counts(pairs.rows).selectExpr(
-            "src AS node", "src AS label", "n_neighbours AS degree"
-        )
-    )
+    members = materialize(_alone(pairs))
     degrees = members.rows.selectExpr("node AS dst", "degree")
     routes = materialize(lookup_join(edges.both_ways(pairs.rows), degrees, members.count, "dst"))
     hubs = HotKeys.find(routes.rows, "dst", n_rows=routes.count)
@@ -103,31 +129,70 @@ def _move_providers(pairs: ScratchTable, ends: int, moves: int) -> ScratchTable:
     return members
 
 
-def _choices(links: Links, hubs: HotKeys, members: ScratchTable, preference: str) -> DataFrame:
-    """The members, each under the label that it prefers among its own and its neighbours'."""
+def _move_numbers(pairs: ScratchTable, blocks: Blocks, moves: int) -> ScratchTable:
+    """`_move_providers` for numbered nodes. Votes travel packed, unless a hub gets them."""
+    ends, columns = 2 * pairs.count, ["degree", "label", "volume"]
+    is_hub = F.col("degree") > MAX_PACKED_DEGREE
+    members = materialize(_alone(pairs), n_hubs=F.count_if(is_hub))
+    n_hubs, arcs = members.metrics["n_hubs"], edges.both_ways(pairs.rows)
+    hubs = materialize(members.rows.where(is_hub).selectExpr("node AS dst", "degree"))
+    ordinary = lookup_join(arcs, hubs.rows, n_hubs, "dst", "left_anti")
+    with (
+        BlockLinks(ordinary.withColumn("weight", F.lit(1.0)), blocks, senders=arcs) as links,
+        Links(lookup_join(arcs, hubs.rows, n_hubs, "dst")) as to_hubs,
+    ):
+        for move in range(moves):
+            placed = members.replace(blocks.pack_records(_placed(members), *columns))
+            choices = packed_choices(links, placed.rows, ends, is_first=not move)
+            moved = blocks.unpack_records(choices, "degree", "label").where(~is_hub)
+            if n_hubs:
+                rows = blocks.unpack_records(placed.rows, *columns)
+                preference = _GAIN.format(ends=ends) if move else _FIRST_CHOICE
+                of_hubs = _preferred(_votes(to_hubs, rows).where(is_hub), preference, _DRAW_NUMBER)
+                moved = moved.unionByName(of_hubs)
+            members = placed.replace(moved.select("node", "label", "degree"))
+    hubs.drop()
+    return members
+
+
+def _alone(pairs: ScratchTable) -> DataFrame:
+    """Each `node` with its `degree`, under its own `label`."""
+    counts = neighbour_counts(pairs.rows)
+    return counts.selectExpr("src AS node", "src AS label", "n_neighbours AS degree")
+
+
+def _placed(members: ScratchTable) -> DataFrame:
+    """The members with the `volume` of their community."""
     volumes = members.rows.groupBy("label").agg(F.expr("sum(degree) AS volume"))
-    placed = lookup_join(members.rows, volumes, members.count, "label")
+    return lookup_join(members.rows, volumes, members.count, "label")
+
+
+def _votes(links: Links, placed: DataFrame) -> DataFrame:
+    """For each `node`, a row with its own label and one with that of every neighbour."""
     columns = ["degree", "label", "volume"]
     offers = links.send(placed.selectExpr("node AS src", "label", "volume"))
-    votes = offers.selectExpr("dst AS node", *columns, "1L AS links", "false AS is_own").union(
+    return offers.selectExpr("dst AS node", *columns, "1L AS links", "false AS is_own").union(
         placed.selectExpr("node", *columns, "0L", "true")
     )
 
-    def tallied(rows: DataFrame) -> DataFrame:
-        totals = F.expr("sum(links) AS links"), F.expr("bool_or(is_own) AS is_own")
-        return rows.groupBy("node", *columns).agg(*totals)
 
+def _preferred(votes: DataFrame, preference: str, draw: str) -> DataFrame:
+    return (
+        votes.groupBy("node", "degree", "label", "volume")
+        .agg(F.expr("sum(links) AS links"), F.expr("bool_or(is_own) AS is_own"))
+        .groupBy("node", "degree")
+        .agg(F.expr(f"max(struct({preference}, {draw}(label) AS draw, label)).label AS label"))
+        .select("node", "label", "degree")
+    )
+
+
+def _choices(links: Links, hubs: HotKeys, members: ScratchTable, preference: str) -> DataFrame:
+    """The members, each under the label that it prefers among its own and its neighbours'."""
     # One shuffle serves both the tally and the choice. Only a hub's votes are tallied by label
     # first, so that its choice is narrowed down by many tasks.
-    is_hub = hubs.holds("node")
+    votes, is_hub = _votes(links, _placed(members)), hubs.holds("node")
     groups = [votes.where(~is_hub).repartition("node"), votes.where(is_hub)]
-    ordinary, of_hubs = (
-        tallied(group)
-        .groupBy("node", "degree")
-        .agg(F.expr(f"max(struct({preference}, xxhash64(label), label)).label AS label"))
-        .select(*members.rows.columns)
-        for group in groups
-    )
+    ordinary, of_hubs = (_preferred(group, preference, _DRAW_ID) for group in groups)
     return ordinary.union(of_hubs) if hubs.salts else ordinary
 
 
@@ -152,13 +217,17 @@ def _volumes(graph: DataFrame, ends: int) -> ScratchTable:
     return materialize(totals, modularity=F.expr(f"coalesce(sum({surplus}), 0D)"))
 
 
-def _mergers(graph: DataFrame, volumes: ScratchTable, ends: int, min_tie: float) -> ScratchTable:
+def _mergers(
+    graph: DataFrame, volumes: ScratchTable, ends: int, min_tie: float, draw: str
+) -> ScratchTable:
     """In place of `volumes`, each community's next `label`.
 
     A community joins the one with which it gains most, if that is the larger of the two. No two
     can thus trade places. If that one moves on in turn, its followers go along.
     """
-    own, other = (f"struct({end}_volume, xxhash64({end}), {end} AS id)" for end in ("src", "dst"))
+    own, other = (
+        f"struct({end}_volume, {draw}({end}) AS draw, {end} AS id)" for end in ("src", "dst")
+    )
     gain = f"links - src_volume / {ends} * dst_volume"
     offer = f"if(src != dst AND {gain} > 0, struct({gain}, {other} AS other, links), NULL)"
     joins = f"best.other > {own} AND best.links >= {min_tie}D * src_volume"

@@ -4,17 +4,22 @@ Each network has a list of destinations, ordered by how many of its members refe
 nationwide list fills the places that a small network leaves open. A referrer with `n` targets
 can rule out at most `n + 1` entries of a list, so its best `k` are always among the first
 `n + 1 + k`. The work is therefore linear in the graph, with no cap on anybody's partners.
+
+Most referrers need only the head of a list, and strike their targets off it within one row. Only
+busy ones read the lists as a row per position.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewalk.models.communities import find_communities
 from carewalk.operators import edges
 from carewalk.operators.ordering import running_totals, top_places_by
-from carewalk.operators.skew import salted_join
+from carewalk.operators.skew import HotKeys, salted_join
 from carewalk.scratch import materialize
 
+# So many entries of a list, or targets of a referrer, go into one row. Who needs more is busy.
+HEAD_SIZE = 128
 # A busy referrer's positions are listed in pages of this size, spread over the tasks.
 PAGE_SIZE = 100_000
 
@@ -35,15 +40,12 @@ class Recommender:
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}.")
         self._k = k
-        self._pairs = materialize(edges.directed_pairs(referrals))
         networks = find_communities(referrals).members.rows
-        self._referrers = materialize(
-            self._pairs.rows.groupBy("src")
-            .agg((F.count("*") + 1 + k).alias("depth"))
-            .join(networks.selectExpr("provider_id AS src", f"{_NETWORK_LIST} AS list"), "src")
-        )
+        lists = networks.selectExpr("provider_id AS src", f"{_NETWORK_LIST} AS list")
+        self._targets = materialize(_target_pages(referrals, lists, k))
+        self._referrers = self._targets.rows.where("page = 0")
         votes = materialize(
-            salted_join(self._pairs.rows, self._referrers.rows, "src", n_rows=self._pairs.count)
+            self._targets.rows.selectExpr("list", "explode(targets) AS dst")
             .selectExpr(f"explode(array(list, {_NATIONWIDE_LIST})) AS list", "dst")
             .groupBy("list", "dst")
             .count()
@@ -55,17 +57,37 @@ class Recommender:
     def by_network(self) -> DataFrame:
         """Every referrer's suggestions."""
         lengths = self._lists.where("position = 1").select("list", "length")
-        measured = salted_join(self._referrers.rows, lengths, "list", n_rows=self._referrers.count)
+        measured = salted_join(self._referrers.where(_is_busy()), lengths.hint("merge"), "list")
         needed = f"if(length < depth, array(list, {_NATIONWIDE_LIST}), array(list))"
-        return self._first_unused(measured.selectExpr("src", "depth", f"explode({needed}) AS list"))
+        busy = self._first_unused(measured.selectExpr("src", "depth", f"explode({needed}) AS list"))
+        readers = self._referrers.where(~_is_busy())
+        heads = self._heads().hint("merge")
+        with_heads = salted_join(readers, heads, "list", n_rows=self._targets.count)
+        return self._from_heads(with_heads).union(busy)
 
     def by_popularity(self, referrers: DataFrame) -> DataFrame:
         """A baseline for the distinct ids in `referrers`: from the nationwide list alone."""
-        chosen = self._referrers.rows.join(referrers.toDF("src"), "src", "left_semi")
-        return self._first_unused(chosen.selectExpr("src", "depth", f"{_NATIONWIDE_LIST} AS list"))
+        chosen = self._referrers.join(referrers.toDF("src").hint("merge"), "src", "left_semi")
+        busy = chosen.where(_is_busy()).selectExpr("src", "depth", f"{_NATIONWIDE_LIST} AS list")
+        readers = chosen.where(~_is_busy()).withColumn("head", F.array().cast("array<string>"))
+        return self._from_heads(readers).union(self._first_unused(busy))
+
+    def _heads(self) -> DataFrame:
+        """Each `list` with its first entries as the array `head`."""
+        first = self._lists.where(F.col("position") <= HEAD_SIZE).groupBy("list")
+        return first.agg(F.expr("sort_array(collect_list(struct(position, dst))).dst AS head"))
+
+    def _from_heads(self, readers: DataFrame) -> DataFrame:
+        """Each `src` strikes itself and its `targets` off its `head` and the nationwide one."""
+        nationwide = self._heads().where(f"list = {_NATIONWIDE_LIST}").first()
+        fallback = F.lit(nationwide.head if nationwide else []).cast("array<string>")
+        read = (F.slice(head, 1, F.col("depth").cast("int")) for head in ("head", fallback))
+        unused = F.array_except(F.concat(*read), F.array_append("targets", F.col("src")))
+        best = readers.select("src", F.posexplode(F.slice(unused, 1, self._k)))
+        return best.selectExpr("src AS follower_id", "pos + 1 AS place", "col AS user_id")
 
     def _first_unused(self, readers: DataFrame) -> DataFrame:
-        """Each `src` reads its lists down to its `depth`, the nationwide one last."""
+        """Each busy `src` reads its lists down to its `depth`, the nationwide one last."""
         pages = readers.selectExpr("*", f"explode(sequence(1L, depth, {PAGE_SIZE}L)) AS start")
         positions = f"explode(sequence(start, least(depth, start + {PAGE_SIZE - 1}))) AS position"
         wanted = (
@@ -79,7 +101,7 @@ class Recommender:
         # A referrer's own targets get turn 0, which rules them out in the same shuffle.
         unused = (
             found.select("src", "dst", "turn")
-            .union(self._pairs.rows.selectExpr("src", "dst", "0L"))
+            .union(self._targets.rows.where(_is_busy()).selectExpr("src", "explode(targets)", "0L"))
             .groupBy("src", "dst")
             .agg(F.min("turn").alias("turn"))
             .where("turn > 0")
@@ -88,6 +110,33 @@ class Recommender:
         return best.selectExpr("src AS follower_id", "place", "dst AS user_id")
 
 
+def _is_busy() -> Column:
+    return F.col("depth") > HEAD_SIZE
+
+
+def _target_pages(referrals: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """Per `src`, its `list`, its `depth` and its distinct `targets`, in `page`s from 0 on."""
+    rows = edges.as_edges(edges.between_different(referrals)).select("src", "dst")
+    hot, count = HotKeys.find(rows, "src"), F.count("*")
+    # One shuffle by referrer serves all steps, unless it would bring a hub's rows into one task.
+    ordinary = rows.where(~hot.holds("src")).repartition("src").distinct()
+    own = Window.partitionBy("src")
+    totals = {"depth": count.over(own) + 1 + k, "least": F.min("dst").over(own)}
+    pages = _paged(ordinary.withColumns(totals)).join(lists.hint("merge"), "src")
+    if not hot.salts:
+        return pages
+    of_hubs = rows.where(hot.holds("src")).distinct()
+    hubs = of_hubs.groupBy("src").agg((count + 1 + k).alias("depth"), F.min("dst").alias("least"))
+    paged = _paged(of_hubs.join(F.broadcast(hubs), "src"))
+    return pages.unionByName(paged.join(F.broadcast(lists.where(hot.holds("src"))), "src"))
+
+
+def _paged(pairs: DataFrame) -> DataFrame:
+    """Deal each referrer's targets out by hash. The `least` makes sure that there is a page 0."""
+    page = f"if(dst = least, 0, pmod(xxhash64(dst), ceil(depth / {HEAD_SIZE}))) AS page"
+    return pairs.groupBy("src", "depth", F.expr(page)).agg(F.collect_list("dst").alias("targets"))
+
+
 def with_hits(suggestions: DataFrame, later_pairs: DataFrame) -> DataFrame:
     """Add `is_hit`: whether a suggestion is among the distinct pairs that were referred later."""
     checked = suggestions.join(later_pairs.withColumn("made", F.lit(True)), edges.ENDS, "left")

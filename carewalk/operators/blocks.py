@@ -11,12 +11,20 @@ from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carewalk.functions.packed import SLOTS, entries_of, pack_links, spread, unpack
+from carewalk.functions.packed import (
+    SLOTS,
+    entries_of,
+    pack_links,
+    records_of,
+    spread,
+    unpack,
+    unpack_counts,
+)
 from carewalk.operators.links import cached
 from carewalk.operators.ordering import running_totals
 from carewalk.operators.skew import broadcast_if_small
@@ -38,11 +46,11 @@ _LINKS_SCHEMA = (
 )
 
 
-def numbered(nodes: DataFrame, key: str) -> ScratchTable:
-    """The rows, each with its number from 0 in the order of their distinct `key`, as `node`."""
+def numbered(nodes: DataFrame, *order: Column | str) -> ScratchTable:
+    """The rows, each with its number from 0 in an `order` without ties, as `node`."""
 
     def number() -> DataFrame:
-        counted = running_totals(nodes, [key], {"node": F.lit(1)})
+        counted = running_totals(nodes, order, {"node": F.lit(1)})
         return counted.select(*nodes.columns, F.expr("node - 1 AS node"))
 
     return materialize_alone(nodes.sparkSession, number)
@@ -83,6 +91,11 @@ class Blocks:
         """A node's place in its block."""
         return F.expr(f"int({node} div {self.count})")
 
+    def blank(self, spark: SparkSession, lanes: int = 1) -> DataFrame:
+        """A row for every `block` and `lane`."""
+        blocks = spark.range(self.count, numPartitions=self.count)
+        return blocks.selectExpr("int(id) AS block", f"explode(sequence(0, {lanes - 1})) AS lane")
+
     def pack(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Rows with a `node` and a `lane` as vectors, with entries for each of `values`."""
         names = list(values)
@@ -101,20 +114,47 @@ class Blocks:
         schema = ", ".join(["block int", "lane int", *(f"{name} binary" for name in names)])
         return placed.groupBy(*VECTOR).applyInArrow(packed, schema)
 
-    def unpack(self, vectors: DataFrame, name: str) -> DataFrame:
+    def unpack(self, vectors: DataFrame, name: str, read: Callable = unpack) -> DataFrame:
         """One row for each entry in the column `name`, with its `node` and its value as `name`."""
         count = self.count
 
         def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, entries in zip(*batch.columns):
-                    slots, values = unpack(entries.as_py())
-                    yield pa.record_batch({"node": slots * count + block.as_py(), name: values})
+                    slots, values = read(entries.as_py())
+                    nodes = slots * count + block.as_py()
+                    yield pa.record_batch({"node": nodes, name: values.astype(float)})
 
         rows = vectors.select("block", name).mapInArrow(unpacked, f"node bigint, {name} double")
         # Spark cannot tell how many rows the entries make, and might broadcast them.
         return rows.hint("merge")
 
+    def pack_records(self, rows: DataFrame, *names: str) -> DataFrame:
+        """The named whole numbers of each `node` as counts in lane 0. The first is never 0."""
+
+        def packed(group: pa.Table) -> pa.Table:
+            ordered = group.sort_by("slot")
+            entries = records_of(*(ordered[name].to_numpy() for name in ("slot", *names)))
+            return pa.table({name: group[name][:1] for name in VECTOR} | {"entries": [entries]})
+
+        place = {"block": self.block("node"), "lane": F.lit(0), "slot": self.slot("node")}
+        placed = rows.withColumns(place).select(*place, *names).repartition(self.count, "block")
+        return placed.groupBy(*VECTOR).applyInArrow(packed, VECTOR_SCHEMA)
+
+    def unpack_records(self, vectors: DataFrame, *names: str) -> DataFrame:
+        """The reverse of `pack_records`."""
+        count = self.count
+
+        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, entries in zip(*batch.columns):
+                    slots, *columns = unpack_counts(entries.as_py(), len(names))
+                    nodes = slots * count + block.as_py()
+                    yield pa.record_batch([nodes, *columns], names=["node", *names])
+
+        schema = ", ".join(f"{name} bigint" for name in ("node", *names))
+        return vectors.select("block", "entries").mapInArrow(unpacked, schema)
+
     def gather(self, vectors: DataFrame, name: str) -> DataFrame:
         """One row per block and lane, with all its entries as `name`."""
         together = vectors.repartition(self.count, *VECTOR).groupBy(*VECTOR)
@@ -150,15 +190,18 @@ class BlockLinks:
         )
         self._links = cached(packed.repartition(partitions, *_PART).sortWithinPartitions(*_PART))
 
-    def send(self, vectors: DataFrame) -> DataFrame:
-        """Per block and lane, as `received`, the weighted values that `vectors` send to it."""
+    def send(self, vectors: DataFrame, how: Callable[..., pa.RecordBatch] = spread) -> DataFrame:
+        """Per block and lane, as `received`, the weighted values that `vectors` send to it.
+
+        `how` takes the place of `spread` for vectors that are packed or combined in another way.
+        """
 
         def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for index in range(batch.num_rows):
                     (links,) = batch.slice(index, 1).to_pylist()
                     for vector in links["vectors"]:
-                        yield spread(links, **vector)
+                        yield how(links, **vector)
 
         sending = vectors.where("length(entries) > 0").select(*VECTOR, "entries")
         bundles = (

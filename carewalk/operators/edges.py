@@ -92,7 +92,8 @@ def look_up_ends(edges: DataFrame, nodes: ScratchTable, how: str = "inner") -> D
 def numbered_totals(referrals: DataFrame, numbers: ScratchTable) -> DataFrame:
     """`pair_totals` by `src_number` and `dst_number`, from a table of ids and their `number`."""
     if can_broadcast(numbers.count):
-        return look_up_ends(pair_totals(referrals), numbers)
+        few = F.broadcast(numbers.rows.toDF("id", "number"))
+        return with_both_ends(pair_totals(referrals), few, HotKeys({}, 1))
     rows, hot = complete(referrals), hubs(referrals)
     senders, targets = (numbers.rows.toDF(end, f"{end}_number") for end in ("src", "dst"))
     # One shuffle by sender serves both the totals and the join, unless the sender is a hub.
@@ -105,6 +106,18 @@ def numbered_totals(referrals: DataFrame, numbers: ScratchTable) -> DataFrame:
     return hot.join(sent.drop("src"), targets.hint("merge"), "dst")
 
 
+def numbered_pairs(referrals: DataFrame, numbers: ScratchTable) -> DataFrame:
+    """`directed_pairs` as numbers, from a table of ids and their number."""
+    rows = between_different(referrals).select(*ENDS, F.lit(0).alias("qty_referred"))
+    return numbered_totals(rows, numbers).selectExpr("src_number AS src", "dst_number AS dst")
+
+
+def numbered_neighbours(referrals: DataFrame, numbers: ScratchTable) -> DataFrame:
+    """`neighbour_pairs` as numbers, from a table of ids and their number."""
+    ordered = [F.least(*ENDS).alias("follower_id"), F.greatest(*ENDS).alias("user_id")]
+    return numbered_pairs(referrals.select(*ordered), numbers)
+
+
 def name_groups(members: ScratchTable, label: str, details: DataFrame | None = None) -> DataFrame:
     """Name each group of `provider_id`s with the same `label` after its smallest id.
 

@@ -58,3 +58,10 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Sends a test's small data down the paths meant for large data."""
     with large_data_paths(spark):
         yield
+
+
+@pytest.fixture
+def small_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Deals a few dozen packed nodes out to several blocks, and their links to several parts."""
+    monkeypatch.setattr("carewalk.operators.blocks.MIN_BLOCK_NODES", 18)
+    monkeypatch.setattr("carewalk.operators.blocks.PART_LINKS", 70)

@@ -14,6 +14,7 @@ _LIMITS = {
     "carewalk.operators.similarity.SHARD_ROWS": 3,
     "carewalk.operators.sketches.REACH_HUBS": 3,
     "carewalk.operators.walks.GROUPS_PER_PASS": 2,
+    "carewalk.models.recommendations.HEAD_SIZE": 13,
     "carewalk.models.recommendations.PAGE_SIZE": 4,
     "carewalk.sources.store.SMALL_LAYER_ROWS": 0,
 }
