@@ -65,16 +65,14 @@ def leakage(referrals: DataFrame, networks: DataFrame) -> DataFrame:
     provider everywhere, so the `favoured_outsider` is named too: the one that gets the most rows
     beyond its share of what leaves all networks.
     """
-    placed = edges.with_both_ends(
-        edges.pair_totals(referrals).drop("qty_total"),
-        networks.toDF("provider_id", "network"),
-        edges.hubs(referrals),
-    )
-    destinations = materialize(
-        placed.groupBy(
-            F.col("src_network").alias("network_id"),
-            F.expr("if(src_network = dst_network, NULL, dst) AS outsider"),
-        ).agg(F.sum("n_rows").alias("n"))
+    members = materialize(networks)
+    destinations = members.replace(
+        edges.numbered_totals(referrals, members)
+        .groupBy(
+            F.col("src_number").alias("network_id"),
+            F.expr("if(src_number = dst_number, NULL, dst) AS outsider"),
+        )
+        .agg(F.sum("n_rows").alias("n"))
     )
     totals = materialize(
         destinations.rows.groupBy("network_id").agg(
