@@ -1,13 +1,22 @@
 """How densely providers are linked, with direction and repeats ignored."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carewalk.functions.packed import SLOTS, counts_of, dense_counts, spread_counts, unpack_counts
 from carewalk.operators import edges
+from carewalk.operators.blocks import VECTOR, VECTOR_SCHEMA, BlockLinks, Blocks, map_rows, numbered
 from carewalk.operators.frontier import settle
 from carewalk.operators.links import Links
 from carewalk.operators.skew import HotKeys
 from carewalk.scratch import materialize
+from carewalk.session import short_lived_shuffles
+
+# Packing a graph costs as much as a few passes, and pays with more referrals than this.
+PACK_ABOVE_ROWS = 1_000_000
+
+_PEELING = f"{VECTOR_SCHEMA}, staying binary, n_leaving bigint"
 
 
 def neighbour_counts(pairs: DataFrame) -> DataFrame:
@@ -21,6 +30,8 @@ def core_members(referrals: DataFrame, k: int) -> DataFrame:
     Providers with too few neighbours leave and tell those neighbours, until nobody has to go.
     Each edge carries at most one such notice in each direction over the whole run.
     """
+    if referrals.count() > PACK_ABOVE_ROWS:
+        return _packed_core_members(referrals, k)
     pairs = materialize(edges.neighbour_pairs(referrals))
 
     def tell_neighbours(touched: DataFrame, count: int) -> DataFrame:
@@ -35,6 +46,37 @@ def core_members(referrals: DataFrame, k: int) -> DataFrame:
     return members.selectExpr("src AS provider_id", "n_neighbours AS core_neighbours")
 
 
+def _packed_core_members(referrals: DataFrame, k: int) -> DataFrame:
+    """`core_members` on packed blocks, where a pass looks up the leavers' edges and joins none."""
+
+    def greeting(**_: int) -> dict:
+        return {"entries": counts_of(np.ones(SLOTS))}
+
+    def peeled(staying: bytes | None, received: bytes | None, **_: int) -> dict:
+        left = np.maximum(dense_counts(staying) + dense_counts(received), 0)
+        # Whoever has no neighbour left has nobody to tell.
+        leaving = (left > 0) & (left < k)
+        counts = {"entries": counts_of(-1 * leaving), "staying": counts_of(left * ~leaving)}
+        return counts | {"n_leaving": leaving.sum()}
+
+    spark = referrals.sparkSession
+    nodes = numbered(edges.provider_ids(edges.between_different(referrals)), "provider_id")
+    pairs, blocks = materialize(edges.numbered_neighbours(referrals, nodes)), Blocks.of(nodes)
+    arcs = edges.both_ways(pairs.rows).withColumn("weight", F.lit(1.0))
+    # In the first pass everybody sends 1, and so learns its number of neighbours.
+    state = materialize(map_rows(blocks.blank(spark), greeting, _PEELING))
+    with BlockLinks(arcs, blocks) as links, short_lived_shuffles(spark):
+        while state.metrics.get("n_leaving", pairs.count):
+            notices = links.send(state.rows, spread_counts)
+            told = state.rows.select(*VECTOR, "staying").join(notices, VECTOR, "left")
+            state = state.replace(map_rows(told, peeled, _PEELING), n_leaving=F.sum("n_leaving"))
+    named = nodes.rows.join(blocks.unpack(state.rows, "staying", unpack_counts), "node")
+    members = materialize(named.selectExpr("provider_id", "bigint(staying) AS core_neighbours"))
+    for table in (state, pairs, nodes):
+        table.drop()
+    return members.rows
+
+
 def among(referrals: DataFrame, members: DataFrame) -> DataFrame:
     """The referral rows with both ends among the `provider_id`s of `members`, of any number."""
     hot, kept = edges.hubs(referrals), referrals
