@@ -2,20 +2,38 @@
 
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carewalk.functions.packed import (
+    SLOTS,
+    counts_of,
+    dense_counts,
+    greatest,
+    spread_counts,
+    unpack_counts,
+)
 from carewalk.operators import edges
+from carewalk.operators.blocks import VECTOR, VECTOR_SCHEMA, BlockLinks, Blocks, map_rows, numbered
 from carewalk.operators.degrees import degrees
 from carewalk.operators.frontier import settle
 from carewalk.operators.links import Links
 from carewalk.operators.popularity import PopularSet
 from carewalk.operators.propagation import least_ancestors, shorten_chains, spread_minimum
-from carewalk.operators.skew import HotKeys, broadcast_if_small, compact, lookup_join
+from carewalk.operators.skew import broadcast_if_small, compact, lookup_join
 from carewalk.scratch import ScratchTable, materialize, materialize_alone
+from carewalk.session import short_lived_shuffles
 
 # Trimming goes on while a pass removes at least this share of the edges.
 _WORTH_TRIMMING = 0.1
+# A graph with more nodes than this is shrunk before its strong groups are searched.
+SHRINK_ABOVE_NODES = 100_000
+# Shrinking leaves the rest to that search after so many steps, or once under this share changes.
+_SHRINK_STEPS = 30
+_WORTH_SHRINKING = 0.01
+
+_RELATIVES = f"{VECTOR_SCHEMA}, best binary, n_changed bigint"
 
 
 def nearest_members(referrals: DataFrame, popular: PopularSet) -> DataFrame:
@@ -73,20 +91,22 @@ def null_steps(referrals: DataFrame) -> DataFrame:
 
 def strong_groups(referrals: DataFrame) -> DataFrame:
     """Each provider's group of mutually reachable ids, and whether no referral leaves it."""
+    spark = referrals.sparkSession
     numbers = _number_busiest_first(edges.complete(referrals))
-    named_pairs = edges.directed_pairs(referrals)
-    numbered = edges.with_both_ends(named_pairs, numbers, edges.hubs(referrals))
-    pairs = materialize(numbered.selectExpr("src_node AS src", "dst_node AS dst"))
+    pairs = materialize(edges.numbered_pairs(referrals, numbers))
+    if numbers.count > SHRINK_ABOVE_NODES:
+        numbers, pairs = _shrink(numbers, pairs)
 
-    labels = materialize_alone(referrals.sparkSession, partial(_strong_labels, pairs))
-    members = labels.replace(
-        numbers.join(labels.rows, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    labels = materialize_alone(spark, lambda: _strong_labels(_trim(materialize(pairs.rows))))
+    members = numbers.replace(
+        numbers.rows.join(labels.rows.hint("merge"), "node", "left").select(
+            "provider_id", F.coalesce("group", "node").alias("group")
+        )
     )
-    hot = HotKeys.find(pairs.rows, "src", "dst", n_rows=pairs.count)
     left_groups = (
-        edges.with_both_ends(pairs.rows, members.rows.select("node", "group"), hot)
-        .where("src_group != dst_group")
-        .select(F.col("src_group").alias("group"), F.lit(True).alias("has_exit"))
+        edges.look_up_ends(pairs.rows, labels, "left")
+        .where("nvl(src_group, src) != nvl(dst_group, dst)")
+        .selectExpr("nvl(src_group, src) AS group", "true AS has_exit")
         .distinct()
     )
     return edges.name_groups(members, "group", left_groups).select(
@@ -94,7 +114,7 @@ def strong_groups(referrals: DataFrame) -> DataFrame:
     )
 
 
-def _number_busiest_first(referrals: DataFrame) -> DataFrame:
+def _number_busiest_first(referrals: DataFrame) -> ScratchTable:
     """Give each `provider_id` a `node` number: lower for busier ones, and otherwise at random.
 
     The table is written, so the numbers stay the same when a later task is retried.
@@ -102,9 +122,86 @@ def _number_busiest_first(referrals: DataFrame) -> DataFrame:
     # Ordering by a hash breaks up chains whose ids happen to be sorted.
     traffic = F.expr("floor(log2(1 + double(in_degree) * out_degree)) AS traffic")
     nodes = materialize(degrees(referrals).select("provider_id", traffic))
-    ordered = nodes.rows.orderBy(F.desc("traffic"), F.xxhash64("provider_id"))
-    numbered = ordered.select("provider_id", F.monotonically_increasing_id().alias("node"))
-    return nodes.replace(numbered).rows
+    numbers = numbered(nodes.rows, F.expr("hash(provider_id) - (traffic << 32)"), "provider_id")
+    nodes.drop()
+    return numbers.replace(numbers.rows.drop("traffic"))
+
+
+def _shrink(numbers: ScratchTable, pairs: ScratchTable) -> tuple[ScratchTable, ScratchTable]:
+    """Replace both tables, letting nodes that are soon seen to share a group become one node.
+
+    A group hides those before and behind it, so the edges among the other nodes stay open for a
+    further pass, for as long as they are many and become fewer.
+    """
+    spark, n_open = pairs.rows.sparkSession, pairs.count
+    arcs = pairs.rows.withColumn("is_open", F.lit(True))
+    while n_open > SHRINK_ABOVE_NODES:
+        labels = materialize_alone(spark, partial(_near_leaders, numbers, arcs.where("is_open")))
+        renamed = numbers.rows.join(labels.rows.hint("merge"), "node", "left")
+        numbers = numbers.replace(renamed.selectExpr("provider_id", "nvl(label, node) AS node"))
+        merged = edges.look_up_ends(arcs, labels, "left").selectExpr(
+            "nvl(src_label, src) AS src",
+            "nvl(dst_label, dst) AS dst",
+            "is_open AND nvl(src_label, dst_label) IS NULL AS is_open",
+        )
+        pairs = pairs.replace(merged.where("src != dst").distinct(), open=F.count_if("is_open"))
+        labels.drop()
+        arcs, n_before, n_open = pairs.rows, n_open, pairs.metrics["open"]
+        if n_before - n_open < _WORTH_TRIMMING * n_before:
+            break
+    return numbers, pairs.replace(arcs.drop("is_open"))
+
+
+def _near_leaders(numbers: ScratchTable, pairs: DataFrame) -> DataFrame:
+    """For many a `node`, a member of its own group as `label`, mostly the same for the whole group.
+
+    For a few steps, packed by blocks, nodes learn the least node that reaches them (lane 0) and
+    the least one that they reach (lane 1). Wherever the steps end, two that agree prove a cycle.
+    A node travels as its distance from the end of the numbers, so the least is the greatest.
+    """
+    spark, blocks = pairs.sparkSession, Blocks.of(numbers)
+    n_nodes, n_blocks = numbers.count, blocks.count
+
+    def own(block: int, **_: int) -> dict:
+        labels = counts_of(np.maximum(n_nodes - block - n_blocks * np.arange(SLOTS), 0))
+        return {"entries": labels, "best": labels}
+
+    def improved(best: bytes, received: bytes | None, **_: int) -> dict:
+        before, offers = dense_counts(best), np.zeros(SLOTS, np.int64)
+        np.put(offers, *greatest(*unpack_counts(received)))
+        changed = offers > before
+        after = counts_of(np.maximum(before, offers))
+        return {"entries": counts_of(offers * changed), "best": after, "n_changed": changed.sum()}
+
+    arcs = pairs.withColumn("weight", F.lit(1.0))
+    offer = partial(spread_counts, combine=greatest)
+    state = materialize(map_rows(blocks.blank(spark, lanes=2), own, _RELATIVES))
+    with (
+        BlockLinks(arcs, blocks) as forward,
+        BlockLinks(edges.reverse(arcs), blocks) as backward,
+        short_lived_shuffles(spark),
+    ):
+        for _ in range(_SHRINK_STEPS):
+            ahead, behind = (
+                state.rows.where(lane)
+                .select(*VECTOR, "best")
+                .join(links.send(state.rows.where(lane), offer), VECTOR, "left")
+                for links, lane in ((forward, "lane = 0"), (backward, "lane = 1"))
+            )
+            stepped = map_rows(ahead.union(behind), improved, _RELATIVES)
+            state = state.replace(stepped, n_changed=F.sum("n_changed"))
+            if state.metrics["n_changed"] < _WORTH_SHRINKING * n_nodes:
+                break
+
+    def agreed(lanes: list[bytes], **_: int) -> dict:
+        above, below = map(dense_counts, lanes)
+        return {"label": counts_of(above * (above == below))}
+
+    by_block = state.rows.repartition(n_blocks, "block").groupBy("block")
+    both = by_block.agg(F.collect_list("best").alias("lanes"))
+    leaders = map_rows(both, agreed, "block int, label binary")
+    labels = blocks.unpack(leaders, "label", unpack_counts)
+    return labels.selectExpr("node", f"{n_nodes} - bigint(label) AS label")
 
 
 def _strong_labels(pairs: ScratchTable) -> DataFrame:
