@@ -38,7 +38,7 @@ def behaviour(referrals: DataFrame) -> DataFrame:
     ).rows
     answers = pairs.where("src != dst").selectExpr("dst AS src", "src AS dst", "true AS answered")
     sent = materialize(
-        pairs.join(answers, ["src", "dst"], "left")
+        pairs.join(answers.hint("merge"), ["src", "dst"], "left")
         .groupBy(F.col("src").alias("provider_id"))
         .agg(
             F.expr("sum(n) AS n_out"),
@@ -94,10 +94,12 @@ def score_against_peers(referrals: DataFrame, specialties: DataFrame) -> DataFra
         .agg(norm.alias("norm"))
         .where(f"norm.n_peers >= {MIN_PEERS} OR level = 'overall'")
     )
+    # However few its rows, a broadcast takes a whole memory page, so all levels share one.
+    keyed = norms.rows.selectExpr("level || ':' || peer_group", "norm")
     for level in groups:
-        of_level = norms.rows.where(F.col("level") == level).select("peer_group", "norm")
-        lookup = broadcast_if_small(of_level.toDF(level, f"{level}_norm"), norms.count)
-        providers = providers.join(lookup, level, "left")
+        lookup = broadcast_if_small(keyed.toDF(level, f"{level}_norm"), norms.count)
+        key = F.concat(F.lit(f"{level}:"), level)
+        providers = providers.withColumn(level, key).join(lookup, level, "left")
     closest = providers.withColumn("norm", F.coalesce(*(f"{level}_norm" for level in groups)))
 
     excess = {name: _excess(name) for name in SIGNALS}
