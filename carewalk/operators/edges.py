@@ -7,7 +7,7 @@ graph algorithms call these ends `src` and `dst`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewalk.operators.skew import HotKeys, can_broadcast, salted_join
+from carewalk.operators.skew import SALT, HotKeys, can_broadcast, salted_join
 from carewalk.scratch import ScratchTable
 
 ENDS = ["user_id", "follower_id"]
@@ -82,6 +82,37 @@ def with_both_ends(
     return edges
 
 
+def described_pairs(
+    referrals: DataFrame, nodes: DataFrame, hot: HotKeys, *ends: str, how: str = "inner"
+) -> DataFrame:
+    """`pair_totals`, with the named `ends` looked up in `nodes` as by `with_both_ends`.
+
+    Most pairs occur once, so summing them before a shuffle would only hold a whole input split
+    in memory. They are summed where the first end is looked up, in the partitions of `hot`. The
+    result stays partitioned by the last end and `SALT`.
+    """
+
+    def summed(rows: DataFrame, *by: str) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("n_rows", "qty_total"))
+        return rows.groupBy("src", "dst", *by).agg(*totals)
+
+    counted = ["1L AS n_rows", "qty_referred AS qty_total"]
+    pairs = as_edges(complete(referrals)).selectExpr("src", "dst", *counted)
+    if hot.salts:
+        # A mass of copies makes both of its ends hot, and is summed before it is shuffled.
+        is_hot = hot.holds("src") & hot.holds("dst")
+        pairs = pairs.where(~is_hot).unionByName(summed(pairs.where(is_hot)))
+    for end in ends:
+        salted = hot.salted_by(pairs, end, "dst" if end == "src" else "src")
+        pairs = salted.repartition(hot.partitions, end, SALT)
+        if end == ends[0]:
+            pairs = summed(pairs, SALT)
+        renamed = nodes.toDF(end, *(f"{end}_{name}" for name in nodes.columns[1:]))
+        lookup = hot.copied(renamed, end).repartition(hot.partitions, end, SALT)
+        pairs = pairs.join(lookup, [end, SALT], how)
+    return pairs
+
+
 def look_up_ends(edges: DataFrame, nodes: ScratchTable, how: str = "inner") -> DataFrame:
     """`with_both_ends` for a table of known size: broadcast if it is small, and else salted."""
     if can_broadcast(nodes.count):

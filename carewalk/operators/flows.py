@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewalk.operators import edges
-from carewalk.operators.skew import lookup_join
+from carewalk.operators.skew import SALT, HotKeys, lookup_join
 from carewalk.scratch import materialize
 
 
@@ -41,13 +41,22 @@ def between_classifications(referrals: DataFrame, classifications: DataFrame) ->
 
     `lift` is above 1 where a route is busier than the sizes of its two ends suggest.
     """
-    classified = edges.with_both_ends(
-        edges.pair_totals(referrals).drop("qty_total"), classifications, edges.hubs(referrals)
-    )
-    totals = classified.groupBy(
+    hot = HotKeys.bounded(referrals, *edges.ENDS)
+    classified = edges.described_pairs(referrals, classifications, hot, "dst", "src")
+    per_sender = classified.groupBy(
         F.col("src_classification").alias("from_class"),
         F.col("dst_classification").alias("to_class"),
-    ).agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("src").alias("n_followers"))
+        "src",
+        SALT,
+    ).agg(F.sum("n_rows").alias("n_rows"))
+    # Referrers are counted where they lie. Only a hub lies in several places, and counts once.
+    totals = (
+        per_sender.withColumn("hub", F.when(hot.holds("src"), F.col("src")))
+        .groupBy("from_class", "to_class", "hub")
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("count(*) AS n"))
+        .groupBy("from_class", "to_class")
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(if(hub IS NULL, n, 1)) AS n_followers"))
+    )
 
     # These windows see one row per pair of classifications, however large the graph is.
     n_rows = F.col("n_rows").cast("double")

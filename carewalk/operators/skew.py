@@ -15,6 +15,8 @@ from carewalk.session import shuffle_partitions
 MAX_BROADCAST_ROWS = 500_000
 # Fewer rows than this are not worth a task of their own.
 MIN_TASK_ROWS = 10_000
+# Grouping or sorting this many narrow rows takes a task about a hundred megabytes.
+MAX_TASK_ROWS = 1_000_000
 # A key with fewer rows than this does not hold up a task, so it is never split.
 MIN_HOT_ROWS = 100_000
 # A sample is made large enough for the smallest hot key to show up about this often.
@@ -58,13 +60,20 @@ class HotKeys:
     partitions: int
 
     @classmethod
-    def find(cls, rows: DataFrame, *columns: str, n_rows: int | None = None) -> "HotKeys":
+    def find(
+        cls,
+        rows: DataFrame,
+        *columns: str,
+        n_rows: int | None = None,
+        max_partitions: int | None = None,
+    ) -> "HotKeys":
         """Find the values that fill over half a shuffle partition in any of `columns`.
 
         They are counted in a sample. There can be at most two per partition and column, which
-        bounds what is collected. A known, small `n_rows` saves the pass.
+        bounds what is collected. A known, small `n_rows` saves the pass. `max_partitions` takes
+        the place of the session's number of shuffle partitions.
         """
-        configured = shuffle_partitions(rows.sparkSession)
+        configured = max_partitions or shuffle_partitions(rows.sparkSession)
 
         def partitions(total: float) -> int:
             return max(1, min(configured, math.ceil(total / MIN_TASK_ROWS)))
@@ -91,6 +100,14 @@ class HotKeys:
         salts = {key: math.ceil(n / per_salt) for key, n in sizes.items() if n > hot_above(total)}
         return cls(salts, partitions(total))
 
+    @classmethod
+    def bounded(cls, rows: DataFrame, *columns: str) -> "HotKeys":
+        """Like `find`, for as many partitions as keep each to about `MAX_TASK_ROWS` rows."""
+        n_rows, spark = rows.count(), rows.sparkSession
+        busy = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+        most = max(busy, math.ceil(n_rows / MAX_TASK_ROWS))
+        return cls.find(rows, *columns, n_rows=n_rows, max_partitions=most)
+
     def holds(self, key: str) -> Column:
         """Whether a row's key is one that gets split."""
         return self._n_salts(key) > 1
@@ -111,6 +128,10 @@ class HotKeys:
         mixed = F.xxhash64(*exact, F.spark_partition_id())
         return rows.withColumn(salt, F.pmod(mixed, self._n_salts(key)).cast("int"))
 
+    def salted_by(self, rows: DataFrame, key: str, other: str) -> DataFrame:
+        """Like `salted`, but rows that also agree in the column `other` stay together."""
+        return rows.withColumn(SALT, F.pmod(F.xxhash64(other), self._n_salts(key)).cast("int"))
+
     def copied(self, rows: DataFrame, key: str, salt: str = SALT) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
         return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._n_salts(key) - 1)))
