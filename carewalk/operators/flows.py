@@ -13,9 +13,8 @@ def between_states(referrals: DataFrame, states: DataFrame) -> DataFrame:
 
     `share` is the part of the sending state's rows that takes this route.
     """
-    located = edges.with_both_ends(
-        edges.pair_totals(referrals), states, edges.hubs(referrals), "left"
-    )
+    hot = HotKeys.bounded(referrals, *edges.ENDS)
+    located = edges.described_pairs(referrals, states, hot, "src", "dst", how="left")
     totals = located.groupBy(
         F.col("src_doc_state").alias("from_state"), F.col("dst_doc_state").alias("to_state")
     ).agg(

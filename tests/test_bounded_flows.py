@@ -38,3 +38,8 @@ def bounded(graph, frame, as_if_large, monkeypatch):
 def test_a_hub_that_is_split_over_tasks_is_one_referrer(bounded):
     totals = bounded(flows.between_classifications, "classification").drop("lift")
     assert_same_rows(totals, [("H", "P", 40, 1), ("P", "P", 59, 1), ("P", "H", 1, 1)])
+
+
+def test_a_mass_of_copies_is_one_pair_between_states(bounded):
+    totals = bounded(flows.between_states, "doc_state").drop("share")
+    assert_same_rows(totals, [("H", "P", 40, 40, 40), ("P", "P", 59, 1, 59), ("P", "H", 1, 1, 1)])
