@@ -39,15 +39,21 @@ def best_per_state(ranks: DataFrame, states: DataFrame, k: int) -> DataFrame:
 def totals_by_specialty(ranks: DataFrame, specialties: DataFrame) -> DataFrame:
     """Nodes and rank per classification, per provider type (null classification) and overall."""
     classified = ranks.join(specialties.withColumnRenamed("provider_id", "user_id"), "user_id")
+    levels = ["provider_type", "classification"]
+    finest = materialize(
+        classified.groupBy(*levels).agg(
+            F.count("*").alias("n_nodes"),
+            F.count("pagerank").alias("n_ranked"),
+            F.sum("pagerank").alias("total_rank"),
+        )
+    ).rows
     totals = [
-        F.count("*").alias("n_nodes"),
-        F.count("pagerank").alias("n_ranked"),
-        F.sum("pagerank").alias("total_rank"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_nodes", "n_ranked")),
+        F.sum("total_rank").alias("total_rank"),
     ]
-    levels = ["provider_type", "classification"]
-    groups = classified.groupingSets([levels, levels[:1]], *levels).agg(*totals)
+    groups = finest.groupingSets([levels, levels[:1]], *levels).agg(*totals)
     # Unlike the last level of a rollup, a plain aggregate also has its row when nothing matches.
-    return groups.unionByName(classified.agg(*totals), allowMissingColumns=True)
+    return groups.unionByName(finest.agg(*totals), allowMissingColumns=True)
 
 
 def among_peers(ranks: DataFrame, classifications: DataFrame) -> DataFrame:
