@@ -115,12 +115,20 @@ def sole_destinations(referrals: DataFrame, classifications: DataFrame) -> DataF
 
     The latter would have nowhere familiar to send such patients if the provider closed.
     """
-    classified = edges.hubs(referrals).join(
-        edges.directed_pairs(referrals), classifications.toDF("dst", "classification"), "dst"
-    )
-    choices = classified.groupBy("src", "classification").agg(
-        F.count("*").alias("n_choices"), F.min("dst").alias("dst")
-    )
+    hot = HotKeys.bounded(referrals, *edges.ENDS)
+    rows = edges.between_different(referrals).select(*edges.ENDS, F.lit(0).alias("qty_referred"))
+    pairs = edges.described_pairs(rows, classifications.toDF("id", "class"), hot, "dst")
+    classified = materialize(pairs.selectExpr("src", "dst", "dst_class AS classification")).rows
+
+    def choices_in(some: DataFrame) -> DataFrame:
+        by_class = some.groupBy("src", "classification")
+        return by_class.agg(F.count("*").alias("n_choices"), F.min("dst").alias("dst"))
+
+    # Only a hub's choices are worth counting before they are shuffled.
+    is_hub = hot.holds("src")
+    choices = choices_in(classified.where(~is_hub).repartition(hot.partitions, "src"))
+    if hot.salts:
+        choices = choices.union(choices_in(classified.where(is_hub)))
     dependent = choices.where("n_choices = 1").selectExpr("dst", "classification", "true AS sole")
     return (
         dependent.union(classified.selectExpr("dst", "classification", "false"))

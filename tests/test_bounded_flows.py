@@ -43,3 +43,9 @@ def test_a_hub_that_is_split_over_tasks_is_one_referrer(bounded):
 def test_a_mass_of_copies_is_one_pair_between_states(bounded):
     totals = bounded(flows.between_states, "doc_state").drop("share")
     assert_same_rows(totals, [("H", "P", 40, 40, 40), ("P", "P", 59, 1, 59), ("P", "H", 1, 1, 1)])
+
+
+def test_a_hub_with_many_choices_depends_on_none(bounded):
+    others = [(f"p{n}", "P", 1, 0) for n in range(40) if n != 2]
+    expected = [("hub", "H", 1, 1), ("p2", "P", 2, 1), *others]
+    assert_same_rows(bounded(flows.sole_destinations, "classification"), expected)
