@@ -6,14 +6,22 @@ neighbourhood (Chen et al., CIKM 2019). There is no model to hold in memory and
 walks: a step is at most one join and one sum, and the same graph always gives the same vectors.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carewalk.functions.id_hashes import hash_sums
+from carewalk.functions.keys import SHORT_KEY_BYTES, id_of, key_of
 from carewalk.operators import edges
 from carewalk.operators.links import Links
+from carewalk.operators.skew import SALT, HotKeys
 from carewalk.scratch import materialize
 
 DEFAULT_STEPS = 2
+# A task sums what it receives in this many portions, each of which is held in memory whole.
+PORTIONS_PER_PARTITION = 64
 
 
 def embed_providers(referrals: DataFrame, dimensions: int, steps: int = DEFAULT_STEPS) -> DataFrame:
@@ -21,6 +29,15 @@ def embed_providers(referrals: DataFrame, dimensions: int, steps: int = DEFAULT_
     if dimensions < 2 or steps < 1:
         raise ValueError("An embedding needs at least two dimensions and one step.")
     axes = [f"x{index}" for index in range(dimensions)]
+    if steps == 2 and edges.has_text_ids(referrals):
+        vectors = _by_sending_ids(referrals, axes)
+    else:
+        vectors = _by_sending_vectors(referrals, axes, steps)
+    unit = _scaled(vectors, axes, "1")
+    return unit.select(F.col("src").alias("provider_id"), F.array(*axes).alias("embedding"))
+
+
+def _by_sending_vectors(referrals: DataFrame, axes: list[str], steps: int) -> DataFrame:
     pairs = materialize(edges.neighbour_pairs(referrals))
     with Links(edges.both_ways(pairs.rows), n_rows=2 * pairs.count) as links:
         # A neighbour's start vector follows from its id, so the first step sends no vectors.
@@ -34,8 +51,91 @@ def embed_providers(referrals: DataFrame, dimensions: int, steps: int = DEFAULT_
             sums = (F.expr(f"sum({x}) AS {x}") for x in axes)
             table = table.replace(nearby.agg(F.expr("count(*) AS size"), *sums))
     pairs.drop()
-    unit = _scaled(table.rows, axes, "1")
-    return unit.select(F.col("src").alias("provider_id"), F.array(*axes).alias("embedding"))
+    return table.rows
+
+
+def _by_sending_ids(referrals: DataFrame, axes: list[str]) -> DataFrame:
+    """The vectors after two steps, for less than half the shuffle.
+
+    The vector after one step follows from the ids of a provider and its neighbours. Mostly these
+    are far shorter than the vector, so they are sent in its place and hashed where they arrive.
+    """
+    hot = HotKeys.bounded(referrals, *edges.ENDS)
+    links = edges.both_ways(edges.as_edges(edges.between_different(referrals)).select("src", "dst"))
+    keys = [key_of(end).alias(end) for end in ("src", "dst")]
+    ordinary = links.where(~hot.holds("src")).select(*keys).repartition(hot.partitions, "src")
+    messages = _messages(ordinary, axes)
+    if hot.salts:
+        from_hubs = _hub_messages(materialize(links.where(hot.holds("src")).distinct()).rows, axes)
+        messages = messages.unionByName(from_hubs, allowMissingColumns=True)
+    salted = hot.salted_by(messages, "dst", "src")
+    portion = F.pmod(F.xxhash64("dst", SALT), F.lit(PORTIONS_PER_PARTITION * hot.partitions))
+    address = {"portion": portion, "to_hub": hot.holds("dst"), "dst": key_of("dst")}
+    sent = salted.withColumns(address).select(*address, "members", "vector")
+    arrived = sent.repartition(hot.partitions, "portion")
+    if not hot.salts:
+        return _received(arrived, axes)
+
+    # Spark moves no filter past a generator, so both kinds of receivers share the one shuffle.
+    arrived = arrived.withColumn("to_hub", F.explode(F.array("to_hub")))
+    parts = _received(arrived.where("to_hub"), axes).groupBy("src")
+    hubs = parts.agg(*(F.sum(x).alias(x) for x in axes))
+    return _received(arrived.where("NOT to_hub"), axes).union(hubs)
+
+
+def _messages(links: DataFrame, axes: list[str]) -> DataFrame:
+    """Each sender's message to itself and to each neighbour, from links between keys.
+
+    It holds the keys of the neighbourhood's `members`, or the `vector` if that is shorter or an
+    id is irregular. No sender may be hot, which bounds the neighbours that are gathered in a row.
+    """
+    neighbourhoods = links.groupBy("src").agg(
+        F.array_append(F.collect_set(id_of("dst")), id_of("src")).alias("ids"),
+        F.expr("max(greatest(length(src), length(dst))) AS longest"),
+    )
+    is_short = f"longest = {SHORT_KEY_BYTES} AND size(ids) * longest <= {8 * len(axes)}"
+    sums = ", ".join(f"double(aggregate(ids, 0L, (n, id) -> n + hash('{x}', id)))" for x in axes)
+    described = neighbourhoods.selectExpr(
+        "src",
+        "ids",
+        f"if({is_short}, unhex(array_join(ids, '')), NULL) AS members",
+        f"if({is_short}, NULL, array({sums}, size(ids))) AS vector",
+    )
+    return described.selectExpr("src", "explode(ids) AS dst", "members", "vector")
+
+
+def _hub_messages(links: DataFrame, axes: list[str]) -> DataFrame:
+    """`_messages` from the distinct links of the few hot senders, by id and in any partitions."""
+    closed = links.union(links.selectExpr("src", "src AS dst").distinct())
+    sums = ", ".join(f"double(sum(hash('{x}', dst)))" for x in axes)
+    vectors = closed.groupBy("src").agg(F.expr(f"array({sums}, count(*)) AS vector"))
+    return closed.join(F.broadcast(vectors), "src").withColumn("src", key_of("src"))
+
+
+def _received(messages: DataFrame, axes: list[str]) -> DataFrame:
+    """Per receiver, as `src`, and `portion`, the sum of the vectors that its messages stand for.
+
+    A `vector` is not yet scaled, and is followed by the size of its neighbourhood.
+    """
+    hashed = messages.sparkSession.range(1).select(*(F.hash(F.lit(x)) for x in axes))
+    seeds = list(hashed.first())
+
+    def summed(portion: pa.Table) -> pa.Table:
+        rows = portion.sort_by("dst").combine_chunks().to_batches()[0]
+        is_listed, lists = np.asarray(rows["members"].is_valid()), rows["members"].drop_null()
+        values = np.empty((len(axes) + 1, len(rows)))
+        values[:-1, is_listed] = hash_sums(seeds, lists)
+        values[-1, is_listed] = pc.binary_length(lists).to_numpy() // SHORT_KEY_BYTES
+        values[:, ~is_listed] = rows["vector"].flatten().to_numpy().reshape(-1, len(values)).T
+        vectors, sizes = values[:-1], values[-1]
+        vectors /= np.sqrt(sizes) * np.linalg.norm(vectors, axis=0)
+        runs = pc.run_end_encode(rows["dst"])
+        totals = np.add.reduceat(vectors, np.append(0, runs.run_ends)[:-1], axis=1)
+        return pa.table([runs.values, *totals], ["dst", *axes])
+
+    schema = ", ".join(["dst binary", *(f"{x} double" for x in axes)])
+    totals = messages.groupBy("portion").applyInArrow(summed, schema)
+    return totals.select(id_of("dst").alias("src"), *axes)
 
 
 def _scaled(vectors: DataFrame, axes: list[str], length: str) -> DataFrame:
