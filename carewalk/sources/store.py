@@ -78,7 +78,9 @@ class Store:
     def append(self, table: str, rows: DataFrame) -> WrittenTable:
         """Add `rows` as they are, and return them as written."""
         layer = self._new_layer()
-        written = write_new_table(rows, f"{self._folder}/{table}/{layer}", metrics={})
+        path = f"{self._folder}/{table}/{layer}"
+        # Layers are kept for good, and ids shrink far more under zstd than under snappy.
+        written = write_new_table(rows, path, metrics={}, compression="zstd")
         if written.count:
             self._layers[table][layer] = written.count
         return written
